@@ -1,0 +1,212 @@
+"""Models of air actions. Forecasts learn only from actions dated before the year they are for."""
+
+from __future__ import annotations
+
+import datetime
+from functools import partial
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from countywatch.analytics.units import air_actions, located_actions, read_air
+from countywatch.runtime import materialize, run_together
+
+FORECAST_YEAR = 2025
+
+# A year of history counts this much of the year after it.
+YEARLY_DECAY = 0.7
+
+# With this many actions, a county's own seasons weigh as much as those of the state.
+SEASON_PRIOR = 3000
+
+
+def repeat_risk(actions: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
+    """For each facility known before ``year``, the probability of an action in that year.
+
+    A logistic regression learns from the same question asked one year earlier. If that year shows
+    only one outcome there is nothing to learn, and all facilities get its smoothed rate.
+    """
+    histories = materialize(_histories(actions, [year - 1, year]), "histories")
+    features = _history_features(histories)
+    training = features.where(F.col("year") == year - 1)
+    scored = features.where(F.col("year") == year)
+
+    known, repeats = training.agg(F.count("*"), F.count_if("repeated")).first()
+    if 0 < repeats < known:
+        learner = LogisticRegression(regParam=1 / known**0.5, maxIter=50, tol=1e-5)
+        model = learner.fit(training.withColumn("label", F.col("repeated").cast("double")))
+        scored = model.transform(scored)
+        probability = vector_to_array(F.col("probability"))[1]
+    else:
+        probability = F.lit((repeats + 1) / (known + 2))
+    return scored.select("ai", "prior_actions", "repeated", probability.alias("probability"))
+
+
+def monthly_forecast(actions: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
+    """Each county's actions in the months of ``year``: forecast, actual and those a year before.
+
+    Most counties have too few actions for a trend or seasons of their own. The forecast is the
+    state's expected total, times the county's recent share of it, times a seasonal profile that
+    leans on the state's until the county has enough history.
+    """
+    counts = actions.groupBy(
+        "county",
+        (year - F.year("action_date")).alias("age"),
+        F.month("action_date").alias("month_no"),
+    ).count()
+
+    def aged(age: int) -> Column:
+        return F.sum(F.when(F.col("age") == age, F.col("count")).otherwise(0))
+
+    past = F.col("age") > 0
+    weighted = F.when(past, F.col("count") * F.pow(F.lit(YEARLY_DECAY), F.col("age") - 1))
+    months = counts.groupBy("county", "month_no").agg(
+        aged(0).alias("actual"),
+        aged(1).alias("last_year"),
+        aged(2).alias("year_before"),
+        F.sum(weighted).alias("weight"),
+    )
+    months = materialize(months, "county-months")
+
+    # Half of last year's growth is expected to continue, within reason.
+    growth = F.coalesce(F.try_divide(F.sum("last_year"), F.sum("year_before")), F.lit(1.0))
+    damped = F.sqrt(F.least(F.greatest(growth, F.lit(0.5)), F.lit(2.0)))
+    per_weight = months.agg(F.try_divide(F.sum("last_year") * damped, F.sum("weight"))).scalar()
+    state_months = months.groupBy("month_no").agg(F.sum("weight").alias("state_weight"))
+    state_share = F.try_divide("state_weight", months.agg(F.sum("weight")).scalar())
+    season = (F.col("weight") + state_share * SEASON_PRIOR) / (F.col("level") + SEASON_PRIOR)
+
+    counties = months.groupBy("county").agg(F.sum("weight").alias("level")).dropna()
+    return (
+        counties.withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .join(months, ["county", "month_no"], "left")
+        .join(state_months, "month_no", "left")
+        .fillna(0)
+        .select(
+            "county",
+            F.make_date(F.lit(year), "month_no", F.lit(1)).alias("month"),
+            "actual",
+            "last_year",
+            F.zeroifnull(F.col("level") * per_weight * season).alias("forecast"),
+        )
+    )
+
+
+def facility_types(
+    actions: DataFrame, clusters: int = 4, min_actions: int = 5, starts: int = 4
+) -> DataFrame:
+    """Cluster the facilities with enough actions by the shares of their codes, with k-means.
+
+    Facilities with equal shares are clustered once, with their number as the weight. The best of
+    several ``starts`` is kept, since k-means can settle on a poor grouping.
+    """
+    facilities = (
+        actions.groupBy("ai", "code")
+        .count()
+        .groupBy("ai")
+        .agg(
+            F.sum("count").alias("actions"),
+            F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias("counts"),
+        )
+        .where(F.col("actions") >= min_actions)
+    )
+    facilities = materialize(facilities, "code-counts")
+    used_codes = facilities.select(F.explode(F.map_keys("counts")).alias("code"))
+    codes = used_codes.agg(F.sort_array(F.collect_set("code"))).first()[0]
+    shares = F.transform(
+        F.lit(codes).cast("array<string>"),
+        lambda code: F.zeroifnull(F.try_element_at("counts", code)) / F.col("actions"),
+    )
+    profiles = facilities.select("ai", "actions", shares.alias("shares"))
+    distinct = materialize(profiles.groupBy("shares").count(), "profiles")
+
+    if distinct.count() > clusters:
+        model = _best_kmeans(_with_vector(distinct), clusters, starts)
+        assigned = model.transform(_with_vector(profiles))
+    else:
+        number = F.row_number().over(Window.orderBy("shares")) - 1
+        assigned = _with_vector(profiles).join(distinct.withColumn("cluster", number), "shares")
+
+    means = assigned.groupBy("cluster").agg(
+        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
+    )
+    squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # There is one mean per cluster, so the broadcast is as small as the argument ``clusters``.
+    return assigned.join(F.broadcast(means), "cluster").select(
+        "ai", "actions", "cluster", distance.alias("distance")
+    )
+
+
+def _histories(actions: DataFrame, years: list[int]) -> DataFrame:
+    """Per ``year`` and facility known before it, a summary of its past, and if it ``repeated``."""
+    new_years = F.lit([datetime.date(year, 1, 1) for year in years])
+    aged = actions.withColumn("new_year", F.explode(new_years)).withColumns(
+        {"year": F.year("new_year"), "age": F.datediff("new_year", "action_date")}
+    )
+    age = F.when(F.col("age") > 0, F.col("age"))
+    quarters_ago = F.least((age / 91).cast("int"), F.lit(62))
+    histories = aged.groupBy("ai", "year").agg(
+        F.count(age).alias("prior_actions"),
+        F.count_if(age <= 365).alias("in_last_year"),
+        F.count_if(age <= 90).alias("in_last_quarter"),
+        F.bit_count(F.bit_or(F.when(age > 0, F.pow(2, quarters_ago).cast("bigint")))).alias(
+            "active_quarters"
+        ),
+        F.min(age).alias("days_since_last"),
+        F.max(age).alias("days_since_first"),
+        F.max(F.when(age > 0, F.struct("action_date", "code")))["code"].alias("last_code"),
+        F.bool_or(F.year("action_date") == F.col("year")).alias("repeated"),
+    )
+    return histories.where(F.col("prior_actions") > 0)
+
+
+def _history_features(histories: DataFrame) -> DataFrame:
+    """Add ``features``: the logarithms of all counts, and the last code if it is still recent."""
+    counts = (
+        "prior_actions",
+        "in_last_year",
+        "in_last_quarter",
+        "active_quarters",
+        "days_since_last",
+        "days_since_first",
+    )
+    logs = {f"log_{name}": F.log1p(name) for name in counts}
+    pending = F.when(F.col("in_last_quarter") > 0, F.col("last_code"))
+    hasher = FeatureHasher(inputCols=["pending"], outputCol="pending_code", numFeatures=128)
+    assembler = VectorAssembler(inputCols=[*logs, "pending_code"], outputCol="features")
+    return assembler.transform(hasher.transform(histories.withColumns(logs | {"pending": pending})))
+
+
+def _with_vector(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("features", array_to_vector(F.col("shares")))
+
+
+def _best_kmeans(weighted: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(
+            k=clusters, seed=seed, weightCol="count", predictionCol="cluster", maxIter=200
+        ).fit(weighted)
+
+    models = run_together(weighted.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def predict_repeat_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which known facilities will face another air action, to rank them for inspection."""
+    return repeat_risk(air_actions(read_air(spark, data_dir)))
+
+
+def forecast_county_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's monthly air actions as forecast a year ahead, beside what happened."""
+    return monthly_forecast(located_actions(read_air(spark, data_dir)))
+
+
+def cluster_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequently cited facilities in four types, by their mix of air actions."""
+    return facility_types(air_actions(read_air(spark, data_dir)))
