@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywatch.analytics.units import CASE_KEY, has_sound_dates, read_water, water_cases
+from countywatch.analytics.units import CASE_KEY, has_sound_dates, water_cases
 from countywatch.functions.counties import county_key
 from countywatch.functions.dates import day_of, month_start
 from countywatch.functions.text import fold, split_parts
 from countywatch.operators.series import for_each_step
 from countywatch.runtime import materialize
+from countywatch.sources.tables import read_water
 
 
 def media_list(media: Column | str) -> Column:

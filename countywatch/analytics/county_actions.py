@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywatch.analytics.units import located_actions, read_air
+from countywatch.analytics.units import located_actions
 from countywatch.functions.dates import month_number, month_start
 from countywatch.operators.series import for_each_step
 from countywatch.runtime import materialize
+from countywatch.sources.tables import read_air
 
 
 def restatements(actions: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywatch.analytics.units import CASE_KEY, air_actions, read_air, read_water, water_cases
+from countywatch.analytics.units import CASE_KEY, air_actions, water_cases
 from countywatch.operators.joins import salted_join
 from countywatch.runtime import materialize
+from countywatch.sources.tables import read_air, read_water
 
 
 def shared_facilities(air: DataFrame, water: DataFrame) -> DataFrame:

@@ -11,11 +11,10 @@ from countywatch.analytics.units import (
     QUIET_DAYS,
     REFERRAL,
     air_actions,
-    read_air,
     with_next_action,
 )
 from countywatch.functions.dates import leading_date
-from countywatch.sources.tables import read_pooled_feeds
+from countywatch.sources.tables import read_air, read_pooled_feeds
 
 
 def fine_payments(actions: DataFrame) -> DataFrame:

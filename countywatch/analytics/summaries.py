@@ -7,8 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from countywatch.functions.aggregates import frequent_items
 from countywatch.functions.counties import county_key
 from countywatch.functions.dates import day_of, leading_date, leading_year
+from countywatch.operators.reshape import with_costly_columns
 from countywatch.runtime import new_folder, write_table
 from countywatch.sources.tables import read_pooled_feeds
 
@@ -19,11 +21,8 @@ DELAY_PERCENTILES = (50, 90, 99)
 
 def facility_sketches(records: DataFrame) -> DataFrame:
     """Per county and year, the number of ``records`` and a HyperLogLog ``sketch`` of their ids."""
-    rows = records.select(
-        county_key("county").alias("county"),
-        leading_year("counted_date_text").alias("year"),
-        "facility_id",
-    ).dropna()
+    keys = {"county": county_key("county"), "year": leading_year("counted_date_text")}
+    rows = with_costly_columns(records, keys).dropna(subset=[*keys, "facility_id"])
     # Ids are hashed first because the sketch would skip an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("facility_id"), SKETCH_LOG_SIZE)
     return rows.groupBy("county", "year").agg(F.count("*").alias("records"), sketch.alias("sketch"))
@@ -45,8 +44,9 @@ def delay_percentiles(records: DataFrame) -> DataFrame:
 
     Delays are whole days, so their histogram is as small as a quantile sketch and has no error.
     """
-    delay = F.datediff(day_of("fetched_at"), leading_date("action_date_text")).alias("delay")
-    histogram = records.groupBy("source", "county", delay).count().dropna(subset="delay")
+    delay = F.datediff(day_of("fetched_at"), leading_date("action_date_text"))
+    delays = with_costly_columns(records, {"delay": delay}).dropna(subset="delay")
+    histogram = delays.groupBy("source", "county", "delay").count()
     of_group = Window.partitionBy("source", "county")
     cumulated = histogram.withColumn("county", county_key("county")).withColumns(
         {
@@ -66,14 +66,14 @@ def delay_percentiles(records: DataFrame) -> DataFrame:
 def heavy_hitters(records: DataFrame, share: float = 0.02) -> DataFrame:
     """Per county, every facility with at least ``share`` of its records, and none below half that.
 
-    One frequent-items sketch per county is off by at most 3.5 / size of the county's records. It
-    is sized to keep that well under a quarter of ``share``, and the cut lies at three quarters.
+    One frequent-items sketch per county is sized to be off by less than an eighth of ``share``,
+    and the cut lies at three quarters of it.
     """
-    rows = records.select(county_key("county").alias("county"), "facility_id").dropna()
-    reported, tracked = math.ceil(2 / share), math.ceil(30 / share)
-    top = F.call_function("approx_top_k", F.col("facility_id"), F.lit(reported), F.lit(tracked))
+    rows = with_costly_columns(records, {"county": county_key("county")})
+    top = frequent_items("facility_id", math.ceil(2 / share))
     return (
-        rows.groupBy("county")
+        rows.dropna(subset=["county", "facility_id"])
+        .groupBy("county")
         .agg(F.count("*").alias("county_records"), top.alias("top"))
         .select("county", F.inline("top").alias("facility_id", "records"), "county_records")
         .where(F.col("records") >= F.col("county_records") * 0.75 * share)

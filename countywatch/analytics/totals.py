@@ -22,7 +22,8 @@ def rollup(store: Store) -> DataFrame:
     cube from shuffling every key eight times.
     """
     rows = with_county_name(enforcements(store), store.read(COUNTIES))
-    twin = F.lag(F.struct("county", "year")).over(Window.partitionBy("ai_combined").orderBy("source"))
+    of_key = Window.partitionBy("ai_combined").orderBy("source")
+    twin = F.lag(F.struct("county", "year")).over(of_key)
     cells = (
         rows.withColumn("twin", twin)
         .groupBy(

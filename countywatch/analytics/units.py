@@ -7,14 +7,13 @@ one facility's actions is therefore bounded by the calendar, however many record
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countywatch.functions.counties import county_key
 from countywatch.functions.dates import day_of, leading_date
 from countywatch.operators.dedup import last_per_key
-from countywatch.sources.feeds import AIR_FEED, WATER_FEED
-from countywatch.sources.tables import read_table
+from countywatch.operators.reshape import with_costly_columns
 from countywatch.warehouse.overview import counts_by_county_id
 from countywatch.warehouse.schema import COUNTY_WAGES
 from countywatch.warehouse.store import Store
@@ -31,24 +30,10 @@ REFERRAL = "RF"
 QUIET_DAYS = 180
 
 
-def read_air(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's air records."""
-    return read_table(spark, data_dir, AIR_FEED.table)
-
-
-def read_water(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's water records."""
-    return read_table(spark, data_dir, WATER_FEED.table)
-
-
 def with_action_key(air: DataFrame) -> DataFrame:
     """Add each air record's two-character ``code`` and its ``action_date``; both may be null."""
-    return air.withColumns(
-        {
-            "code": F.substring("action_description", 1, 2),
-            "action_date": leading_date("achieved_date"),
-        }
-    )
+    coded = air.withColumn("code", F.substring("action_description", 1, 2))
+    return with_costly_columns(coded, {"action_date": leading_date("achieved_date")})
 
 
 def air_actions(air: DataFrame) -> DataFrame:
@@ -67,7 +52,7 @@ def located_actions(air: DataFrame) -> DataFrame:
             day_of(F.min("fetched_at")).alias("arrived"),
         )
     )
-    return actions.withColumn("county", county_key("county")).dropna(subset="county")
+    return with_costly_columns(actions, {"county": county_key("county")}).dropna(subset="county")
 
 
 def with_next_action(actions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def definition(name: str, *more_folders: Path) -> str:
-    """The statement in ``<name>.sql``, with all those it selects from as common table expressions."""
+    """The statement in ``<name>.sql``, preceded by all those it selects from."""
     folders = (PACKAGE_DIR, *more_folders)
     files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
     included: dict[str, str] = {}

@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.functions.counties import county_key
+from countywatch.functions.counties import county_key, strict_key
 from countywatch.functions.facilities import five_digit_zip
 from countywatch.functions.text import empty_to_null, extract, squeeze
 from countywatch.operators.dedup import commonest_per_key
 from countywatch.operators.joins import salted_join
+from countywatch.operators.reshape import with_costly_columns
 from countywatch.runtime import materialize, spread
 from countywatch.sources.feeds import LOCATION
 from countywatch.sources.tables import read_pooled_feeds
@@ -59,16 +60,25 @@ def _any_of(words: Mapping[str, str]) -> str:
     return "|".join([*words.values(), *words])
 
 
-NUMBER = r"^([0-9]+(?:-[0-9]+)?[A-Za-z]?)(?:[ ,]+|$)"
-UNIT = rf"(?i)(?:^|[ ,]+)({_any_of(UNIT_TYPES)})(?:\.? #?|(?<=#))([a-z]?-?[0-9][\w-]*|[a-z]\b)"
 STREET_TYPE = rf"(?:{_any_of(STREET_TYPES)})(?=\.?(?:[ ,]|$))"
+
+# Each pattern matches any one line as a whole, and its groups are the parts named above it.
+# number, before, unit_type, unit_name, after
+ADDRESS = (
+    r"(?i)(?:([0-9]+(?:-[0-9]+)?[a-z]?)(?:[ ,]+|$))?(.*?)"
+    rf"(?:(?:(?<![^ ,])|[ ,]++)({_any_of(UNIT_TYPES)})(?:\.? #?|(?<=#))"
+    r"([a-z]?-?[0-9][\w-]*|[a-z]\b)(.*))?"
+)
+# prefix, name, type, suffix, untyped_name, remark
 STREET = (
-    rf"(?i)^(?:({_any_of(DIRECTIONS)})\.? (?!{STREET_TYPE}))?([^,]+?) ({STREET_TYPE})\.?+"
-    rf"(?! {STREET_TYPE})(?: ({_any_of(DIRECTIONS)})\.?(?=,|$))?[ ,]*(.*)"
+    rf"(?i)(?:(?:({_any_of(DIRECTIONS)})\.? (?!{STREET_TYPE}))?([^,]+?) ({STREET_TYPE})\.?+"
+    rf"(?! {STREET_TYPE})(?: ({_any_of(DIRECTIONS)})\.?(?=,|$))?|([^,]*))[ ,]*(.*)"
+)
+# front, state, zip, zip4; anchored at the end, because extra commas push the parts along.
+STATE_AND_ZIP = (
+    r"(.*?)(?:(?:^|[ ,]*, ?| (?=[A-Z]{2}\b))([A-Za-z]{2})\.?)?"
+    r"(?:(?:^|[ ,]++)([0-9]{5})(?:[ -]?([0-9]{4})|\.0+)?|(?<=\b[A-Za-z]{2})[ ,]++[0-9][^,]*)?[ ,]*"
 )
-# A location is read from its end, because extra commas push the parts in front of it along.
-STATE_AND_ZIP = r"(?:^|,|(?<!,) (?=[A-Z]{2}\b)) ?([A-Za-z]{2})\.?(?:[ ,]+([0-9][^,]*))?[ ,]*$"
-ZIP_ALONE = r"(?:^|[ ,]+)([0-9]{5}[0-9.-]*)[ ,]*$"
 
 PLACE = ("city", "state", "zip")
 SITE = ("facility_id", "number", "street")
@@ -80,30 +90,24 @@ def parse_address(records: DataFrame) -> DataFrame:
     Case, spacing and abbreviations are evened out. Text after the street that is no unit is kept
     as the remark, so nothing is lost.
     """
-    line, rest = F.col("line"), F.col("rest")
-    typed_street = F.concat_ws(
+    line = squeeze(F.replace(F.col("address"), F.lit("\n"), F.lit(", ")))
+    parsed = _with_groups(records, line, ADDRESS, "number before unit_type unit_name after")
+    rest = F.ltrim(F.concat_ws("", "before", "after"), F.lit(" ,"))
+    parsed = _with_groups(parsed, rest, STREET, "prefix name type suffix untyped_name remark")
+    street = F.concat_ws(
         " ",
-        _spell_out(extract(rest, STREET, 1), DIRECTIONS),
-        F.initcap(extract(rest, STREET, 2)),
-        _spell_out(extract(rest, STREET, 3), STREET_TYPES),
-        _spell_out(extract(rest, STREET, 4), DIRECTIONS),
+        _spell_out("prefix", DIRECTIONS),
+        F.initcap(F.coalesce("name", "untyped_name")),
+        _spell_out("type", STREET_TYPES),
+        _spell_out("suffix", DIRECTIONS),
     )
-    untyped_street = F.initcap(extract(rest, "^([^,]*)"))
-    unit_type = _spell_out(extract(line, UNIT, 1), UNIT_TYPES)
-    return (
-        records.withColumn("line", squeeze(F.regexp_replace("address", r"[\r\n]+", ", ")))
-        .withColumn("rest", F.regexp_replace(F.regexp_replace(line, NUMBER, ""), UNIT, ""))
-        .withColumns(
-            {
-                "number": F.upper(extract(line, NUMBER)),
-                "street": F.when(rest.rlike(STREET), typed_street).otherwise(untyped_street),
-                "unit": F.concat(unit_type, F.lit(" "), F.upper(extract(line, UNIT, 2))),
-                "remark": F.when(rest.rlike(STREET), extract(rest, STREET, 5)).otherwise(
-                    extract(rest, ",[ ,]*(.*)")
-                ),
-            }
-        )
-        .drop("line", "rest")
+    unit = F.concat(_spell_out("unit_type", UNIT_TYPES), F.lit(" "), F.upper("unit_name"))
+    return parsed.select(
+        *records.columns,
+        F.upper("number").alias("number"),
+        F.when(F.coalesce("name", "untyped_name").isNotNull(), street).alias("street"),
+        unit.alias("unit"),
+        "remark",
     )
 
 
@@ -113,24 +117,17 @@ def parse_location(records: DataFrame) -> DataFrame:
     Parts in front of the city belong to the address; they are returned as ``spill``. Of a
     description such as ``land near Towson`` the city is the place it is near.
     """
-    text, front = F.col("text"), F.col("front")
-    zip_text = F.coalesce(extract(text, STATE_AND_ZIP, 2), extract(text, ZIP_ALONE))
-    town = F.regexp_replace(F.trim(F.substring_index(front, ",", -1)), r"(?i)^.*\bnear ", "")
-    return (
-        records.withColumn("text", squeeze(LOCATION))
-        .withColumn("front", F.regexp_replace(text, f"{STATE_AND_ZIP}|{ZIP_ALONE}|[ ,]+$", ""))
-        .withColumn("zip_text", zip_text)
-        .withColumns(
-            {
-                "spill": F.regexp_replace(extract(front, "^(.*[^ ,])[ ,]*,[^,]*$"), " ?, ?", ", "),
-                "city": F.initcap(empty_to_null(town)),
-                "state": F.upper(extract(text, STATE_AND_ZIP, 1)),
-                "zip": extract("zip_text", r"^([0-9]{5})(?:[ -]?[0-9]{4}|\.0+)? ?$"),
-                "zip4": extract("zip_text", "^[0-9]{5}[ -]?([0-9]{4}) ?$"),
-            }
-        )
-        .drop("text", "front", "zip_text")
-    )
+    parsed = _with_groups(records, squeeze(LOCATION), STATE_AND_ZIP, "front state zip zip4")
+    front = F.col("front")
+    town = F.substring_index(F.trim(F.substring_index(front, ",", -1)), " near ", -1)
+    spill = F.regexp_replace(extract(front, "^(.*[^ ,])[ ,]*,[^,]*$"), " ?, ?", ", ")
+    return parsed.withColumns(
+        {
+            "spill": F.when(front.contains(","), spill),
+            "city": F.initcap(town),
+            "state": F.upper("state"),
+        }
+    ).drop("front")
 
 
 def standardize(records: DataFrame) -> DataFrame:
@@ -151,8 +148,8 @@ def standardize(records: DataFrame) -> DataFrame:
     )
     parsed = materialize(parsed, "addresses")
     complete = F.isnotnull("city") & F.isnotnull("state") & F.isnotnull("zip")
-    known = parsed.where(complete).select(*SITE, F.struct(*PLACE).alias("usual"))
-    usual = commonest_per_key(known, SITE, "usual").select(*SITE, "usual")
+    known = parsed.where(complete).withColumns({"usual": F.struct(*PLACE), "count": F.lit(1)})
+    usual = commonest_per_key(known, SITE, "usual", "count").select(*SITE, "usual")
 
     merged = F.struct(*(F.coalesce(name, f"usual.{name}").alias(name) for name in PLACE))
     filled = F.col("is_filled")
@@ -169,14 +166,13 @@ def standardize(records: DataFrame) -> DataFrame:
 
 def counties_by_zip(records: DataFrame) -> DataFrame:
     """For each record without a county, the one that most records of its ZIP code name."""
-    keyed = records.select(
-        "source",
-        "record_id",
-        five_digit_zip(LOCATION).alias("zip"),
-        county_key("county").alias("county"),
+    keys = {"zip": five_digit_zip(LOCATION), "county": county_key("county")}
+    spellings = with_costly_columns(records.groupBy(LOCATION, "county").count(), keys)
+    winners = commonest_per_key(spellings.dropna(), ["zip"], "county", "count")
+    lacking = records.where(F.coalesce(strict_key("county"), F.lit("")) == "").select(
+        "source", "record_id", keys["zip"].alias("zip")
     )
-    winners = commonest_per_key(keyed.dropna(), ["zip"], "county")
-    lacking = materialize(keyed.where(F.isnull("county")).drop("county"), "without-county")
+    lacking = materialize(lacking, "without-county")
     return salted_join(lacking, winners, ["zip"], "record_id", "left").select(
         "source",
         "record_id",
@@ -187,7 +183,16 @@ def counties_by_zip(records: DataFrame) -> DataFrame:
     )
 
 
-def _spell_out(word: Column, abbreviations: Mapping[str, str]) -> Column:
+def _with_groups(rows: DataFrame, line: Column, pattern: str, names: str) -> DataFrame:
+    """Match a line once, and add its groups under the given names; null where they are empty."""
+    numbered = list(enumerate(names.split()))
+    template = "\n".join(f"${index + 1}" for index, _ in numbered)
+    groups = F.split(F.regexp_replace(line, f"^{pattern}$", template), "\n")
+    parts = {name: empty_to_null(F.get("groups", index)) for index, name in numbered}
+    return with_costly_columns(rows, {"groups": groups}).withColumns(parts).drop("groups")
+
+
+def _spell_out(word: str, abbreviations: Mapping[str, str]) -> Column:
     """The word behind an abbreviation in any case; other words are only capitalised."""
     lookup = F.map_from_arrays(
         F.lit([short.lower() for short in abbreviations]), F.lit(list(abbreviations.values()))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.analytics.units import air_actions, read_air, read_water, water_cases
+from countywatch.analytics.units import air_actions, water_cases
 from countywatch.facilities.duplicates import similar_names
 from countywatch.functions.counties import county_key
 from countywatch.functions.facilities import city_part
@@ -18,6 +18,7 @@ from countywatch.functions.text import empty_to_null, remove_accents, squeeze
 from countywatch.operators.joins import salted_join
 from countywatch.runtime import materialize, run_together
 from countywatch.sources.feeds import LOCATION, pool_feeds
+from countywatch.sources.tables import read_air, read_water
 
 # The words that state a company's legal form.
 LEGAL_FORMS = "co company corp corporation inc incorporated limited llc llp lp ltd plc".split()

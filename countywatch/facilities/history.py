@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.analytics.units import read_air
 from countywatch.functions.dates import day_of
 from countywatch.functions.facilities import document_url, facility_key
-from countywatch.functions.text import fold
+from countywatch.functions.text import fold, has_text
 from countywatch.operators.ordered import collapse_runs
 from countywatch.runtime import new_folder, write_table
+from countywatch.sources.tables import read_air
 from countywatch.warehouse.schema import AIR
 from countywatch.warehouse.store import Store, StoredTables
 
 
 def versions(air: DataFrame) -> DataFrame:
     """One row per stretch of a facility's records with the same name and address."""
-    described = air.select(
+    complete = air.where(F.isnotnull("ai") & has_text("facility_name") & has_text("addressinfo"))
+    described = complete.select(
         "ai",
         "record_id",
         day_of("fetched_at").alias("day"),
         fold("facility_name").alias("name"),
         fold("addressinfo").alias("address"),
-    ).where(F.isnotnull("ai") & (F.col("name") != "") & (F.col("address") != ""))
+    )
     return collapse_runs(described, ["ai"], "record_id", ["name", "address"]).select(
         "ai",
         F.col("run").cast("int").alias("version"),
@@ -36,7 +37,7 @@ def versions(air: DataFrame) -> DataFrame:
 
 
 def documents(air: DataFrame, store: Store) -> DataFrame:
-    """Every link per facility key: how often and since when the feed has it, and if it is stored."""
+    """Per facility key and link: how often and since when the feed has it, and if it is stored."""
     delivered = air.select(
         facility_key("ai", "facility_name").alias("ai_combined"),
         "documents.url",

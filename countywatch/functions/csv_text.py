@@ -14,6 +14,7 @@ from countywatch.functions.text import as_column
 BYTE_ORDER_MARK = "\ufeff"
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{INSIDE_QUOTES}"?)?+[^,\r\n]*+'
+QUOTED_FIELD = rf'(?s)"({INSIDE_QUOTES})"?(.*)'
 
 
 def csv_records(document: Column | str) -> Column:
@@ -26,8 +27,8 @@ def csv_fields(record: Column | str) -> Column:
     """The values of one record, with their quoting undone."""
 
     def unquote(field: Column) -> Column:
-        bare = F.regexp_replace(field, rf'\A"({INSIDE_QUOTES})"?', "$1")
-        plain = F.replace(bare, F.lit('""'), F.lit('"'))
+        inside, after = (F.regexp_extract(field, QUOTED_FIELD, group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), plain).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), as_column(record)), F.lit(f",({FIELD})"), 1)

@@ -33,12 +33,16 @@ def zip_part(location: Column | str) -> Column:
 def zip_number(text: Column | str) -> Column:
     """The ZIP code as the warehouse stores it: a number without the +4, and 0 if unreadable."""
     head = strip(F.substring_index(text, "-", 1))
-    return F.coalesce(extract(head, r"\A([0-9]{1,9})(?:\.[0-9]+)?\z").cast("int"), F.lit(0))
+    parsed = extract(head, r"\A([0-9]{1,9})(?:\.[0-9]+)?\z").cast("int")
+    # Most values are five plain digits, which a cast recognises far more cheaply than the pattern.
+    number = as_column(text).try_cast("int")
+    is_plain = (F.octet_length(text) == 5) & (number >= 10_000)
+    return F.when(is_plain, number).otherwise(F.coalesce(parsed, F.lit(0)))
 
 
 def five_digit_zip(location: Column | str) -> Column:
     """The five digits that open the ZIP part of a location, leading zeros included, or null."""
-    return extract(strip(zip_part(location)), r"\A([0-9]{5})")
+    return extract(location, r"(?U)\A[^,]*+,[^,]*+,\s*+([0-9]{5})")
 
 
 def document_text(url: Column | str) -> Column:

@@ -36,6 +36,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_text(text: Column | str) -> Column:
+    """Whether anything would be left after stripping."""
+    return as_column(text).rlike(r"(?U)\S")
+
+
 def fold(text: Column | str) -> Column:
     """Lower-case and strip, for comparisons that ignore case and padding."""
     return strip(F.lower(text))
@@ -88,4 +93,4 @@ def remove_accents(text: Column | str) -> Column:
     letters = [letter for letter in decomposed if len(letter) > 1]
     accented = "".join(unicodedata.normalize("NFC", letter) for letter in letters)
     plain = "".join(letter[0] for letter in letters)
-    return F.translate(F.regexp_replace(text, r"[̀-ͯ]", ""), accented, plain)
+    return F.translate(F.regexp_replace(text, r"[\u0300-\u036f]", ""), accented, plain)

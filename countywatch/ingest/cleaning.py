@@ -60,7 +60,8 @@ def clean_records(
     )
     if DOCUMENTS in cleaned.columns:
         cleaned = cleaned.withColumn(DOCUMENTS, document_text(f"{DOCUMENTS}.url"))
-    return empty_text_to_null(conform(cleaned, cleaned_schema(feed), keep=keep))
+    never_empty = ("ai_combined", DOCUMENTS)
+    return empty_text_to_null(conform(cleaned, cleaned_schema(feed), keep=keep), but=never_empty)
 
 
 def cleaned_path(clean_dir: str, feed: Feed) -> str:

@@ -16,11 +16,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from countywatch.functions.json_text import object_count
 from countywatch.ingest.cleaning import clean_to_csv, digest
 from countywatch.operators.reshape import stack
-from countywatch.runtime import new_folder, run_together, spread, write_table
+from countywatch.runtime import new_folder, run_together, write_table
 from countywatch.sources.endpoints import OK, Transport, fetch_into_log
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, LOCATION, Feed
 from countywatch.sources.json_files import read_raw_json, write_raw_json
-from countywatch.sources.tables import read_table
+from countywatch.sources.tables import read_responses
 
 RESPONSE_ORIGIN = ("dataset", "url", "position")
 
@@ -95,7 +95,7 @@ def extract_endpoints(
 def fetch_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the logged responses and return who and where each landed record is."""
     output_dir = new_folder(spark, "fetch")
-    land_responses(spread(read_table(spark, data_dir, "feed_responses")), output_dir)
+    land_responses(read_responses(spark, data_dir), output_dir)
     ids = [feed.facility_id for feed in FEEDS]
     names = [feed.facility_name for feed in FEEDS]
     fields = [StructField(name, StringType()) for name in (*ids, *names, "county", LOCATION)]
@@ -113,6 +113,6 @@ def fetch_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and clean the logged responses, and return the cleaned records of both feeds."""
-    responses = spread(read_table(spark, data_dir, "feed_responses"))
+    responses = read_responses(spark, data_dir)
     cleaned = extract_responses(responses, new_folder(spark, "extraction"))
     return stack(digest(rows, feed, RESPONSE_ORIGIN) for feed, rows in cleaned.items())

@@ -18,11 +18,11 @@ from countywatch.functions.json_text import object_count
 from countywatch.functions.paths import dataset_name, extension
 from countywatch.functions.text import grouped_integer
 from countywatch.ingest.cleaning import CLEANED_SUFFIX, clean_to_csv
-from countywatch.runtime import materialize, run_together, spread, write_table
+from countywatch.runtime import materialize, run_together, write_table
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, Feed
-from countywatch.sources.folders import read_files
+from countywatch.sources.folders import read_files, write_files
 from countywatch.sources.json_files import document_records
-from countywatch.sources.tables import read_table
+from countywatch.sources.tables import read_landed_files, read_table
 from countywatch.sources.wages import wages_from_files
 
 FILE_ORIGIN = ("file_path", "position")
@@ -86,19 +86,16 @@ def feed_file_records(routed: DataFrame, feed: Feed) -> DataFrame:
     return document_records(files, "file_text", feed, keep=["file_path"])
 
 
-def copy_csv_files(routed: DataFrame, path: str) -> None:
-    """Pass CSV files through, without their empty lines, to ``output=<name>/source=<hash>``.
+def copy_csv_files(routed: DataFrame, folder: str) -> None:
+    """Pass each CSV file through, without its empty lines, to ``<file_path>/<output_name>``.
 
-    Files of one dataset differ in their headers, so each keeps a folder of its own, named by the
-    SHA-1 of its ``file_path``.
+    Files of one dataset differ in their headers, so each keeps an output of its own.
     """
     copies = routed.where((F.col("route") == "csv") & (F.col("file_text") != "")).select(
-        F.array_join(csv_records("file_text"), "\n"),
-        F.url_encode(F.concat("dataset", F.lit(CLEANED_SUFFIX))).alias("output"),
-        F.sha1("file_path").alias("source"),
+        F.concat("file_path", F.lit("/"), "dataset", F.lit(CLEANED_SUFFIX)).alias("file_path"),
+        F.concat(F.array_join(csv_records("file_text"), "\n"), F.lit("\n")).alias("file_text"),
     )
-    writer = copies.write.partitionBy("output", "source").mode("overwrite")
-    writer.options(partitionOverwriteMode="static").text(path)
+    write_files(copies, folder)
 
 
 def clean_files(files: DataFrame, clean_dir: str, strict: bool = False) -> CleanedFolder:
@@ -162,7 +159,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_wage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county cell of every landed wage file, as one long table."""
-    cells = wages_from_files(spread(read_table(spark, data_dir, "landed_files"))).cells
+    cells = wages_from_files(read_landed_files(spark, data_dir)).cells
     return cells.select(
         "line.*",
         "column_no",

@@ -13,8 +13,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywatch.analytics.units import air_actions, located_actions, read_air
+from countywatch.analytics.units import air_actions, located_actions
 from countywatch.runtime import materialize, run_together
+from countywatch.sources.tables import read_air
 
 FORECAST_YEAR = 2025
 

@@ -6,17 +6,21 @@ import datetime
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.analytics.cases import media_list
-from countywatch.analytics.units import CASE_KEY, has_sound_dates, read_water, water_cases
+from countywatch.analytics.units import CASE_KEY, has_sound_dates, water_cases
+from countywatch.functions.aggregates import even_levels
 from countywatch.functions.dates import leading_year
 from countywatch.models.actions import FORECAST_YEAR
 from countywatch.operators.joins import salted_join
 from countywatch.runtime import materialize
+from countywatch.sources.tables import read_water
 
-RESIDUAL_QUANTILES = [(step + 0.5) / 400 for step in range(400)]
+# Residuals are in log days. They are tabulated on a grid of this step, up to this far from zero.
+GRID_STEP = 0.02
+GRID_STEPS = 500
 
 
 def expected_durations(water: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
@@ -40,22 +44,17 @@ def expected_durations(water: DataFrame, year: int = FORECAST_YEAR) -> DataFrame
         log_days = log_age
     else:
         model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        # Rounding leaves a few thousand distinct residuals, whose quantiles are cheap and exact.
-        residual = F.round(F.col("label") - F.col("prediction"), 2)
-        levels = F.expr(f"array{tuple(RESIDUAL_QUANTILES)}")
-        spread = model.transform(training).agg(F.percentile(residual, levels)).scalar()
-        least = log_age - F.col("prediction")
-        others = (
-            model.transform(others)
-            .withColumns({"spread": spread, "least": least})
-            .withColumn("possible", F.filter("spread", lambda value: value >= F.col("least")))
-        )
-        median = F.get("possible", (F.array_size("possible") / 2).cast("int"))
+        medians = _medians_above(model.transform(training))
+        others = model.transform(others)
+        least_step = F.ceil((log_age - F.col("prediction")) / GRID_STEP).cast("int")
+        median = F.get(medians, F.greatest(least_step + GRID_STEPS, F.lit(0)))
         log_days = F.greatest(F.col("prediction") + median, log_age)
     return others.select(CASE_KEY, "actual_days", F.expm1(log_days).alias("predicted_days"))
 
 
-def likely_programs(water: DataFrame, year: int = FORECAST_YEAR, smoothing: float = 1.0) -> DataFrame:
+def likely_programs(
+    water: DataFrame, year: int = FORECAST_YEAR, smoothing: float = 1.0
+) -> DataFrame:
     """The likely program of every case that lacks one or was not issued before ``year``.
 
     This is naive Bayes over three clues: the case's media, its measure and its facility. The model
@@ -66,8 +65,9 @@ def likely_programs(water: DataFrame, year: int = FORECAST_YEAR, smoothing: floa
         water, "program", "media", "enforcement_action", "ai_id", "enforcement_action_issued"
     )
     is_training = F.isnotnull("program") & (leading_year("enforcement_action_issued") < year)
+    media = F.array_join(media_list("media"), ",")
     # Every case has clue 0, whose counts are the overall mix of programs.
-    clues = F.array(F.lit(""), F.array_join(media_list("media"), ","), "enforcement_action", "ai_id")
+    clues = F.array(F.lit(""), media, "enforcement_action", "ai_id")
     evidence = cases.select(
         CASE_KEY,
         "program",
@@ -102,6 +102,21 @@ def likely_programs(water: DataFrame, year: int = FORECAST_YEAR, smoothing: floa
     )
 
 
+def _medians_above(fitted: DataFrame) -> Column:
+    """An array with, for each step of the grid, the median of the residuals at or above it."""
+    # On the grid there are few distinct residuals, so their quantiles are cheap and exact.
+    residual = F.round((F.col("label") - F.col("prediction")) / GRID_STEP)
+    spread = fitted.agg(F.percentile(residual, even_levels(200)).alias("quantiles"))
+    tails = F.transform(
+        F.sequence(F.lit(-GRID_STEPS), F.lit(GRID_STEPS)),
+        lambda step: F.filter("quantiles", lambda quantile: quantile >= step),
+    )
+    medians = F.transform(
+        tails, lambda tail: F.get(tail, (F.array_size(tail) / 2).cast("int")) * GRID_STEP
+    )
+    return spread.select(medians).scalar()
+
+
 def predict_case_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long open and recently closed water cases are expected to take."""
     return expected_durations(read_water(spark, data_dir))

@@ -7,14 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.analytics.units import (
-    QUIET_DAYS,
-    REFERRAL,
-    air_actions,
-    read_air,
-    with_next_action,
-)
+from countywatch.analytics.units import QUIET_DAYS, REFERRAL, air_actions, with_next_action
 from countywatch.runtime import materialize
+from countywatch.sources.tables import read_air
 
 # Up to this many codes the chain is solved as one matrix of at most 8 MB.
 DIRECT_CODES = 1000

@@ -49,7 +49,7 @@ def wage_elasticity(observations: DataFrame) -> DataFrame:
 
 
 def wage_estimates(store: Store, min_years: int = 3) -> DataFrame:
-    """For county-years with enforcements but no wage, the wage on the county's exponential trend."""
+    """For county-years with enforcements but no wage, the wage on the county's own trend."""
     wages = highest_wages(store).where(F.col("wage") > 0)
     log_wage = F.log("wage")
     trends = wages.groupBy("county_id").agg(

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RowPicker = Callable[[DataFrame, Sequence[str], Column | str], DataFrame]
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The whole row with the lowest ``order`` of each key."""
@@ -22,9 +24,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _pick_per_key(rows, keys, order, F.max_by)
 
 
-def commonest_per_key(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's most frequent value, the smallest on a tie, with ``votes`` and ``all_votes``."""
-    tally = rows.groupBy(*keys, value).agg(F.count("*").alias("votes"))
+def commonest_per_key(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Each key's value with the most ``votes``, the smallest on a tie, and ``all_votes``.
+
+    A row casts as many votes as its ``weight`` column says.
+    """
+    tally = rows.groupBy(*keys, value).agg(F.sum(weight).alias("votes"))
     return tally.groupBy(*keys).agg(
         F.min_by(value, F.struct(-F.col("votes"), value)).alias(value),
         F.max("votes").alias("votes"),

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from countywatch.operators.dedup import first_per_key
 
 
+def not_stored(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offered rows whose key is not stored. Only the key is read from the stored table."""
+    return offered.join(stored.select(*keys), list(keys), "left_anti")
+
+
 def new_rows(
     offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Column | str
 ) -> DataFrame:
     """The first offered row of each key that is not stored yet. Keys must not be null."""
-    return first_per_key(offered, keys, order).join(stored.select(*keys), list(keys), "left_anti")
+    return not_stored(first_per_key(offered, keys, order), stored, keys)
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countywatch.runtime import materialize, parallelism
 
+# A key with fewer rows than this is no burden to a task, whatever its share of the table.
+MIN_HOT_ROWS = 10_000
+
+# Slices are hashed to partitions, so it takes several per partition to even them out.
+SLICES_PER_PARTITION = 8
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order.
@@ -31,7 +37,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """One row per run: a longest stretch of a key's consecutive rows with equal ``values``.
 
@@ -40,18 +50,77 @@ def collapse_runs(
     of rows; and the structs ``first``, ``last`` and ``next`` with the other columns of its first
     row, its last row and the row after it.
 
-    The order is cut into slices of about equal size, and runs are found per key and slice. A key's
-    slices are then stitched together from one summary row each, so a hot key is shared by as many
-    tasks as there are slices.
+    An ordinary key is one window. A hot key is cut into slices of the order, which go to different
+    tasks, and its runs are then stitched together from one summary row per slice.
     """
-    pieces = materialize(_runs_per_slice(rows, keys, order, values), "runs")
-    numbered = pieces.join(_slice_offsets(pieces, keys), [*keys, "slice"])
+    hot_hashes = _hot_key_hashes(rows, keys, min_hot_rows)
+    if not hot_hashes:
+        runs = _runs_per_window(rows, keys, order, values)
+    else:
+        sliced = _with_slice(rows, order, F.xxhash64(*keys).isin(hot_hashes))
+        pieces = materialize(_runs_per_window(sliced, [*keys, "slice"], order, values), "runs")
+        whole = pieces.where(F.isnull("slice")).drop("slice")
+        runs = whole.unionByName(_stitch(pieces.dropna(subset="slice"), keys, order))
+    return runs.select(*keys, "run", "value.*", "length", "first", "last", "next")
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_hot_rows: int) -> list[int]:
+    """The hashes of the largest keys: two per partition, so any other fills at most half of one."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    largest = sizes.where(F.col("count") >= min_hot_rows).orderBy(F.desc("count"))
+    return [row.hash for row in largest.take(2 * parallelism(rows.sparkSession))]
+
+
+def _with_slice(rows: DataFrame, order: str, is_hot: Column) -> DataFrame:
+    """Add ``slice``, which cuts the hot rows into about equal ranges of the order; else null."""
+    slices = SLICES_PER_PARTITION * parallelism(rows.sparkSession)
+    levels = [step / slices for step in range(1, slices)]
+    cuts = set(rows.where(is_hot).approxQuantile(order, levels, 1 / slices))
+    splits = [float("-inf"), *sorted(cuts), float("inf")]
+    sliced = Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)
+    return sliced.withColumn("slice", F.when(is_hot, F.col("slice").cast("int")))
+
+
+def _runs_per_window(
+    rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
+) -> DataFrame:
+    """The runs of each key. One sort serves all three steps, and each keeps fewer rows."""
+    others = [name for name in rows.columns if name not in (*keys, *values)]
+    packed = rows.select(
+        *keys, order, F.struct(*values).alias("value"), F.struct(*others).alias("first")
+    )
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    edges = packed.withColumns(
+        {
+            "number": F.row_number().over(in_order),
+            "starts": ~F.col("value").eqNullSafe(F.lag("value").over(in_order)),
+            "ends": ~F.col("value").eqNullSafe(F.lead("value").over(in_order)),
+        }
+    ).where(F.col("starts") | F.col("ends"))
+
+    def at_end(column: str) -> Column:
+        return F.when(F.col("ends"), F.col(column)).otherwise(F.lead(column).over(in_order))
+
+    length = (at_end("number") - F.col("number") + 1).cast("bigint")
+    runs = edges.withColumns({"length": length, "last": at_end("first")}).where("starts")
+    return runs.select(
+        *keys,
+        F.row_number().over(in_order).cast("bigint").alias("run"),
+        "value",
+        "length",
+        "first",
+        "last",
+        F.lead("first").over(in_order).alias("next"),
+    )
+
 
+def _stitch(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Merge the runs that continue from one slice into the next, and number them across slices."""
+    numbered = pieces.join(_slice_offsets(pieces, keys), [*keys, "slice"])
     # Every piece is sent to its own run and, as a possible successor, to the run before.
-    sent = numbered.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
-    own = F.col("own")
-    run = F.col("offset") + F.col("piece") - (~own).cast("int")
-    start = F.col("first")[order]
+    sent = numbered.withColumn("own", F.explode(F.lit([True, False])))
+    own, start = F.col("own"), F.col("first")[order]
+    run = F.col("offset") + F.col("run") - (~own).cast("int")
     runs = sent.groupBy(*keys, run.alias("run")).agg(
         F.any_value(F.when(own, F.col("value")), True).alias("value"),
         F.sum(F.when(own, F.col("length"))).alias("length"),
@@ -59,50 +128,15 @@ def collapse_runs(
         F.max_by("last", F.when(own, start)).alias("last"),
         F.min_by("first", F.when(~own, start)).alias("next"),
     )
-    return runs.where("run > 0").select(*keys, "run", "value.*", "length", "first", "last", "next")
-
-
-def _with_slice(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``slice``, which rises with ``order`` and cuts the rows into about equal parts."""
-    count = parallelism(rows.sparkSession)
-    quantiles = [step / count for step in range(1, count + 1)]
-    cuts = sorted(set(rows.approxQuantile(order, quantiles, 0.25 / count))) or [0.0]
-    splits = [float("-inf"), *cuts, float("inf")]
-    return Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)
-
-
-def _runs_per_slice(
-    rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
-) -> DataFrame:
-    """The runs inside each key and slice, numbered there as ``piece``."""
-    others = [name for name in rows.columns if name not in (*keys, *values, order)]
-    packed = _with_slice(rows, order).select(
-        *keys,
-        "slice",
-        order,
-        F.struct(*values).alias("value"),
-        F.struct(order, *others).alias("row"),
-    )
-    in_order = Window.partitionBy(*keys, "slice").orderBy(order)
-    starts = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
-    return (
-        packed.withColumn("starts", starts.cast("int"))
-        .withColumn("piece", F.sum("starts").over(in_order))
-        .groupBy(*keys, "slice", "piece", "value")
-        .agg(
-            F.count("*").alias("length"),
-            F.min_by("row", order).alias("first"),
-            F.max_by("row", order).alias("last"),
-        )
-    )
+    return runs.where(F.col("run") > 0)
 
 
 def _slice_offsets(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and slice, what to add to ``piece`` to get the number of the whole run."""
+    """Per key and slice, what to add to a piece's ``run`` to get its number across slices."""
     summaries = pieces.groupBy(*keys, "slice").agg(
         F.count("*").alias("pieces"),
-        F.min_by("value", "piece").alias("opening"),
-        F.max_by("value", "piece").alias("closing"),
+        F.min_by("value", "run").alias("opening"),
+        F.max_by("value", "run").alias("closing"),
     )
     in_order = Window.partitionBy(*keys).orderBy("slice")
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(in_order))

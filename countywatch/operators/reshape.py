@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -42,6 +42,17 @@ def conform(
     return rows.select(*keep, *columns)
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each value is computed only once per row.
+
+    Spark pushes a filter on a derived column down to the scan by copying its expression, so
+    parsing is repeated for every mention. It does not push filters through a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    kept = [quoted(name) for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
 def widest_split(rows: DataFrame, column: str, delimiter: str) -> int:
     """The largest number of parts that any value of the column has. This scans the column."""
     parts = F.array_size(split_parts(quoted(column), delimiter))

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywatch.operators.reshape import stack
-from countywatch.runtime import materialize
+from countywatch.runtime import materialize, spread
 
 MAX_DISTANCE = 2
 SEGMENT_COUNTS = (3, 6, 12, 24)
 
 
-def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 256) -> DataFrame:
+def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 128) -> DataFrame:
     """All pairs of different texts in the same block that are at most two edits apart.
 
     Returns ``block``, ``text_a`` before ``text_b``, and ``distance``. ``bucket_size`` affects only
@@ -33,7 +33,7 @@ def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 256)
     texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).distinct()
     candidates = []
     for segments in SEGMENT_COUNTS:
-        signed = _signatures(materialize(texts, "texts"), segments)
+        signed = _signatures(spread(materialize(texts, "texts")), segments)
         sizes = signed.groupBy("signature").agg(
             F.count("*").alias("size"), F.count_if("unshifted").alias("owners")
         )
@@ -101,7 +101,10 @@ def _signatures(texts: DataFrame, segments: int) -> DataFrame:
 
 
 def _bucket_pairs(signed: DataFrame, shards: Column) -> DataFrame:
-    """Pair each signature's owners with its other texts, in ``shards`` pieces of equal work."""
+    """Pair each signature's owners with its other texts, in ``shards`` pieces of equal work.
+
+    Texts of equal length find each other from both sides, so only one side is kept.
+    """
     owners = signed.where("unshifted").select(
         "signature",
         "block",
@@ -111,9 +114,10 @@ def _bucket_pairs(signed: DataFrame, shards: Column) -> DataFrame:
     visitors = signed.select(
         "signature", "block", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), "text"
     )
+    # Spark sizes both sides as if each text had one signature, and might broadcast them.
     return (
-        owners.join(visitors, ["signature", "block", "shard"])
-        .where(F.col("owner") != F.col("text"))
+        owners.join(visitors.hint("merge"), ["signature", "block", "shard"])
+        .where((F.col("owner") < F.col("text")) | (F.length("owner") < F.length("text")))
         .select(
             "block",
             F.least("owner", "text").alias("text_a"),

@@ -1 +1 @@
-"""End-to-end jobs that chain extraction, cleaning, loading and the overview refresh."""
+"""End-to-end jobs, and the steps inside them as queries of their own."""

@@ -51,9 +51,9 @@ def county_matches(records: DataFrame, counties: DataFrame) -> DataFrame:
     loose, strict = county_lookup(counties, loose_key), county_lookup(counties, strict_key)
     spellings = records.dropna(subset="county").groupBy("source", "county").count()
     return (
-        spellings.join(loose.alias("loose"), loose_key("county") == F.col("loose.match_key"), "left")
+        spellings.join(loose.alias("raw"), F.col("county") == F.col("raw.match_key"), "left")
+        .join(loose.alias("loose"), loose_key("county") == F.col("loose.match_key"), "left")
         .join(strict.alias("strict"), strict_key("county") == F.col("strict.match_key"), "left")
-        .join(loose.alias("raw"), F.col("county") == F.col("raw.match_key"), "left")
         .select(
             "source",
             "county",

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from countywatch.functions.json_text import key_types, object_count
 from countywatch.ingest.extraction import grade_responses
 from countywatch.operators.ordered import collapse_runs
-from countywatch.operators.reshape import stack
-from countywatch.runtime import materialize, spread
+from countywatch.operators.reshape import stack, with_costly_columns
+from countywatch.runtime import materialize
 from countywatch.sources.endpoints import OK
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, Feed
 from countywatch.sources.json_files import document_records
-from countywatch.sources.tables import read_table
+from countywatch.sources.tables import read_responses
 
 OUTCOMES = ("no_connection", "bad_status", "unreadable", "good")
 
@@ -36,7 +36,8 @@ def endpoint_status(responses: DataFrame) -> DataFrame:
 
 def observed_schema(responses: DataFrame) -> DataFrame:
     """Per dataset, every key and JSON type that good responses hold, and whether it is declared."""
-    good = responses.where((F.col("status_code") == OK) & object_count("body").isNotNull())
+    answered = responses.where(F.col("status_code") == OK)
+    good = with_costly_columns(answered, {"count": object_count("body")}).dropna(subset="count")
     # One null entry per record counts the records in the same pass, those without keys included.
     entries = F.flatten(F.transform(key_types("body"), lambda keys: F.array_append(keys, None)))
     tally = (
@@ -121,18 +122,14 @@ def _feed_changes(bodies: DataFrame, feed: Feed) -> DataFrame:
 
 def fetch_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's failures, and whether its landed data is stale."""
-    return endpoint_status(_read_responses(spark, data_dir))
+    return endpoint_status(read_responses(spark, data_dir))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the endpoints really send."""
-    return observed_schema(_read_responses(spark, data_dir))
+    return observed_schema(read_responses(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facilities that appeared, vanished or changed from each daily snapshot to the next."""
-    return changes_between_snapshots(_read_responses(spark, data_dir))
-
-
-def _read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_responses"))
+    return changes_between_snapshots(read_responses(spark, data_dir))

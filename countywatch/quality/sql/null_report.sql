@@ -6,6 +6,12 @@ WITH fields AS (
 cells AS (
     SELECT table_name, unnest(json_keys(line)) AS column_name, unnest(json_type(line, '$.*')) AS kind
     FROM fields
+),
+listed AS (
+    SELECT 'air_feed' AS table_name, column_name FROM (DESCRIBE air_feed)
+    UNION ALL SELECT 'water_feed', column_name FROM (DESCRIBE water_feed)
+    UNION ALL SELECT 'wage_sheet', column_name FROM (DESCRIBE wage_sheet)
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) FILTER (kind = 'NULL') AS null_count
-FROM cells GROUP BY ALL
+SELECT table_name, column_name, count(kind) AS row_count,
+       count(*) FILTER (kind = 'NULL') AS null_count
+FROM listed LEFT JOIN cells USING (table_name, column_name) GROUP BY ALL

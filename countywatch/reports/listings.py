@@ -61,6 +61,16 @@ def overview(
     )
 
 
+def envelope(report: DataFrame) -> DataFrame:
+    """A report as one reply: its rows in order as ``items``, and their ``count``.
+
+    A report has at most 10,000 rows, which bounds the array.
+    """
+    item = F.struct(*report.drop("position", "item_count").columns).alias("item")
+    items = F.sort_array(F.collect_list(F.struct("position", item)))["item"]
+    return report.agg(items.alias("items"), F.count("*").cast("int").alias("count"))
+
+
 def list_counties(
     spark: SparkSession, data_dir: str, name: str | None = "or", limit: int = DEFAULT_COUNTY_LIMIT
 ) -> DataFrame:

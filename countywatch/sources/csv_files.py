@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Quotes are doubled rather than backslash-escaped. Naming the line end keeps the parser from
-# rewriting carriage returns inside values.
-DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Quotes are doubled rather than backslash-escaped. Without the last two options the reader would
+# rewrite carriage returns and swallow NUL characters inside quoted values.
+DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": '"'}
 
 # A file whose values may span lines is read by one task, so files are kept to a task's size.
 RECORDS_PER_FILE = 1_000_000

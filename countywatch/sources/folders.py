@@ -7,6 +7,7 @@ walk it themselves.
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Callable, Iterator
 
@@ -77,6 +78,29 @@ def read_files(spark: SparkSession, folder: str, shared_levels: int = 1) -> Data
     return balanced.mapInArrow(add_text, f"{listing.schema.toDDL()}, file_text string")
 
 
+def write_files(files: DataFrame, folder: str) -> None:
+    """Have the executors write each ``file_text`` to its ``file_path`` below ``folder``.
+
+    Paths must be distinct. An existing file is overwritten, so a retried task does no harm.
+    """
+    file_system, root = open_folder(files.sparkSession, folder)
+    file_system.create_dir(root)
+
+    def write(batches: Batches) -> Batches:
+        for batch in batches:
+            for file in batch.to_pylist():
+                path = posixpath.normpath(f"{root}/{file['file_path']}")
+                if not path.startswith(f"{root}/"):
+                    raise ValueError(f"{file['file_path']} lies outside {folder}")
+                file_system.create_dir(posixpath.dirname(path))
+                with file_system.open_output_stream(path, compression=None) as stream:
+                    stream.write(file["file_text"].encode())
+            yield batch.select(["file_path"])
+
+    written = files.select("file_path", "file_text").mapInArrow(write, "file_path string")
+    written.write.format("noop").mode("append").save()
+
+
 def _expander(file_system: arrow_fs.FileSystem, recursive: bool) -> Callable[[Batches], Batches]:
     """A task function that replaces folders by their content and lets files pass."""
 

@@ -1,7 +1,7 @@
--- The lines of the wage sheet and of the landed wage files. A file's header is its line 0.
-WITH sheet AS (
-    SELECT line_no, wage_year, statewide, date_created, to_json(wage_sheet) AS line FROM wage_sheet
-)
+-- The lines of the wage sheet and of the landed wage files. Headers count as lines too: that of a
+-- file is its line 0, and that of the sheet has no number.
+WITH padded AS (FROM wage_sheet UNION ALL BY NAME SELECT NULL::BIGINT AS line_no),
+sheet AS (SELECT line_no, wage_year, statewide, date_created, to_json(padded) AS line FROM padded)
 SELECT 'tables' AS origin, '' AS file_path, line_no, wage_year AS year, statewide, date_created,
        list_transform(json_keys(line)[5:], lambda name: array_to_string(list_transform(
            string_split(name, '_'), lambda word: upper(word[1]) || lower(word[2:])), ' ')) AS headers,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from countywatch.operators.reshape import conform
+from countywatch.runtime import spread
 from countywatch.sources import storage
-from countywatch.sources.feeds import FEEDS, pool_feeds
+from countywatch.sources.feeds import AIR_FEED, WATER_FEED, pool_feeds
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,9 +21,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air records as delivered."""
+    return read_table(spark, data_dir, AIR_FEED.table)
+
+
+def read_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The water records as delivered."""
+    return read_table(spark, data_dir, WATER_FEED.table)
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response log. Each row is a whole document to parse, so all cores get a share."""
+    return spread(read_table(spark, data_dir, "feed_responses"))
+
+
+def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing folder with a row per file, shared among all cores likewise."""
+    return spread(read_table(spark, data_dir, "landed_files"))
+
+
 def read_pooled_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both feeds under their common field names."""
-    return pool_feeds(*(read_table(spark, data_dir, feed.table) for feed in FEEDS))
+    return pool_feeds(read_air(spark, data_dir), read_water(spark, data_dir))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from countywatch.functions.csv_text import csv_fields, csv_records
 from countywatch.functions.dates import exact_year
 from countywatch.functions.text import quoted
-from countywatch.operators.reshape import columns_after
+from countywatch.operators.reshape import columns_after, with_costly_columns
 
 # The fixed headers of a wage file. Every header after the statewide one names a county.
 DATE_HEADER = "Date created"
@@ -39,7 +39,7 @@ def county_header(column_name: str) -> str:
 
 
 def wages_from_sheet(sheet: DataFrame) -> WageTables:
-    """Reshape a sheet with ``line_no``, ``date_created``, ``wage_year``, ``statewide``, counties."""
+    """Reshape a sheet of ``line_no``, ``date_created``, ``wage_year``, ``statewide``, counties."""
     counties = columns_after(sheet, "statewide")
     headers = F.lit([county_header(name) for name in counties]).cast("array<string>")
     wide = sheet.select(
@@ -70,10 +70,10 @@ def wages_from_files(files: DataFrame, statewide_header: str = STATEWIDE_HEADER)
     def county_part(values: str) -> Column:
         return F.slice(values, position(statewide_header) + 1, F.array_size("names"))
 
+    csv_files = files.where(F.col("file_path").endswith(".csv"))
     wage_files = (
-        files.where(F.col("file_path").endswith(".csv"))
-        .select("file_path", F.explode(F.array(csv_records("file_text"))).alias("records"))
-        .withColumn("names", csv_fields(F.get("records", 0)))
+        csv_files.transform(with_costly_columns, {"records": csv_records("file_text")})
+        .transform(with_costly_columns, {"names": csv_fields(F.get("records", 0))})
         .where(F.array_contains("names", YEAR_HEADER) & F.array_contains("names", statewide_header))
         .withColumn("headers", county_part("names"))
     )
@@ -81,7 +81,7 @@ def wages_from_files(files: DataFrame, statewide_header: str = STATEWIDE_HEADER)
     wide = (
         wage_files.select("file_path", "names", "headers", records)
         .where("record_no > 0")
-        .withColumn("fields", csv_fields("record"))
+        .transform(with_costly_columns, {"fields": csv_fields("record")})
         .select(
             F.struct("file_path", "record_no").alias("line"),
             exact_year(cell(YEAR_HEADER)).alias("year"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countywatch.analytics.units import CASE_KEY
 from countywatch.functions.dates import leading_date
 from countywatch.operators.ordered import collapse_runs
-from countywatch.runtime import cached, write_table
+from countywatch.runtime import materialize, write_table
 from countywatch.streaming.batches import BatchTable, drain_batches
 
 STATUS_SCHEMA = (
@@ -66,8 +66,8 @@ def track_cases(water: DataFrame, output_dir: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = updates.latest([CASE_KEY], before=batch_id, among=batch)
-        with cached(batch.unionByName(earlier)) as statuses:
-            updates.write(fold_statuses(statuses), batch_id)
+        statuses = materialize(batch.unionByName(earlier), "statuses")
+        updates.write(fold_statuses(statuses), batch_id)
 
     drain_batches(as_statuses(water), handle, f"{output_dir}/checkpoint")
     return write_table(updates.latest([CASE_KEY]), f"{output_dir}/cases")

@@ -17,7 +17,7 @@ from countywatch.ingest.landing import (
     feed_file_records,
     route_files,
 )
-from countywatch.runtime import cached, run_together, write_table
+from countywatch.runtime import cached, parallelism, run_together, session_settings, write_table
 from countywatch.sources.feeds import FEEDS, Feed
 from countywatch.sources.folders import list_files
 from countywatch.sources.streams import FEED_FILE_NAMES, feed_file_stream
@@ -52,11 +52,7 @@ def clean_arriving_files(files: DataFrame, output_dir: str) -> dict[Feed, DataFr
                 for feed, table in outputs.items()
             }
             results[unreadable] = account_for_files(routed).where(F.col("outcome") == "unreadable")
-            # Small input files make for many small tasks; rebalancing keeps the outputs few.
-            writes = (
-                partial(table.write, rows.hint("rebalance"), batch_id)
-                for table, rows in results.items()
-            )
+            writes = (partial(table.write, rows, batch_id) for table, rows in results.items())
             run_together(spark, *writes)
 
     drain_batches(files, handle, f"{output_dir}/checkpoint")
@@ -70,11 +66,17 @@ def clean_new_files(spark: SparkSession, raw_dir: str, output_dir: str) -> dict[
     """
     is_empty_feed_file = (F.col("size") == 0) & file_name("file_path").isin(FEED_FILE_NAMES)
     empty = list_files(spark, raw_dir).where(is_empty_feed_file).select("file_path")
-    cleaned, _ = run_together(
-        spark,
-        partial(clean_arriving_files, feed_file_stream(spark, raw_dir), output_dir),
-        partial(write_table, empty, f"{output_dir}/empty_files"),
-    )
+    # By default Spark spends a task on listing each file, and counts each as at least 4 MB.
+    many_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    with session_settings(spark, many_small_files):
+        cleaned, _ = run_together(
+            spark,
+            partial(clean_arriving_files, feed_file_stream(spark, raw_dir), output_dir),
+            partial(write_table, empty, f"{output_dir}/empty_files"),
+        )
     return cleaned
 
 
@@ -91,8 +93,7 @@ def load_arriving_records(
     checkpoint and its loads. Returns the overview.
     """
     side_by_side = [
-        clean_records(records, feed).select(F.struct("*").alias(feed.source))
-        for feed, records in streams.items()
+        records.select(F.struct("*").alias(feed.source)) for feed, records in streams.items()
     ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -100,10 +101,9 @@ def load_arriving_records(
 
         def load(feed: Feed) -> None:
             own = batch.where(F.isnotnull(feed.source)).select(f"{feed.source}.*")
-            loader.load_feed(own, feed)
+            loader.load_feed(clean_records(own, feed), feed)
 
-        with cached(batch):
-            run_together(warehouse.spark, *(partial(load, feed) for feed in streams))
+        run_together(warehouse.spark, *(partial(load, feed) for feed in streams))
         refresh(warehouse)
 
     warehouse.create_tables()

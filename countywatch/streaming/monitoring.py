@@ -27,7 +27,7 @@ def delivery_counts(records: DataFrame, length: str = "28 days", step: str = "7
     """Per source, county and sliding window of fetch times: all, undated and stale records."""
     age = F.datediff(day_of("fetched_at"), leading_date("action_date_text"))
     return (
-        records.select("source", county_key("county").alias("county"), "fetched_at", age.alias("age"))
+        records.withColumns({"county": county_key("county"), "age": age})
         .groupBy("source", "county", F.window("fetched_at", length, step))
         .agg(
             F.count("*").alias("records"),

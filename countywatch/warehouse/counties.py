@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countywatch.functions.counties import header_county, state_of
+from countywatch.functions.counties import OUTSIDE_MARKER, header_county, state_of
 from countywatch.operators.ordered import number_rows
 from countywatch.operators.reshape import stack
 from countywatch.warehouse.profiles import KeyFunction, Profile
@@ -30,19 +30,21 @@ def offered_names(feeds: Iterable[DataFrame], headers: DataFrame, profile: Profi
     return feed_names(feeds).unionByName(header_names(headers, profile)).distinct()
 
 
-def number_new_counties(names: DataFrame, counties: DataFrame) -> DataFrame:
+def number_new_counties(
+    names: DataFrame, counties: DataFrame, outside_marker: str = OUTSIDE_MARKER
+) -> DataFrame:
     """Dimension rows for the distinct names not stored yet, numbered on from the highest id."""
     highest_id = counties.agg(F.coalesce(F.max("county_id"), F.lit(0))).scalar()
     fresh = names.join(counties, "county_name", "left_anti")
     return number_rows(fresh, ["county_name"], "number").select(
         (F.col("number") + highest_id).alias("county_id"),
         "county_name",
-        state_of("county_name").alias("state"),
+        state_of("county_name", outside_marker).alias("state"),
     )
 
 
 def county_lookup(counties: DataFrame, match_key: KeyFunction) -> DataFrame:
-    """Per ``match_key``, the highest ``county_id`` and the number of ``candidates`` it beat."""
+    """Per ``match_key``, the highest ``county_id`` among its ``candidates``."""
     return counties.groupBy(match_key("county_name").alias("match_key")).agg(
         F.max("county_id").alias("county_id"), F.count("*").alias("candidates")
     )

@@ -18,10 +18,19 @@ from pyspark.sql import functions as F
 
 from countywatch.functions.text import grouped_integer
 from countywatch.ingest.cleaning import clean_records
-from countywatch.operators.checks import Check, missing, no_parent, not_integer, screen, too_long
-from countywatch.operators.merge import new_rows
+from countywatch.operators.checks import (
+    Check,
+    any_broken,
+    missing,
+    no_parent,
+    not_integer,
+    screen,
+    too_long,
+)
+from countywatch.operators.dedup import RowPicker, first_per_key
+from countywatch.operators.merge import new_rows, not_stored
 from countywatch.operators.reshape import conform, stack
-from countywatch.runtime import run_together
+from countywatch.runtime import materialize, run_together, spread
 from countywatch.sources.feeds import AIR_FEED, FEEDS, WATER_FEED, Feed
 from countywatch.sources.tables import read_table
 from countywatch.sources.wages import WageTables, wages_from_sheet
@@ -68,6 +77,11 @@ def fact_rows(cleaned: DataFrame, feed: Feed, arrival: Sequence[str]) -> DataFra
     ).drop("county_id")
 
 
+def offered_cells(cells: DataFrame, profile: Profile) -> DataFrame:
+    """The wage cells under those headers that the profile loads."""
+    return cells.where(F.col("header").contains(profile.wage_header_word))
+
+
 def figure_checks(column: str) -> list[Check]:
     """A wage needs a year and a whole figure."""
     return [missing("year"), missing(column), not_integer(column)]
@@ -106,8 +120,10 @@ class Loader:
 
     def load_counties(self, names: DataFrame) -> Receipt:
         """Give each distinct new ``county_name`` the next free id. Stored ids stay as they are."""
+        names = materialize(names, "county-names")
         accepted, rejected = self.screen(COUNTIES, names, [too_long("county_name", SHORT_TEXT)])
-        self._append(COUNTIES, number_new_counties(accepted, self.warehouse.read(COUNTIES)))
+        stored = self.warehouse.read(COUNTIES)
+        self._append(COUNTIES, number_new_counties(accepted, stored, self.profile.outside_marker))
         return Receipt(COUNTIES, names, rejected)
 
     def load_feed(
@@ -115,8 +131,8 @@ class Loader:
     ) -> Receipt:
         """Insert the first sound record of each new facility key, with its county id."""
         table = FACT_TABLES[feed]
-        accepted, rejected = self.screen(table, fact_rows(cleaned, feed, arrival), table.checks())
-        fresh = new_rows(accepted, self.warehouse.read(table), table.key, F.struct(*arrival))
+        firsts, rejected = self.choose_records(cleaned, feed, arrival, first_per_key)
+        fresh = not_stored(firsts, self.warehouse.read(table), table.key)
         self._append(table, self.locate_records(fresh, feed))
         return Receipt(table, cleaned, rejected)
 
@@ -136,7 +152,7 @@ class Loader:
 
     def load_county_wages(self, cells: DataFrame) -> Receipt:
         """Insert the first sound cell of each new wage key. Unmatched headers are skipped."""
-        offered = cells.where(F.col("header").contains(self.profile.wage_header_word))
+        offered = offered_cells(cells, self.profile)
         matched, unknown_year = no_parent(
             self.locate_cells(offered).dropna(subset="county_id"),
             "year",
@@ -156,6 +172,21 @@ class Loader:
         accepted, rejected = screen(offered, checks)
         return accepted, self.warehouse.quarantine(table, self.load_id, rejected)
 
+    def choose_records(
+        self, cleaned: DataFrame, feed: Feed, arrival: Sequence[str], pick: RowPicker
+    ) -> tuple[DataFrame, DataFrame]:
+        """Like ``screen``, but ``pick`` leaves only one of each facility key's sound records.
+
+        The feed is scanned once: each rejected record is a group of its own in the aggregation
+        that picks, and both outputs are cut from its much smaller result.
+        """
+        table, order = FACT_TABLES[feed], F.struct(*arrival)
+        checks = table.checks()
+        offered = fact_rows(cleaned, feed, arrival)
+        marked = offered.withColumn("apart", F.when(any_broken(checks), order))
+        picked = pick(marked, [*table.key, "apart"], order).drop("apart")
+        return self.screen(table, materialize(picked, table.name), checks)
+
     def locate_records(self, records: DataFrame, feed: Feed) -> DataFrame:
         """Add the ``county_id`` of each record's ``county``."""
         key = self.profile.water_key if feed is WATER_FEED else self.profile.match_key
@@ -215,7 +246,7 @@ def read_wage_sheet(spark: SparkSession, data_dir: str) -> WageTables:
 
 def read_cleaned_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """One of the data folder's feeds, cleaned on the fly."""
-    return clean_records(read_table(spark, data_dir, feed.table), feed)
+    return clean_records(spread(read_table(spark, data_dir, feed.table)), feed)
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:

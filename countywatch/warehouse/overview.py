@@ -58,9 +58,14 @@ def named_wages(store: Store) -> DataFrame:
     return named.select("county", "year", F.col("wage_for_county").cast("double"))
 
 
+def pair_up(wages: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each wage beside its county-year's count. Either side is kept if the other is missing."""
+    return wages.join(add_up(counts).drop("source"), ["county", "year"], "full")
+
+
 def combine(wages: DataFrame, counts: DataFrame) -> DataFrame:
     """One overview row per wage, and one per counted county and year that has no wage."""
-    return wages.join(add_up(counts), ["county", "year"], "full").select(
+    return pair_up(wages, counts).select(
         "county",
         "year",
         F.coalesce("total_enforcements", F.lit(0)).cast("int").alias("total_enforcements"),

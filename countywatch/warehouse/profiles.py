@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from countywatch.functions.counties import loose_key, strict_key
+from countywatch.functions.counties import OUTSIDE_MARKER, loose_key, strict_key
 from countywatch.functions.text import as_column
 from countywatch.warehouse.schema import COUNTY_WAGES
 
@@ -31,6 +31,7 @@ class Profile:
         wage_order: which of several cells with that key comes first.
         drops_long_remarks: whether a wage line with an over-long ``date_created`` is loaded
             without it, rather than rejected.
+        outside_marker: the words in a county name that place it outside the state.
     """
 
     match_key: KeyFunction
@@ -40,6 +41,7 @@ class Profile:
     wage_key: tuple[str, ...]
     wage_order: tuple[str, ...]
     drops_long_remarks: bool
+    outside_marker: str = OUTSIDE_MARKER
 
 
 COMPAT = Profile(

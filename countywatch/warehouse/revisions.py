@@ -15,9 +15,9 @@ from countywatch.operators.checks import Check
 from countywatch.operators.dedup import last_per_key
 from countywatch.operators.merge import upsert
 from countywatch.sources.feeds import WATER_FEED, Feed
-from countywatch.sources.tables import read_table
+from countywatch.sources.tables import read_landed_files
 from countywatch.sources.wages import wages_from_files
-from countywatch.warehouse.loader import Loader, fact_rows, figure_checks, read_cleaned_feed
+from countywatch.warehouse.loader import Loader, figure_checks, read_cleaned_feed
 from countywatch.warehouse.profiles import CORRECTED
 from countywatch.warehouse.schema import COUNTIES, COUNTY_WAGES, FACT_TABLES, WATER, Table
 from countywatch.warehouse.store import LOAD_ID, working_copy
@@ -31,9 +31,8 @@ def upsert_feed(
     Returns the table after the merge, with each row's ``previous`` values and its ``change``.
     """
     table = FACT_TABLES[feed]
-    accepted, _ = loader.screen(table, fact_rows(cleaned, feed, arrival), table.checks())
-    newest = loader.locate_records(last_per_key(accepted, table.key, F.struct(*arrival)), feed)
-    return _merge(loader, table, loader.warehouse.read(table), newest)
+    newest, _ = loader.choose_records(cleaned, feed, arrival, last_per_key)
+    return _merge(loader, table, loader.warehouse.read(table), loader.locate_records(newest, feed))
 
 
 def upsert_county_wages(loader: Loader, cells: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def upsert_water_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def revise_county_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored county wages after all landed wage releases are merged in, the newest winning."""
     loader = Loader(working_copy(spark, data_dir, (COUNTIES, COUNTY_WAGES)), CORRECTED)
-    cells = wages_from_files(read_table(spark, data_dir, "landed_files")).cells
+    cells = wages_from_files(read_landed_files(spark, data_dir)).cells
     return upsert_county_wages(loader, cells).select(
         "county_id",
         "year",

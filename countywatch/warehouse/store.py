@@ -157,7 +157,9 @@ class Warehouse:
         )
         name, path = self.sql_name(table), _sql_text(self._current_path(table))
         columns = _stored_schema(table).toDDL()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {path}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {path}"
+        )
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
 
     def _current_path(self, table: Table) -> str:
