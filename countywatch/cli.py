@@ -65,7 +65,7 @@ def clean_command(spark: SparkSession, args: Arguments) -> None:
 def create_command(spark: SparkSession, args: Arguments) -> None:
     """Create the warehouse's missing tables, empty or from the stored tables of a data folder."""
     source = StoredTables(spark, args.tables) if args.tables else None
-    _warehouse(spark, args).create_tables(source=source)
+    Warehouse(spark, args.warehouse, args.namespace, args.buckets).create_tables(source=source)
 
 
 def load_command(spark: SparkSession, args: Arguments) -> None:
@@ -152,7 +152,10 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("endpoints", nargs="+", type=_pair, metavar="DATASET=URL")
 
     command("clean", clean_command, "raw", "output")
-    command("create", create_command, "warehouse").add_argument("--tables", metavar="DATA_DIR")
+
+    create = command("create", create_command, "warehouse")
+    create.add_argument("--tables", metavar="DATA_DIR")
+    create.add_argument("--buckets", type=int, default=0, help="bucket the air and water tables")
 
     load = command("load", load_command, "warehouse")
     origin = load.add_mutually_exclusive_group(required=True)

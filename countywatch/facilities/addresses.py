@@ -202,7 +202,7 @@ def _spell_out(word: str, abbreviations: Mapping[str, str]) -> Column:
 
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of both feeds as number, street, unit, city, state and ZIP."""
-    return standardize(spread(read_pooled_feeds(spark, data_dir)))
+    return standardize(spread(read_pooled_feeds(spark, data_dir), "record_id"))
 
 
 def fill_county_from_zip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ from countywatch.operators.reshape import (
     split_column,
     widest_split,
 )
-from countywatch.runtime import new_folder, spread, write_table
+from countywatch.runtime import new_folder, write_table
 from countywatch.sources.csv_files import read_csv, write_csv
 from countywatch.sources.feeds import AIR_FEED, DOCUMENTS, LOCATION, WATER_FEED, Feed
-from countywatch.sources.tables import read_table
+from countywatch.sources.tables import read_air, read_for_cleaning
 
 CLEANED_SUFFIX = "_cleaned.csv"
 LOCATION_PARTS = LOCATION.split("_")
@@ -102,13 +102,13 @@ def write_split_table(rows: DataFrame, column: str, delimiter: str, path: str) -
 
 def clean_air_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air feed, cleaned and read back from its CSV output."""
-    records = spread(read_table(spark, data_dir, AIR_FEED.table))
+    records = read_for_cleaning(spark, data_dir, AIR_FEED)
     return clean_to_csv(records, AIR_FEED, new_folder(spark, "clean"))
 
 
 def clean_water_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The water feed, cleaned and read back from its CSV output."""
-    records = spread(read_table(spark, data_dir, WATER_FEED.table))
+    records = read_for_cleaning(spark, data_dir, WATER_FEED)
     return clean_to_csv(records, WATER_FEED, new_folder(spark, "clean"))
 
 
@@ -116,7 +116,7 @@ def split_location_parts(
     spark: SparkSession, data_dir: str, column: str = LOCATION, delimiter: str = ","
 ) -> DataFrame:
     """Every part of each air record's location, including those that cleaning drops."""
-    air = read_table(spark, data_dir, AIR_FEED.table)
+    air = read_air(spark, data_dir)
     wide = write_split_table(air, column, delimiter, new_folder(spark, "split"))
     named = column.split("_")
     extra = [quoted(name) for name in wide.columns if name.startswith(f"{column}_")]

@@ -6,8 +6,9 @@ a key with a third of all rows still sends one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,20 @@ def commonest_per_key(rows: DataFrame, keys: Sequence[str], value: str, weight:
     )
 
 
+def thin_out(rows: DataFrame) -> DataFrame:
+    """Drop most repeats without a shuffle, by keeping the distinct rows of each Arrow batch.
+
+    On a stream, ``dropDuplicates`` shuffles every row. This goes before it, to tame hot keys.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def _pick_per_key(
     rows: DataFrame,
     keys: Sequence[str],

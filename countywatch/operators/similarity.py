@@ -33,7 +33,7 @@ def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 128)
     texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).distinct()
     candidates = []
     for segments in SEGMENT_COUNTS:
-        signed = _signatures(spread(materialize(texts, "texts")), segments)
+        signed = _signatures(spread(materialize(texts, "texts"), "text"), segments)
         sizes = signed.groupBy("signature").agg(
             F.count("*").alias("size"), F.count_if("unshifted").alias("owners")
         )

@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 from countywatch.ingest.cleaning import clean_to_csv, read_cleaned
 from countywatch.ingest.extraction import RESPONSE_ORIGIN
 from countywatch.ingest.landing import FILE_ORIGIN, clean_files, snapshot_folder
-from countywatch.runtime import new_folder, run_together, spread
+from countywatch.runtime import new_folder, run_together
 from countywatch.sources.feeds import FEEDS, Feed
 from countywatch.sources.json_files import ORIGIN_SCHEMA
-from countywatch.sources.tables import read_table
+from countywatch.sources.tables import read_for_cleaning
 from countywatch.sources.wages import STATEWIDE_HEADER, WageTables, wages_from_files
 from countywatch.warehouse.loader import Delivery, Loader, read_delivery, read_wage_sheet
 from countywatch.warehouse.overview import refresh
@@ -93,7 +93,7 @@ def rebuild_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "rebuild")
     return rebuild_from_feeds(
         Warehouse(spark, f"{folder}/warehouse"),
-        {feed: spread(read_table(spark, data_dir, feed.table)) for feed in FEEDS},
+        {feed: read_for_cleaning(spark, data_dir, feed) for feed in FEEDS},
         read_wage_sheet(spark, data_dir),
         f"{folder}/clean",
     )

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countywatch.functions.dates import leading_year
 from countywatch.operators.checks import orphans
 from countywatch.operators.dedup import last_per_key
 from countywatch.operators.reshape import empty_text_to_null, stack
 from countywatch.sources.feeds import AIR_FEED, Feed
+from countywatch.warehouse.counties import with_county_name
 from countywatch.warehouse.loader import fact_rows, read_cleaned_feed
-from countywatch.warehouse.schema import CHILD_TABLES, FACT_TABLES
+from countywatch.warehouse.schema import CHILD_TABLES, COUNTIES, FACT_TABLES
 from countywatch.warehouse.store import Store, StoredTables
 
 PLACE_COLUMNS = ("address", "city", "zip_code")
@@ -28,6 +30,31 @@ def broken_foreign_keys(store: Store) -> DataFrame:
     )
 
 
+def coverage(store: Store) -> DataFrame:
+    """Per source, the stored rows that the overview counts, and the rest by their first lack."""
+    rows = stack(
+        store.read(table).select(
+            F.lit(feed.source).alias("source"),
+            "county_id",
+            F.isnull(feed.counted_date).alias("undated"),
+            leading_year(feed.counted_date).isNull().alias("yearless"),
+        )
+        for feed, table in FACT_TABLES.items()
+    )
+    fate = (
+        F.when(F.isnull("county_id"), "no_county")
+        .when(F.isnull("county"), "unknown_county")
+        .when(F.col("undated"), "no_date")
+        .when(F.col("yearless"), "unreadable_date")
+        .otherwise("counted")
+    )
+    return (
+        with_county_name(rows.groupBy(*rows.columns).count(), store.read(COUNTIES))
+        .groupBy("source", fate.alias("fate"))
+        .agg(F.sum("count").alias("stored_rows"))
+    )
+
+
 def place_drift(store: Store, cleaned: DataFrame, feed: Feed) -> DataFrame:
     """Compare each stored facility's address, city and ZIP with those of its newest record."""
     records = fact_rows(cleaned, feed, ["record_id"]).select(
@@ -66,6 +93,11 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overview_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the overview's total is smaller than the number of stored rows."""
+    return coverage(StoredTables(spark, data_dir))
+
+
 def stored_air_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored air facilities have gone stale against the air feed, and in which columns."""
     cleaned = read_cleaned_feed(spark, data_dir, AIR_FEED)

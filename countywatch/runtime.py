@@ -81,13 +81,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, by: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
 
-    A scan that is large enough to occupy half of the cores is left alone.
+    Rows are dealt out by the hash of a column with many values. A scan that is large enough to
+    occupy half of the cores is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() * 2 >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() * 2 >= cores else scan.repartition(cores, by)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -31,7 +31,7 @@ def open_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem,
     return arrow_fs.FileSystem.from_uri(location)
 
 
-def list_files(spark: SparkSession, folder: str, shared_levels: int = 1) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, shared_levels: int = 2) -> DataFrame:
     """``file_path`` (relative), ``size`` and ``modified_at`` of every file below ``folder``.
 
     The subfolders of the first ``shared_levels`` levels are dealt out to all tasks, which then
@@ -53,7 +53,7 @@ def list_files(spark: SparkSession, folder: str, shared_levels: int = 1) -> Data
     )
 
 
-def read_files(spark: SparkSession, folder: str, shared_levels: int = 1) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, shared_levels: int = 2) -> DataFrame:
     """The rows of ``list_files`` with each file's UTF-8 content as ``file_text``."""
     file_system, root = open_folder(spark, folder)
     batch_bytes = 32 * 2**20

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from countywatch.operators.reshape import conform
 from countywatch.runtime import spread
 from countywatch.sources import storage
-from countywatch.sources.feeds import AIR_FEED, WATER_FEED, pool_feeds
+from countywatch.sources.feeds import AIR_FEED, WATER_FEED, Feed, pool_feeds
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,14 +31,19 @@ def read_water(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WATER_FEED.table)
 
 
+def read_for_cleaning(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's records, shared among all cores."""
+    return spread(read_table(spark, data_dir, feed.table), "record_id")
+
+
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response log. Each row is a whole document to parse, so all cores get a share."""
-    return spread(read_table(spark, data_dir, "feed_responses"))
+    return spread(read_table(spark, data_dir, "feed_responses"), "response_id")
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder with a row per file, shared among all cores likewise."""
-    return spread(read_table(spark, data_dir, "landed_files"))
+    return spread(read_table(spark, data_dir, "landed_files"), "file_path")
 
 
 def read_pooled_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

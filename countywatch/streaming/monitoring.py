@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from countywatch.functions.counties import county_key
 from countywatch.functions.dates import day_of, leading_date
+from countywatch.operators.dedup import thin_out
 from countywatch.operators.ordered import collapse_runs
 from countywatch.runtime import write_table
 from countywatch.sources.endpoints import OK
@@ -138,6 +139,7 @@ def _sightings(records: DataFrame, feed: Feed) -> DataFrame:
     return (
         records.select(F.col(feed.facility_id).alias(facility), day_of("fetched_at").alias(day))
         .dropna()
+        .transform(thin_out)
         .withColumn(time, F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY))
         .withWatermark(time, "1 day")
         .dropDuplicates([facility, time])

@@ -30,9 +30,9 @@ from countywatch.operators.checks import (
 from countywatch.operators.dedup import RowPicker, first_per_key
 from countywatch.operators.merge import new_rows, not_stored
 from countywatch.operators.reshape import conform, stack
-from countywatch.runtime import materialize, run_together, spread
+from countywatch.runtime import materialize, run_together
 from countywatch.sources.feeds import AIR_FEED, FEEDS, WATER_FEED, Feed
-from countywatch.sources.tables import read_table
+from countywatch.sources.tables import read_for_cleaning, read_table
 from countywatch.sources.wages import WageTables, wages_from_sheet
 from countywatch.warehouse.counties import number_new_counties, offered_names, with_county_id
 from countywatch.warehouse.profiles import COMPAT, Profile
@@ -246,7 +246,7 @@ def read_wage_sheet(spark: SparkSession, data_dir: str) -> WageTables:
 
 def read_cleaned_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """One of the data folder's feeds, cleaned on the fly."""
-    return clean_records(spread(read_table(spark, data_dir, feed.table)), feed)
+    return clean_records(read_for_cleaning(spark, data_dir, feed), feed)
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:

@@ -9,19 +9,20 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from countywatch.functions.text import quoted
 from countywatch.operators.checks import any_broken, no_parent, reason
 from countywatch.operators.reshape import conform
 from countywatch.runtime import new_folder, run_together, write_table
 from countywatch.sources import storage
-from countywatch.sources.tables import read_table, table_path
+from countywatch.sources.tables import table_path
 from countywatch.warehouse.schema import (
     AIR,
     BASE_TABLES,
     COUNTIES,
     COUNTY_WAGES,
+    FACT_TABLES,
     OVERVIEW,
     STATE_WAGES,
     WATER,
@@ -30,6 +31,7 @@ from countywatch.warehouse.schema import (
 
 LOAD_ID = "load_id"
 PUBLISHED_MARK = "_PUBLISHED"
+BUCKETS_MARK = "_BUCKETS_"
 
 
 class Store(Protocol):
@@ -63,14 +65,20 @@ class StoredTables:
 
     def has(self, table: Table) -> bool:
         """Whether the folder holds the table."""
-        return storage.exists(self.spark, table_path(self.data_dir, self.NAMES[table]))
+        return storage.exists(self.spark, self._path(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table under the warehouse's own column names and types."""
-        rows = read_table(self.spark, self.data_dir, self.NAMES[table])
-        renames = {stored: name for name, stored in self.COLUMN_NAMES.items()}
-        required = [field.name for field in table.fields if field.required]
-        return conform(rows.withColumnsRenamed(renames), table.schema, required=required)
+        stored_names = self.COLUMN_NAMES if table in BASE_TABLES else {}
+        declared = StructType()
+        for field in table.fields:
+            name = stored_names.get(field.name, field.name)
+            declared.add(name, LongType() if name == "wage_year" else field.type)
+        rows = self.spark.read.schema(declared).parquet(self._path(table)).toDF(*table.columns)
+        return rows.to(table.schema)
+
+    def _path(self, table: Table) -> str:
+        return table_path(self.data_dir, self.NAMES[table])
 
 
 class Warehouse:
@@ -82,20 +90,31 @@ class Warehouse:
     readers that still use them.
 
     Every row records the load that wrote it in ``load_id``. One job may write at a time.
+
+    Give a large warehouse a number of ``buckets`` when it is first created. Its air and water
+    tables are then bucketed by facility key, and a load finds the new keys without shuffling the
+    stored ones. The number is remembered in the warehouse and cannot be changed.
     """
 
-    def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, namespace: str | None = None, buckets: int = 0
+    ):
         self.spark = spark
         self.location = storage.qualified(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.namespace = namespace or f"countywatch_{digest}"
+        self.buckets = self._settle_buckets(buckets)
 
     def has(self, table: Table) -> bool:
         """Whether a version of the table has been published."""
         return self._version(table) > 0
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
+        """The table's current version, which stays readable after it is replaced."""
+        if self._is_bucketed(table):
+            # Only the catalog can tell Spark that files are bucketed.
+            self._register(table)
+            return self.spark.table(self.sql_name(table))
         return self.spark.read.schema(_stored_schema(table)).parquet(self._current_path(table))
 
     def create_tables(
@@ -120,7 +139,7 @@ class Warehouse:
         """Make ``rows`` the table's whole content, all at once. They may be read from the table."""
         path = self._path(table, max(self._written_versions(table), default=0) + 1)
         if rows is not None:
-            conform(rows, _stored_schema(table), required=table.columns).write.parquet(path)
+            self._write(table, conform(rows, _stored_schema(table), required=table.columns), path)
         storage.touch(self.spark, f"{path}/{PUBLISHED_MARK}")
         self._register(table)
 
@@ -134,7 +153,7 @@ class Warehouse:
                 checks.append(check)
         refusal = F.raise_error(F.concat(F.lit(f"{table.name} refuses a row: "), reason(checks)))
         guarded = F.when(any_broken(checks), refusal).otherwise(F.col(LOAD_ID)).alias(LOAD_ID)
-        rows.select(*table.columns, guarded).write.mode("append").parquet(self._current_path(table))
+        self._write(table, rows.select(*table.columns, guarded), self._current_path(table))
         self._register(table)
 
     def quarantine(self, table: Table, load_id: str, rejected: DataFrame) -> DataFrame:
@@ -149,18 +168,41 @@ class Warehouse:
         """The table's name in Spark SQL."""
         return f"{quoted(self.namespace)}.{table.name}"
 
+    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
+        if not self._is_bucketed(table):
+            rows.write.mode("append").parquet(path)
+            return
+        inlet = f"{self.sql_name(table)}_inlet"
+        self._declare(rows.sparkSession, inlet, table, path)
+        rows.repartition(self.buckets, *table.key).write.insertInto(inlet)
+
     def _register(self, table: Table) -> None:
-        """Point the catalog at the current version. The table is external: no file is dropped."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)} "
-            f"LOCATION {_sql_text(self.location)}"
-        )
-        name, path = self.sql_name(table), _sql_text(self._current_path(table))
-        columns = _stored_schema(table).toDDL()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {path}"
-        )
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
+        self._declare(self.spark, self.sql_name(table), table, self._current_path(table))
+
+    def _declare(self, spark: SparkSession, name: str, table: Table, path: str) -> None:
+        """Point a catalog table at a folder. It is external, so the catalog never drops files."""
+        namespace, location = quoted(self.namespace), _sql_text(path)
+        layout = f"({_stored_schema(table).toDDL()}) USING parquet"
+        if self._is_bucketed(table):
+            layout += f" CLUSTERED BY ({', '.join(table.key)}) INTO {self.buckets} BUCKETS"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_sql_text(self.location)}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {location}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+
+    def _is_bucketed(self, table: Table) -> bool:
+        return self.buckets > 0 and table in FACT_TABLES.values()
+
+    def _settle_buckets(self, wanted: int) -> int:
+        """The number of buckets on record; a warehouse without tables yet records ``wanted``."""
+        names = storage.child_names(self.spark, self.location)
+        marks = [name.removeprefix(BUCKETS_MARK) for name in names if name.startswith(BUCKETS_MARK)]
+        if wanted and not marks and not any(map(self.has, FACT_TABLES.values())):
+            storage.touch(self.spark, f"{self.location}/{BUCKETS_MARK}{wanted}")
+            return wanted
+        recorded = int(marks[0]) if marks else 0
+        if wanted not in (0, recorded):
+            raise ValueError(f"the warehouse was created with {recorded} buckets, not {wanted}")
+        return recorded
 
     def _current_path(self, table: Table) -> str:
         version = self._version(table)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -41,6 +42,13 @@ def as_on_a_cluster(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder's tables."""
     with duckdb.connect() as database:

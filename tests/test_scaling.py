@@ -1,7 +1,5 @@
 """Properties of the plans that matter on a cluster and that small results would not reveal."""
 
-import contextlib
-import io
 import re
 from types import SimpleNamespace
 
@@ -16,14 +14,12 @@ from countywatch.ingest.landing import unpivot_wage_files
 from countywatch.reports.listings import overview_report
 from countywatch.reports.request_log import first_wage_per_request
 from countywatch.runtime import materialize, shared_folder
-from tests.support import as_on_a_cluster, data_folder
+from tests.support import as_on_a_cluster, data_folder, plan_text
 
 
 def plan_of(spark, query):
-    printed = io.StringIO()
-    with contextlib.redirect_stdout(printed), as_on_a_cluster(spark):
-        query(spark, data_folder("sf0.001")).explain("formatted")
-    return printed.getvalue()
+    with as_on_a_cluster(spark):
+        return plan_text(query(spark, data_folder("sf0.001")))
 
 
 @pytest.mark.parametrize(

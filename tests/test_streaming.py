@@ -76,7 +76,7 @@ def test_files_are_cleaned_once_and_bad_ones_reported(spark, tmp_path):
 
 
 def test_streamed_records_give_the_overview_of_one_load(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "output"))
+    warehouse = Warehouse(spark, str(tmp_path / "output"), buckets=2)
     warehouse.create_tables()
     delivery, loader = sample_delivery(spark), Loader(warehouse, CORRECTED)
     names = offered_names(delivery.cleaned.values(), delivery.wages.headers, CORRECTED)

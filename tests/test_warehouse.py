@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countywatch.ingest.cleaning import clean_records
+from countywatch.operators.merge import not_stored
 from countywatch.operators.reshape import conform
 from countywatch.plans.overview_jobs import update_warehouse
 from countywatch.quality.stored import broken_foreign_keys
@@ -23,7 +24,7 @@ from tests.samples import (
     feed_frame,
     sample_delivery,
 )
-from tests.support import assert_same_rows, frame
+from tests.support import as_on_a_cluster, assert_same_rows, frame, plan_text
 
 
 @pytest.fixture
@@ -70,6 +71,22 @@ def test_a_stopped_load_is_finished_and_a_second_one_adds_nothing(spark, warehou
     assert spark.table(warehouse.sql_name(AIR)).count() == 6
 
 
+def test_a_bucketed_warehouse_loads_alike_without_shuffling_its_stored_keys(spark, tmp_path):
+    delivery = sample_delivery(spark)
+    result = update_warehouse(Warehouse(spark, str(tmp_path), buckets=4), delivery, CORRECTED)
+    assert_same_rows(result.collect(), CORRECTED_OVERVIEW)
+
+    reopened = Warehouse(spark, str(tmp_path))
+    with as_on_a_cluster(spark):
+        merged = upsert_feed(Loader(reopened, CORRECTED), delivery.cleaned[AIR_FEED], AIR_FEED)
+        assert [row[0] for row in merged.where("change <> 'unchanged'").collect()] == ["1 - Alpha"]
+        fresh = not_stored(delivery.cleaned[AIR_FEED], reopened.read(AIR), AIR.key)
+        assert plan_text(fresh).count(") Exchange") == 1
+        assert fresh.collect() == []
+    with pytest.raises(ValueError, match="created with 4 buckets"):
+        Warehouse(spark, str(tmp_path), buckets=8)
+
+
 def test_new_counties_are_numbered_after_the_stored_ones(spark, warehouse):
     warehouse.replace(COUNTIES, frame(spark, [(9, "Harlow", "MD")], COUNTIES.schema))
     names = ["harlow", "Harlow", "Outside of State", "x" * 51]
