@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.analytics.units import air_actions, water_cases
-from countywatch.facilities.duplicates import similar_names
+from countywatch.facilities.duplicates import name_key
 from countywatch.functions.counties import county_key
-from countywatch.functions.facilities import city_part
-from countywatch.functions.text import empty_to_null, remove_accents, squeeze
+from countywatch.functions.facilities import city_part, five_digit_zip
+from countywatch.functions.text import empty_to_null, fold, remove_accents, squeeze
 from countywatch.operators.joins import salted_join
+from countywatch.operators.similarity import close_pairs
 from countywatch.runtime import materialize, run_together
 from countywatch.sources.feeds import LOCATION, pool_feeds
 from countywatch.sources.tables import read_air, read_water
@@ -36,7 +37,7 @@ def company_words(name: Column | str) -> Column:
 
 
 def usual_descriptions(records: DataFrame) -> DataFrame:
-    """Per facility id, the name, county and location of its most frequent description with each."""
+    """Per facility id, its name, county and location as its most often repeated records have it."""
     fields = {
         "facility_name": empty_to_null(squeeze("facility_name")),
         "county": county_key("county"),
@@ -55,17 +56,15 @@ def usual_descriptions(records: DataFrame) -> DataFrame:
     )
 
 
-def brands(facilities: DataFrame) -> DataFrame:
-    """The ``brand`` of each named facility: its words before the first trade word.
+def with_brand(facilities: DataFrame) -> DataFrame:
+    """Add each named facility's ``brand``: its ``words`` before the first trade word.
 
     A name that opens with a trade word, or with the facility's own city or county, says too little
     by its opening; its brand is all of its words.
     """
-    named = facilities.withColumn("words", company_words("facility_name"))
-    words = named.select(
+    words = facilities.select(
         "facility_id", F.get("words", 0).alias("opening"), F.posexplode("words").alias("at", "word")
     )
-    words = materialize(words, "name-words")
     trades = (
         words.where(F.col("at") > 0)
         .groupBy("word")
@@ -77,33 +76,34 @@ def brands(facilities: DataFrame) -> DataFrame:
         .groupBy("facility_id")
         .agg(F.min("at").alias("trade_at"))
     )
-    opening = F.col("opening")
-    places = F.array(company_words(city_part(LOCATION)), company_words("county"))
-    telling = (F.array_size(opening) > 0) & ~F.array_contains(F.array_compact(places), opening)
-    brand = F.array_join(F.when(telling, opening).otherwise(F.col("words")), " ")
+    opening = F.array_join(F.slice("words", 1, "trade_at"), " ")
+    is_place = opening.eqNullSafe(fold(city_part(LOCATION))) | opening.eqNullSafe(F.col("county"))
+    brand = F.when((opening != "") & ~is_place, opening).otherwise(F.array_join("words", " "))
     return (
-        named.join(first_trade, "facility_id", "left")
-        .withColumn("opening", F.slice("words", 1, "trade_at"))
-        .select("facility_id", empty_to_null(brand).alias("brand"))
+        facilities.join(first_trade, "facility_id", "left")
+        .withColumn("brand", empty_to_null(brand))
+        .drop("words", "trade_at")
     )
 
 
 def correct_misspellings(branded: DataFrame, look_alikes: DataFrame) -> DataFrame:
-    """Give each facility the most widespread brand among its own and those of its look-alikes.
+    """Give each facility the most widespread brand among the look-alike names of its ZIP code.
 
     Unrelated brands can differ by one letter too, so spelling alone never merges two of them.
     """
-    sizes = branded.dropna().groupBy("brand").agg(F.count("*").alias("size"))
-    sized = salted_join(branded, sizes, ["brand"], "facility_id")
-    pairs = look_alikes.select("id_a", "id_b")
-    offers = pairs.union(pairs.select("id_b", "id_a")).toDF("taker", "facility_id")
-    own = branded.select(F.col("facility_id").alias("taker"), "facility_id")
-    return (
-        own.union(offers)
-        .join(sized, "facility_id")
-        .groupBy(F.col("taker").alias("facility_id"))
-        .agg(F.min_by("brand", F.struct(-F.col("size"), "brand")).alias("brand"))
+    name = ["zip", "key"]
+    sizes = branded.groupBy("brand").agg(F.count("*").alias("size"))
+    offered = salted_join(branded.select(*name, "brand").distinct(), sizes, ["brand"], "key")
+    both_ways = F.expr("stack(2, text_a, text_b, text_b, text_a) AS (taker, other)")
+    adopted = (
+        look_alikes.select("zip", both_ways)
+        .withColumn("key", F.explode(F.array("taker", "other")))
+        .join(offered, name)
+        .groupBy("zip", F.col("taker").alias("key"))
+        .agg(F.min_by("brand", F.struct(-F.col("size"), "brand")).alias("adopted"))
     )
+    corrected = salted_join(branded, adopted, name, "facility_id", "left")
+    return corrected.withColumn("brand", F.coalesce("adopted", "brand"))
 
 
 def operators(air: DataFrame, water: DataFrame) -> DataFrame:
@@ -112,16 +112,23 @@ def operators(air: DataFrame, water: DataFrame) -> DataFrame:
     Enforcements are air actions plus water cases. A facility that never had a name has no
     operator, and its totals are its own.
     """
-    facilities = materialize(usual_descriptions(pool_feeds(air, water)), "facilities")
+    facilities = usual_descriptions(pool_feeds(air, water)).withColumns(
+        {
+            "words": company_words("facility_name"),
+            "key": name_key("facility_name"),
+            "zip": five_digit_zip(LOCATION),
+        }
+    )
+    facilities = materialize(facilities, "facilities")
     cited = air_actions(air).select("ai").union(water_cases(water, "ai_id").select("ai_id"))
     branded, look_alikes, counts = run_together(
         air.sparkSession,
-        lambda: materialize(brands(facilities), "brands"),
-        lambda: materialize(similar_names(facilities), "look-alikes"),
+        lambda: materialize(with_brand(facilities), "brands"),
+        lambda: materialize(close_pairs(facilities, "zip", "key"), "look-alikes"),
         lambda: materialize(cited.groupBy("ai").count(), "enforcements"),
     )
     assigned = (
-        facilities.join(correct_misspellings(branded, look_alikes), "facility_id", "left")
+        correct_misspellings(branded, look_alikes)
         .join(counts.toDF("facility_id", "count"), "facility_id", "left")
         .select(
             F.initcap("brand").alias("operator"),

@@ -82,7 +82,7 @@ def entities(records: DataFrame) -> DataFrame:
 
 
 def similar_facility_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facilities that are probably registered twice, judging by their names."""
+    """Facilities that are probably registered twice, under nearly the same name."""
     return similar_names(read_pooled_feeds(spark, data_dir))
 
 

@@ -93,4 +93,6 @@ def remove_accents(text: Column | str) -> Column:
     letters = [letter for letter in decomposed if len(letter) > 1]
     accented = "".join(unicodedata.normalize("NFC", letter) for letter in letters)
     plain = "".join(letter[0] for letter in letters)
-    return F.translate(F.regexp_replace(text, r"[\u0300-\u036f]", ""), accented, plain)
+    unmarked = F.regexp_replace(text, r"\p{InCombiningDiacriticalMarks}", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, as_column(text)).otherwise(F.translate(unmarked, accented, plain))

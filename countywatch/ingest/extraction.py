@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from countywatch.functions.json_text import object_count
 from countywatch.ingest.cleaning import clean_to_csv, digest
 from countywatch.operators.reshape import stack
-from countywatch.runtime import new_folder, run_together, write_table
+from countywatch.runtime import new_folder, overwrite_table, run_together
 from countywatch.sources.endpoints import OK, Transport, fetch_into_log
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, LOCATION, Feed
 from countywatch.sources.json_files import read_raw_json, write_raw_json
@@ -48,14 +48,14 @@ def land_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     The newest response is chosen among the grades, so superseded bodies are never compared or
     sorted. Returns the grade of every response.
     """
-    grades = write_table(grade_responses(responses), f"{output_dir}/reports/responses")
+    grades = overwrite_table(grade_responses(responses), f"{output_dir}/reports/responses")
     good = F.col("outcome") == "good"
     newest = grades.where(good).groupBy("dataset", "url").agg(F.max("response_id").alias("newest"))
     chosen = responses.join(newest, F.col("response_id") == F.col("newest"), "left_semi")
     run_together(
         responses.sparkSession,
         partial(write_raw_json, chosen, f"{output_dir}/raw"),
-        partial(write_table, grades.where(~good), f"{output_dir}/reports/failed_responses"),
+        partial(overwrite_table, grades.where(~good), f"{output_dir}/reports/failed_responses"),
     )
     return grades
 
@@ -76,7 +76,7 @@ def extract_responses(responses: DataFrame, output_dir: str) -> dict[Feed, DataF
     *cleaned, _ = run_together(
         spark,
         *(partial(clean, feed) for feed in FEEDS),
-        partial(write_table, unknown, f"{output_dir}/reports/unknown_datasets"),
+        partial(overwrite_table, unknown, f"{output_dir}/reports/unknown_datasets"),
     )
     return dict(zip(FEEDS, cleaned))
 

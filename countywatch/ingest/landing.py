@@ -18,7 +18,7 @@ from countywatch.functions.json_text import object_count
 from countywatch.functions.paths import dataset_name, extension
 from countywatch.functions.text import grouped_integer
 from countywatch.ingest.cleaning import CLEANED_SUFFIX, clean_to_csv
-from countywatch.runtime import materialize, run_together, write_table
+from countywatch.runtime import materialize, overwrite_table, run_together
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, Feed
 from countywatch.sources.folders import read_files, write_files
 from countywatch.sources.json_files import document_records
@@ -111,7 +111,7 @@ def clean_files(files: DataFrame, clean_dir: str, strict: bool = False) -> Clean
             partial(clean_to_csv, feed_file_records(routed, feed), feed, clean_dir, FILE_ORIGIN)
             for feed in FEEDS
         ),
-        partial(write_table, account_for_files(routed), f"{clean_dir}/file_report"),
+        partial(overwrite_table, account_for_files(routed), f"{clean_dir}/file_report"),
         partial(copy_csv_files, routed, f"{clean_dir}/copied"),
     )
     return CleanedFolder(account, dict(zip(FEEDS, records)))

@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_components(edges: DataFrame, seed: int) -> DataFrame:
-    """A ``component`` for every ``node``, judging only by the edges that share a task with it."""
+    """A ``component`` for every ``node``, going only by the edges that share a task with it."""
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)

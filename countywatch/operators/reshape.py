@@ -33,12 +33,15 @@ def conform(
     absent input column becomes null, unless it is ``required``.
     """
     require_columns(rows, required)
-    present = set(rows.columns)
+    types = {field.name: field.dataType for field in rows.schema}
     columns = []
     for field in schema:
         source = (sources or {}).get(field.name, field.name)
-        value = F.col(quoted(source)) if source in present else F.lit(None)
-        columns.append(value.cast(field.dataType).alias(field.name))
+        if source == field.name and types.get(source) == field.dataType:
+            columns.append(quoted(source))
+        else:
+            value = F.col(quoted(source)) if source in types else F.lit(None)
+            columns.append(value.cast(field.dataType).alias(field.name))
     return rows.select(*keep, *columns)
 
 

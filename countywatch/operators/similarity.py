@@ -30,7 +30,7 @@ def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 128)
     Returns ``block``, ``text_a`` before ``text_b``, and ``distance``. ``bucket_size`` affects only
     how the work is shared out, never the result.
     """
-    texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).distinct()
+    texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
     candidates = []
     for segments in SEGMENT_COUNTS:
         signed = _signatures(spread(materialize(texts, "texts"), "text"), segments)

@@ -11,7 +11,7 @@ counts AS (
 all_wages AS (
     SELECT county_id, year, wage_for_county FROM {{stored_wages}}
     UNION ALL
-    SELECT county_id, year, wage FROM {{judged_wage_cells}} WHERE stage = 'after' AND inserted
+    SELECT county_id, year, wage FROM {{checked_wage_cells}} WHERE stage = 'after' AND inserted
 ),
 wages AS (
     SELECT county_name AS county, year, wage_for_county

@@ -37,12 +37,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a new Parquet table at ``path`` and return it as read back."""
+    rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
+    """``write_table`` for a job's own output, which a rerun of the job replaces."""
+    return write_table(rows, path, "overwrite")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder.
 

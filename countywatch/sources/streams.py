@@ -36,10 +36,7 @@ def response_stream(
 def feed_file_stream(
     spark: SparkSession, raw_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``file_path`` and ``file_text`` of the feeds' JSON files, as they land below ``raw_dir``.
-
-    Spark does not pass on files of size zero.
-    """
+    """``file_path`` and ``file_text`` of the feeds' JSON files, as they land below ``raw_dir``."""
     root = storage.qualified(spark, raw_dir)
     files = _reader(spark, BINARY_FILE_SCHEMA, files_per_batch).load(
         root, format="binaryFile", pathGlobFilter="{" + ",".join(FEED_FILE_NAMES) + "}"

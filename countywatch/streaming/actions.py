@@ -15,7 +15,7 @@ from countywatch.analytics.units import ACTION_KEY, with_action_key
 from countywatch.functions.dates import day_of
 from countywatch.operators.checks import missing, screen
 from countywatch.operators.merge import new_rows
-from countywatch.runtime import run_together, write_table
+from countywatch.runtime import overwrite_table, run_together
 from countywatch.streaming.batches import BatchTable, drain_batches
 
 ACTION_KEY_SCHEMA = "ai string, code string, action_date date"
@@ -105,4 +105,4 @@ def raise_repeat_alerts(air: DataFrame, output_dir: str) -> DataFrame:
 
     deliveries = with_action_key(air).select(*ACTION_KEY, day_of("fetched_at").alias("day"))
     drain_batches(deliveries.dropna(), handle, f"{output_dir}/checkpoint")
-    return write_table(updates.latest(["ai", "alert_day"]), f"{output_dir}/alerts")
+    return overwrite_table(updates.latest(["ai", "alert_day"]), f"{output_dir}/alerts")

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from countywatch.operators.dedup import last_per_key
 from countywatch.operators.reshape import conform
-from countywatch.runtime import write_table
+from countywatch.runtime import overwrite_table
 from countywatch.sources.tables import read_or_empty
 
 BATCH = "batch"
@@ -34,7 +34,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make ``rows`` the batch's whole output, and return them as read back."""
         typed = conform(rows, self.schema, required=self.schema.names)
-        return write_table(typed, f"{self.path}/{BATCH}={batch_id}")
+        return overwrite_table(typed, f"{self.path}/{BATCH}={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countywatch.analytics.units import CASE_KEY
 from countywatch.functions.dates import leading_date
 from countywatch.operators.ordered import collapse_runs
-from countywatch.runtime import materialize, write_table
+from countywatch.runtime import materialize, overwrite_table
 from countywatch.streaming.batches import BatchTable, drain_batches
 
 STATUS_SCHEMA = (
@@ -70,4 +70,4 @@ def track_cases(water: DataFrame, output_dir: str) -> DataFrame:
         updates.write(fold_statuses(statuses), batch_id)
 
     drain_batches(as_statuses(water), handle, f"{output_dir}/checkpoint")
-    return write_table(updates.latest([CASE_KEY]), f"{output_dir}/cases")
+    return overwrite_table(updates.latest([CASE_KEY]), f"{output_dir}/cases")

@@ -17,7 +17,7 @@ from countywatch.ingest.landing import (
     feed_file_records,
     route_files,
 )
-from countywatch.runtime import cached, parallelism, run_together, session_settings, write_table
+from countywatch.runtime import cached, overwrite_table, parallelism, run_together, session_settings
 from countywatch.sources.feeds import FEEDS, Feed
 from countywatch.sources.folders import list_files
 from countywatch.sources.streams import FEED_FILE_NAMES, feed_file_stream
@@ -62,10 +62,13 @@ def clean_arriving_files(files: DataFrame, output_dir: str) -> dict[Feed, DataFr
 def clean_new_files(spark: SparkSession, raw_dir: str, output_dir: str) -> dict[Feed, DataFrame]:
     """Run ``clean_arriving_files`` on what has landed below ``raw_dir`` since the last run.
 
-    Feed files of size zero never reach a stream, so they are listed apart, in ``empty_files``.
+    Spark keeps empty files, and those in hidden folders, from a stream. Such feed files are listed
+    in ``unseen_files``.
     """
-    is_empty_feed_file = (F.col("size") == 0) & file_name("file_path").isin(FEED_FILE_NAMES)
-    empty = list_files(spark, raw_dir).where(is_empty_feed_file).select("file_path")
+    unseen = list_files(spark, raw_dir).where(
+        file_name("file_path").isin(FEED_FILE_NAMES)
+        & ((F.col("size") == 0) | F.col("file_path").rlike("(^|/)[_.]"))
+    )
     # By default Spark spends a task on listing each file, and counts each as at least 4 MB.
     many_small_files = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
@@ -75,7 +78,7 @@ def clean_new_files(spark: SparkSession, raw_dir: str, output_dir: str) -> dict[
         cleaned, _ = run_together(
             spark,
             partial(clean_arriving_files, feed_file_stream(spark, raw_dir), output_dir),
-            partial(write_table, empty, f"{output_dir}/empty_files"),
+            partial(overwrite_table, unseen, f"{output_dir}/unseen_files"),
         )
     return cleaned
 

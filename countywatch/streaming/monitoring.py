@@ -9,7 +9,7 @@ from countywatch.functions.counties import county_key
 from countywatch.functions.dates import day_of, leading_date
 from countywatch.operators.dedup import thin_out
 from countywatch.operators.ordered import collapse_runs
-from countywatch.runtime import write_table
+from countywatch.runtime import overwrite_table
 from countywatch.sources.endpoints import OK
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED, Feed, pool_feeds
 from countywatch.sources.tables import read_or_empty
@@ -50,7 +50,7 @@ def monitor_deliveries(air: DataFrame, water: DataFrame, output_dir: str) -> Dat
     updates = BatchTable(air.sparkSession, f"{output_dir}/window_updates", counts.schema)
     drain_batches(counts, updates.write, f"{output_dir}/checkpoint", output_mode="update")
     current = updates.latest(["source", "county", "window_start"])
-    return write_table(current, f"{output_dir}/windows")
+    return overwrite_table(current, f"{output_dir}/windows")
 
 
 def match_sightings(
@@ -130,7 +130,7 @@ def detect_outages(responses: DataFrame, output_dir: str, min_failures: int = 2)
 
     drain_batches(responses.drop("body"), handle, f"{output_dir}/checkpoint")
     outages = updates.latest(["first_response_id"]).where(F.col("failures") >= min_failures)
-    return write_table(outages, f"{output_dir}/outages")
+    return overwrite_table(outages, f"{output_dir}/outages")
 
 
 def _sightings(records: DataFrame, feed: Feed) -> DataFrame:

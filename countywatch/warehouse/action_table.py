@@ -10,8 +10,9 @@ from countywatch.functions.counties import county_key
 from countywatch.functions.dates import leading_date
 from countywatch.operators.checks import missing, screen
 from countywatch.operators.dedup import first_per_key
-from countywatch.runtime import new_folder, write_table
+from countywatch.runtime import new_folder, overwrite_table
 from countywatch.sources.tables import read_or_empty, read_pooled_feeds
+from countywatch.warehouse.store import load_folder
 
 ACTION_SCHEMA = (
     "source string, record_id bigint, facility_id string, action string, case_no string, "
@@ -30,7 +31,7 @@ def publish_actions(records: DataFrame, output_dir: str, load_id: str) -> DataFr
     schema = StructType.fromDDL(ACTION_SCHEMA)
     dated = records.withColumn("action_date", leading_date("action_date_text"))
     accepted, rejected = screen(dated, [*map(missing, ("facility_id", "action", "action_date"))])
-    write_table(rejected, f"{output_dir}/quarantine/load_id={load_id}")
+    overwrite_table(rejected, f"{output_dir}/quarantine/{load_folder(load_id)}")
 
     offered = first_per_key(
         accepted.select(*ACTION_KEY, "record_id", "county"), ACTION_KEY, "record_id"

@@ -7,7 +7,6 @@ equals loading once and a stopped load is finished by running it again.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -98,8 +97,6 @@ class Loader:
         self.warehouse = warehouse
         self.profile = profile
         self.load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.load_id):
-            raise ValueError(f"a load id holds letters, digits, '_', '.' and '-', not {load_id!r}")
 
     def load_all(self, delivery: Delivery) -> list[Receipt]:
         """Fill all five tables: first the two parents, then the three that refer to them."""

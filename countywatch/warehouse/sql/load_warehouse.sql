@@ -20,7 +20,7 @@ WITH events AS (
     UNION ALL SELECT 'county_wages', 'offered' FROM {{wage_cells}}
               WHERE origin = 'tables' AND line_no IS NOT NULL AND contains(header, 'County')
     UNION ALL SELECT 'county_wages', CASE WHEN inserted THEN 'inserted' ELSE 'rejected' END
-              FROM {{judged_wage_cells}} WHERE stage = 'after' AND (inserted OR NOT sound)
+              FROM {{checked_wage_cells}} WHERE stage = 'after' AND (inserted OR NOT sound)
     UNION ALL SELECT unnest(['counties', 'air_enforcements', 'water_enforcements', 'state_wages',
                              'county_wages']), 'listed'
 ),

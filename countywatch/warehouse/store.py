@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from countywatch.functions.text import quoted
 from countywatch.operators.checks import any_broken, no_parent, reason
 from countywatch.operators.reshape import conform
-from countywatch.runtime import new_folder, run_together, write_table
+from countywatch.runtime import new_folder, overwrite_table, run_together
 from countywatch.sources import storage
 from countywatch.sources.tables import table_path
 from countywatch.warehouse.schema import (
@@ -158,7 +158,7 @@ class Warehouse:
 
     def quarantine(self, table: Table, load_id: str, rejected: DataFrame) -> DataFrame:
         """Keep a load's rejected rows, in place of those of its earlier attempts."""
-        return write_table(rejected, f"{self.quarantine_path(table)}/{LOAD_ID}={load_id}")
+        return overwrite_table(rejected, f"{self.quarantine_path(table)}/{load_folder(load_id)}")
 
     def quarantine_path(self, table: Table) -> str:
         """The folder with the table's rejected rows, partitioned by load."""
@@ -225,6 +225,13 @@ class Warehouse:
         return f"{self.location}/{table.name}/v{version:06d}"
 
 
+def load_folder(load_id: str) -> str:
+    """The name of a load's partition folder. An id that could lead elsewhere is refused."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
+        raise ValueError(f"a load id holds letters, digits, '_', '.' and '-', not {load_id!r}")
+    return f"{LOAD_ID}={load_id}"
+
+
 def working_copy(
     spark: SparkSession, data_dir: str, tables: tuple[Table, ...] = BASE_TABLES
 ) -> Warehouse:

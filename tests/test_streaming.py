@@ -69,7 +69,7 @@ def test_files_are_cleaned_once_and_bad_ones_reported(spark, tmp_path):
     assert cleaned[WATER_FEED].count() == 3
     for report, path in [
         ("unreadable", "day 0/air_enforcement.json"),
-        ("empty_files", "2/water_enforcement.json"),
+        ("unseen_files", "2/water_enforcement.json"),
     ]:
         reported = spark.read.parquet(f"{output}/{report}").collect()
         assert [row.file_path for row in reported] == [path]

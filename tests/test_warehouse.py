@@ -188,6 +188,6 @@ def test_reading_an_absent_table_says_which(warehouse):
         warehouse.read(OVERVIEW)
 
 
-def test_a_load_id_cannot_point_outside_the_quarantine(warehouse):
+def test_a_load_id_cannot_point_outside_the_quarantine(spark, warehouse):
     with pytest.raises(ValueError, match="load id"):
-        Loader(warehouse, COMPAT, "x/../../counties")
+        warehouse.quarantine(AIR, "x/../../counties", spark.range(1))
