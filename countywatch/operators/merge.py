@@ -11,8 +11,11 @@ from countywatch.operators.dedup import first_per_key
 
 
 def not_stored(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The offered rows whose key is not stored. Only the key is read from the stored table."""
-    return offered.join(stored.select(*keys), list(keys), "left_anti")
+    """The offered rows whose key is not stored.
+
+    Only the key is read from the stored table. That table keeps growing, so it is never broadcast.
+    """
+    return offered.join(stored.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
 def new_rows(

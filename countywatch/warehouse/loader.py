@@ -40,6 +40,7 @@ from countywatch.warehouse.schema import (
     COUNTIES,
     COUNTY_WAGES,
     FACT_TABLES,
+    LONG_TEXT,
     SHORT_TEXT,
     STATE_WAGES,
     Table,
@@ -128,8 +129,7 @@ class Loader:
     ) -> Receipt:
         """Insert the first sound record of each new facility key, with its county id."""
         table = FACT_TABLES[feed]
-        firsts, rejected = self.choose_records(cleaned, feed, arrival, first_per_key)
-        fresh = not_stored(firsts, self.warehouse.read(table), table.key)
+        fresh, rejected = self.choose_records(cleaned, feed, arrival, first_per_key, only_new=True)
         self._append(table, self.locate_records(fresh, feed))
         return Receipt(table, cleaned, rejected)
 
@@ -170,19 +170,30 @@ class Loader:
         return accepted, self.warehouse.quarantine(table, self.load_id, rejected)
 
     def choose_records(
-        self, cleaned: DataFrame, feed: Feed, arrival: Sequence[str], pick: RowPicker
+        self,
+        cleaned: DataFrame,
+        feed: Feed,
+        arrival: Sequence[str],
+        pick: RowPicker,
+        only_new: bool = False,
     ) -> tuple[DataFrame, DataFrame]:
         """Like ``screen``, but ``pick`` leaves only one of each facility key's sound records.
 
-        The feed is scanned once: each rejected record is a group of its own in the aggregation
-        that picks, and both outputs are cut from its much smaller result.
+        The feed is scanned and shuffled once. Each rejected record is a group of its own in the
+        aggregation that picks, the search for stored keys reuses that partitioning, and both
+        outputs are cut from the much smaller result.
         """
         table, order = FACT_TABLES[feed], F.struct(*arrival)
         checks = table.checks()
-        offered = fact_rows(cleaned, feed, arrival)
-        marked = offered.withColumn("apart", F.when(any_broken(checks), order))
-        picked = pick(marked, [*table.key, "apart"], order).drop("apart")
-        return self.screen(table, materialize(picked, table.name), checks)
+        # The padding makes this too long to be the key of any sound or stored record.
+        own_group = F.concat(F.lit(" " * LONG_TEXT), F.to_json(order))
+        group = F.when(any_broken(checks), own_group).otherwise(F.col("ai_combined"))
+        offered = fact_rows(cleaned, feed, arrival).withColumn("group", group)
+        picked = pick(offered, ["group"], order)
+        if only_new:
+            stored = self.warehouse.read(table).withColumnRenamed("ai_combined", "group")
+            picked = not_stored(picked, stored, ["group"])
+        return self.screen(table, materialize(picked.drop("group"), table.name), checks)
 
     def locate_records(self, records: DataFrame, feed: Feed) -> DataFrame:
         """Add the ``county_id`` of each record's ``county``."""

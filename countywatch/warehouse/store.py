@@ -91,9 +91,9 @@ class Warehouse:
 
     Every row records the load that wrote it in ``load_id``. One job may write at a time.
 
-    Give a large warehouse a number of ``buckets`` when it is first created. Its air and water
-    tables are then bucketed by facility key, and a load finds the new keys without shuffling the
-    stored ones. The number is remembered in the warehouse and cannot be changed.
+    Give a large warehouse a number of ``buckets`` when it is first created, at least as many as
+    there are shuffle partitions. Its air and water tables are then bucketed by facility key, and a
+    load finds the new keys without shuffling the stored ones. The number cannot be changed later.
     """
 
     def __init__(
