@@ -196,8 +196,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
-    args = build_parser().parse_args(arguments)
-    args.run(build_session(), args)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    try:
+        args.run(build_session(), args)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:

@@ -1,15 +1,14 @@
-"""Parsing and repairing where a record says its facility is."""
+"""Repairing where a record says its facility is."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countywatch.facilities.address_parts import parse_address, parse_location
 from countywatch.functions.counties import county_key, strict_key
 from countywatch.functions.facilities import five_digit_zip
-from countywatch.functions.text import empty_to_null, extract, squeeze
+from countywatch.functions.text import empty_to_null
 from countywatch.operators.dedup import commonest_per_key
 from countywatch.operators.joins import salted_join
 from countywatch.operators.reshape import with_costly_columns
@@ -17,119 +16,10 @@ from countywatch.runtime import materialize, spread
 from countywatch.sources.feeds import LOCATION
 from countywatch.sources.tables import read_pooled_feeds
 
-# Postal abbreviations and the words they stand for.
-STREET_TYPES = {
-    "Ave": "Avenue",
-    "Blvd": "Boulevard",
-    "Cir": "Circle",
-    "Ct": "Court",
-    "Dr": "Drive",
-    "Hwy": "Highway",
-    "Ln": "Lane",
-    "Pike": "Pike",
-    "Pkwy": "Parkway",
-    "Pl": "Place",
-    "Rd": "Road",
-    "Sq": "Square",
-    "St": "Street",
-    "Ter": "Terrace",
-    "Tpke": "Turnpike",
-    "Way": "Way",
-}
-UNIT_TYPES = {
-    "#": "Unit",
-    "Apt": "Apartment",
-    "Bldg": "Building",
-    "Fl": "Floor",
-    "Rm": "Room",
-    "Ste": "Suite",
-}
-DIRECTIONS = {
-    "N": "North",
-    "NE": "Northeast",
-    "E": "East",
-    "SE": "Southeast",
-    "S": "South",
-    "SW": "Southwest",
-    "W": "West",
-    "NW": "Northwest",
-}
-
-
-def _any_of(words: Mapping[str, str]) -> str:
-    return "|".join([*words.values(), *words])
-
-
-STREET_TYPE = rf"(?:{_any_of(STREET_TYPES)})(?=\.?(?:[ ,]|$))"
-
-# Each pattern matches any one line as a whole, and its groups are the parts named above it.
-# number, before, unit_type, unit_name, after
-ADDRESS = (
-    r"(?i)(?:([0-9]+(?:-[0-9]+)?[a-z]?)(?:[ ,]+|$))?(.*?)"
-    rf"(?:(?:(?<![^ ,])|[ ,]++)({_any_of(UNIT_TYPES)})(?:\.? #?|(?<=#))"
-    r"([a-z]?-?[0-9][\w-]*|[a-z]\b)(.*))?"
-)
-# prefix, name, type, suffix, untyped_name, remark
-STREET = (
-    rf"(?i)(?:(?:({_any_of(DIRECTIONS)})\.? (?!{STREET_TYPE}))?([^,]+?) ({STREET_TYPE})\.?+"
-    rf"(?! {STREET_TYPE})(?: ({_any_of(DIRECTIONS)})\.?(?=,|$))?|([^,]*))[ ,]*(.*)"
-)
-# front, state, zip, zip4; anchored at the end, because extra commas push the parts along.
-STATE_AND_ZIP = (
-    r"(.*?)(?:(?:^|[ ,]*, ?| (?=[A-Z]{2}\b))([A-Za-z]{2})\.?)?"
-    r"(?:(?:^|[ ,]++)([0-9]{5})(?:[ -]?([0-9]{4})|\.0+)?|(?<=\b[A-Za-z]{2})[ ,]++[0-9][^,]*)?[ ,]*"
-)
-
 PLACE = ("city", "state", "zip")
 SITE = ("facility_id", "number", "street")
 
 
-def parse_address(records: DataFrame) -> DataFrame:
-    """Add ``number``, ``street``, ``unit`` and ``remark`` from the free-text ``address``.
-
-    Case, spacing and abbreviations are evened out. Text after the street that is no unit is kept
-    as the remark, so nothing is lost.
-    """
-    line = squeeze(F.replace(F.col("address"), F.lit("\n"), F.lit(", ")))
-    parsed = _with_groups(records, line, ADDRESS, "number before unit_type unit_name after")
-    rest = F.ltrim(F.concat_ws("", "before", "after"), F.lit(" ,"))
-    parsed = _with_groups(parsed, rest, STREET, "prefix name type suffix untyped_name remark")
-    street = F.concat_ws(
-        " ",
-        _spell_out("prefix", DIRECTIONS),
-        F.initcap(F.coalesce("name", "untyped_name")),
-        _spell_out("type", STREET_TYPES),
-        _spell_out("suffix", DIRECTIONS),
-    )
-    unit = F.concat(_spell_out("unit_type", UNIT_TYPES), F.lit(" "), F.upper("unit_name"))
-    return parsed.select(
-        *records.columns,
-        F.upper("number").alias("number"),
-        F.when(F.coalesce("name", "untyped_name").isNotNull(), street).alias("street"),
-        unit.alias("unit"),
-        "remark",
-    )
-
-
-def parse_location(records: DataFrame) -> DataFrame:
-    """Add ``city``, ``state``, ``zip`` and ``zip4`` from ``city_state_zip``.
-
-    Parts in front of the city belong to the address; they are returned as ``spill``. Of a
-    description such as ``land near Towson`` the city is the place it is near.
-    """
-    parsed = _with_groups(records, squeeze(LOCATION), STATE_AND_ZIP, "front state zip zip4")
-    front = F.col("front")
-    town = F.substring_index(F.trim(F.substring_index(front, ",", -1)), " near ", -1)
-    spill = F.regexp_replace(extract(front, "^(.*[^ ,])[ ,]*,[^,]*$"), " ?, ?", ", ")
-    return parsed.withColumns(
-        {
-            "spill": F.when(front.contains(","), spill),
-            "city": F.initcap(town),
-            "state": F.upper("state"),
-        }
-    ).drop("front")
-
-
 def standardize(records: DataFrame) -> DataFrame:
     """One parsed address per record.
 
@@ -183,23 +73,6 @@ def counties_by_zip(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_groups(rows: DataFrame, line: Column, pattern: str, names: str) -> DataFrame:
-    """Match a line once, and add its groups under the given names; null where they are empty."""
-    numbered = list(enumerate(names.split()))
-    template = "\n".join(f"${index + 1}" for index, _ in numbered)
-    groups = F.split(F.regexp_replace(line, f"^{pattern}$", template), "\n")
-    parts = {name: empty_to_null(F.get("groups", index)) for index, name in numbered}
-    return with_costly_columns(rows, {"groups": groups}).withColumns(parts).drop("groups")
-
-
-def _spell_out(word: str, abbreviations: Mapping[str, str]) -> Column:
-    """The word behind an abbreviation in any case; other words are only capitalised."""
-    lookup = F.map_from_arrays(
-        F.lit([short.lower() for short in abbreviations]), F.lit(list(abbreviations.values()))
-    )
-    return F.coalesce(F.try_element_at(lookup, F.lower(word)), F.initcap(word))
-
-
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of both feeds as number, street, unit, city, state and ZIP."""
     return standardize(spread(read_pooled_feeds(spark, data_dir), "record_id"))

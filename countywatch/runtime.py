@@ -48,6 +48,15 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return write_table(rows, path, "overwrite")
 
 
+def new_part() -> str:
+    """A name for the subfolder that takes one addition to a table.
+
+    Spark's append mode is avoided: it also commits whatever a killed job left in the table's
+    ``_temporary`` folder, so a rerun would store those rows twice.
+    """
+    return f"added-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder.
 

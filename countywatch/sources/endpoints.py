@@ -8,11 +8,12 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countywatch.operators.ordered import number_rows
+from countywatch.runtime import new_part
 from countywatch.sources.tables import read_or_empty
 
 RESPONSE_SCHEMA = (
@@ -39,6 +40,12 @@ def http_transport(timeout: float = 60.0) -> Transport:
     return get
 
 
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All responses logged so far."""
+    schema = StructType.fromDDL(RESPONSE_SCHEMA)
+    return read_or_empty(spark, log_dir, schema, recursiveFileLookup=True)
+
+
 def fetch_into_log(
     endpoints: DataFrame, log_dir: str, transport: Transport | None = None, retries: int = 1
 ) -> DataFrame:
@@ -49,8 +56,7 @@ def fetch_into_log(
     """
     spark = endpoints.sparkSession
     get = transport or http_transport()
-    logged = read_or_empty(spark, log_dir, StructType.fromDDL(RESPONSE_SCHEMA))
-    last_id = logged.agg(F.max("response_id")).first()[0] or 0
+    last_id = read_log(spark, log_dir).agg(F.max("response_id")).first()[0] or 0
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,5 +74,5 @@ def fetch_into_log(
     distinct = endpoints.select("dataset", "url").distinct()
     numbered = number_rows(distinct, ["dataset", "url"], "number")
     dealt = numbered.repartition(spark.sparkContext.defaultParallelism, "number")
-    dealt.mapInPandas(call, RESPONSE_SCHEMA).write.mode("append").parquet(log_dir)
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(log_dir)
+    dealt.mapInPandas(call, RESPONSE_SCHEMA).write.parquet(f"{log_dir}/{new_part()}")
+    return read_log(spark, log_dir)

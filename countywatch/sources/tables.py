@@ -51,8 +51,8 @@ def read_pooled_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_feeds(read_air(spark, data_dir), read_water(spark, data_dir))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, **options: bool) -> DataFrame:
     """The table at ``path``, or no rows if nothing has been written there yet."""
     if storage.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path, **options)
     return conform(spark.range(0).drop("id"), schema).limit(0)

@@ -10,7 +10,7 @@ from countywatch.functions.counties import county_key
 from countywatch.functions.dates import leading_date
 from countywatch.operators.checks import missing, screen
 from countywatch.operators.dedup import first_per_key
-from countywatch.runtime import new_folder, overwrite_table
+from countywatch.runtime import new_folder, new_part, overwrite_table
 from countywatch.sources.tables import read_or_empty, read_pooled_feeds
 from countywatch.warehouse.store import load_folder
 
@@ -42,9 +42,11 @@ def publish_actions(records: DataFrame, output_dir: str, load_id: str) -> DataFr
         {"county": county_key("county"), "year": F.year("action_date")}
     )
     # Rebalancing gives a small year one file and splits a large one among many tasks.
-    by_year = fresh.select(*schema.names).hint("rebalance", "year")
-    by_year.write.partitionBy("year").mode("append").parquet(path)
-    return read_or_empty(spark, path, schema)
+    by_year = fresh.select(*schema.names, F.lit(new_part()).alias("part")).hint("rebalance", "year")
+    # The part is new, so this only adds folders.
+    writer = by_year.write.partitionBy("year", "part").options(partitionOverwriteMode="dynamic")
+    writer.mode("overwrite").parquet(path)
+    return read_or_empty(spark, path, schema).drop("part")
 
 
 def publish_action_table(spark: SparkSession, data_dir: str) -> DataFrame:

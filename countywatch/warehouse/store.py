@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from countywatch.functions.text import quoted
 from countywatch.operators.checks import any_broken, no_parent, reason
 from countywatch.operators.reshape import conform
-from countywatch.runtime import new_folder, overwrite_table, run_together
+from countywatch.runtime import new_folder, new_part, overwrite_table, run_together
 from countywatch.sources import storage
 from countywatch.sources.tables import table_path
 from countywatch.warehouse.schema import (
@@ -32,6 +32,7 @@ from countywatch.warehouse.schema import (
 LOAD_ID = "load_id"
 PUBLISHED_MARK = "_PUBLISHED"
 BUCKETS_MARK = "_BUCKETS_"
+RECURSIVE = "recursiveFileLookup true"
 
 
 class Store(Protocol):
@@ -85,9 +86,9 @@ class Warehouse:
     """Parquet tables below ``location``, registered in a namespace of the session's catalog.
 
     Each table is a folder of numbered versions, of which the newest published one counts. New rows
-    are appended to it. A replacement is written as the next version and published only once it is
-    complete, so a stopped job never leaves a table half replaced. Superseded versions stay for
-    readers that still use them.
+    are added to it in subfolders. A replacement is written as the next version and published only
+    once it is complete, so a stopped job never leaves a table half replaced. Superseded versions
+    stay for readers that still use them.
 
     Every row records the load that wrote it in ``load_id``. One job may write at a time.
 
@@ -115,7 +116,8 @@ class Warehouse:
             # Only the catalog can tell Spark that files are bucketed.
             self._register(table)
             return self.spark.table(self.sql_name(table))
-        return self.spark.read.schema(_stored_schema(table)).parquet(self._current_path(table))
+        reader = self.spark.read.schema(_stored_schema(table))
+        return reader.parquet(self._current_path(table), recursiveFileLookup=True)
 
     def create_tables(
         self, tables: tuple[Table, ...] = BASE_TABLES, source: Store | None = None
@@ -168,9 +170,10 @@ class Warehouse:
         """The table's name in Spark SQL."""
         return f"{quoted(self.namespace)}.{table.name}"
 
-    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, version_path: str) -> None:
+        path = f"{version_path}/{new_part()}"
         if not self._is_bucketed(table):
-            rows.write.mode("append").parquet(path)
+            rows.write.parquet(path)
             return
         inlet = f"{self.sql_name(table)}_inlet"
         self._declare(rows.sparkSession, inlet, table, path)
@@ -182,7 +185,7 @@ class Warehouse:
     def _declare(self, spark: SparkSession, name: str, table: Table, path: str) -> None:
         """Point a catalog table at a folder. It is external, so the catalog never drops files."""
         namespace, location = quoted(self.namespace), _sql_text(path)
-        layout = f"({_stored_schema(table).toDDL()}) USING parquet"
+        layout = f"({_stored_schema(table).toDDL()}) USING parquet OPTIONS ({RECURSIVE})"
         if self._is_bucketed(table):
             layout += f" CLUSTERED BY ({', '.join(table.key)}) INTO {self.buckets} BUCKETS"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_sql_text(self.location)}")
@@ -207,7 +210,7 @@ class Warehouse:
     def _current_path(self, table: Table) -> str:
         version = self._version(table)
         if not version:
-            raise LookupError(f"the warehouse at {self.location} has no table {table.name}")
+            raise FileNotFoundError(f"the warehouse at {self.location} has no table {table.name}")
         return self._path(table, version)
 
     def _version(self, table: Table) -> int:

@@ -49,6 +49,12 @@ def test_a_rebuild_from_raw_files_replaces_what_was_stored(tmp_path, capsys):
     assert_same_rows(overview_items(warehouse, capsys), CORRECTED_OVERVIEW)
 
 
+def test_a_refused_argument_ends_with_a_message(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["report", str(tmp_path), "overview", "--year", "1899"])
+    assert "year must be from 1900 to 2100" in capsys.readouterr().err
+
+
 def test_a_query_is_run_by_its_name(spark, tmp_path):
     data_dir, output = data_folder("sf0.001"), f"{tmp_path}/result"
     main(["query", "analytics.wages.wage_growth", data_dir, "--output", output])

@@ -1,6 +1,7 @@
 """Addresses, duplicates and operators. All names and addresses are made up for the tests."""
 
-from countywatch.facilities.addresses import parse_address, parse_location, standardize
+from countywatch.facilities.address_parts import parse_address, parse_location
+from countywatch.facilities.addresses import standardize
 from countywatch.facilities.companies import operators
 from countywatch.facilities.duplicates import entities
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED, common_fields

@@ -10,7 +10,7 @@ from countywatch.ingest.extraction import extract_endpoints, extract_responses
 from countywatch.ingest.landing import clean_folder
 from countywatch.quality.responses import changes_between_snapshots
 from countywatch.sources.csv_files import read_csv, write_csv
-from countywatch.sources.endpoints import http_transport
+from countywatch.sources.endpoints import http_transport, read_log
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED
 from countywatch.sources.folders import read_files, write_files
 from countywatch.sources.wages import wages_from_files
@@ -106,7 +106,7 @@ def test_a_failing_endpoint_is_retried_and_keeps_its_last_good_records(spark, tm
     cleaned = extract_endpoints(endpoints, output, transport=lambda url: (503, None))
 
     assert cleaned[AIR_FEED].count() == len(AIR_RECORDS)
-    logged = spark.read.parquet(f"{output}/responses").orderBy("response_id").collect()
+    logged = read_log(spark, f"{output}/responses").orderBy("response_id").collect()
     assert [row.status_code for row in logged] == [200, 503, 503]
 
 

@@ -18,6 +18,7 @@ from countywatch.warehouse.revisions import upsert_feed
 from countywatch.warehouse.schema import AIR, COUNTIES, COUNTY_WAGES, OVERVIEW, STATE_WAGES
 from countywatch.warehouse.store import Warehouse
 from tests.samples import (
+    AIR_RECORDS,
     COMPAT_OVERVIEW,
     CORRECTED_OVERVIEW,
     air_action,
@@ -38,6 +39,31 @@ def cleaned_frame(spark, feed, records):
     return clean_records(feed_frame(spark, feed, records), feed)
 
 
+def undo_job_commit(table_dir):
+    """Leave a table as a kill would after its tasks have committed, but before the job has."""
+    for path in list(table_dir.rglob("part-*.parquet")):
+        waiting = table_dir / "_temporary/0/task_1_0001_m_000000" / path.relative_to(table_dir)
+        waiting.parent.mkdir(parents=True, exist_ok=True)
+        path.rename(waiting)
+
+
+def test_the_leftovers_of_a_killed_load_never_become_rows(spark, warehouse, tmp_path):
+    cleaned = cleaned_frame(spark, AIR_FEED, AIR_RECORDS)
+    Loader(warehouse, COMPAT, "one").load_feed(cleaned, AIR_FEED)
+    undo_job_commit(next(tmp_path.glob(f"*/{AIR.name}/v*")))
+    assert warehouse.read(AIR).count() == 0
+
+    Loader(warehouse, COMPAT, "one").load_feed(cleaned, AIR_FEED)
+    assert warehouse.read(AIR).count() == spark.table(warehouse.sql_name(AIR)).count() == 6
+
+
+def test_the_leftovers_of_a_killed_publication_never_become_rows(spark, tmp_path):
+    records = common_fields(feed_frame(spark, AIR_FEED, [air_action("1", "FA", 0)]), AIR_FEED)
+    publish_actions(records, str(tmp_path), "one")
+    undo_job_commit(tmp_path / "actions")
+    assert publish_actions(records, str(tmp_path), "one").count() == 1
+
+
 def test_compat_rules_give_the_overview_with_the_known_defects(spark, warehouse):
     result = update_warehouse(warehouse, sample_delivery(spark), COMPAT)
     assert_same_rows(result.collect(), COMPAT_OVERVIEW)
@@ -184,7 +210,7 @@ def test_values_survive_the_database_and_a_second_export(spark, warehouse, tmp_p
 
 
 def test_reading_an_absent_table_says_which(warehouse):
-    with pytest.raises(LookupError, match="no table overview"):
+    with pytest.raises(FileNotFoundError, match="no table overview"):
         warehouse.read(OVERVIEW)
 
 
