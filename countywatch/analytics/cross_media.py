@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywatch.analytics.units import CASE_KEY, air_actions, water_cases
-from countywatch.operators.joins import salted_join
 from countywatch.runtime import materialize
 from countywatch.sources.tables import read_air, read_water
 
+CASE_COLUMNS = (CASE_KEY, "ai_id", "issued", "closed")
+
+# The order of events on one day, which makes a case cover both of its end days.
+ISSUE, ACTION, CLOSURE = range(3)
+
 
 def shared_facilities(air: DataFrame, water: DataFrame) -> DataFrame:
     """The facilities with both air actions and dated water cases, and which came first."""
@@ -35,55 +41,61 @@ def shared_facilities(air: DataFrame, water: DataFrame) -> DataFrame:
     )
 
 
-def actions_during_cases(air: DataFrame, water: DataFrame) -> DataFrame:
+def actions_during_cases(air: DataFrame, water: DataFrame, shard_size: int = 10_000) -> DataFrame:
     """Per water case, the same facility's air actions from its issue to its closure.
 
-    Cases are never paired with actions. Each case looks up its two end days on the facility's
-    timeline, and its count is the difference of the running counts found there.
+    Cases are never paired with actions. Both go on the facility's timeline, and a case's count is
+    the difference of the running counts at its two ends. A facility with more than ``shard_size``
+    cases gets several timelines, each with a share of its cases and a copy of its actions.
     """
-    cases = water_cases(water, "ai_id").dropna(subset=["ai_id", "issued"]).drop("record_id")
-    open_ended = F.coalesce("closed", F.lit("9999-12-31").cast("date"))
-    ends = materialize(cases, "cases").select(
-        "*", F.posexplode(F.array("issued", open_ended)).alias("end", "day")
+    cases = materialize(water_cases(water, "ai_id").dropna(subset=["ai_id", "issued"]), "cases")
+    sizes = cases.groupBy("ai_id").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    hot = materialize(sizes.where(F.col("shards") > 1), "hot-facilities")
+    shards = F.coalesce("shards", F.lit(1))
+
+    open_ended = F.coalesce("closed", F.lit(datetime.date.max))
+    ends = cases.join(hot, "ai_id", "left").select(
+        *CASE_COLUMNS,
+        F.pmod(F.xxhash64(CASE_KEY), shards).alias("shard"),
+        F.stack(F.lit(2), F.lit(ISSUE), "issued", F.lit(CLOSURE), open_ended).alias("event", "day"),
+    )
+    actions = air_actions(air).withColumnsRenamed({"ai": "ai_id", "action_date": "day"})
+    copies = actions.join(hot, "ai_id", "left").select(
+        "ai_id",
+        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+        F.lit(ACTION).alias("event"),
+        "day",
     )
-    timeline = _timeline(air_actions(air), ends.select("ai_id", "day"))
 
-    def at(end: int, column: str) -> Column:
-        return F.max(F.when(F.col("end") == end, F.col(column)))
+    def at(event: int, column: str) -> Column:
+        return F.max(F.when(F.col("event") == event, F.col(column)))
 
-    count = F.greatest(at(1, "up_to_day") - at(0, "before_day"), F.lit(0))
+    count = F.greatest(at(CLOSURE, "actions_so_far") - at(ISSUE, "actions_so_far"), F.lit(0))
     return (
-        salted_join(ends, timeline, ["ai_id", "day"], CASE_KEY)
-        .groupBy(CASE_KEY, "ai_id", "issued", "closed")
+        _with_running_figures(ends.unionByName(copies, allowMissingColumns=True))
+        .where(F.col("event") != ACTION)
+        .groupBy(*CASE_COLUMNS, "shard")
         .agg(
             count.alias("air_actions"),
-            F.when(count > 0, at(0, "next_action")).alias("first_action"),
-            F.when(count > 0, at(1, "latest_action")).alias("last_action"),
+            F.when(count > 0, at(ISSUE, "next_action")).alias("first_action"),
+            F.when(count > 0, at(CLOSURE, "latest_action")).alias("last_action"),
         )
+        .drop("shard")
     )
 
 
-def _timeline(actions: DataFrame, asked_days: DataFrame) -> DataFrame:
-    """One row per facility and day that has an action or is asked about, with running figures."""
-    acted = actions.select(
-        F.col("ai").alias("ai_id"), F.col("action_date").alias("day"), F.lit(1).alias("count")
-    )
-    days = (
-        acted.unionByName(asked_days.withColumn("count", F.lit(0)))
-        .groupBy("ai_id", "day")
-        .agg(F.sum("count").alias("count"))
-    )
-    forwards = Window.partitionBy("ai_id").orderBy("day")
-    backwards = Window.partitionBy("ai_id").orderBy(F.desc("day"))
-    action_day = F.when(F.col("count") > 0, F.col("day"))
-    up_to_day = F.sum("count").over(forwards)
-    return days.select(
-        "ai_id",
-        "day",
-        up_to_day.alias("up_to_day"),
-        (up_to_day - F.col("count")).alias("before_day"),
-        F.max(action_day).over(forwards).alias("latest_action"),
-        F.min(action_day).over(backwards).alias("next_action"),
+def _with_running_figures(events: DataFrame) -> DataFrame:
+    """Add to each event the actions before it on its timeline, and the days of the nearest ones."""
+    timeline = Window.partitionBy("ai_id", "shard").rowsBetween(Window.unboundedPreceding, 0)
+    forwards = timeline.orderBy("day", "event")
+    backwards = timeline.orderBy(F.desc("day"), F.desc("event"))
+    action_day = F.when(F.col("event") == ACTION, F.col("day"))
+    return events.withColumns(
+        {
+            "actions_so_far": F.count(action_day).over(forwards),
+            "latest_action": F.max(action_day).over(forwards),
+            "next_action": F.min(action_day).over(backwards),
+        }
     )
 
 

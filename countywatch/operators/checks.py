@@ -30,7 +30,9 @@ def missing(column: str) -> Check:
 
 def too_long(column: str, limit: int) -> Check:
     """The column holds at most ``limit`` code points. Null passes."""
-    return Check(column, "too_long", F.coalesce(F.length(column) > limit, F.lit(False)))
+    # Counting code points walks the text, so the byte length rules out most values first.
+    over = (F.octet_length(column) > limit) & (F.length(column) > limit)
+    return Check(column, "too_long", F.coalesce(over, F.lit(False)))
 
 
 def not_integer(column: str) -> Check:

@@ -5,14 +5,15 @@ reappear in the longer text, shifted by at most two places. A text's *signatures
 its hashes with two segments left out, and only texts that share a signature are compared. With
 three segments this is Pass-Join (Li, Deng, Wang and Feng, VLDB 2012).
 
-Few segments give few signatures, but texts with a common ending then crowd into one bucket. Texts
-in a crowded bucket are not compared there; they are cut again into twice as many segments, which
-leaves out less of them. No pair is lost, since both texts of a bucket move on together.
+Texts with a common ending crowd into one bucket, since they differ only in what was left out. A
+crowded bucket is not compared. Its two left-out segments are halved, and its texts are signed again
+with only two of those four halves left out. No pair is lost, as a bucket's texts move on together.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,66 +22,66 @@ from countywatch.operators.reshape import stack
 from countywatch.runtime import materialize, spread
 
 MAX_DISTANCE = 2
-SEGMENT_COUNTS = (3, 6, 12, 24)
 
 
-def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 128) -> DataFrame:
+def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 64) -> DataFrame:
     """All pairs of different texts in the same block that are at most two edits apart.
 
     Returns ``block``, ``text_a`` before ``text_b``, and ``distance``. ``bucket_size`` affects only
     how the work is shared out, never the result.
     """
     texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
-    candidates = []
-    for segments in SEGMENT_COUNTS:
-        signed = _signatures(spread(materialize(texts, "texts"), "text"), segments)
-        sizes = signed.groupBy("signature").agg(
-            F.count("*").alias("size"), F.count_if("unshifted").alias("owners")
-        )
-        crowded = materialize(sizes.where(f"size > {bucket_size} AND owners > 0"), "crowded")
-        if crowded.isEmpty():
-            candidates.append(_bucket_pairs(signed, F.lit(1)))
-            break
+    segments = MAX_DISTANCE + 1
+    # A guess is that a text grew from one that is ``growth`` shorter, by edits in two segments.
+    guesses = (
+        spread(materialize(texts, "texts"), "text")
+        .withColumn("growth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))))
+        .transform(_with_two_of, [F.lit(segment) for segment in range(segments)])
+    )
+    settled = []
+    while True:
+        signed = _signatures(guesses, segments)
+        crowded = materialize(_crowded_buckets(signed, bucket_size), "crowded")
         marked = signed.join(crowded, "signature", "left")
-        if segments == SEGMENT_COUNTS[-1]:
-            shards = F.coalesce(F.ceil(F.col("owners") / bucket_size), F.lit(1))
-            candidates.append(_bucket_pairs(marked, shards))
-        else:
-            candidates.append(_bucket_pairs(marked.where(F.isnull("size")), F.lit(1)))
-            texts = marked.dropna(subset="size").select("block", "text").distinct()
+        # Where only single characters are left out, a bucket is crowded with true matches.
+        divisible = F.isnotnull("shards") & (F.col("bucket_length") > segments)
+        settled.append(marked.where(~divisible))
+        if crowded.where(divisible).isEmpty():
+            break
+        halves = [2 * F.col(segment) + half for segment in ("first", "second") for half in (0, 1)]
+        finer = _with_two_of(marked.where(divisible), halves).distinct()
+        guesses, segments = spread(materialize(finer, "guesses"), "text"), 2 * segments
 
     distance = F.levenshtein("text_a", "text_b", MAX_DISTANCE)
-    compared = stack(candidates).withColumn("distance", distance)
+    compared = _bucket_pairs(stack(settled)).withColumn("distance", distance)
     return compared.where(F.col("distance") > 0).distinct().withColumnRenamed("block", block)
 
 
-def _variants(segments: int) -> list[tuple[int, int, int, int]]:
-    """Each way that a text can come from one no longer than itself by editing two segments.
+def _with_two_of(guesses: DataFrame, segments: Sequence[Column]) -> DataFrame:
+    """Each guess once for every choice of a ``first`` and a ``second`` of the segments."""
+    choices = [
+        F.struct(first.alias("first"), second.alias("second"))
+        for first, second in itertools.combinations(segments, 2)
+    ]
+    return guesses.select("block", "text", "growth", F.inline(F.array(*choices)))
 
-    A variant names the two segments, how far the part between them has shifted, and by how many
-    characters the text has grown.
+
+def _signatures(guesses: DataFrame, segments: int) -> DataFrame:
+    """A signature for each way a guess can shift the part between its two segments.
+
+    A text ``owns`` the signatures that assume neither growth nor shift.
     """
-    variants = set()
-    for first, second in itertools.combinations(range(segments), 2):
-        for change_first, change_second in itertools.product((-1, 0, 1), repeat=2):
-            growth = change_first + change_second
-            if growth >= 0:
-                variants.add((first, second, change_first if second > first + 1 else 0, growth))
-    return sorted(variants)
-
-
-def _signatures(texts: DataFrame, segments: int) -> DataFrame:
-    """One row per text and variant. The ``unshifted`` ones are the text's own signatures."""
-    listed = ", ".join(f"struct{variant}" for variant in _variants(segments))
-    variants = F.expr(f"inline(array({listed}))").alias("first", "second", "shift", "growth")
-    first, second, shift, growth = map(F.col, ("first", "second", "shift", "growth"))
-    length = F.col("length") - growth
+    first, second, shift, growth, length = map(
+        F.col, ("first", "second", "shift", "growth", "length")
+    )
 
     def start(segment: Column) -> Column:
-        return (segment * length / segments).cast("int")
+        return (segment.cast("bigint") * length / segments).cast("int")
 
+    shifts = F.when(second > first + 1, F.sequence(growth - 1, F.lit(1))).otherwise(F.lit([0]))
     signature = F.xxhash64(
         "block",
+        F.lit(segments),
         length,
         first,
         second,
@@ -89,23 +90,29 @@ def _signatures(texts: DataFrame, segments: int) -> DataFrame:
         F.substr("text", start(second + 1) + growth + 1),
     )
     return (
-        texts.withColumn("length", F.length("text"))
-        .select("*", variants)
-        .select(
-            "block",
-            "text",
-            signature.alias("signature"),
-            ((shift == 0) & (growth == 0)).alias("unshifted"),
-        )
+        guesses.withColumn("length", F.length("text") - growth)
+        .withColumn("shift", F.explode(shifts))
+        .withColumns({"signature": signature, "owns": (shift == 0) & (growth == 0)})
+    )
+
+
+def _crowded_buckets(signed: DataFrame, bucket_size: int) -> DataFrame:
+    """The owned signatures with too many texts, and the ``shards`` that comparing them takes."""
+    buckets = signed.groupBy("signature").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.count_if("owns") / bucket_size).alias("shards"),
+        F.max("length").alias("bucket_length"),
     )
+    return buckets.where((F.col("size") > bucket_size) & (F.col("shards") > 0)).drop("size")
 
 
-def _bucket_pairs(signed: DataFrame, shards: Column) -> DataFrame:
-    """Pair each signature's owners with its other texts, in ``shards`` pieces of equal work.
+def _bucket_pairs(signed: DataFrame) -> DataFrame:
+    """Pair each signature's owners with its other texts, a crowded bucket in several shards.
 
     Texts of equal length find each other from both sides, so only one side is kept.
     """
-    owners = signed.where("unshifted").select(
+    shards = F.coalesce("shards", F.lit(1))
+    owners = signed.where("owns").select(
         "signature",
         "block",
         F.pmod(F.xxhash64("text"), shards).alias("shard"),

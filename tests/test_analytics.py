@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from countywatch.analytics.cases import backlog, sample_per_county
@@ -54,12 +55,13 @@ def test_a_month_exactly_on_the_threshold_is_no_spike(spark):
     assert_same_rows(found.collect(), [("over", on_day(0), 9, 2.0, 2.0)])
 
 
-def test_a_case_covers_both_of_its_end_days(spark):
+@pytest.mark.parametrize("shard_size", [1, 10], ids=["sharded", "whole"])
+def test_a_case_covers_both_of_its_end_days(spark, shard_size):
     air = feed_frame(spark, AIR_FEED, [air_action("1", "NV", day) for day in (9, 10, 20, 21)])
     spans = {"both": (10, 20), "open": (11, None), "none": (11, 19), "backwards": (21, 9)}
     water = feed_frame(spark, WATER_FEED, [water_case(name, *span) for name, span in spans.items()])
     assert_same_rows(
-        actions_during_cases(air, water).drop("ai_id", "issued", "closed").collect(),
+        actions_during_cases(air, water, shard_size).drop("ai_id", "issued", "closed").collect(),
         [
             ("both", 2, on_day(10), on_day(20)),
             ("open", 2, on_day(20), on_day(21)),

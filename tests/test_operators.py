@@ -148,6 +148,8 @@ def test_close_pairs_miss_nothing(spark, bucket_size):
 
     stems = ["".join(chance.choices("abé", k=length)) for length in (1, 2, 3, 5, 8, 13, 30, 300)]
     entries = {(chance.choice("xy"), damaged(stem)) for stem in stems for _ in range(25)}
+    for length in range(1, 7):
+        entries |= {("all", "".join(word)) for word in itertools.product("ab", repeat=length)}
     rows = frame(spark, entries, "zip string, name string")
     expected = (
         rows.toDF("zip", "a")
