@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from countywatch.functions.counties import OUTSIDE_MARKER
 from countywatch.ingest.extraction import extract_endpoints
 from countywatch.ingest.landing import clean_folder
-from countywatch.plans.overview_jobs import extraction_delivery, folder_delivery, update_warehouse
+from countywatch.plans.deliveries import csv_delivery, extraction_delivery, folder_delivery
+from countywatch.plans.overview_jobs import revise_warehouse, update_warehouse
 from countywatch.reports import listings
 from countywatch.reports.statements import run_statement
 from countywatch.session import build_session
@@ -25,10 +26,10 @@ from countywatch.streaming.cases import track_cases
 from countywatch.streaming.loading import clean_new_files, load_arriving_records
 from countywatch.streaming.monitoring import detect_outages, match_sightings, monitor_deliveries
 from countywatch.warehouse.database import Database, export_warehouse
-from countywatch.warehouse.loader import read_delivery
+from countywatch.warehouse.loader import Delivery, read_delivery
 from countywatch.warehouse.overview import refresh
 from countywatch.warehouse.profiles import PROFILES
-from countywatch.warehouse.store import StoredTables, Warehouse
+from countywatch.warehouse.store import Store, StoredTables, Warehouse
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -71,17 +72,12 @@ def create_command(spark: SparkSession, args: Arguments) -> None:
 def load_command(spark: SparkSession, args: Arguments) -> None:
     """Load feeds and wages into the warehouse and refresh its overview."""
     warehouse = _warehouse(spark, args)
-    if args.tables:
-        delivery = read_delivery(spark, args.tables)
-    elif args.raw:
-        clean_dir = f"{warehouse.location}/clean"
-        delivery = folder_delivery(spark, args.raw, clean_dir, args.statewide_header)
-    else:
-        delivery = extraction_delivery(spark, *args.cleaned, args.statewide_header)
+    delivery = _delivery(spark, args, f"{warehouse.location}/clean")
     if args.rebuild:
         warehouse.recreate_tables()
     profile = dataclasses.replace(PROFILES[args.profile], outside_marker=args.outside_marker)
-    update_warehouse(warehouse, delivery, profile, args.load_id)
+    job = revise_warehouse if args.newest_wins else update_warehouse
+    job(warehouse, delivery, profile, args.load_id)
 
 
 def refresh_command(spark: SparkSession, args: Arguments) -> None:
@@ -90,17 +86,17 @@ def refresh_command(spark: SparkSession, args: Arguments) -> None:
 
 
 def report_command(spark: SparkSession, args: Arguments) -> None:
-    """Print a report as JSON."""
+    """Print a report as JSON. The warehouse may be the JDBC URL of an export."""
     report, options = REPORTS[args.report]
     given = {name: getattr(args, name) for name in options if getattr(args, name) is not None}
-    reply = listings.envelope(report(_warehouse(spark, args), **given))
+    reply = listings.envelope(report(_store(spark, args), **given))
     print(reply.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0])
 
 
 def sql_command(spark: SparkSession, args: Arguments) -> None:
     """Run a statement in which {table} is a warehouse table and :name a parameter."""
-    result = run_statement(_warehouse(spark, args), args.statement, dict(args.parameters))
-    _deliver(result, args.output)
+    result = run_statement(_store(spark, args), args.statement, dict(args.parameters))
+    _write_or_show(result, args.output)
 
 
 def export_command(spark: SparkSession, args: Arguments) -> None:
@@ -132,7 +128,7 @@ def query_command(spark: SparkSession, args: Arguments) -> None:
     """Run a query over a data folder, for example analytics.wages.wage_growth."""
     module, _, function = args.name.rpartition(".")
     query = getattr(importlib.import_module(f"{__package__}.{module}"), function)
-    _deliver(query(spark, args.tables), args.output)
+    _write_or_show(query(spark, args.tables), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -162,9 +158,11 @@ def build_parser() -> argparse.ArgumentParser:
     origin.add_argument("--tables", metavar="DATA_DIR", help="feed tables and a wage sheet")
     origin.add_argument("--raw", metavar="RAW_DIR", help="raw JSON and CSV files")
     origin.add_argument("--cleaned", nargs=2, metavar=("CLEAN_DIR", "WAGE_DIR"))
+    origin.add_argument("--csv", nargs=3, metavar=("AIR_CSV", "WATER_CSV", "WAGE_DIR"))
     load.add_argument("--profile", choices=PROFILES, default="corrected")
     load.add_argument("--load-id", help="repeat it when restarting a stopped load")
     load.add_argument("--rebuild", action="store_true", help="start from empty tables")
+    load.add_argument("--newest-wins", action="store_true", help="replace stored rows")
     load.add_argument("--statewide-header", default=STATEWIDE_HEADER)
     load.add_argument("--outside-marker", default=OUTSIDE_MARKER)
 
@@ -208,7 +206,23 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.namespace)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _store(spark: SparkSession, args: Arguments) -> Store:
+    is_database = args.warehouse.startswith("jdbc:")
+    return Database(spark, args.warehouse) if is_database else _warehouse(spark, args)
+
+
+def _delivery(spark: SparkSession, args: Arguments, clean_dir: str) -> Delivery:
+    if args.raw:
+        return folder_delivery(spark, args.raw, clean_dir, args.statewide_header)
+    if args.cleaned:
+        return extraction_delivery(spark, *args.cleaned, args.statewide_header)
+    if args.csv:
+        *paths, wage_dir = args.csv
+        return csv_delivery(spark, dict(zip(FEEDS, paths)), wage_dir, args.statewide_header)
+    return read_delivery(spark, args.tables)
+
+
+def _write_or_show(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:

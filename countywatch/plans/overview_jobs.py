@@ -7,19 +7,17 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from countywatch.ingest.cleaning import clean_to_csv, read_cleaned
-from countywatch.ingest.extraction import RESPONSE_ORIGIN
-from countywatch.ingest.landing import FILE_ORIGIN, clean_files, snapshot_folder
+from countywatch.ingest.cleaning import clean_to_csv
+from countywatch.plans.deliveries import folder_delivery
 from countywatch.runtime import new_folder, run_together
 from countywatch.sources.feeds import FEEDS, Feed
-from countywatch.sources.json_files import ORIGIN_SCHEMA
 from countywatch.sources.tables import read_for_cleaning
-from countywatch.sources.wages import STATEWIDE_HEADER, WageTables, wages_from_files
+from countywatch.sources.wages import WageTables
 from countywatch.warehouse.loader import Delivery, Loader, read_delivery, read_wage_sheet
 from countywatch.warehouse.overview import refresh
 from countywatch.warehouse.profiles import COMPAT, CORRECTED, Profile
+from countywatch.warehouse.revisions import upsert_county_wages, upsert_feed
 from countywatch.warehouse.store import Warehouse, working_copy
 
 log = logging.getLogger(__name__)
@@ -38,6 +36,19 @@ def update_warehouse(
     return overview
 
 
+def revise_warehouse(
+    warehouse: Warehouse, delivery: Delivery, profile: Profile, load_id: str | None = None
+) -> DataFrame:
+    """Like ``update_warehouse``, but the newest records and county wages replace stored ones."""
+    warehouse.create_tables()
+    loader = Loader(warehouse, profile, load_id)
+    loader.load_parents(delivery)
+    for feed, cleaned in delivery.cleaned.items():
+        upsert_feed(loader, cleaned, feed, delivery.arrival)
+    upsert_county_wages(loader, delivery.wages.cells)
+    return refresh(warehouse)
+
+
 def rebuild_warehouse(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Empty the base tables and load them under the corrected rules.
 
@@ -58,26 +69,6 @@ def rebuild_from_feeds(
     return rebuild_warehouse(warehouse, Delivery(dict(zip(records, cleaned)), wages))
 
 
-def folder_delivery(
-    spark: SparkSession, raw_dir: str, clean_dir: str, statewide_header: str = STATEWIDE_HEADER
-) -> Delivery:
-    """Clean a raw folder into ``clean_dir``, and offer its records and wages in path order."""
-    files = snapshot_folder(spark, raw_dir)
-    cleaned = clean_files(files, clean_dir, strict=True)
-    return Delivery(cleaned.records, wages_from_files(files, statewide_header), FILE_ORIGIN)
-
-
-def extraction_delivery(
-    spark: SparkSession, clean_dir: str, wage_dir: str, statewide_header: str = STATEWIDE_HEADER
-) -> Delivery:
-    """Offer the cleaned CSV files of the daily extraction, with the wage files of a folder."""
-    origin = StructType.fromDDL(ORIGIN_SCHEMA)
-    origin = StructType([origin[name] for name in RESPONSE_ORIGIN])
-    cleaned = {feed: read_cleaned(spark, clean_dir, feed, origin) for feed in FEEDS}
-    wages = wages_from_files(snapshot_folder(spark, wage_dir), statewide_header)
-    return Delivery(cleaned, wages, RESPONSE_ORIGIN)
-
-
 def rebuild_from_folder(warehouse: Warehouse, raw_dir: str, clean_dir: str) -> DataFrame:
     """Everything from a folder of raw JSON and CSV files to the stored overview."""
     return rebuild_warehouse(warehouse, folder_delivery(warehouse.spark, raw_dir, clean_dir))

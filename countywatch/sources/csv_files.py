@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Quotes are doubled rather than backslash-escaped. Without the last two options the reader would
@@ -12,6 +13,8 @@ DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "charToEscapeQuoteEsc
 # A file whose values may span lines is read by one task, so files are kept to a task's size.
 RECORDS_PER_FILE = 1_000_000
 
+FILE_ORDER = ("file_path", "line_order")
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, each with a header. Null and empty text look alike."""
@@ -30,3 +33,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(
         path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **DIALECT
     )
+
+
+def read_in_file_order(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files from another tool as text, with the ``FILE_ORDER`` columns added.
+
+    All files must have the same header. ``line_order`` rises within a file, which one task reads.
+    """
+    rows = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    order = (F.col("_metadata.file_path"), F.monotonically_increasing_id())
+    return rows.withColumns(dict(zip(FILE_ORDER, order)))

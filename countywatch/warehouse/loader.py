@@ -101,21 +101,26 @@ class Loader:
 
     def load_all(self, delivery: Delivery) -> list[Receipt]:
         """Fill all five tables: first the two parents, then the three that refer to them."""
-        spark, wages = self.warehouse.spark, delivery.wages
-        names = offered_names(delivery.cleaned.values(), wages.headers, self.profile)
-        parents = run_together(
-            spark, partial(self.load_counties, names), partial(self.load_state_wages, wages.lines)
-        )
+        parents = self.load_parents(delivery)
         children = run_together(
-            spark,
+            self.warehouse.spark,
             *(
                 partial(self.load_feed, cleaned, feed, delivery.arrival)
                 for feed, cleaned in delivery.cleaned.items()
             ),
-            partial(self.load_county_wages, wages.cells),
+            partial(self.load_county_wages, delivery.wages.cells),
         )
         return parents + children
 
+    def load_parents(self, delivery: Delivery) -> list[Receipt]:
+        """Add the delivery's new counties and years."""
+        names = offered_names(delivery.cleaned.values(), delivery.wages.headers, self.profile)
+        return run_together(
+            self.warehouse.spark,
+            partial(self.load_counties, names),
+            partial(self.load_state_wages, delivery.wages.lines),
+        )
+
     def load_counties(self, names: DataFrame) -> Receipt:
         """Give each distinct new ``county_name`` the next free id. Stored ids stay as they are."""
         names = materialize(names, "county-names")

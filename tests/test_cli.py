@@ -7,6 +7,7 @@ import pytest
 from countywatch.cli import main
 from countywatch.definitions import definition
 from countywatch.sources.feeds import AIR_FEED
+from countywatch.warehouse.database import embedded_database_url
 from tests.samples import (
     CORRECTED_OVERVIEW,
     WAGE_FILE,
@@ -49,6 +50,26 @@ def test_a_rebuild_from_raw_files_replaces_what_was_stored(tmp_path, capsys):
     assert_same_rows(overview_items(warehouse, capsys), CORRECTED_OVERVIEW)
 
 
+def test_csv_files_load_in_line_order_and_the_export_answers_reports(spark, tmp_path, capsys):
+    files = {
+        "air.csv": "county,achieved_date,zip,ai_combined\r\n"
+        'Wold,2022,7,"1 - A, Inc"\r\nWold,2021,7,"1 - A, Inc"\r\n',
+        "water.csv": "ai_combined,county\n2 - B,Wold\n",
+        "wages/a.csv": "Year,STATEWIDE,Wold County\n2021,1,10\n2021,1,20\n",
+    }
+    make_folder(tmp_path, files)
+    warehouse, url = f"{tmp_path}/warehouse", embedded_database_url(spark)
+    paths = [f"{tmp_path}/{name}" for name in ("air.csv", "water.csv", "wages")]
+
+    main(["load", warehouse, "--csv", *paths])
+    assert_same_rows(
+        overview_items(warehouse, capsys), [("Wold", 2021, 0, 10.0), ("Wold", 2022, 1, None)]
+    )
+    main(["load", warehouse, "--csv", *paths, "--newest-wins"])
+    main(["export", warehouse, url])
+    assert_same_rows(overview_items(url, capsys), [("Wold", 2021, 1, 20.0)])
+
+
 def test_a_refused_argument_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["report", str(tmp_path), "overview", "--year", "1899"])
