@@ -13,7 +13,7 @@ from countywatch.analytics.cases import media_list
 from countywatch.analytics.units import CASE_KEY, has_sound_dates, water_cases
 from countywatch.functions.aggregates import even_levels
 from countywatch.functions.dates import leading_year
-from countywatch.models.actions import FORECAST_YEAR
+from countywatch.models.forecast import FORECAST_YEAR
 from countywatch.operators.joins import salted_join
 from countywatch.runtime import materialize
 from countywatch.sources.tables import read_water
@@ -22,6 +22,9 @@ from countywatch.sources.tables import read_water
 GRID_STEP = 0.02
 GRID_STEPS = 500
 
+# No clue is taken to be infallible.
+MAX_TRUST = 0.99
+
 
 def expected_durations(water: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     """The likely duration of every case that had not closed when ``year`` began.
@@ -52,20 +55,17 @@ def expected_durations(water: DataFrame, year: int = FORECAST_YEAR) -> DataFrame
     return others.select(CASE_KEY, "actual_days", F.expm1(log_days).alias("predicted_days"))
 
 
-def likely_programs(
-    water: DataFrame, year: int = FORECAST_YEAR, smoothing: float = 1.0
-) -> DataFrame:
+def likely_programs(water: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     """The likely program of every case that lacks one or was not issued before ``year``.
 
     This is naive Bayes over three clues: the case's media, its measure and its facility. The model
     is a table of counts that is joined to the cases, so there may be any number of facilities.
-    Each clue's counts are smoothed with ``smoothing`` imaginary cases of the overall mix.
     """
     cases = water_cases(
         water, "program", "media", "enforcement_action", "ai_id", "enforcement_action_issued"
     )
     is_training = F.isnotnull("program") & (leading_year("enforcement_action_issued") < year)
-    media = F.array_join(media_list("media"), ",")
+    media = F.concat_ws(",", media_list("media"))
     # Every case has clue 0, whose counts are the overall mix of programs.
     clues = F.array(F.lit(""), media, "enforcement_action", "ai_id")
     evidence = cases.select(
@@ -77,17 +77,7 @@ def likely_programs(
     evidence = materialize(evidence.dropna(subset="value"), "clues")
 
     counts = evidence.where("is_training").groupBy("clue", "value", "program").count()
-    counts = materialize(counts.withColumnRenamed("program", "candidate"), "clue-counts")
-    overall = counts.where(F.col("clue") == 0)
-    prior = F.col("count") / overall.agg(F.sum("count")).scalar()
-    lift = F.log1p(F.col("count") / (F.col("prior") * smoothing))
-    weights = counts.join(overall.select("candidate", prior.alias("prior")), "candidate").select(
-        "clue",
-        "value",
-        "candidate",
-        F.when(F.col("clue") == 0, F.log("prior")).otherwise(lift).alias("weight"),
-    )
-
+    weights = _clue_weights(materialize(counts.withColumnRenamed("program", "candidate"), "counts"))
     asked = evidence.where(~F.col("is_training"))
     best = (
         salted_join(asked, weights, ["clue", "value"], CASE_KEY, "left")
@@ -102,6 +92,38 @@ def likely_programs(
     )
 
 
+def _clue_weights(counts: DataFrame) -> DataFrame:
+    """What each ``clue`` and ``value`` adds to the log odds of the candidates it was seen with.
+
+    A clue is trusted as far as two cases with the same value share their program more often than
+    by chance. This is the moment estimate of a Dirichlet prior around the overall mix, and it mutes
+    a clue that tells nothing.
+    """
+    count, prior = F.col("count"), F.col("prior")
+    overall = counts.where(F.col("clue") == 0)
+    total = overall.agg(F.sum(count)).scalar()
+    priors = materialize(overall.select("candidate", (count / total).alias("prior")), "priors")
+    by_chance = priors.agg(F.sum(prior * prior)).scalar()
+
+    agreeing = F.try_divide(F.sum(count * (count - 1.0)), F.sum(count) * (F.sum(count) - 1.0))
+    trust = F.zeroifnull(F.try_divide(F.col("agreeing") - by_chance, 1 - by_chance))
+    trusts = (
+        counts.groupBy("clue", "value")
+        .agg(agreeing.alias("agreeing"))
+        .groupBy("clue")
+        .agg(F.avg("agreeing").alias("agreeing"))
+        .select("clue", F.least(F.greatest(trust, F.lit(0.0)), F.lit(MAX_TRUST)).alias("trust"))
+    )
+    lift = F.log1p(count / prior * F.col("trust") / (1 - F.col("trust")))
+    weight = F.when(F.col("clue") == 0, F.log(prior)).otherwise(lift)
+    # There is one trust per clue, so four rows are broadcast.
+    return (
+        counts.join(priors, "candidate")
+        .join(F.broadcast(trusts), "clue")
+        .select("clue", "value", "candidate", weight.alias("weight"))
+    )
+
+
 def _medians_above(fitted: DataFrame) -> Column:
     """An array with, for each step of the grid, the median of the residuals at or above it."""
     # On the grid there are few distinct residuals, so their quantiles are cheap and exact.

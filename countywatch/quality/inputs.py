@@ -5,22 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywatch.functions.counties import HOME_STATE, county_key, loose_key, strict_key
+from countywatch.functions.counties import county_key
 from countywatch.functions.dates import leading_year
 from countywatch.functions.facilities import facility_key
 from countywatch.functions.text import grouped_integer, quoted
 from countywatch.ingest.cleaning import clean_records
 from countywatch.operators.checks import missing, not_integer, null_counts, too_long, violations
-from countywatch.operators.dedup import first_per_key
 from countywatch.operators.reshape import columns_after, stack, with_costly_columns
-from countywatch.operators.similarity import close_pairs
-from countywatch.runtime import materialize
 from countywatch.sources.feeds import FEEDS, Feed
-from countywatch.sources.tables import read_landed_files, read_pooled_feeds, read_table
+from countywatch.sources.tables import read_landed_files, read_table
 from countywatch.sources.wages import wages_from_files
-from countywatch.warehouse.counties import county_lookup
-from countywatch.warehouse.schema import CLEANED_NAMES, COUNTIES, FACT_TABLES, SHORT_TEXT
-from countywatch.warehouse.store import StoredTables
+from countywatch.warehouse.schema import CLEANED_NAMES, FACT_TABLES, SHORT_TEXT
 
 WAGE_SHEET = "wage_sheet"
 
@@ -50,53 +45,6 @@ def sheet_violations(sheet: DataFrame) -> DataFrame:
     )
 
 
-def county_matches(records: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per source and county spelling, the id that each matching rule gives it."""
-    loose, strict = county_lookup(counties, loose_key), county_lookup(counties, strict_key)
-    spellings = records.dropna(subset="county").groupBy("source", "county").count()
-    return (
-        spellings.join(loose.alias("raw"), F.col("county") == F.col("raw.match_key"), "left")
-        .join(loose.alias("loose"), loose_key("county") == F.col("loose.match_key"), "left")
-        .join(strict.alias("strict"), strict_key("county") == F.col("strict.match_key"), "left")
-        .select(
-            "source",
-            "county",
-            F.col("count").alias("records"),
-            F.col("loose.county_id").alias("loose_id"),
-            F.col("strict.county_id").alias("strict_id"),
-            F.col("raw.county_id").alias("raw_id"),
-            F.coalesce("loose.candidates", F.lit(0)).alias("loose_candidates"),
-        )
-    )
-
-
-def spelling_suggestions(records: DataFrame, counties: DataFrame) -> DataFrame:
-    """For each county spelling that no stored county matches, the closest stored one.
-
-    A suggestion is at most two edits away, and null if there is none. ``alternatives`` counts the
-    other stored counties that are just as close; only without any is it safe to apply unseen.
-    """
-    known = county_lookup(counties, strict_key)
-    spellings = records.groupBy("county").agg(F.count("*").alias("records"))
-    unknown = with_costly_columns(spellings, {"match_key": county_key("county")}).dropna()
-    unknown = materialize(unknown.join(known, "match_key", "left_anti"), "unknown-counties")
-
-    keys = unknown.select("match_key").union(known.select("match_key"))
-    pairs = close_pairs(keys.withColumn("state", F.lit(HOME_STATE)), "state", "match_key")
-    both_ways = F.expr("stack(2, text_a, text_b, text_b, text_a) AS (misspelt, match_key)")
-    closest = (
-        pairs.select("distance", both_ways)
-        .join(known, "match_key")
-        .groupBy(F.col("misspelt").alias("match_key"), "distance")
-        .agg(F.max("county_id").alias("county_id"), (F.count("*") - 1).alias("alternatives"))
-        .transform(first_per_key, ["match_key"], "distance")
-        .join(counties, "county_id")
-    )
-    return unknown.join(closest, "match_key", "left").select(
-        "county", "records", "county_id", "county_name", "distance", "alternatives"
-    )
-
-
 def wage_conflicts(cells: DataFrame) -> DataFrame:
     """The county-years whose sound cells disagree, with the first, last and extreme figures."""
     read = {"county": county_key("header"), "wage": grouped_integer("figure")}
@@ -164,18 +112,6 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(_of_table(name, rows) for name, rows in found.items())
 
 
-def county_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every county spelling in the feeds fares against the stored counties."""
-    counties = StoredTables(spark, data_dir).read(COUNTIES)
-    return county_matches(read_pooled_feeds(spark, data_dir), counties)
-
-
-def suggest_county_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the feeds' unknown counties probably mean, before a load stores them as new ones."""
-    counties = StoredTables(spark, data_dir).read(COUNTIES)
-    return spelling_suggestions(read_pooled_feeds(spark, data_dir), counties)
-
-
 def wage_release_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the landed wage files disagree, so that a load and a revision give different wages."""
     return wage_conflicts(wages_from_files(read_landed_files(spark, data_dir)).cells)

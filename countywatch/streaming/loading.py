@@ -17,7 +17,14 @@ from countywatch.ingest.landing import (
     feed_file_records,
     route_files,
 )
-from countywatch.runtime import cached, overwrite_table, parallelism, run_together, session_settings
+from countywatch.runtime import (
+    cached,
+    overwrite_table,
+    parallelism,
+    run_together,
+    session_settings,
+    spread,
+)
 from countywatch.sources.feeds import FEEDS, Feed
 from countywatch.sources.folders import list_files
 from countywatch.sources.streams import FEED_FILE_NAMES, feed_file_stream
@@ -46,7 +53,7 @@ def clean_arriving_files(files: DataFrame, output_dir: str) -> dict[Feed, DataFr
     unreadable = BatchTable(spark, f"{output_dir}/unreadable", "file_path string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(route_files(batch, strict=True)) as routed:
+        with cached(route_files(spread(batch, "file_path"), strict=True)) as routed:
             results = {
                 table: clean_records(feed_file_records(routed, feed), feed, FILE_ORIGIN)
                 for feed, table in outputs.items()

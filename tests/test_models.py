@@ -10,21 +10,16 @@ from pyspark.sql import functions as F
 from countywatch.analytics.units import CASE_KEY, air_actions, located_actions
 from countywatch.definitions import definition
 from countywatch.functions.dates import leading_date
-from countywatch.models.actions import (
-    cluster_facilities,
-    facility_types,
-    forecast_county_actions,
-    monthly_forecast,
-    predict_repeat_enforcement,
-    repeat_risk,
-)
 from countywatch.models.cases import (
     expected_durations,
     likely_programs,
     predict_case_duration,
     predict_missing_program,
 )
+from countywatch.models.clusters import cluster_facilities, facility_types
 from countywatch.models.escalation import escalation
+from countywatch.models.forecast import forecast_county_actions, monthly_forecast
+from countywatch.models.risk import predict_repeat_enforcement, repeat_risk
 from countywatch.models.wages import wage_elasticity
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED
 from countywatch.sources.tables import read_air, read_water
@@ -220,6 +215,24 @@ def test_programs_beat_the_media_rule_without_seeing_the_answers(spark, data_dir
     )
 
 
+def test_a_clue_that_tells_nothing_is_muted(spark):
+    chance = random.Random(10)
+    programs = ["Dams", "Wells", "Pits", "Farms"]
+    cases = [
+        {
+            CASE_KEY: str(number),
+            "ai_id": str(chance.randrange(2000)),
+            "media": programs[number % 4],
+            "program": programs[number % 4] if chance.random() < 0.3 else chance.choice(programs),
+            "enforcement_action_issued": "2024" if number < 4000 else "2025",
+        }
+        for number in range(5000)
+    ]
+    predicted = likely_programs(feed_frame(spark, WATER_FEED, cases)).collect()
+    by_media = [row.predicted_program == programs[int(row[CASE_KEY]) % 4] for row in predicted]
+    assert np.mean(by_media) > 0.99
+
+
 def test_case_models_answer_without_training_cases(spark):
     case = {CASE_KEY: "W-1", "enforcement_action_issued": "2024-12-22"}
     water = feed_frame(spark, WATER_FEED, [case])
