@@ -22,7 +22,7 @@ def media_list(media: Column | str) -> Column:
 
 def cases_by_medium(water: DataFrame) -> DataFrame:
     """Cases and facilities per medium, program and year. A case counts under each of its media."""
-    cases = water_cases(water, "ai_id", "program", "media")
+    cases = water_cases(water, "issued", "closed", "ai_id", "program", "media")
     return (
         cases.withColumn("medium", F.explode_outer(media_list("media")))
         .groupBy("medium", "program", F.year("issued").alias("year"))
@@ -43,7 +43,7 @@ def durations(water: DataFrame) -> DataFrame:
     group = ("program", "enforcement_action")
     days = F.when(has_sound_dates(), F.datediff("closed", "issued")).alias("days")
     histogram = (
-        water_cases(water, *group)
+        water_cases(water, "issued", "closed", *group)
         .groupBy(*group, days)
         .agg(F.count("*").alias("count"), F.count_if(F.isnull("closed")).alias("open"))
     )
@@ -78,7 +78,7 @@ def backlog(water: DataFrame, old_after_days: int = 365) -> DataFrame:
         *(F.struct(F.lit(name).alias("event"), at.alias("month")) for name, at in moments.items())
     )
     changes = (
-        water_cases(water, "county")
+        water_cases(water, "issued", "closed", "county")
         .where(has_sound_dates())
         .select(county_key("county").alias("county"), F.inline(events))
         .dropna(subset="month")
@@ -113,7 +113,7 @@ def closure_curve(water: DataFrame) -> DataFrame:
     last_day = water.agg(day_of(F.max("fetched_at"))).scalar()
     today = F.col("today")
     ages = (
-        water_cases(water, "program")
+        water_cases(water, "issued", "closed", "program")
         .withColumn("today", last_day)
         .where(has_sound_dates() & (F.col("issued") <= today))
         .groupBy("program", F.datediff(F.least("closed", today), "issued").alias("days"))

@@ -25,7 +25,7 @@ def shared_facilities(air: DataFrame, water: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("air_actions"), F.min("action_date").alias("first_air"))
     )
     in_water = (
-        water_cases(water, "ai_id")
+        water_cases(water, "ai_id", "issued")
         .dropna(subset="issued")
         .groupBy(F.col("ai_id").alias("facility_id"))
         .agg(F.count("*").alias("water_cases"), F.min("issued").alias("first_water"))
@@ -48,7 +48,8 @@ def actions_during_cases(air: DataFrame, water: DataFrame, shard_size: int = 10_
     the difference of the running counts at its two ends. A facility with more than ``shard_size``
     cases gets several timelines, each with a share of its cases and a copy of its actions.
     """
-    cases = materialize(water_cases(water, "ai_id").dropna(subset=["ai_id", "issued"]), "cases")
+    cases = water_cases(water, "ai_id", "issued", "closed")
+    cases = materialize(cases.dropna(subset=["ai_id", "issued"]), "cases")
     sizes = cases.groupBy("ai_id").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     hot = materialize(sizes.where(F.col("shards") > 1), "hot-facilities")
     shards = F.coalesce("shards", F.lit(1))

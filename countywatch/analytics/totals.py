@@ -21,21 +21,6 @@ def rollup(store: Store) -> DataFrame:
     twin fall in the same group. Counting those twins keeps all figures additive, which spares the
     cube from shuffling every key eight times.
     """
-    rows = with_county_name(enforcements(store), store.read(COUNTIES))
-    of_key = Window.partitionBy("ai_combined").orderBy("source")
-    twin = F.lag(F.struct("county", "year")).over(of_key)
-    cells = (
-        rows.withColumn("twin", twin)
-        .groupBy(
-            "county",
-            "year",
-            "source",
-            F.isnotnull("twin").alias("is_twin"),
-            F.col("twin.county").eqNullSafe(F.col("county")).alias("same_county"),
-            F.col("twin.year").eqNullSafe(F.col("year")).alias("same_year"),
-        )
-        .count()
-    )
     level = F.grouping_id()
     twins_meet = {
         1: F.col("same_county") & F.col("same_year"),
@@ -50,7 +35,8 @@ def rollup(store: Store) -> DataFrame:
         ),
         F.lit(0),
     )
-    totals = cells.cube("county", "year", "source").agg(
+    cube = _cells_with_twins(store).cube("county", "year", "source")
+    totals = cube.agg(
         level.cast("int").alias("level"),
         F.sum("count").alias("total_enforcements"),
         (F.sum("count") - counted_twice).alias("facilities"),
@@ -80,6 +66,32 @@ def trend(store: Store, moving_years: int = 3) -> DataFrame:
     )
 
 
+def _cells_with_twins(store: Store) -> DataFrame:
+    """Row counts per county, year and source, split by whether and where a row has an air twin."""
+    twin = F.lag(F.struct("county_id", "year")).over(
+        Window.partitionBy("ai_combined").orderBy("source")
+    )
+    cells = (
+        enforcements(store)
+        .withColumn("twin", twin)
+        .groupBy(
+            "county_id",
+            "year",
+            "source",
+            F.isnotnull("twin").alias("is_twin"),
+            F.col("twin.county_id").alias("twin_id"),
+            F.col("twin.year").eqNullSafe(F.col("year")).alias("same_year"),
+        )
+        .count()
+    )
+    counties = store.read(COUNTIES).select("county_id", "county_name")
+    return (
+        with_county_name(cells, counties)
+        .join(counties.toDF("twin_id", "twin_county"), "twin_id", "left")
+        .withColumn("same_county", F.col("twin_county").eqNullSafe(F.col("county")))
+    )
+
+
 def enforcement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforcement totals for every combination of county, year and source."""
     return rollup(StoredTables(spark, data_dir))

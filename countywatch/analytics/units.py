@@ -67,14 +67,11 @@ def with_next_action(actions: DataFrame) -> DataFrame:
 
 
 def water_cases(water: DataFrame, *columns: str) -> DataFrame:
-    """The newest record of each case: its ``issued`` and ``closed`` dates and ``columns``."""
-    records = water.dropna(subset=CASE_KEY).select(
-        CASE_KEY,
-        "record_id",
-        leading_date("enforcement_action_issued").alias("issued"),
-        leading_date("case_closed").alias("closed"),
-        *columns,
+    """``columns`` of each case's newest record; ``issued`` and ``closed`` are its parsed dates."""
+    dated = water.withColumns(
+        {"issued": leading_date("enforcement_action_issued"), "closed": leading_date("case_closed")}
     )
+    records = dated.dropna(subset=CASE_KEY).select(CASE_KEY, "record_id", *columns)
     return last_per_key(records, [CASE_KEY], "record_id")
 
 

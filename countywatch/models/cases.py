@@ -35,7 +35,7 @@ def expected_durations(water: DataFrame, year: int = FORECAST_YEAR) -> DataFrame
     """
     new_year = F.lit(datetime.date(year, 1, 1))
     factors = ["program", "enforcement_action"]
-    cases = water_cases(water, *factors).where(has_sound_dates())
+    cases = water_cases(water, "issued", "closed", *factors).where(has_sound_dates())
     cases = materialize(cases.withColumn("actual_days", F.datediff("closed", "issued")), "cases")
     cases = FeatureHasher(inputCols=factors, outputCol="features", numFeatures=512).transform(cases)
     finished = F.coalesce(F.col("closed") < new_year, F.lit(False))
