@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -26,8 +28,7 @@ def object_array(document: Column | str, record: StructType) -> Column:
 
     framed = F.concat(F.lit("["), as_column(document), F.lit(",null]"))
     parsed = F.from_json(framed, ArrayType(ArrayType(record)), STRICT_JSON)
-    # Passing the parsed value through a lambda has it computed once, however often it is used.
-    return F.get(F.transform(F.array(parsed), records_if_sound), 0)
+    return _apply_once(parsed, records_if_sound)
 
 
 def object_count(document: Column | str) -> Column:
@@ -41,10 +42,10 @@ def object_texts(document: Column | str) -> Column:
     return F.from_json(F.translate(document, "\r\n", "  "), "array<string>", STRICT_JSON)
 
 
-def key_types(document: Column | str) -> Column:
-    """Per record of a well-formed document, an array of ``(key_name, json_type)``.
+def key_types(record: Column | str) -> Column:
+    """The keys of one well-formed JSON object, as an array of ``(key_name, json_type)``.
 
-    A key that a record repeats is listed once, with the type of its last value.
+    A repeated key is listed once, with the type of its last value.
     """
 
     def json_type(value: Column) -> Column:
@@ -58,10 +59,10 @@ def key_types(document: Column | str) -> Column:
             .otherwise("number")
         )
 
-    def describe(record: Column) -> Column:
-        keys_from_end = F.reverse(F.map_keys(record))
+    def describe(fields: Column) -> Column:
+        keys_from_end = F.reverse(F.map_keys(fields))
         last_entries = F.filter(
-            F.reverse(F.map_entries(record)),
+            F.reverse(F.map_entries(fields)),
             lambda entry, index: F.array_position(keys_from_end, entry["key"]) == index + 1,
         )
         return F.transform(
@@ -73,5 +74,10 @@ def key_types(document: Column | str) -> Column:
         )
 
     # Read as text, 7 and "7" look alike. Marking every string with an "s" keeps them apart.
-    marked = F.regexp_replace(document, STRING_LITERAL, '"s$1"')
-    return F.transform(F.from_json(marked, "array<map<string,string>>", STRICT_JSON), describe)
+    marked = F.regexp_replace(record, STRING_LITERAL, '"s$1"')
+    return _apply_once(F.from_json(marked, "map<string,string>", STRICT_JSON), describe)
+
+
+def _apply_once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed once however often the function uses it."""
+    return F.get(F.transform(F.array(value), function), 0)

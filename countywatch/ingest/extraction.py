@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,11 +25,16 @@ from countywatch.sources.tables import read_responses
 RESPONSE_ORIGIN = ("dataset", "url", "position")
 
 
+def is_good_response() -> Column:
+    """Whether a response has status 200 and a well-formed JSON array of objects as its body."""
+    return (F.col("status_code") == OK) & object_count("body").isNotNull()
+
+
 def grade_responses(responses: DataFrame) -> DataFrame:
     """Replace each response's body by its number of ``records`` and its ``outcome``.
 
     The outcome is ``no_connection``, ``bad_status``, ``unreadable`` or ``good``. Only a good
-    response, one with status 200 and a well-formed JSON array of objects, has a record count.
+    response has a record count.
     """
     status = F.col("status_code")
     outcome = (

@@ -16,14 +16,12 @@ from countywatch.functions.counties import header_county
 from countywatch.functions.csv_text import csv_records
 from countywatch.functions.json_text import object_count
 from countywatch.functions.paths import dataset_name, extension
-from countywatch.functions.text import grouped_integer
 from countywatch.ingest.cleaning import CLEANED_SUFFIX, clean_to_csv
 from countywatch.runtime import materialize, overwrite_table, run_together
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, Feed
 from countywatch.sources.folders import read_files, write_files
 from countywatch.sources.json_files import document_records
-from countywatch.sources.tables import read_landed_files, read_table
-from countywatch.sources.wages import wages_from_files
+from countywatch.sources.tables import read_landed_wages, read_table
 
 FILE_ORIGIN = ("file_path", "position")
 
@@ -159,12 +157,6 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_wage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county cell of every landed wage file, as one long table."""
-    cells = wages_from_files(read_landed_files(spark, data_dir)).cells
-    return cells.select(
-        "line.*",
-        "column_no",
-        header_county("header").alias("county"),
-        "year",
-        grouped_integer("figure").alias("wage"),
-        grouped_integer("statewide").alias("state_wage"),
-    )
+    cells = read_landed_wages(spark, data_dir).cells
+    county = header_county("header").alias("county")
+    return cells.select("line.*", "column_no", county, "year", "wage", "state_wage")

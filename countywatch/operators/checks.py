@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from countywatch.functions.text import grouped_integer, quoted
+from countywatch.functions.text import quoted
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,9 +35,9 @@ def too_long(column: str, limit: int) -> Check:
     return Check(column, "too_long", F.coalesce(over, F.lit(False)))
 
 
-def not_integer(column: str) -> Check:
-    """The column holds a whole figure such as ``61,250``. Null passes."""
-    return Check(column, "not_integer", F.isnotnull(column) & grouped_integer(column).isNull())
+def not_integer(column: str, number: Column | str) -> Check:
+    """The column's text could be read: the ``number`` made of it is not null. Null passes."""
+    return Check(column, "not_integer", F.isnotnull(column) & F.isnull(number))
 
 
 def no_parent(rows: DataFrame, column: str, parents: DataFrame) -> tuple[DataFrame, Check]:

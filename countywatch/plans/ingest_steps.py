@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from countywatch.functions.csv_text import csv_fields, csv_records
 from countywatch.functions.facilities import KEY_SEPARATOR, document_text, zip_number, zip_part
-from countywatch.functions.json_text import object_count
 from countywatch.functions.paths import dataset_name, extension
 from countywatch.ingest.cleaning import digest
-from countywatch.ingest.extraction import grade_responses
+from countywatch.ingest.extraction import grade_responses, is_good_response
 from countywatch.ingest.landing import feed_file_records, route_files
 from countywatch.operators.reshape import combine_columns, name_split_columns, split_column, stack
 from countywatch.runtime import new_folder
 from countywatch.sources.csv_files import read_csv, write_csv
-from countywatch.sources.endpoints import OK
 from countywatch.sources.feeds import AIR_FEED, FEEDS, LOCATION, WATER_FEED
 from countywatch.sources.json_files import read_raw_json, write_raw_json
 from countywatch.sources.tables import read_air, read_landed_files, read_responses, read_water
@@ -35,9 +33,8 @@ def response_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_water_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The water records of all good responses, not only the newest, landed and read back."""
-    is_good = (F.col("status_code") == OK) & object_count("body").isNotNull()
     raw_dir = new_folder(spark, "raw")
-    write_raw_json(read_responses(spark, data_dir).where(is_good), raw_dir)
+    write_raw_json(read_responses(spark, data_dir).where(is_good_response()), raw_dir)
     return read_raw_json(spark, raw_dir, WATER_FEED.text_schema, WATER_FEED.dataset)
 
 

@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.functions.counties import header_county, state_of
-from countywatch.functions.text import grouped_integer
 from countywatch.operators.checks import screen
 from countywatch.operators.dedup import first_per_key
 from countywatch.operators.merge import not_stored
 from countywatch.operators.reshape import stack
 from countywatch.quality.stored import broken_foreign_keys
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED
-from countywatch.sources.tables import read_air, read_landed_files, read_water
-from countywatch.sources.wages import WageTables, wages_from_files
+from countywatch.sources.tables import read_air, read_landed_wages, read_water
 from countywatch.warehouse.counties import (
     county_lookup,
     feed_names,
@@ -32,7 +30,7 @@ from countywatch.warehouse.profiles import COMPAT, CORRECTED
 from countywatch.warehouse.schema import AIR, BASE_TABLES, COUNTIES, WATER
 from countywatch.warehouse.store import StoredTables, working_copy
 
-CELL_KEY = ("line.file_path", "line.record_no", "column_no")
+CELL_COLUMNS = ("line.file_path", "line.record_no", "column_no", "year", "header", "figure")
 
 
 def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +78,20 @@ def county_key_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wage_header_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct county header of the landed wage files, and the name it stands for."""
-    headers = _landed_wages(spark, data_dir).headers.select("header").distinct()
+    headers = read_landed_wages(spark, data_dir).headers.select("header").distinct()
     return headers.withColumn("county", header_county("header"))
 
 
 def offered_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the landed wage files offer each name. A file's last header offers none."""
-    names = header_names(_landed_wages(spark, data_dir).headers, COMPAT)
+    names = header_names(read_landed_wages(spark, data_dir).headers, COMPAT)
     return names.groupBy("county_name").agg(F.count("*").alias("headers"))
 
 
 def all_offered_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct names that the feeds and the landed wage files offer together."""
     feeds = [read_air(spark, data_dir), read_water(spark, data_dir)]
-    return offered_names(feeds, _landed_wages(spark, data_dir).headers, COMPAT)
+    return offered_names(feeds, read_landed_wages(spark, data_dir).headers, COMPAT)
 
 
 def water_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +142,7 @@ def inserted_water_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_wage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county cell of the landed wage files, with its header and its text unchanged."""
-    return _landed_wages(spark, data_dir).cells.select(*CELL_KEY, "year", "header", "figure")
+    return read_landed_wages(spark, data_dir).cells.select(*CELL_COLUMNS)
 
 
 def offered_wage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +152,7 @@ def offered_wage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_wage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wage that each cell's text is read as; null if it is not a whole figure."""
-    return raw_wage_cells(spark, data_dir).withColumn("wage", grouped_integer("figure"))
+    return read_landed_wages(spark, data_dir).cells.select(*CELL_COLUMNS, "wage")
 
 
 def matched_wage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +164,3 @@ def matched_wage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _counties(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTables(spark, data_dir).read(COUNTIES)
-
-
-def _landed_wages(spark: SparkSession, data_dir: str) -> WageTables:
-    return wages_from_files(read_landed_files(spark, data_dir))

@@ -12,9 +12,9 @@ from countywatch.ingest.cleaning import clean_to_csv
 from countywatch.plans.deliveries import folder_delivery
 from countywatch.runtime import new_folder, run_together
 from countywatch.sources.feeds import FEEDS, Feed
-from countywatch.sources.tables import read_for_cleaning
+from countywatch.sources.tables import read_for_cleaning, read_wage_sheet
 from countywatch.sources.wages import WageTables
-from countywatch.warehouse.loader import Delivery, Loader, read_delivery, read_wage_sheet
+from countywatch.warehouse.loader import Delivery, Loader, read_delivery
 from countywatch.warehouse.overview import refresh
 from countywatch.warehouse.profiles import COMPAT, CORRECTED, Profile
 from countywatch.warehouse.revisions import upsert_county_wages, upsert_feed

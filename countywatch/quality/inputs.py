@@ -13,8 +13,7 @@ from countywatch.ingest.cleaning import clean_records
 from countywatch.operators.checks import missing, not_integer, null_counts, too_long, violations
 from countywatch.operators.reshape import columns_after, stack, with_costly_columns
 from countywatch.sources.feeds import FEEDS, Feed
-from countywatch.sources.tables import read_landed_files, read_table
-from countywatch.sources.wages import wages_from_files
+from countywatch.sources.tables import read_landed_wages, read_table
 from countywatch.warehouse.schema import CLEANED_NAMES, FACT_TABLES, SHORT_TEXT
 
 WAGE_SHEET = "wage_sheet"
@@ -37,9 +36,8 @@ def sheet_violations(sheet: DataFrame) -> DataFrame:
     line_checks = [missing("wage_year"), too_long("date_created", SHORT_TEXT)]
     figures = [quoted(name) for name in ("statewide", *columns_after(sheet, "statewide"))]
     cells = lines.unpivot("row_id", figures, "sheet_column", "figure")
-    in_cells = violations(
-        cells, [missing("figure"), not_integer("figure")], ["row_id", "sheet_column"]
-    )
+    cell_checks = [missing("figure"), not_integer("figure", grouped_integer("figure"))]
+    in_cells = violations(cells, cell_checks, ["row_id", "sheet_column"])
     return violations(lines, line_checks, ["row_id"]).unionByName(
         in_cells.drop("column_name").withColumnRenamed("sheet_column", "column_name")
     )
@@ -47,10 +45,9 @@ def sheet_violations(sheet: DataFrame) -> DataFrame:
 
 def wage_conflicts(cells: DataFrame) -> DataFrame:
     """The county-years whose sound cells disagree, with the first, last and extreme figures."""
-    read = {"county": county_key("header"), "wage": grouped_integer("figure")}
     order = F.struct("line", "column_no")
     return (
-        with_costly_columns(cells, read)
+        with_costly_columns(cells, {"county": county_key("header")})
         .dropna(subset=["county", "year", "wage"])
         .groupBy("county", "year")
         .agg(
@@ -114,7 +111,7 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wage_release_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the landed wage files disagree, so that a load and a revision give different wages."""
-    return wage_conflicts(wages_from_files(read_landed_files(spark, data_dir)).cells)
+    return wage_conflicts(read_landed_wages(spark, data_dir).cells)
 
 
 def facility_key_losses(spark: SparkSession, data_dir: str) -> DataFrame:

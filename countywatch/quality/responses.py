@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.functions.json_text import key_types, object_count
-from countywatch.ingest.extraction import grade_responses
+from countywatch.functions.json_text import key_types, object_texts
+from countywatch.ingest.extraction import grade_responses, is_good_response
 from countywatch.operators.ordered import collapse_runs
-from countywatch.operators.reshape import stack, with_costly_columns
+from countywatch.operators.reshape import stack
 from countywatch.runtime import materialize
-from countywatch.sources.endpoints import OK
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, Feed
 from countywatch.sources.json_files import document_records
 from countywatch.sources.tables import read_responses
 
 OUTCOMES = ("no_connection", "bad_status", "unreadable", "good")
 
+# The records of a larger body are dealt out to all tasks before their keys are examined.
+LARGE_BODY_BYTES = 2**20
+
 
 def endpoint_status(responses: DataFrame) -> DataFrame:
     """Per endpoint, its responses by outcome, its last good one, and whether that is the last."""
@@ -36,12 +38,15 @@ def endpoint_status(responses: DataFrame) -> DataFrame:
 
 def observed_schema(responses: DataFrame) -> DataFrame:
     """Per dataset, every key and JSON type that good responses hold, and whether it is declared."""
-    answered = responses.where(F.col("status_code") == OK)
-    good = with_costly_columns(answered, {"count": object_count("body")}).dropna(subset="count")
+    is_large = F.octet_length("body") > LARGE_BODY_BYTES
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    records = _record_texts(responses.where(~is_large)).unionByName(
+        _record_texts(responses.where(is_large)).repartition(cores, "response_id", "position")
+    )
     # One null entry per record counts the records in the same pass, those without keys included.
-    entries = F.flatten(F.transform(key_types("body"), lambda keys: F.array_append(keys, None)))
+    entries = F.array_append(key_types("record"), None)
     tally = (
-        good.select("dataset", "response_id", F.inline(entries))
+        records.select("dataset", "response_id", F.inline(entries))
         .groupBy("dataset", "key_name", "json_type")
         .agg(F.count("*").alias("records"), F.min("response_id").alias("first_response_id"))
     )
@@ -78,6 +83,14 @@ def changes_between_snapshots(responses: DataFrame) -> DataFrame:
     return stack(_feed_changes(bodies, feed) for feed in FEEDS)
 
 
+def _record_texts(responses: DataFrame) -> DataFrame:
+    """Every ``record`` of the good responses as JSON text."""
+    texts = F.when(is_good_response(), object_texts("body"))
+    return responses.select("dataset", "response_id", F.posexplode(texts)).toDF(
+        "dataset", "response_id", "position", "record"
+    )
+
+
 def _comparisons(responses: DataFrame) -> DataFrame:
     """Per ``snapshot_id``, the one or two comparisons that it takes part in, and its sign there."""
     good = grade_responses(responses).select("dataset", "url", "response_id", "outcome")

@@ -9,6 +9,7 @@ from countywatch.operators.reshape import conform
 from countywatch.runtime import spread
 from countywatch.sources import storage
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED, Feed, pool_feeds
+from countywatch.sources.wages import WageTables, wages_from_files, wages_from_sheet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,6 +47,16 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "landed_files"), "file_path")
 
 
+def read_wage_sheet(spark: SparkSession, data_dir: str) -> WageTables:
+    """The wage sheet in long form."""
+    return wages_from_sheet(read_table(spark, data_dir, "wage_sheet"))
+
+
+def read_landed_wages(spark: SparkSession, data_dir: str) -> WageTables:
+    """All landed wage files in long form."""
+    return wages_from_files(read_table(spark, data_dir, "landed_files"))
+
+
 def read_pooled_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both feeds under their common field names."""
     return pool_feeds(read_air(spark, data_dir), read_water(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countywatch.functions.csv_text import csv_fields, csv_records
 from countywatch.functions.dates import exact_year
-from countywatch.functions.text import quoted
+from countywatch.functions.text import grouped_integer, quoted
 from countywatch.operators.reshape import columns_after, with_costly_columns
 
 # The fixed headers of a wage file. Every header after the statewide one names a county.
@@ -17,15 +17,18 @@ DATE_HEADER = "Date created"
 YEAR_HEADER = "Year"
 STATEWIDE_HEADER = "STATEWIDE"
 
+# A long file's lines are dealt out to the tasks in shares of this size before they become cells.
+LINES_PER_SHARE = 100
+
 
 @dataclass(frozen=True)
 class WageTables:
-    """One or many wide wage tables. Figures are still text, and ``line`` orders the lines.
+    """One or many wide wage tables. Each figure comes as its text and as a number or null.
 
     Attributes:
         headers: ``header`` and ``is_last`` for each county column, whether or not it has cells.
-        lines: ``line``, ``year``, ``statewide`` and ``date_created``.
-        cells: the columns of ``lines`` with ``column_no`` (from 1), ``header`` and ``figure``.
+        lines: ``line`` (their order), ``year``, ``date_created``, ``statewide``, ``state_wage``.
+        cells: those columns with ``column_no`` (from 1), ``header``, ``figure`` and ``wage``.
     """
 
     headers: DataFrame
@@ -78,9 +81,11 @@ def wages_from_files(files: DataFrame, statewide_header: str = STATEWIDE_HEADER)
         .withColumn("headers", county_part("names"))
     )
     records = F.posexplode("records").alias("record_no", "record")
+    cores = files.sparkSession.sparkContext.defaultParallelism
     wide = (
         wage_files.select("file_path", "names", "headers", records)
         .where("record_no > 0")
+        .repartition(cores, "file_path", F.floor(F.col("record_no") / LINES_PER_SHARE))
         .transform(with_costly_columns, {"fields": csv_fields("record")})
         .select(
             F.struct("file_path", "record_no").alias("line"),
@@ -101,6 +106,7 @@ def _long_form(header_rows: DataFrame, wide: DataFrame) -> WageTables:
     headers = header_rows.select(F.array_size("headers").alias("width"), each_header).select(
         "header", (column_no == F.col("width")).alias("is_last")
     )
+    wide = with_costly_columns(wide, {"state_wage": grouped_integer("statewide")})
     lines = wide.drop("headers", "figures")
     cells = wide.select("*", each_header).select(
         *lines.columns,
@@ -108,4 +114,5 @@ def _long_form(header_rows: DataFrame, wide: DataFrame) -> WageTables:
         "header",
         F.get("figures", "index").alias("figure"),
     )
+    cells = with_costly_columns(cells, {"wage": grouped_integer("figure")})
     return WageTables(headers, lines, cells)

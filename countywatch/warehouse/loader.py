@@ -15,7 +15,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.functions.text import grouped_integer
 from countywatch.ingest.cleaning import clean_records
 from countywatch.operators.checks import (
     Check,
@@ -31,8 +30,8 @@ from countywatch.operators.merge import new_rows, not_stored
 from countywatch.operators.reshape import conform, stack
 from countywatch.runtime import materialize, run_together
 from countywatch.sources.feeds import AIR_FEED, FEEDS, WATER_FEED, Feed
-from countywatch.sources.tables import read_for_cleaning, read_table
-from countywatch.sources.wages import WageTables, wages_from_sheet
+from countywatch.sources.tables import read_for_cleaning, read_table, read_wage_sheet
+from countywatch.sources.wages import WageTables
 from countywatch.warehouse.counties import number_new_counties, offered_names, with_county_id
 from countywatch.warehouse.profiles import COMPAT, Profile
 from countywatch.warehouse.schema import (
@@ -82,9 +81,9 @@ def offered_cells(cells: DataFrame, profile: Profile) -> DataFrame:
     return cells.where(F.col("header").contains(profile.wage_header_word))
 
 
-def figure_checks(column: str) -> list[Check]:
+def figure_checks(text: str, number: str) -> list[Check]:
     """A wage needs a year and a whole figure."""
-    return [missing("year"), missing(column), not_integer(column)]
+    return [missing("year"), missing(text), not_integer(text, number)]
 
 
 class Loader:
@@ -145,9 +144,9 @@ class Loader:
             lines = lines.withColumn(
                 "date_created", F.when(~long_remark.broken, F.col("date_created"))
             )
-        checks = [*figure_checks("statewide"), long_remark]
+        checks = [*figure_checks("statewide", "state_wage"), long_remark]
         accepted, rejected = self.screen(STATE_WAGES, lines, checks)
-        wages = accepted.withColumn("wage_that_year", grouped_integer("statewide"))
+        wages = accepted.withColumnRenamed("state_wage", "wage_that_year")
         stored = self.warehouse.read(STATE_WAGES)
         self._append(STATE_WAGES, new_rows(wages, stored, STATE_WAGES.key, "line"))
         return Receipt(STATE_WAGES, lines, rejected)
@@ -160,9 +159,9 @@ class Loader:
             "year",
             self.warehouse.read(STATE_WAGES),
         )
-        checks = [*figure_checks("figure"), unknown_year]
+        checks = [*figure_checks("figure", "wage"), unknown_year]
         accepted, rejected = self.screen(COUNTY_WAGES, matched, checks)
-        wages = accepted.withColumn("wage_for_county", grouped_integer("figure").cast("bigint"))
+        wages = accepted.withColumn("wage_for_county", F.col("wage").cast("bigint"))
         stored, order = self.warehouse.read(COUNTY_WAGES), F.struct(*self.profile.wage_order)
         self._append(COUNTY_WAGES, new_rows(wages, stored, self.profile.wage_key, order))
         return Receipt(COUNTY_WAGES, offered, rejected)
@@ -252,11 +251,6 @@ class Loader:
         self.warehouse.append(table, rows.withColumn(LOAD_ID, F.lit(self.load_id)))
 
 
-def read_wage_sheet(spark: SparkSession, data_dir: str) -> WageTables:
-    """The data folder's wage sheet in long form."""
-    return wages_from_sheet(read_table(spark, data_dir, "wage_sheet"))
-
-
 def read_cleaned_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """One of the data folder's feeds, cleaned on the fly."""
     return clean_records(read_for_cleaning(spark, data_dir, feed), feed)

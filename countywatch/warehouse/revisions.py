@@ -10,13 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.functions.text import grouped_integer
 from countywatch.operators.checks import Check
 from countywatch.operators.dedup import last_per_key
 from countywatch.operators.merge import upsert
 from countywatch.sources.feeds import WATER_FEED, Feed
-from countywatch.sources.tables import read_landed_files
-from countywatch.sources.wages import wages_from_files
+from countywatch.sources.tables import read_landed_wages
 from countywatch.warehouse.loader import Loader, figure_checks, read_cleaned_feed
 from countywatch.warehouse.profiles import CORRECTED
 from countywatch.warehouse.schema import COUNTIES, COUNTY_WAGES, FACT_TABLES, WATER, Table
@@ -41,11 +39,11 @@ def upsert_county_wages(loader: Loader, cells: DataFrame) -> DataFrame:
     Cells with an unmatched header, no year or no figure are quarantined. Returns the table after
     the merge, with each row's ``previous`` values and its ``change``.
     """
-    checks = [Check("header", "unmatched", F.isnull("county_id")), *figure_checks("figure")]
+    unmatched = Check("header", "unmatched", F.isnull("county_id"))
+    checks = [unmatched, *figure_checks("figure", "wage")]
     accepted, _ = loader.screen(COUNTY_WAGES, loader.locate_cells(cells), checks)
-    wage = grouped_integer("figure").cast("bigint")
     newest = accepted.groupBy(*COUNTY_WAGES.key).agg(
-        F.max_by(wage, F.struct("line", "column_no")).alias("wage_for_county")
+        F.max_by("wage", F.struct("line", "column_no")).cast("bigint").alias("wage_for_county")
     )
     stored = last_per_key(loader.warehouse.read(COUNTY_WAGES), COUNTY_WAGES.key, "wage_for_county")
     return _merge(loader, COUNTY_WAGES, stored, newest)
@@ -70,7 +68,7 @@ def upsert_water_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def revise_county_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored county wages after all landed wage releases are merged in, the newest winning."""
     loader = Loader(working_copy(spark, data_dir, (COUNTIES, COUNTY_WAGES)), CORRECTED)
-    cells = wages_from_files(read_landed_files(spark, data_dir)).cells
+    cells = read_landed_wages(spark, data_dir).cells
     return upsert_county_wages(loader, cells).select(
         "county_id",
         "year",

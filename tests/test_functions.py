@@ -128,8 +128,8 @@ def test_search_text_has_wildcards_and_escapes(spark):
 
 
 def test_key_types_tell_quoted_numbers_apart_and_take_the_last_repeat(spark):
-    body = '[{"a": 7, "b": "7", "a": null, "c\\"": {"x": "y"}, "d": [1], "e": false, "f": -1.5}]'
-    ((record,),) = evaluate(spark, key_types, [body])
+    body = '{"a": 7, "b": "7", "a": null, "c\\"": {"x": "y"}, "d": [1], "e": false, "f": -1.5}'
+    (record,) = evaluate(spark, key_types, [body])
     assert sorted(map(tuple, record)) == [
         ("a", "null"),
         ("b", "string"),
