@@ -153,27 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
     create.add_argument("--tables", metavar="DATA_DIR")
     create.add_argument("--buckets", type=int, default=0, help="bucket the air and water tables")
 
-    load = command("load", load_command, "warehouse")
-    origin = load.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--tables", metavar="DATA_DIR", help="feed tables and a wage sheet")
-    origin.add_argument("--raw", metavar="RAW_DIR", help="raw JSON and CSV files")
-    origin.add_argument("--cleaned", nargs=2, metavar=("CLEAN_DIR", "WAGE_DIR"))
-    origin.add_argument("--csv", nargs=3, metavar=("AIR_CSV", "WATER_CSV", "WAGE_DIR"))
-    load.add_argument("--profile", choices=PROFILES, default="corrected")
-    load.add_argument("--load-id", help="repeat it when restarting a stopped load")
-    load.add_argument("--rebuild", action="store_true", help="start from empty tables")
-    load.add_argument("--newest-wins", action="store_true", help="replace stored rows")
-    load.add_argument("--statewide-header", default=STATEWIDE_HEADER)
-    load.add_argument("--outside-marker", default=OUTSIDE_MARKER)
-
+    _add_load_options(command("load", load_command, "warehouse"))
     command("refresh", refresh_command, "warehouse")
-
-    report = command("report", report_command, "warehouse")
-    reports = report.add_subparsers(dest="report", required=True)
-    for name, (_, options) in REPORTS.items():
-        one_report = reports.add_parser(name)
-        for option, kind in options.items():
-            one_report.add_argument(f"--{option}", type=kind)
+    _add_reports(command("report", report_command, "warehouse"))
 
     sql = command("sql", sql_command, "warehouse", "statement")
     sql.add_argument("parameters", nargs="*", type=_pair, metavar="NAME=VALUE")
@@ -202,6 +184,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(refusal))
 
 
+def _add_load_options(load: argparse.ArgumentParser) -> None:
+    origin = load.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--tables", metavar="DATA_DIR", help="feed tables and a wage sheet")
+    origin.add_argument("--raw", metavar="RAW_DIR", help="raw JSON and CSV files")
+    origin.add_argument("--cleaned", nargs=2, metavar=("CLEAN_DIR", "WAGE_DIR"))
+    origin.add_argument("--csv", nargs=3, metavar=("AIR_CSV", "WATER_CSV", "WAGE_DIR"))
+    load.add_argument("--profile", choices=PROFILES, default="corrected")
+    load.add_argument("--load-id", help="repeat it when restarting a stopped load")
+    load.add_argument("--rebuild", action="store_true", help="start from empty tables")
+    load.add_argument("--newest-wins", action="store_true", help="replace stored rows")
+    load.add_argument("--statewide-header", default=STATEWIDE_HEADER)
+    load.add_argument("--outside-marker", default=OUTSIDE_MARKER)
+
+
+def _add_reports(report: argparse.ArgumentParser) -> None:
+    reports = report.add_subparsers(dest="report", required=True)
+    for name, (_, options) in REPORTS.items():
+        one_report = reports.add_parser(name)
+        for option, kind in options.items():
+            one_report.add_argument(f"--{option}", type=kind)
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.namespace)
 

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from countywatch.cli import main
+from countywatch.cli import FEED_STREAMS, main
 from countywatch.definitions import definition
-from countywatch.sources.feeds import AIR_FEED
+from countywatch.sources.feeds import AIR_FEED, FEEDS
 from countywatch.warehouse.database import embedded_database_url
 from tests.samples import (
     CORRECTED_OVERVIEW,
@@ -87,3 +87,11 @@ def test_a_stream_reads_its_feed_from_a_subfolder(spark, tmp_path):
     air.write.parquet(f"{tmp_path}/inbox/air_feed")
     main(["stream", "actions", f"{tmp_path}/inbox", f"{tmp_path}/output"])
     assert spark.read.parquet(f"{tmp_path}/output/actions").count() == 1
+
+
+@pytest.mark.parametrize("job", ["clean", "load", "outages", *FEED_STREAMS])
+def test_a_stream_with_nothing_delivered_yet_ends_quietly(tmp_path, job):
+    for feed in FEEDS:
+        (tmp_path / "inbox" / feed.table).mkdir(parents=True)
+    main(["stream", job, f"{tmp_path}/inbox", f"{tmp_path}/output"])
+    assert list(tmp_path.glob("output/checkpoint*"))

@@ -6,6 +6,7 @@ import itertools
 import json
 import random
 
+from countywatch.analytics.units import CASE_KEY
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED
 from countywatch.sources.streams import feed_stream, response_stream
 from countywatch.streaming.actions import announce_actions, raise_repeat_alerts
@@ -199,3 +200,16 @@ def test_outages_span_batches_and_are_updated_when_they_end(spark, tmp_path):
         outages.collect(),
         [(3, "air", "a", on_day(2), 3, 404, 6), (7, "air", "a", on_day(6), 2, None, None)],
     )
+
+
+def test_one_run_takes_a_backlog_file_by_file_in_order(spark, tmp_path):
+    closures = [None, "2021-03-01", None]
+    water = feed_frame(spark, WATER_FEED, [{CASE_KEY: "W", "case_closed": day} for day in closures])
+    for record_id in (1, 2, 3):
+        delivery = water.where(f"record_id = {record_id}").coalesce(1)
+        delivery.write.mode("append").parquet(f"{tmp_path}/inbox")
+    stream = feed_stream(spark, f"{tmp_path}/inbox", WATER_FEED, files_per_batch=1)
+
+    statuses = track_cases(stream, f"{tmp_path}/output")
+    assert_same_rows(statuses.collect(), [("W", "open", None, 3, None, 3, 1, 1)])
+    assert len(list(tmp_path.glob("output/case_updates/batch=*"))) == 3

@@ -1,6 +1,7 @@
 """Loading, restarting, merging and exporting."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from countywatch.ingest.cleaning import clean_records
@@ -209,6 +210,23 @@ def test_values_survive_the_database_and_a_second_export(spark, warehouse, tmp_p
     assert spark.read.parquet(f"{tmp_path}/rejected/{AIR.name}").count() == 1
 
 
+def test_an_export_is_repeated_if_a_retried_task_doubled_its_rows(spark, monkeypatch):
+    rows = frame(spark, [(1, "Harlow", "MD")], COUNTIES.schema)
+    database = Database(spark, embedded_database_url(spark))
+    write, mishaps = DataFrameWriter.jdbc, [True, True]
+
+    def write_with_mishap(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if mishaps and mishaps.pop():
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_mishap)
+    with pytest.raises(RuntimeError, match="holds 2 rows after 1"):
+        database.replace(COUNTIES, rows, attempts=1)
+    database.replace(COUNTIES, rows)
+    assert database.read(COUNTIES).count() == 1
+
+
 def test_reading_an_absent_table_says_which(warehouse):
     with pytest.raises(FileNotFoundError, match="no table overview"):
         warehouse.read(OVERVIEW)
