@@ -148,14 +148,21 @@ class Network(NamedTuple):
         return loss, ((forward * backward)[1:-1] - chosen).astype(scores.dtype), expected - observed
 
     def _best_gain(self, scores: np.ndarray) -> np.ndarray:
-        """An upper bound on what any run of spans can gain over leaving a window untagged."""
-        moves = self.moves - self.transitions[0, 0]
-        enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
-        run = best = np.full(scores.shape[2], -np.inf, scores.dtype)
-        for gain in scores[:, 1:].max(axis=1) - scores[:, 0]:
-            run = np.maximum(run + stay, enter) + gain
-            best = np.maximum(best, run)
-        return best + leave
+        """The most that any one span adds to the score of a window, even right before another.
+
+        Where that is not positive, no path beats the untagged one, and the search can be spared.
+        """
+        moves = (self.moves - self.transitions[0, 0])[:, :, None]
+        begin, inside = np.arange(1, len(moves), 2), np.arange(2, len(moves), 2)
+        leave = np.maximum(moves[:, 0], (moves[:, begin] - moves[0, begin]).max(axis=1))
+        opened = scores[:, 1::2] - scores[:, :1] + moves[0, begin]
+        continued = scores[:, 2::2] - scores[:, :1]
+        continued[0] = -np.inf
+        entering, stay = opened + moves[begin, inside], moves[inside, inside]
+        for step in range(1, len(scores)):
+            continued[step] += np.maximum(entering[step - 1], continued[step - 1] + stay)
+        ends = (opened.max(axis=0) + leave[begin], continued.max(axis=0) + leave[inside])
+        return np.maximum(*ends).max(axis=0)
 
 
 def fit(
