@@ -56,11 +56,14 @@ class Island:
         return child
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve a few bins, the emptier the likelier."""
+        """Dissolve a few bins, the emptier the likelier, and try to make a full one of the items."""
         loads = self.loads(packing)
         waste = np.where(loads > 0, self.capacity - loads, 0)
         chosen = np.argsort(waste / self.random.exponential(size=len(waste)))[-EMPTIED_BINS:]
-        return np.where(_members(packing, chosen), UNPLACED, packing)
+        packing = np.where(_members(packing, chosen), UNPLACED, packing)
+        free = self.random.permutation(np.flatnonzero(packing == UNPLACED))
+        packing[free[_adding_up_to(self.capacity, self.sizes[free].tolist())]] = len(loads)
+        return packing
 
     def best_fit(self, packing: np.ndarray, jitter: float = 0) -> np.ndarray:
         """Put the unplaced items, largest first, each into the fullest bin that can take it."""
@@ -93,6 +96,19 @@ class Island:
         return packing.max() < max(by_volume, np.count_nonzero(2 * self.sizes > self.capacity))
 
 
+def _adding_up_to(total: int, sizes: list[int]) -> list[int]:
+    """The positions of some sizes with exactly this total, if there are such. Sets of sums are bits."""
+    sums = [1]
+    for size in sizes:
+        sums.append((sums[-1] | sums[-1] << size) & ((2 << total) - 1))
+    chosen = []
+    for at in reversed(range(len(sizes))):
+        if sums[at + 1] >> total & 1 and not sums[at] >> total & 1:
+            chosen.append(at)
+            total -= sizes[at]
+    return chosen
+
+
 def _members(packing: np.ndarray, bins: np.ndarray) -> np.ndarray:
     marked = np.zeros(packing.max() + 2, bool)
     marked[bins] = True
