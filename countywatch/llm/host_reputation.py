@@ -26,6 +26,7 @@ LONG_SUFFIXES = (
 )
 STRENGTH_RANGE = (1.0, 200.0)
 STRENGTH_STEPS = 40
+TYPICAL_STRENGTH = 10.0
 
 
 def host_reputations(
@@ -37,20 +38,20 @@ def host_reputations(
     share that it exceeds with the given ``credibility``. Both are null if there is no label at all.
     """
     counts = [F.count("good").alias("n_labelled"), F.count_if("good").alias("n_good")]
-    sums = [F.sum(name).alias(name) for name in ("n_labelled", "n_good")]
+    sums = [F.sum(_for_parent(name)).alias(name) for name in ("n_labelled", "n_good")]
     hosts = outcomes.groupBy("host").agg(*counts).withColumns(_ancestors(long_suffixes))
     hosts = checkpoint(hosts, "hosts")
     n_labelled, n_good = hosts.agg(*sums).first()
 
-    suffixes = hosts.groupBy("suffix").agg(*sums)
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
+    suffixes = domains.groupBy("suffix").agg(*sums)
     overall = ((n_good or 0) + 1) / ((n_labelled or 0) + 2)
     level = _shrink(suffixes.withColumn("prior", F.lit(overall)))
     for children, parent, child in ((domains, "suffix", "domain"), (hosts, "domain", "host")):
         parents = level.select(parent, "alpha", "beta")
         # A child's own labels are taken out of its parent, so that they do not count twice.
-        total = F.col("alpha") + F.col("beta") - F.col("n_labelled")
-        prior = (F.col("alpha") - F.col("n_good")) / total
+        total = F.col("alpha") + F.col("beta") - _for_parent("n_labelled")
+        prior = (F.col("alpha") - _for_parent("n_good")) / total
         level = _shrink(salted_join(children, parents, [parent], child).withColumn("prior", prior))
 
     @F.pandas_udf("double")
@@ -80,6 +81,14 @@ def beta_quantile(alpha: np.ndarray, beta: np.ndarray, share: float) -> np.ndarr
     return np.exp(-np.logaddexp(0, -edges[:, 0] - (below * np.diff(edges)).sum(axis=1)))
 
 
+def _for_parent(count: str) -> Column:
+    """What a child's labels tell of its parent. They are correlated, so many count as only a few.
+
+    This is the design effect of the beta-binomial, and keeps one huge host from deciding a domain.
+    """
+    return F.col(count) * (TYPICAL_STRENGTH + 1) / (TYPICAL_STRENGTH + F.col("n_labelled"))
+
+
 def _shrink(level: DataFrame) -> DataFrame:
     """Add the posterior's ``alpha`` and ``beta``, at the prior strength of greatest evidence.
 
@@ -104,7 +113,7 @@ def _shrink(level: DataFrame) -> DataFrame:
         .withColumn("strength", F.explode(F.lit(strengths)))
         .withColumns(posterior(strength))
         .groupBy("strength")
-        .agg((F.sum(evidence) - F.log(strength / 10) ** 2 / 8).alias("evidence"))
+        .agg((F.sum(evidence) - F.log(strength / TYPICAL_STRENGTH) ** 2 / 8).alias("evidence"))
         .agg(F.coalesce(F.max_by("strength", "evidence"), F.lit(1.0)))
         .first()[0]
     )
