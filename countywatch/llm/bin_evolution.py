@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import bisect
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -32,7 +33,7 @@ class Island:
         return packings
 
     def evolve(self, packings: list[np.ndarray], population: int, births: int) -> list[np.ndarray]:
-        """The fittest packings, best first, after ``births`` children or on reaching the optimum."""
+        """The fittest packings, best first, after ``births`` children or at the optimum."""
         ranked = sorted(((self.cost(packing), packing) for packing in packings), key=_by_cost)
         for _ in range(births):
             del ranked[population:]
@@ -56,7 +57,7 @@ class Island:
         return child
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve a few bins, the emptier the likelier, and try to make a full one of the items."""
+        """Dissolve a few bins, the emptier the likelier, and try to fill one exactly instead."""
         loads = self.loads(packing)
         waste = np.where(loads > 0, self.capacity - loads, 0)
         chosen = np.argsort(waste / self.random.exponential(size=len(waste)))[-EMPTIED_BINS:]
@@ -73,7 +74,7 @@ class Island:
         smallest = self.sizes[items].min(initial=self.capacity)
         usable = np.flatnonzero((loads > 0) & (loads + smallest <= self.capacity))
         rooms = sorted(zip((self.capacity - loads[usable]).tolist(), usable.tolist()))
-        for unused_bin, (item, size) in enumerate(zip(items, self.sizes[items].tolist()), len(loads)):
+        for unused_bin, item, size in zip(count(len(loads)), items, self.sizes[items].tolist()):
             at = bisect.bisect_left(rooms, (size,))
             room, chosen = rooms.pop(at) if at < len(rooms) else (self.capacity, unused_bin)
             packing[item] = chosen
@@ -97,7 +98,7 @@ class Island:
 
 
 def _adding_up_to(total: int, sizes: list[int]) -> list[int]:
-    """The positions of some sizes with exactly this total, if there are such. Sets of sums are bits."""
+    """The positions of sizes with exactly this total, if any. A bit stands for a reachable sum."""
     sums = [1]
     for size in sizes:
         sums.append((sums[-1] | sums[-1] << size) & ((2 << total) - 1))

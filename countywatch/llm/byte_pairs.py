@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary: cutting text into pre-tokens, merging their bytes, and the reverse."""
+"""A byte-level BPE vocabulary: cutting text into pre-tokens, and merging their bytes."""
 
 from __future__ import annotations
 

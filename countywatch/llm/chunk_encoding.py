@@ -56,7 +56,8 @@ def encode_documents(
     rows, is_long = texts(documents), F.length("text") > chunk_chars
     chunks = _pre_tokenize(_cut(rows.where(is_long), chunk_chars, overlap))
     stitched = _encode_stretches(_stretches(chunks), ranks)
-    return rows.where(~is_long).mapInArrow(encode_single, "doc_id long, ids array<int>").union(stitched)
+    single = rows.where(~is_long).mapInArrow(encode_single, "doc_id long, ids array<int>")
+    return single.union(stitched)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -97,8 +98,8 @@ def _cut(rows: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
                     for start in range(0, len(text), chunk_chars)
                 )
             )
-            owners = batch.select(DOCUMENT).take(list(row))
-            yield owners.append_column("start", pa.array(start)).append_column("text", pa.array(chunk))
+            owners = {name: batch[name].take(list(row)) for name in DOCUMENT}
+            yield pa.record_batch(owners | {"start": start, "text": chunk})
 
     keyed = rows.select("doc_id", *row_key(), "text")
     return (
@@ -110,7 +111,7 @@ def _cut(rows: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
 
 def _pre_tokenize(chunks: DataFrame) -> DataFrame:
-    """Add the ``widths`` of the pre-tokens, and the boundaries in the ``head`` and ``tail`` overlap."""
+    """Add the pre-tokens' ``widths``, and the boundaries in the ``head`` and ``tail`` overlap."""
 
     def pre_tokenize(batches: Batches) -> Batches:
         for batch in slices(batches, "text", ENCODING_BYTES):

@@ -105,7 +105,8 @@ def merge_runs(runs: Sequence[np.ndarray]) -> np.ndarray:
         places = np.arange(len(run))
         for other, other_keys in enumerate(keys):
             if other != number:
-                places += other_keys.searchsorted(keys[number], "right" if other < number else "left")
+                side = "right" if other < number else "left"
+                places += other_keys.searchsorted(keys[number], side)
         merged[places] = run
     return _fold(merged)
 
@@ -148,7 +149,7 @@ def _tree_merge(entries: DataFrame, fan_in: int, rounds: int) -> DataFrame:
     def merge_root(table):
         run = received(table)
         fingerprints = run["fingerprint"].astype(f"V{FINGERPRINT_BYTES}").tolist()
-        return pa.table({"fingerprint": fingerprints} | {name: run[name] for name in ENTRY.names[1:]})
+        return pa.table({name: run[name] for name in ENTRY.names} | {"fingerprint": fingerprints})
 
     leaf = F.pmod(F.xxhash64("serial"), F.lit(nodes)).alias("node")
     level = entries.select(leaf, "fingerprint", *IDENTIFIER)

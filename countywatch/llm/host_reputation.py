@@ -69,7 +69,7 @@ def host_reputations(
 
 
 def beta_quantile(alpha: np.ndarray, beta: np.ndarray, share: float) -> np.ndarray:
-    """Quantiles of beta distributions, by summing the density of their log-odds, which is smooth."""
+    """Quantiles of beta distributions, by summing the smooth density of their log-odds."""
     alpha, beta = alpha[:, None], beta[:, None]
     spread = np.sqrt(1 / alpha + 1 / beta + 1 / alpha**2 + 1 / beta**2)
     edges = np.log(alpha / beta) + spread * np.sinh(np.linspace(-5, 5, 257)) / 6
@@ -127,7 +127,8 @@ def _log_beta(alpha: Column, beta: Column) -> Column:
 def _log_gamma(value: Column) -> Column:
     """Stirling's series three steps further on, less its constant. The error is below 2e-4."""
     far = value + 3
-    return (far - 0.5) * F.log(far) - far + 1 / (12 * far) - F.log(value * (value + 1) * (value + 2))
+    steps = F.log(value * (value + 1) * (value + 2))
+    return (far - 0.5) * F.log(far) - far + 1 / (12 * far) - steps
 
 
 def _ancestors(long_suffixes: Sequence[str]) -> dict[str, Column]:

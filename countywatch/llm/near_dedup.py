@@ -111,7 +111,7 @@ def _members(leaves: DataFrame) -> DataFrame:
 def _tiles(
     members: DataFrame, distinct: DataFrame, rows: DataFrame, tile_rows: int, tile_bytes: int
 ) -> DataFrame:
-    """Deal each home's members into ``strips``, and copy them to the ``tile`` of each two strips."""
+    """Deal each home's members into ``strips``, and copy them to the ``tile`` of every two."""
     members = members.join(distinct, "text_id")
     needed = F.ceil(F.greatest(F.count("*") / tile_rows, F.sum("n_bytes") / tile_bytes))
     strips = members.groupBy("home").agg(F.least(needed, F.count("*")).alias("strips"))
@@ -122,7 +122,7 @@ def _tiles(
         .join(rows.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY), ROW_KEY)
         .withColumn("other_strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
         .withColumn("tile", F.least("strip", other) * F.col("strips") + F.greatest("strip", other))
-        .select("home", "tile", "strips", "strip", "resident", "text_id", "copies", "labels", "text")
+        .drop(*ROW_KEY, "digest", "n_bytes", "other_strip")
     )
 
 
@@ -174,7 +174,8 @@ def _classes(signed: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFr
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     per_row = signed.select("doc_id", *ROW_KEY, "serial", "digest")
-    per_row = checkpoint(salted_join(per_row, per_text, ["digest"], "serial").drop("digest"), "rows")
+    per_row = salted_join(per_row, per_text, ["digest"], "serial")
+    per_row = checkpoint(per_row.drop("digest"), "rows")
     classes = per_row.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash", "serial")).alias("first"),
         F.count("*").alias("class_size"),

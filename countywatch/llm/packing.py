@@ -27,6 +27,7 @@ SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 ENCODING_BYTES = 1 << 23
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
+PLACE = "serial long, sequence_id long, offset long"
 PACKING = (
     "shard long, island long, cost double, serials array<long>, sizes array<long>, bins array<long>"
 )
@@ -47,7 +48,7 @@ class Search:
 def tokenize_pieces(
     documents: DataFrame, tokenizer_path: str, max_tokens: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
-    """Each row's token ids and ``end_id``, cut into pieces of ``max_tokens`` and a shorter last one.
+    """Each row's token ids and ``end_id``, in pieces of ``max_tokens`` and a shorter last one.
 
     A piece has its ``doc_id``, its number, the ``start`` and ``length`` of its tokens in the
     document, and the ``ids`` as little-endian unsigned 32-bit integers. A null or empty text gives
@@ -172,7 +173,7 @@ def _place(items: DataFrame, capacity: int, search: Search) -> DataFrame:
         # The rows are few and small for the work they stand for; Spark would merge the tasks.
         dealt = state.repartition(parallelism(items.sparkSession), "shard", "island")
         state = dealt.groupBy("shard", "island").applyInArrow(epoch(number), PACKING)
-    return state.groupBy("shard").applyInArrow(lay_out, "serial long, sequence_id long, offset long")
+    return state.groupBy("shard").applyInArrow(lay_out, PLACE)
 
 
 def _packings(table: pa.Table) -> list[np.ndarray]:

@@ -38,7 +38,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 16_000, **options) ->
             span["kind"].alias("kind"),
         )
 
-    known = F.filter("spans", lambda span: span["kind"].isin(*KINDS) & (span["start"] < span["end"]))
+    known = F.filter("spans", lambda span: span.kind.isin(*KINDS) & (span.start < span.end))
     inside = F.filter(F.transform(known, clipped), lambda span: span["start"] < span["end"])
     windows = (
         labelled.where(size > 0)
@@ -66,7 +66,8 @@ def bootstrap_tagger(
     At most ``max_passages`` documents, drawn by hash, lend 400 characters each.
     """
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 400, F.lit(1))) + 1
-    passages = texts(documents).select(F.substr("text", start.cast("int"), F.lit(400)).alias("text"))
+    passage = F.substr("text", start.cast("int"), F.lit(400))
+    passages = texts(documents).select(passage.alias("text"))
     drawn = [row["text"] for row in _draw(passages, max_passages)]
     return Tagger.train(synthesize_examples(drawn, examples), **options)
 
@@ -112,7 +113,7 @@ def _draw(rows: DataFrame, count: int) -> list:
 
 
 def _spelled(spans: str) -> Column:
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(parts, ",")
 
 

@@ -61,7 +61,9 @@ def synthesize_examples(passages: Sequence[str], count: int, seed: int = 0) -> l
     fillers = {
         "#": lambda: chance.choice(string.digits),
         "{n}": lambda: str(chance.randrange(chance.choice((10, 256, 256, 256)))),
-        "{w}": lambda: chance.choice((chance.choice(names), _token(chance, string.ascii_lowercase, 2, 9))),
+        "{w}": lambda: chance.choice(
+            (chance.choice(names), _token(chance, string.ascii_lowercase, 2, 9))
+        ),
         "{t}": lambda: chance.choice(DOMAINS),
         "{h}": lambda: _token(chance, string.hexdigits[:16], chance.choice((1, 4, 4)), 4),
         "{x}": lambda: _token(chance, string.printable[: chance.choice((16, 16, 62))], 20, 44),
@@ -84,8 +86,11 @@ def synthesize_examples(passages: Sequence[str], count: int, seed: int = 0) -> l
             before, after = chance.choice(BRACKETS)
             if (end := len(text + before + value)) <= EXAMPLE_CHARS:
                 spans += [Span(end - len(value), end, kind)] if kind else []
-                text += before + value + after + chance.choice("     \n") + prose(chance.randrange(8))
-        examples.append(((text + prose(chance.choice((0, *[EXAMPLE_CHARS] * 7))))[:EXAMPLE_CHARS], spans))
+                text += before + value + after + chance.choice("     \n")
+                text += prose(chance.randrange(8))
+        # One example in eight ends early, as texts do.
+        text += prose(chance.choice((0, *[EXAMPLE_CHARS] * 7)))
+        examples.append((text[:EXAMPLE_CHARS], spans))
     return examples
 
 

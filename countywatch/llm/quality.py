@@ -186,7 +186,8 @@ def _repeated_word_count(words: Column, windows: Column) -> Column:
 def _beside_a_match(ordered: Column, match: Callable[[Column, Column], Column]) -> Column:
     """The elements that match one of their two neighbours."""
     firsts = F.filter(
-        _positions(F.size(ordered) - 1), lambda at: match(F.get(ordered, at), F.get(ordered, at + 1))
+        _positions(F.size(ordered) - 1),
+        lambda at: match(F.get(ordered, at), F.get(ordered, at + 1)),
     )
     both = F.array_union(firsts, F.transform(firsts, lambda at: at + 1))
     return F.transform(both, lambda at: F.get(ordered, at))

@@ -31,7 +31,7 @@ NEUTRAL_PATHS = ("", "src/main.py", "web/page.html", "notes.txt", "forum", "craw
 def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """``candidate``, ``before``, ``after``, ``path`` and ``is_secret``; two in five are secrets."""
     chance = random.Random(seed)
-    rows = [_secret(chance) if chance.random() < 0.4 else _false_alarm(chance) for _ in range(count)]
+    rows = [(_secret if chance.random() < 0.4 else _false_alarm)(chance) for _ in range(count)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -61,12 +61,13 @@ def _false_alarm(chance: random.Random) -> dict:
     )
     word = _word(chance, chance.randint(4, 14))
     prose = (word, word.title(), word.upper(), _token(chance, string.digits, 12, 24))
+    symbol = chance.choice((*identifiers, "/".join(words))) + _token(chance, "123", 0, 3)
     value, names, paths = chance.choice(
         (
             (_opaque(chance), HARMLESS_NAMES + (None,) * 3, anywhere),
             (_opaque(chance), CREDENTIAL_NAMES, HARMLESS_PATHS),
             (chance.choice(placeholders), CREDENTIAL_NAMES, anywhere),
-            (chance.choice((*identifiers, "/".join(words))) + _token(chance, "123", 0, 3), (None,), anywhere),
+            (symbol, (None,), anywhere),
             (chance.choice(prose), (None,) * 9 + ("key",), anywhere),
         )
     )

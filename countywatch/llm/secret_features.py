@@ -1,6 +1,6 @@
 """What tells a credential from a string that only looks like one, as column expressions.
 
-A finding is a ``candidate``, the text ``before`` and ``after`` it, and the ``path`` of its document.
+A finding is a ``candidate``, the text ``before`` and ``after`` it, and its document's ``path``.
 """
 
 from __future__ import annotations

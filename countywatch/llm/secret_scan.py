@@ -25,7 +25,7 @@ CONTEXT_CHARS = 40
 
 
 def find_candidates(documents: DataFrame, path_column: str | None = None) -> DataFrame:
-    """Every long token and assigned value: ``doc_id``, ``start``, ``end``, and what makes a finding.
+    """Every long token and assigned value as a finding, with ``doc_id``, ``start`` and ``end``.
 
     Positions count code points. A null or empty text has no candidates. Null ids are handed on,
     and the candidates of a repeated row are reported once.
@@ -83,7 +83,11 @@ def train_forest(
     if examples.isEmpty():
         raise ValueError("there are no labelled findings to learn from")
     learner = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=3, seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy="0.5",
+        minInstancesPerNode=3,
+        seed=seed,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     folder = new_folder(findings.sparkSession, "forest")
@@ -107,7 +111,7 @@ def score_findings(findings: DataFrame, forest: list[str]) -> DataFrame:
     """The findings with a ``score``: the trees' mean probability that each is a real secret."""
     features = (feature.alias(name) for name, feature in finding_features().items())
     described = findings.select(F.struct("*").alias("row"), *features)
-    # Inside a lambda the trees are interpreted. As code they would be one method too long to compile.
+    # Under a lambda the trees are interpreted. As code they would be too long to be compiled.
     total = F.aggregate(F.array(*map(F.expr, forest)), F.lit(0.0), lambda sum_, vote: sum_ + vote)
     return described.select(F.inline(F.array(F.col("row").withField("score", total / len(forest)))))
 

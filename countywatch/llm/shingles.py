@@ -51,7 +51,8 @@ class Shingles:
         draws = np.random.default_rng(seed).integers(0, 2**32, trees * LABEL_DIGITS, np.uint32)
         minima = np.empty((len(draws), len(offsets) - 1), np.uint32)
         for first, end in runs(offsets[:-1] // CACHED_SHINGLES):
-            block, starts = hashes[offsets[first] : offsets[end]], offsets[first:end] - offsets[first]
+            block = hashes[offsets[first] : offsets[end]]
+            starts = offsets[first:end] - offsets[first]
             for minimum, multiplier in zip(minima, draws | 1):
                 minimum[first:end] = np.minimum.reduceat(block * multiplier, starts)
         digits = scramble(minima.T.astype(np.uint64)) >> np.uint64(64 - DIGIT_BITS)
@@ -80,7 +81,7 @@ class Shingles:
         return overlaps
 
     def _columns(self) -> Iterator[np.ndarray]:
-        """The first word of every shingle, then the second, and so on; -1 past the end of a text."""
+        """The first word of every shingle, then the second, and so on; -1 past a text's end."""
         starts = ranges(self.word_offsets[:-1], self.counts)
         ends = np.repeat(self.word_offsets[1:], self.counts)
         padded = np.append(self.words, np.full(self.width, -1))

@@ -57,7 +57,8 @@ def remove_repeats(
     """
     if min_bytes < WORD_BYTES:
         raise ValueError(f"repeats must have at least {WORD_BYTES} bytes")
-    rows = texts(documents).select("doc_id", *row_key(), F.col("text").cast("binary").alias("bytes"))
+    as_bytes = F.col("text").cast("binary").alias("bytes")
+    rows = texts(documents).select("doc_id", *row_key(), as_bytes)
     sources = rows.select(*ROW_KEY, "bytes", F.lit(1).cast("long").alias("copies"))
     anchor_lengths = [min_bytes // 3, min_bytes]
     spans = _merge(_repeats(sources, min_bytes, anchor_lengths, max_segments))
@@ -67,7 +68,8 @@ def remove_repeats(
             kept = []
             for data, removed in zip(batch["bytes"].to_pylist(), batch["spans"].to_pylist()):
                 edges = [0, *(edge for span in removed for edge in span.values()), len(data)]
-                kept.append(b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2])))
+                gaps = zip(edges[::2], edges[1::2])
+                kept.append(b"".join(data[start:end] for start, end in gaps))
             yield batch.drop_columns("bytes").append_column("kept", pa.array(kept, pa.binary()))
 
     joined = rows.join(checkpoint(spans, "spans"), ROW_KEY, "left").select(
@@ -96,7 +98,7 @@ def _repeats(
     if crowded.isEmpty():
         found = _sort_segments(segments, length)
     else:
-        marked = checkpoint(salted_join(segments, crowded, ["anchor"], "row_id", "left"), "segments")
+        marked = checkpoint(salted_join(segments, crowded, ["anchor"], "row_id", "left"), "marked")
         found = _sort_segments(marked.where(F.col("size").isNull()), length).unionByName(
             _repeats(marked.where(F.col("size").isNotNull()), length, longer, max_segments)
         )
@@ -125,10 +127,11 @@ def _shared_segments(sources: DataFrame, length: int, anchor_length: int) -> Dat
     segments = checkpoint(segments, "anchors")
     totals = segments.groupBy("anchor").agg(F.sum("copies").alias("total"))
     shared = checkpoint(totals.where(F.col("total") > 1).select("anchor"), "shared")
+    segment = F.struct("offset", "size", "lead", "anchor")
     listed = (
         salted_join(segments, shared, ["anchor"], F.xxhash64(*ROW_KEY, "offset"))
         .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("offset", "size", "lead", "anchor"))).alias("segments"))
+        .agg(F.sort_array(F.collect_set(segment)).alias("segments"))
     )
     return checkpoint(listed, "segments")
 
@@ -138,7 +141,7 @@ def find_segments(
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Which text each segment is from, and its ``anchor``, ``offset``, ``size`` and ``lead``."""
     padded = np.append(data, np.zeros(length, np.uint8)).astype(np.uint64)
-    hashes = _over_windows(padded, anchor_length, lambda left, right: scramble(scramble(left) + right))
+    hashes = _over_windows(padded, anchor_length, lambda a, b: scramble(scramble(a) + b))
     # With the position in the low bits, the smallest value is the leftmost of the smallest hashes.
     ranked = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     anchors = _over_windows(ranked, length - anchor_length + 1, np.minimum).astype(np.int32)

@@ -71,7 +71,7 @@ def _lyndon_groups(by_symbol: np.ndarray, first_groups: np.ndarray) -> tuple[lis
 
 
 def _emit_groups(group: list[int], smaller: list[int]) -> list[int]:
-    """Order each group by the suffixes that follow its members' prefixes, which are placed first."""
+    """Order each group by the suffixes after its members' prefixes, which are placed earlier."""
     placed = [len(group) - 1] * len(group)
     free = list(range(len(group)))
     for following in placed:

@@ -35,7 +35,7 @@ def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
         vocabulary = load_vocabulary(ranks.value)
         for batch in slices(batches, "text", COUNTING_BYTES):
             trees = [TokenTree.of(text, vocabulary) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"]} | _stored(trees))
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | _stored(trees))
 
     return texts(documents).mapInArrow(count, COUNTED)
 
@@ -85,8 +85,11 @@ def apply_edits(counted: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def _applicable(offered: Iterable[dict | None], size: int) -> list[Edit]:
+    def clipped(position: int) -> int:
+        return min(max(position, 0), size)
+
     sound = (
-        Edit(*(min(max(edit[side], 0), size) for side in ("start", "end")), edit["replacement"] or "")
+        Edit(clipped(edit["start"]), clipped(edit["end"]), edit["replacement"] or "")
         for edit in offered
         if edit and None not in (edit["start"], edit["end"]) and edit["start"] <= edit["end"]
     )

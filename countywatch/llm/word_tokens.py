@@ -40,7 +40,8 @@ class WordEncoder:
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if len(self.words) > REMEMBERED_WORDS:
             # Frequent words tend to be met early.
-            self.words, self.ids = (part[: REMEMBERED_WORDS // 2] for part in (self.words, self.ids))
+            kept = REMEMBERED_WORDS // 2
+            self.words, self.ids = self.words[:kept], self.ids[:kept]
         wanted = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)

@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, frame
 
 
 def triplets(count):
-    """Sizes that fill ``count`` bins of 1000 exactly, three to a bin. Best fit does badly on them."""
+    """Sizes that fill ``count`` bins of 1000 exactly, three to a bin, which best fit misses."""
     chance, sizes = random.Random(0), []
     for _ in range(count):
         first = chance.randint(380, 490)
@@ -61,7 +61,8 @@ def test_pieces_hold_each_documents_ids_and_fill_few_sequences(spark):
 def test_islands_beat_best_fit_decreasing(spark):
     sizes = triplets(60)
     (greedy,) = Island(np.array(sizes), 1000, np.random.default_rng(0)).found(1)
-    pieces = frame(spark, [(size, "old", None) for size in sizes], "length int, offset string, row int")
+    rows = [(size, "old", None) for size in sizes]
+    pieces = frame(spark, rows, "length int, offset string, row int")
     packed = pack_pieces(pieces, 1000, Search(births=150)).collect()
     assert sorted(piece.length for piece in packed) == sorted(sizes)
     assert count_gapless_sequences(packed, 1000) <= 64 < greedy.max() + 1
@@ -94,4 +95,5 @@ def test_a_tokenizer_that_encodes_spaces_is_refused(spark):
 
 
 def test_empty_table(spark):
-    assert pack_pieces(tokenize_pieces(corpus(spark, []), tokenizer_file(VOCABULARY))).collect() == []
+    pieces = tokenize_pieces(corpus(spark, []), tokenizer_file(VOCABULARY))
+    assert pack_pieces(pieces).collect() == []

@@ -34,7 +34,8 @@ def test_stitched_chunks_equal_whole_texts(spark, ranks_path, encode_whole, chun
     rows = [(n, tricky_text(chance, 120)) for n in range(300)]
     rows += [row for row in odd_rows() if len(row[1] or "") < 1000 * chunk_chars]
     encoded = encode_documents(corpus(spark, rows), ranks_path, chunk_chars, overlap)
-    assert_same_rows(encoded.collect(), [(doc_id, encode_whole(text or "")) for doc_id, text in rows])
+    expected = [(doc_id, encode_whole(text or "")) for doc_id, text in rows]
+    assert_same_rows(encoded.collect(), expected)
 
 
 def test_decoding_gives_back_the_bytes(spark, ranks_path):
@@ -90,7 +91,8 @@ def test_stored_trees_follow_a_table_of_edits(spark, ranks_path, encode_whole, t
     expected = []
     for doc_id, old in rows:
         new, *counts = changed.get(doc_id, (old or "", 0, 0))
-        expected.append((doc_id, new, len(encode_whole(new)), len(encode_whole(old or "")), *counts))
+        n_tokens = (len(encode_whole(text or "")) for text in (new, old))
+        expected.append((doc_id, new, *n_tokens, *counts))
     assert_same_rows(found, expected)
 
 

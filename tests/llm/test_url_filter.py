@@ -19,7 +19,7 @@ def outcomes(host, good, bad):
 
 def test_parsing_and_the_longest_rule(spark):
     cases = {
-        "https://WWW.Example.ORG/es/1?x=/a": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?x=/a": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/17#top": ("example.org", "/en/17", "example.org/en/1", "block"),
         "http://example.org/en/27": ("example.org", "/en/27", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
@@ -32,7 +32,8 @@ def test_parsing_and_the_longest_rule(spark):
     }
     twice = pages(spark, cases).union(pages(spark, cases))
     judged = judge_urls(twice, frame(spark, [], OUTCOMES), STANDING_RULES).collect()
-    assert_same_rows([row[:5] for row in judged], [(n, *case) for n, case in enumerate(cases.values())] * 2)
+    expected = [(page_id, *case) for page_id, case in enumerate(cases.values())]
+    assert_same_rows([row[:5] for row in judged], expected * 2)
 
 
 def test_hosts_inherit_from_their_domain_until_their_own_labels_speak(spark):
@@ -75,9 +76,10 @@ def test_beta_quantiles_equal_their_closed_forms(size):
 
 
 def test_pages_take_the_labels_of_the_document_in_their_path(spark):
-    urls = ["http://a/en/1.html?p=2", "http://a/2/", "http://a/3", "http://a/x", "http://a/" + "9" * 30]
+    urls = [f"http://a/{path}" for path in ("en/1.html?p=2", "2/", "3", "x", "9" * 30)]
     labels = [(1, 1, 0), (2, 1, 0), (2, 1, 1), (3, None, None), (None, 0, 0)]
-    found = labelled_pages(pages(spark, urls), frame(spark, labels, "doc_id long, quality int, toxic int"))
+    labels = frame(spark, labels, "doc_id long, quality int, toxic int")
+    found = labelled_pages(pages(spark, urls), labels)
     assert dict(found.collect()) == dict(zip(urls, (True, False, None)))
 
 
