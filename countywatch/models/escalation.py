@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.analytics.units import QUIET_DAYS, REFERRAL, air_actions, with_next_action
+from countywatch.operators.reshape import stack
 from countywatch.runtime import materialize
 from countywatch.sources.tables import read_air
 
-# Up to this many codes the chain is solved as one matrix of at most 8 MB.
-DIRECT_CODES = 1000
-TOLERANCE = 1e-13
+# A chance this small no longer changes a sum of floating-point numbers near one.
+NEGLIGIBLE = 1e-18
 
 
 def escalation(
-    actions: DataFrame,
-    target: str = REFERRAL,
-    quiet_days: int = QUIET_DAYS,
-    direct_codes: int = DIRECT_CODES,
+    actions: DataFrame, target: str = REFERRAL, quiet_days: int = QUIET_DAYS
 ) -> DataFrame:
     """Per code, the chance that the matter reaches ``target``, and its expected length.
 
@@ -33,47 +28,46 @@ def escalation(
     moves = counts.join(codes, "code").select(
         "code", "to_code", (F.col("count") / F.col("actions")).alias("chance")
     )
-    solve = _solve_directly if codes.count() <= direct_codes else _solve_by_iteration
-    return codes.join(solve(moves, target), "code")
-
-
-def _solve_directly(moves: DataFrame, target: str) -> DataFrame:
-    """Solve the chain's two linear systems."""
-    table = moves.toArrow().to_pandas()
-    codes = sorted(set(table["code"]))
-    steps = table.dropna().pivot(index="code", columns="to_code", values="chance")
-    step = steps.reindex(index=codes, columns=codes).fillna(0.0).to_numpy(float)
-    is_target = np.array([code == target for code in codes], dtype=float)
-    identity = np.eye(len(codes))
-    reaches = np.linalg.solve(identity - step * (1 - is_target)[:, None], is_target)
-    solution = {
-        "code": pa.array(codes, pa.string()),
-        "referral_probability": np.clip(reaches, is_target, 1.0),
-        "expected_actions": np.linalg.solve(identity - step, np.ones(len(codes))),
+    is_target = F.col("code") == target
+    chains = {
+        "referral_probability": (moves.where(~is_target), is_target.cast("double")),
+        "expected_actions": (moves, F.lit(1.0)),
     }
-    return moves.sparkSession.createDataFrame(pa.table(solution))
+    matrix = stack(
+        steps.dropna()
+        .union(codes.select("code", F.lit(None), reward))
+        .withColumn("measure", F.lit(measure))
+        for measure, (steps, reward) in chains.items()
+    )
+    limits = _total_rewards(matrix).groupBy("code").pivot("measure", list(chains)).sum("chance")
+    return codes.join(limits, "code").withColumn(
+        "referral_probability", F.least("referral_probability", F.lit(1.0))
+    )
 
 
-def _solve_by_iteration(moves: DataFrame, target: str) -> DataFrame:
-    """Look one move further ahead per pass, by a join, until the values stand still."""
-    names = ("code", "referral_probability", "expected_actions")
-    values = moves.select("code", F.lit(0.0), F.lit(0.0)).distinct().toDF(*names)
+def _total_rewards(matrix: DataFrame) -> DataFrame:
+    """What a walk from each ``code`` earns in all, for each ``measure``.
+
+    The matrix has the ``chance`` of each move, and under a null ``to_code`` the reward for being at
+    a code. Joining it to itself doubles the number of moves that it stands for, so even walks of
+    millions of moves have ended after a few dozen passes.
+    """
+    is_reward = F.isnull("to_code")
     while True:
-        ahead = moves.join(values.toDF("to_code", "reaches", "lasts"), "to_code", "left")
-        reaches, lasts = (
-            F.zeroifnull(F.sum(F.col("chance") * F.col(name))) for name in ("reaches", "lasts")
-        )
-        improved = ahead.groupBy("code").agg(
-            F.when(F.col("code") == target, 1.0).otherwise(reaches), 1 + lasts
+        matrix = materialize(matrix, "chain")
+        if matrix.where(~is_reward & (F.col("chance") > NEGLIGIBLE)).isEmpty():
+            return matrix.where(is_reward)
+        onward = matrix.toDF("to_code", "final", "then", "measure")
+        twice = matrix.join(onward, ["measure", "to_code"]).select(
+            "code", "final", F.col("chance") * F.col("then"), "measure"
         )
-        before = values.toDF("code", "reached", "lasted")
-        values = materialize(improved.toDF(*names), "chain")
-        gain = F.greatest(
-            F.col("referral_probability") - F.col("reached"),
-            1 - F.col("lasted") / F.col("expected_actions"),
+        matrix = (
+            matrix.where(is_reward)
+            .union(twice)
+            .groupBy("code", "to_code", "measure")
+            .agg(F.sum("chance").alias("chance"))
+            .select(*matrix.columns)
         )
-        if values.join(before, "code").where(gain > TOLERANCE).isEmpty():
-            return values
 
 
 def referral_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

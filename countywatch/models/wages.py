@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywatch.analytics.units import highest_wages, wage_observations
 from countywatch.reports.filters import YEAR_RANGE
-from countywatch.runtime import materialize
+from countywatch.runtime import materialize, run_together
 from countywatch.warehouse.overview import counts_by_county_id
 from countywatch.warehouse.store import Store, StoredTables
 
-# The year effects are solved as one matrix with a row and a column per year.
-MAX_YEARS = 2000
+# The year effects are final once the mean residual of every year is below this.
+TOLERANCE = 1e-13
 
 # Log wages that vary less than this, once the effects are removed, vary only by rounding.
 NOISE_VARIANCE = 1e-20
@@ -80,38 +80,46 @@ def _within_county(value: Column) -> Column:
 
 def _year_effects(logs: DataFrame) -> DataFrame:
     """Per ``year``, the least-squares ``x_effect`` and ``y_effect`` given county effects."""
-    totals = (
-        logs.withColumns({name: _within_county(F.col(name)) for name in "xy"})
+    solvers = (partial(_solve_year_effects, logs, name) for name in "xy")
+    x_effects, y_effects = run_together(logs.sparkSession, *solvers)
+    return x_effects.join(y_effects, "year")
+
+
+def _solve_year_effects(logs: DataFrame, name: str) -> DataFrame:
+    """Conjugate gradients on the normal equations, scaled by each year's number of observations.
+
+    Their matrix is never formed. Multiplying by it is one pass over the panel: give every
+    observation its year's value, subtract the county's mean, and add up by year.
+    """
+    count, residual, direction, image = map(F.col, ("count", "residual", "direction", "image"))
+    years = (
+        logs.withColumn("residual", _within_county(F.col(name)))
         .groupBy("year")
-        .agg(F.count("*").alias("count"), F.sum("x").alias("x"), F.sum("y").alias("y"))
-        .limit(MAX_YEARS + 1)
-        .toArrow()
-        .to_pandas()
-    )
-    if len(totals) > MAX_YEARS:
-        raise ValueError(f"the wages span more than {MAX_YEARS} different years")
-
-    # Counties with the same years weigh alike in the equations, so each pattern is expanded once.
-    overlaps = (
-        logs.groupBy("county_id")
-        .agg(F.sort_array(F.collect_list("year")).alias("years"))
-        .groupBy("years")
-        .agg((F.count("*") / F.array_size("years")).alias("weight"))
-        .withColumn("year", F.explode("years"))
-        .withColumn("other_year", F.explode("years"))
-        .groupBy("year", "other_year")
-        .agg(F.sum("weight").alias("weight"))
-        .toArrow()
-        .to_pandas()
-    )
-    years = totals["year"]
-    weights = overlaps.pivot(index="year", columns="other_year", values="weight")
-    weights = weights.reindex(index=years, columns=years).fillna(0.0).to_numpy(float)
-    equations = np.diag(totals["count"].to_numpy(float)) - weights
-    effects = np.linalg.lstsq(equations, totals[["x", "y"]].to_numpy(float), rcond=1e-12)[0]
-    return logs.sparkSession.createDataFrame(
-        pa.table({"year": years, "x_effect": effects[:, 0], "y_effect": effects[:, 1]})
+        .agg(F.count("*").alias("count"), F.sum(residual).alias("residual"))
+        .withColumns({"effect": F.lit(0.0), "direction": residual / count})
     )
+    while True:
+        product = logs.join(years, "year").withColumn("image", _within_county(direction))
+        product = product.groupBy(*years.columns).agg(F.sum(image).alias("image"))
+        years = materialize(product, "years")
+        worst, error, curvature, overlap, stretch = years.agg(
+            F.max(F.abs(residual) / count),
+            F.sum(residual * residual / count),
+            F.sum(direction * image),
+            F.sum(residual * image / count),
+            F.sum(image * image / count),
+        ).first()
+        if worst is None or worst < TOLERANCE or curvature <= 0:
+            return years.select("year", F.col("effect").alias(f"{name}_effect"))
+        step = error / curvature
+        error_ratio = max(1 + step * (step * stretch - 2 * overlap) / error, 0.0)
+        years = years.withColumns(
+            {
+                "effect": F.col("effect") + step * direction,
+                "residual": residual - step * image,
+                "direction": (residual - step * image) / count + error_ratio * direction,
+            }
+        ).drop("image")
 
 
 def wage_effect_on_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,7 @@ def area_under_curve(scores, outcomes):
     return wins / (positives * negatives)
 
 
-@pytest.mark.parametrize("direct_codes", [1000, 0], ids=["direct", "iterated"])
-def test_escalation_follows_the_chain_through_referrals(spark, direct_codes):
+def test_escalation_follows_the_chain_through_referrals(spark):
     histories = {
         "1": [("NV", 0), ("31", 180), ("RF", 181), ("38", 182)],
         "2": [("NV", 0), ("31", 1), ("FP", 182)],
@@ -55,7 +54,7 @@ def test_escalation_follows_the_chain_through_referrals(spark, direct_codes):
     records = [air_action(ai, *step) for ai, steps in histories.items() for step in steps]
     actions = air_actions(feed_frame(spark, AIR_FEED, records))
     assert_same_rows(
-        escalation(actions, direct_codes=direct_codes).collect(),
+        escalation(actions).collect(),
         [
             ("NV", 3, 1 / 3, 1 + 2 / 3 * 2),
             ("31", 2, 0.5, 2.0),
@@ -72,6 +71,26 @@ def test_escalation_takes_the_limit_of_a_loop(spark):
     assert_same_rows(result.collect(), [("NV", 500, 1.0, 501.0), ("RF", 1, 1.0, 1.0)])
 
 
+def test_escalation_follows_a_chain_of_over_a_thousand_codes(spark):
+    codes = [f"{chr(0x4E00 + number)}x" for number in range(1001)] + ["RF"]
+    records = [air_action("1", code, day) for day, code in enumerate(codes)]
+    result = escalation(air_actions(feed_frame(spark, AIR_FEED, records)))
+    expected = [(code, 1, 1.0, 1002.0 - at) for at, code in enumerate(codes)]
+    assert_same_rows(result.collect(), expected)
+
+
+def test_elasticity_over_more_than_two_thousand_years(spark):
+    chance = np.random.default_rng(0)
+    wages, counts = chance.integers(1, 90_000, (3, 2001)), chance.integers(30, size=(3, 2001))
+    rows = [(*at, int(wages[at]), int(counts[at])) for at in np.ndindex(wages.shape)]
+    x, y = (
+        logs - logs.mean(axis=0) - logs.mean(axis=1, keepdims=True) + logs.mean()
+        for logs in (np.log(wages), np.log1p(counts))
+    )
+    fit = wage_elasticity(frame(spark, rows, OBSERVATION_SCHEMA)).first()
+    assert fit.elasticity == pytest.approx((x * y).sum() / (x * x).sum(), rel=1e-9)
+
+
 def test_elasticity_equals_least_squares_with_all_dummies(spark):
     chance = random.Random(9)
     # Counties 0 to 9 and 10 to 19 share no year, and all of them have gaps.
