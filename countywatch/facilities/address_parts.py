@@ -34,10 +34,18 @@ STREET_TYPES = {
 UNIT_TYPES = {
     "#": "Unit",
     "Apt": "Apartment",
+    "Apts": "Apartments",
     "Bldg": "Building",
+    "Bldgs": "Buildings",
     "Fl": "Floor",
+    "P O Box": "PO Box",
+    "P.O. Box": "PO Box",
+    "PO Box": "PO Box",
+    "Post Office Box": "PO Box",
     "Rm": "Room",
     "Ste": "Suite",
+    "Stes": "Suites",
+    "Units": "Units",
 }
 DIRECTIONS = {
     "N": "North",
@@ -81,6 +89,7 @@ STATE_AND_ZIP = r"""
       | (?<=\b[A-Za-z]{2}) [\s,]++ [0-9][^,]* )?  # a damaged ZIP after the state
     [\s,]*
 """
+COUNTRY = r"(?i)(?<=[^\s,])[\s,]++(?:U\.?S\.?(?:A\.?)?|United States(?: of America)?)[\s,]*$"
 
 
 def parse_address(records: DataFrame) -> DataFrame:
@@ -96,7 +105,7 @@ def parse_address(records: DataFrame) -> DataFrame:
     street = F.concat_ws(
         " ",
         _spell_out("prefix", DIRECTIONS),
-        F.initcap(F.coalesce("name", "untypedName")),
+        _capitalized(F.coalesce("name", "untypedName")),
         _spell_out("type", STREET_TYPES),
         _spell_out("suffix", DIRECTIONS),
     )
@@ -115,16 +124,16 @@ def parse_location(records: DataFrame) -> DataFrame:
 
     The location is read from its end, because extra commas push the parts along. Those in front of
     the city belong to the address and are returned as ``spill``. Of a description such as ``land
-    near Larkfield`` the city is the place it is near.
+    near Larkfield`` the city is the place it is near. The country is dropped.
     """
-    parsed = _with_groups(records, squeeze(LOCATION), STATE_AND_ZIP)
+    parsed = _with_groups(records, F.regexp_replace(squeeze(LOCATION), COUNTRY, ""), STATE_AND_ZIP)
     front = F.col("front")
     town = F.substring_index(F.trim(F.substring_index(front, ",", -1)), " near ", -1)
     spill = F.regexp_replace(extract(front, "^(.*[^ ,])[ ,]*,[^,]*$"), " ?, ?", ", ")
     return parsed.withColumns(
         {
             "spill": F.when(front.contains(","), spill),
-            "city": F.initcap(town),
+            "city": _capitalized(town),
             "state": F.upper("state"),
         }
     ).drop("front")
@@ -139,6 +148,15 @@ def _with_groups(rows: DataFrame, line: Column, pattern: str) -> DataFrame:
     return with_costly_columns(rows, {"groups": groups}).withColumns(parts).drop("groups")
 
 
+def _capitalized(name: Column) -> Column:
+    """Each word with one capital, and a second after ``Mc``, ``O'`` or a hyphen.
+
+    Whatever its case, a name comes out the same, so its spellings can be compared.
+    """
+    parted = F.regexp_replace(name, r"(?i)(\bmc|\bo'|-)(?=\p{L})", "$1\n ")
+    return F.replace(F.initcap(parted), F.lit("\n "))
+
+
 def _spell_out(word: str, abbreviations: Mapping[str, str]) -> Column:
     """The word behind an abbreviation in any case; other words are only capitalised."""
     lookup = F.map_from_arrays(

@@ -2,7 +2,7 @@
 
 A name such as ``Kaluvex Printing, LLC - North Plant`` is a brand, a trade, a legal form and a
 site. Facilities that share the brand are taken to have one operator. Legal forms come from a short
-list; trade words are learned from the data, as the words that follow many different first words.
+list; trades are learned from the data, as the endings that no one word leads up to.
 """
 
 from __future__ import annotations
@@ -24,9 +24,6 @@ from countywatch.sources.tables import read_air, read_water
 # The words that state a company's legal form.
 LEGAL_FORMS = "co company corp corporation inc incorporated limited llc llp lp ltd plc".split()
 
-# A word that follows at least this many different first words describes a trade, not a company.
-TRADE_WORD_SPREAD = 3
-
 
 def company_words(name: Column | str) -> Column:
     """The plain lower-case words of a name, up to its legal form or the dash before its site."""
@@ -56,31 +53,44 @@ def usual_descriptions(records: DataFrame) -> DataFrame:
     )
 
 
-def with_brand(facilities: DataFrame) -> DataFrame:
-    """Add each named facility's ``brand``: its ``words`` before the first trade word.
+def trade_positions(facilities: DataFrame) -> DataFrame:
+    """Per facility, ``trade_at``: where the longest ending of its ``words`` starts that is a trade.
 
-    A name that opens with a trade word, or with the facility's own city or county, says too little
-    by its opening; its brand is all of its words.
+    Counting each word before an ending once, the ending is a trade if no such word has the
+    majority, and if it has the majority of the uses of its own first word. So ``Auto Body`` is one,
+    while in ``Red Heron Dairy`` only ``Dairy`` is: ``Heron`` either belongs to ``Red``, or comes
+    before other trades as well. Both tests are shares, which more data does not shift.
     """
-    words = facilities.select(
-        "facility_id", F.get("words", 0).alias("opening"), F.posexplode("words").alias("at", "word")
-    )
-    trades = (
-        words.where(F.col("at") > 0)
-        .groupBy("word")
-        .agg(F.count_distinct("opening").alias("spread"))
-        .where(F.col("spread") >= TRADE_WORD_SPREAD)
+    names = facilities.select(
+        "facility_id", "words", F.posexplode("words").alias("at", "word")
+    ).withColumn("ending", F.array_join(F.slice("words", F.col("at") + 1, F.size("words")), " "))
+    word_before = F.get("words", F.col("at") - 1)
+    uses = names.where(F.col("at") > 0).select("word", "ending", word_before).distinct()
+    endings = uses.groupBy("word", "ending").agg(F.count("*").alias("uses"))
+    usual = endings.groupBy("word").agg(
+        F.max_by("ending", "uses").alias("ending"),
+        (1 / F.max("uses")).alias("tie_to_word_before"),
+        (F.max("uses") / F.sum("uses")).alias("share_of_word"),
     )
-    first_trade = (
-        salted_join(words, trades, ["word"], "facility_id")
+    trades = usual.where((F.col("tie_to_word_before") <= 0.5) & (F.col("share_of_word") > 0.5))
+    return (
+        salted_join(names, trades.select("ending"), ["ending"], "facility_id")
         .groupBy("facility_id")
         .agg(F.min("at").alias("trade_at"))
     )
+
+
+def with_brand(facilities: DataFrame) -> DataFrame:
+    """Add each named facility's ``brand``: its ``words`` before its trade.
+
+    A name that is only a trade, or that opens with the facility's own city or county, says too
+    little by its opening; its brand is all of its words.
+    """
     opening = F.array_join(F.slice("words", 1, "trade_at"), " ")
     is_place = opening.eqNullSafe(fold(city_part(LOCATION))) | opening.eqNullSafe(F.col("county"))
     brand = F.when((opening != "") & ~is_place, opening).otherwise(F.array_join("words", " "))
     return (
-        facilities.join(first_trade, "facility_id", "left")
+        facilities.join(trade_positions(facilities), "facility_id", "left")
         .withColumn("brand", empty_to_null(brand))
         .drop("words", "trade_at")
     )

@@ -1,5 +1,7 @@
 """Addresses, duplicates and operators. All names and addresses are made up for the tests."""
 
+import pytest
+
 from countywatch.facilities.address_parts import parse_address, parse_location
 from countywatch.facilities.addresses import standardize
 from countywatch.facilities.companies import operators
@@ -25,6 +27,9 @@ def test_addresses_are_split_and_spelled_out(spark):
         ("8 St. Orrin St NW", "8", "St. Orrin Street Northwest", None, None),
         ("1 Flint Road", "1", "Flint Road", None, None),
         ("12b Ferry Landing, Dock 3", "12B", "Ferry Landing", None, "Dock 3"),
+        ("PO Box 12", None, None, "PO Box 12", None),
+        ("3 Hov Rd, p.o. box 7", "3", "Hov Road", "PO Box 7", None),
+        ("4 MCHENRY ST, Stes 113-120", "4", "McHenry Street", "Suites 113-120", None),
         ("Suite 5", None, None, "Suite 5", None),
         ("", None, None, None, None),
         (None, None, None, None, None),
@@ -40,6 +45,8 @@ def test_locations_are_read_from_their_end(spark):
         ("Dock B,Gate 3,Lark,MD,35246.0", "Dock B, Gate 3", "Lark", "MD", "35246", None),
         ("New Lark MD 35246", None, "New Lark", "MD", "35246", None),
         ("Open land near Lark,MD,35d", None, "Lark", "MD", None, None),
+        ("Lark,MD,21075,USA", None, "Lark", "MD", "21075", None),
+        ("McHenry, MD, United States", None, "McHenry", "MD", None, None),
         ("Lark,MD,", None, "Lark", "MD", None, None),
         ("Lark,,21201", None, "Lark", None, "21201", None),
         (",MD,21201", None, None, "MD", "21201", None),
@@ -113,3 +120,14 @@ def test_operators_span_trades_spellings_and_counties(spark):
     assert {row: found[row[0]].operator for row in expected} == expected
     assert found["1"][-4:] == (2, 3, 2, 4)
     assert found["9"][-4:] == (1, 1, 0, 1)
+
+
+@pytest.mark.parametrize(
+    "unrelated",
+    [[], ["Blue Heron Bakery", "Grey Heron Bakery", "Old Oak Quarry", "White Oak Marina"]],
+)
+def test_unrelated_names_do_not_turn_a_brand_word_into_a_trade(spark, unrelated):
+    names = ["Red Heron Dairy", "Red Oak Dairy", "Tovex Auto Body", "Dalmo Auto Body", *unrelated]
+    air = air_records(spark, ("ai", "facility_name"), zip("12345678", names))
+    found = operators(air, feed_frame(spark, WATER_FEED, [])).orderBy("facility_id").collect()
+    assert [row.operator for row in found[:4]] == ["Red Heron", "Red Oak", "Tovex", "Dalmo"]
