@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countywatch.operators.joins import salted_join
 from countywatch.runtime import materialize
 
 
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = renamings.pop()
     for renaming in reversed(renamings):
         later = components.toDF("component", "final")
-        components = renaming.join(later, "component", "left").select(
+        components = salted_join(renaming, later, ["component"], "node", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
         components = materialize(components, "components")
@@ -71,10 +72,9 @@ def _local_components(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    """The distinct edges between different components."""
-    renamed = edges.join(renaming.toDF("node", "one"), "node").join(
-        renaming.toDF("neighbor", "other"), "neighbor"
-    )
+    """The distinct edges between different components. A hub's edges are spread over all tasks."""
+    halfway = salted_join(edges, renaming.toDF("node", "one"), ["node"], "neighbor")
+    renamed = salted_join(halfway, renaming.toDF("neighbor", "other"), ["neighbor"], "node")
     return (
         renamed.where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbor"))
