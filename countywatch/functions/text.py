@@ -96,3 +96,8 @@ def remove_accents(text: Column | str) -> Column:
     unmarked = F.regexp_replace(text, r"\p{InCombiningDiacriticalMarks}", "")
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, as_column(text)).otherwise(F.translate(unmarked, accented, plain))
+
+
+def sql_text(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

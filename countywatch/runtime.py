@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -48,6 +48,19 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return write_table(rows, path, "overwrite")
 
 
+def write_buckets(
+    rows: DataFrame, path: str, buckets: int, keys: Sequence[str], partition_by: Sequence[str] = ()
+) -> None:
+    """Write a new folder of bucketed Parquet files.
+
+    Spark writes buckets only to a catalog table. This one is external, so dropping it keeps them.
+    """
+    inlet = f"countywatch_inlet_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, *keys)
+    writer.saveAsTable(inlet, "parquet", partitionBy=list(partition_by) or None, path=path)
+    rows.sparkSession.sql(f"DROP TABLE {inlet}")
+
+
 def new_part() -> str:
     """A name for the subfolder that takes one addition to a table.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(located).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, and the folders above it."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, so that it means the same on every machine."""
     file_system, located = _locate(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -64,6 +66,13 @@ def read_pooled_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, **options: bool) -> DataFrame:
     """The table at ``path``, or no rows if nothing has been written there yet."""
-    if storage.exists(spark, path):
-        return spark.read.schema(schema).parquet(path, **options)
+    return read_folders(spark, [path] if storage.exists(spark, path) else [], schema, **options)
+
+
+def read_folders(
+    spark: SparkSession, paths: Iterable[str], schema: StructType, **options: bool
+) -> DataFrame:
+    """The rows of any number of Parquet folders, even of none."""
+    if paths := list(paths):
+        return spark.read.schema(schema).parquet(*paths, **options)
     return conform(spark.range(0).drop("id"), schema).limit(0)
