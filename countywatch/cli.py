@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from countywatch.functions.counties import OUTSIDE_MARKER
 from countywatch.ingest.extraction import extract_endpoints
 from countywatch.ingest.landing import clean_folder
-from countywatch.plans.deliveries import csv_delivery, extraction_delivery, folder_delivery
+from countywatch.plans.deliveries import (
+    csv_delivery,
+    extraction_delivery,
+    folder_delivery,
+    folder_wages,
+)
 from countywatch.plans.overview_jobs import revise_warehouse, update_warehouse
 from countywatch.reports import listings
 from countywatch.reports.statements import run_statement
@@ -60,7 +65,8 @@ def extract_command(spark: SparkSession, args: Arguments) -> None:
 
 def clean_command(spark: SparkSession, args: Arguments) -> None:
     """Clean every file below a raw folder."""
-    clean_folder(spark, args.raw, args.output).account.groupBy("outcome").count().show()
+    cleaned = clean_folder(spark, args.raw, args.output, dict(args.aliases))
+    cleaned.account.groupBy("outcome").count().show()
 
 
 def create_command(spark: SparkSession, args: Arguments) -> None:
@@ -113,7 +119,7 @@ def stream_command(spark: SparkSession, args: Arguments) -> None:
         return feed_stream(spark, f"{args.input}/{feed.table}", feed)
 
     if args.job == "clean":
-        clean_new_files(spark, args.input, args.output)
+        clean_new_files(spark, args.input, args.output, dict(args.aliases))
     elif args.job == "outages":
         detect_outages(response_stream(spark, args.input), args.output)
     elif args.job == "load":
@@ -135,6 +141,11 @@ def build_parser() -> argparse.ArgumentParser:
     """The command line's grammar."""
     parser = argparse.ArgumentParser(prog="countywatch", description=__doc__)
     parser.add_argument("--namespace", help="the catalog namespace of the warehouse's tables")
+    repeatable = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument(
+        "--dataset", dest="aliases", help="read files called NAME as a feed's", **repeatable
+    )
+    parser.add_argument("--jdbc", help="a connection property for reading", **repeatable)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Command, *positionals: str) -> argparse.ArgumentParser:
@@ -211,19 +222,22 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 
 def _store(spark: SparkSession, args: Arguments) -> Store:
-    is_database = args.warehouse.startswith("jdbc:")
-    return Database(spark, args.warehouse) if is_database else _warehouse(spark, args)
+    if args.warehouse.startswith("jdbc:"):
+        return Database(spark, args.warehouse, dict(args.jdbc))
+    return _warehouse(spark, args)
 
 
 def _delivery(spark: SparkSession, args: Arguments, clean_dir: str) -> Delivery:
+    if args.tables:
+        return read_delivery(spark, args.tables)
     if args.raw:
-        return folder_delivery(spark, args.raw, clean_dir, args.statewide_header)
+        aliases = dict(args.aliases)
+        return folder_delivery(spark, args.raw, clean_dir, args.statewide_header, aliases)
+    *paths, wage_dir = args.cleaned or args.csv
+    wages = folder_wages(spark, wage_dir, clean_dir, args.statewide_header)
     if args.cleaned:
-        return extraction_delivery(spark, *args.cleaned, args.statewide_header)
-    if args.csv:
-        *paths, wage_dir = args.csv
-        return csv_delivery(spark, dict(zip(FEEDS, paths)), wage_dir, args.statewide_header)
-    return read_delivery(spark, args.tables)
+        return extraction_delivery(spark, *paths, wages)
+    return csv_delivery(spark, dict(zip(FEEDS, paths)), wages)
 
 
 def _write_or_show(result: DataFrame, output: str | None) -> None:

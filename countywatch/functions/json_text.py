@@ -13,12 +13,19 @@ from countywatch.functions.text import as_column
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
+# From the end of the previous match to the next value that is a number, but no plain integer.
+NEXT_DECIMAL = r"""(?x) \G
+    ( (?: [^"0-9-]++ | "(?:[^"\\]++|\\.)*+" | (?:-?[1-9][0-9]*+|0)(?![0-9.eE]) )*+ )
+    ( -?(?:0|[1-9][0-9]*+) (?:\.[0-9]++)? (?:[eE][+-]?[0-9]++)? ) (?=\s*+[,}\]])"""
+MAYBE_DECIMAL = r"[.eE+-][0-9]++\s*+[,}\]]"
+
 
 def object_array(document: Column | str, record: StructType) -> Column:
     """The document's records, or null unless it is a well-formed JSON array of objects.
 
     On its own ``from_json`` takes a lone object for an array and ignores whatever follows the
-    first value. Parsing ``[<document>,null]`` instead exposes both.
+    first value. Parsing ``[<document>,null]`` instead exposes both. Numbers are read as the text
+    they were written with.
     """
 
     def records_if_sound(frame: Column) -> Column:
@@ -26,7 +33,10 @@ def object_array(document: Column | str, record: StructType) -> Column:
         intact = (F.array_size(frame) == 2) & F.get(frame, 1).isNull()
         return F.when(intact & F.forall(records, F.isnotnull), records)
 
-    framed = F.concat(F.lit("["), as_column(document), F.lit(",null]"))
+    text = as_column(document)
+    if record.fields:
+        text = F.when(text.rlike(MAYBE_DECIMAL), _quote_decimals(text)).otherwise(text)
+    framed = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = F.from_json(framed, ArrayType(ArrayType(record)), STRICT_JSON)
     return _apply_once(parsed, records_if_sound)
 
@@ -37,9 +47,20 @@ def object_count(document: Column | str) -> Column:
 
 
 def object_texts(document: Column | str) -> Column:
-    """Each record of a well-formed document as one line of JSON, with all of its keys."""
-    # Line breaks inside JSON strings are escaped, so the literal ones are only layout.
-    return F.from_json(F.translate(document, "\r\n", "  "), "array<string>", STRICT_JSON)
+    """Each record of a well-formed document as one line of JSON, with its keys and its numbers."""
+
+    def records(text: Column) -> Column:
+        # Line breaks inside JSON strings are escaped, so the literal ones are only layout.
+        return F.from_json(F.translate(text, "\r\n", "  "), "array<string>", STRICT_JSON)
+
+    def restore(record: Column) -> Column:
+        return F.regexp_replace(record, r'(")s((?:[^"\\]++|\\.)*+")|"([^"]*+)"', "$1$2$3")
+
+    # Decimals pass the parser in quotes, and real strings are told from them by a leading "s".
+    text = as_column(document)
+    guarded = _quote_decimals(F.regexp_replace(text, STRING_LITERAL, '"s$1"'))
+    exact = F.when(text.rlike(MAYBE_DECIMAL), F.transform(records(guarded), restore))
+    return exact.otherwise(records(text))
 
 
 def key_types(record: Column | str) -> Column:
@@ -78,6 +99,11 @@ def key_types(record: Column | str) -> Column:
     return _apply_once(F.from_json(marked, "map<string,string>", STRICT_JSON), describe)
 
 
+def _quote_decimals(document: Column) -> Column:
+    """Turn decimals into strings. The parser would rewrite ``7.10`` as ``7.1``."""
+    return F.regexp_replace(document, NEXT_DECIMAL, '$1"$2"')
+
+
 def _apply_once(value: Column, function: Callable[[Column], Column]) -> Column:
     """``function(value)``, with the value computed once however often the function uses it."""
     return F.get(F.transform(F.array(value), function), 0)

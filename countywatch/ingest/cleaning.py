@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from countywatch.operators.reshape import (
     empty_text_to_null,
     name_split_columns,
     require_columns,
+    split_all_parts,
     split_column,
-    widest_split,
 )
 from countywatch.runtime import new_folder, write_table
 from countywatch.sources.csv_files import read_csv, write_csv
@@ -41,17 +42,21 @@ def cleaned_schema(feed: Feed) -> StructType:
 
 
 def clean_records(
-    records: DataFrame, feed: Feed, keep: Sequence[str] = ("record_id",)
+    records: DataFrame, feed: Feed, keep: Sequence[str] = ("record_id",), keep_all: bool = False
 ) -> DataFrame:
     """Split the location, make the ZIP a number, and join id and name into ``ai_combined``.
 
     Every record gives one row, without a shuffle, so streams are cleaned the same way. The columns
     in ``keep`` say where a record came from and are carried along. The id, name, location and
     county columns must exist; any other absent field becomes null.
+
+    With ``keep_all``, unplanned columns and the location's further parts follow the usual ones.
+    Finding the number of parts takes a scan, which a stream does not allow.
     """
     require_columns(records, [feed.facility_id, feed.facility_name, LOCATION, "county"])
+    split = split_all_parts if keep_all else partial(split_column, width=len(LOCATION_PARTS))
     cleaned = (
-        records.transform(split_column, LOCATION, ",", width=len(LOCATION_PARTS))
+        records.transform(split, LOCATION, ",")
         .transform(name_split_columns, LOCATION)
         .transform(
             combine_columns, feed.facility_id, feed.facility_name, "ai_combined", KEY_SEPARATOR
@@ -60,8 +65,11 @@ def clean_records(
     )
     if DOCUMENTS in cleaned.columns:
         cleaned = cleaned.withColumn(DOCUMENTS, document_text(f"{DOCUMENTS}.url"))
-    never_empty = ("ai_combined", DOCUMENTS)
-    return empty_text_to_null(conform(cleaned, cleaned_schema(feed), keep=keep), but=never_empty)
+    schema = cleaned_schema(feed)
+    if keep_all:
+        planned = {*keep, *schema.names}
+        schema = StructType([*schema, *(one for one in cleaned.schema if one.name not in planned)])
+    return empty_text_to_null(conform(cleaned, schema, keep=keep), but=("ai_combined", DOCUMENTS))
 
 
 def cleaned_path(clean_dir: str, feed: Feed) -> str:
@@ -95,8 +103,7 @@ def write_split_table(rows: DataFrame, column: str, delimiter: str, path: str) -
 
     The first parts are named after the words of the column's name, and always exist.
     """
-    width = max(widest_split(rows, column, delimiter), len(column.split("_")))
-    wide = name_split_columns(split_column(rows, column, delimiter, width), column)
+    wide = name_split_columns(split_all_parts(rows, column, delimiter), column)
     return write_table(wide, path)
 
 

@@ -2,7 +2,7 @@
 
 The input is the response log that ``sources.endpoints.fetch_into_log`` keeps. Below the output
 folder the jobs own ``raw``, ``clean`` and ``reports``. Each is overwritten whole, so a retry
-leaves the same outputs.
+leaves the same outputs. ``grades`` only grows, like the log itself.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from countywatch.runtime import new_folder, overwrite_table, run_together
 from countywatch.sources.endpoints import OK, Transport, fetch_into_log
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, LOCATION, Feed
 from countywatch.sources.json_files import read_raw_json, write_raw_json
-from countywatch.sources.tables import read_responses
+from countywatch.sources.tables import read_folders, read_responses
+from countywatch.sources.versions import Versions
 
 RESPONSE_ORIGIN = ("dataset", "url", "position")
 
@@ -47,16 +48,27 @@ def grade_responses(responses: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", outcome).drop("body")
 
 
+def keep_grades(responses: DataFrame, grades_dir: str) -> DataFrame:
+    """The grades of a log's responses. Only those that arrived since the last call are parsed."""
+    spark, schema = responses.sparkSession, grade_responses(responses).schema
+    additions = Versions(spark, grades_dir)
+    earlier = read_folders(spark, additions.published(), schema)
+    last_id = earlier.agg(F.max("response_id")).first()[0] if additions.current() else None
+    arrived = responses if last_id is None else responses.where(F.col("response_id") > last_id)
+    return earlier.union(additions.publish(grade_responses(arrived)))
+
+
 def land_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Land each endpoint's newest good response under ``raw`` and report the failed ones.
 
-    The newest response is chosen among the grades, so superseded bodies are never compared or
-    sorted. Returns the grade of every response.
+    The newest response is chosen among the grades, and the log is read only from the oldest chosen
+    one on. Returns the grade of every response.
     """
-    grades = overwrite_table(grade_responses(responses), f"{output_dir}/reports/responses")
+    grades = keep_grades(responses, f"{output_dir}/grades")
     good = F.col("outcome") == "good"
     newest = grades.where(good).groupBy("dataset", "url").agg(F.max("response_id").alias("newest"))
-    chosen = responses.join(newest, F.col("response_id") == F.col("newest"), "left_semi")
+    recent = responses.where(F.col("response_id") >= newest.agg(F.min("newest")).first()[0])
+    chosen = recent.join(newest, F.col("response_id") == F.col("newest"), "left_semi")
     run_together(
         responses.sparkSession,
         partial(write_raw_json, chosen, f"{output_dir}/raw"),

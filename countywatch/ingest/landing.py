@@ -6,6 +6,7 @@ it, so the work is shared out by file.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,12 +20,16 @@ from countywatch.functions.paths import dataset_name, extension
 from countywatch.ingest.cleaning import CLEANED_SUFFIX, clean_to_csv
 from countywatch.runtime import materialize, overwrite_table, run_together
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, Feed
-from countywatch.sources.folders import read_files, write_files
+from countywatch.sources.folders import list_files, with_file_texts, write_files
 from countywatch.sources.json_files import document_records
 from countywatch.sources.tables import read_landed_wages, read_table
+from countywatch.sources.versions import Versions
 
 FILE_ORIGIN = ("file_path", "position")
 
+# Other names under which feed files arrive, each with the dataset that it stands for.
+Aliases = Mapping[str, str] | None
+
 
 @dataclass(frozen=True)
 class CleanedFolder:
@@ -44,11 +49,26 @@ def route_by_extension(path: Column) -> Column:
     return F.when(path.endswith(".csv"), "csv").when(path.endswith(".json"), "json")
 
 
-def route_files(files: DataFrame, strict: bool = False) -> DataFrame:
+def dataset_of(path: Column | str, aliases: Aliases = None) -> Column:
+    """The dataset that a file's name stands for."""
+    if unknown := set((aliases or {}).values()) - set(KNOWN_DATASETS):
+        raise ValueError(f"{sorted(unknown)} are not among the datasets {KNOWN_DATASETS}")
+    name = dataset_name(path)
+    meant = (F.when(name == alias, dataset) for alias, dataset in (aliases or {}).items())
+    return F.coalesce(*meant, name)
+
+
+def is_feed_file(aliases: Aliases = None) -> Column:
+    """Whether the strict routing takes ``file_path`` for the records of one of the feeds."""
+    path = F.col("file_path")
+    return (route_by_extension(path) == "json") & dataset_of(path, aliases).isin(KNOWN_DATASETS)
+
+
+def route_files(files: DataFrame, strict: bool = False, aliases: Aliases = None) -> DataFrame:
     """Add each file's ``dataset`` and its ``route``: ``csv``, ``json`` or ``none``."""
     route = (route_by_extension if strict else route_by_substring)(F.col("file_path"))
     return files.withColumns(
-        {"dataset": dataset_name("file_path"), "route": F.coalesce(route, F.lit("none"))}
+        {"dataset": dataset_of("file_path", aliases), "route": F.coalesce(route, F.lit("none"))}
     )
 
 
@@ -87,24 +107,25 @@ def feed_file_records(routed: DataFrame, feed: Feed) -> DataFrame:
 def copy_csv_files(routed: DataFrame, folder: str) -> None:
     """Pass each CSV file through, without its empty lines, to ``<file_path>/<output_name>``.
 
-    Files of one dataset differ in their headers, so each keeps an output of its own.
+    Files of one dataset differ in their headers, so each keeps an output of its own. The copies are
+    published together as the next of the folder's ``Versions``, so none outlives its source.
     """
     copies = routed.where((F.col("route") == "csv") & (F.col("file_text") != "")).select(
         F.concat("file_path", F.lit("/"), "dataset", F.lit(CLEANED_SUFFIX)).alias("file_path"),
         F.concat(F.array_join(csv_records("file_text"), "\n"), F.lit("\n")).alias("file_text"),
     )
-    write_files(copies, folder)
+    with Versions(routed.sparkSession, folder).publishing() as version:
+        write_files(copies, version)
 
 
-def clean_files(files: DataFrame, clean_dir: str, strict: bool = False) -> CleanedFolder:
-    """Overwrite the cleaned outputs in ``clean_dir`` and account for every file.
+def clean_files(routed: DataFrame, clean_dir: str) -> CleanedFolder:
+    """Overwrite the cleaned outputs in ``clean_dir`` and account for every routed file.
 
     JSON records are cleaned into one output per feed, and CSV files pass through into ``copied``.
     A file that cannot be used is listed in ``file_report`` and stops nothing.
     """
-    routed = route_files(files, strict)
     *records, account, _ = run_together(
-        files.sparkSession,
+        routed.sparkSession,
         *(
             partial(clean_to_csv, feed_file_records(routed, feed), feed, clean_dir, FILE_ORIGIN)
             for feed in FEEDS
@@ -115,14 +136,24 @@ def clean_files(files: DataFrame, clean_dir: str, strict: bool = False) -> Clean
     return CleanedFolder(account, dict(zip(FEEDS, records)))
 
 
-def snapshot_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Read every file below ``raw_dir`` once, so all outputs see the same files as more land."""
-    return materialize(read_files(spark, raw_dir), "files")
+def snapshot_folder(
+    spark: SparkSession, raw_dir: str, strict: bool = False, aliases: Aliases = None
+) -> DataFrame:
+    """Route every file below ``raw_dir``, and read those that will be used.
+
+    That happens once, so all outputs see the same files as more land. Other files have no text.
+    """
+    routed = route_files(list_files(spark, raw_dir), strict, aliases)
+    route = F.col("route")
+    used = (route == "csv") | ((route == "json") & F.col("dataset").isin(KNOWN_DATASETS))
+    return materialize(with_file_texts(routed, raw_dir, used), "files")
 
 
-def clean_folder(spark: SparkSession, raw_dir: str, clean_dir: str) -> CleanedFolder:
+def clean_folder(
+    spark: SparkSession, raw_dir: str, clean_dir: str, aliases: Aliases = None
+) -> CleanedFolder:
     """Walk ``raw_dir``, subfolders included, and run ``clean_files`` on what is found."""
-    return clean_files(snapshot_folder(spark, raw_dir), clean_dir)
+    return clean_files(snapshot_folder(spark, raw_dir, aliases=aliases), clean_dir)
 
 
 def inventory(files: DataFrame) -> DataFrame:

@@ -8,16 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywatch.operators.dedup import first_per_key
+from countywatch.operators.joins import salted_join
 
 
 def not_stored(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The offered rows whose key is not stored.
+    """The offered rows whose key is not stored, for offers in which no key is frequent.
 
     Only the key is read from the stored table. That table keeps growing, so it is never broadcast.
     """
     return offered.join(stored.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
+def all_not_stored(
+    offered: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: Column | str
+) -> DataFrame:
+    """``not_stored`` for raw rows, of which one key may hold any share. Keys must not be null.
+
+    Only the distinct keys meet the stored ones, and the rows then join the new keys with a salt.
+    """
+    new_keys = not_stored(offered.select(*keys).distinct(), stored, keys)
+    return salted_join(offered, new_keys, keys, spread_by)
+
+
 def new_rows(
     offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Column | str
 ) -> DataFrame:

@@ -76,6 +76,12 @@ def split_column(
     return rows.withColumn(column, split_parts(parts, delimiter)).withColumns(numbered).drop(column)
 
 
+def split_all_parts(rows: DataFrame, column: str, delimiter: str) -> DataFrame:
+    """``split_column`` into every part of any row, and all that ``name_split_columns`` names."""
+    width = max(widest_split(rows, column, delimiter), len(column.split("_")))
+    return split_column(rows, column, delimiter, width)
+
+
 def name_split_columns(rows: DataFrame, column: str) -> DataFrame:
     """Name the first parts of a split after the column's words: ``a_b`` gives ``a`` and ``b``."""
     words = enumerate(column.split("_"), start=1)

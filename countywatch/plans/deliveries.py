@@ -2,48 +2,98 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from countywatch.functions.csv_text import csv_fields, csv_records
 from countywatch.ingest.cleaning import read_cleaned
 from countywatch.ingest.extraction import RESPONSE_ORIGIN
-from countywatch.ingest.landing import FILE_ORIGIN, clean_files, snapshot_folder
+from countywatch.ingest.landing import (
+    FILE_ORIGIN,
+    Aliases,
+    account_for_files,
+    clean_files,
+    snapshot_folder,
+)
+from countywatch.runtime import overwrite_table
 from countywatch.sources.csv_files import FILE_ORDER, read_in_file_order
 from countywatch.sources.feeds import FEEDS, Feed
 from countywatch.sources.json_files import ORIGIN_SCHEMA
-from countywatch.sources.wages import STATEWIDE_HEADER, wages_from_files
+from countywatch.sources.wages import (
+    STATEWIDE_HEADER,
+    YEAR_HEADER,
+    WageTables,
+    has_wage_headers,
+    wages_from_files,
+)
 from countywatch.warehouse.loader import Delivery
 
+log = logging.getLogger(__name__)
+
 
 def folder_delivery(
-    spark: SparkSession, raw_dir: str, clean_dir: str, statewide_header: str = STATEWIDE_HEADER
+    spark: SparkSession,
+    raw_dir: str,
+    clean_dir: str,
+    statewide_header: str = STATEWIDE_HEADER,
+    aliases: Aliases = None,
 ) -> Delivery:
     """Clean a raw folder into ``clean_dir``, and offer its records and wages in path order."""
-    files = snapshot_folder(spark, raw_dir)
-    cleaned = clean_files(files, clean_dir, strict=True)
+    files = snapshot_folder(spark, raw_dir, strict=True, aliases=aliases)
+    cleaned = clean_files(files, clean_dir)
+    write_load_report(files, cleaned.account, clean_dir, statewide_header)
     return Delivery(cleaned.records, wages_from_files(files, statewide_header), FILE_ORIGIN)
 
 
-def extraction_delivery(
-    spark: SparkSession, clean_dir: str, wage_dir: str, statewide_header: str = STATEWIDE_HEADER
-) -> Delivery:
-    """Offer the cleaned CSV files of the daily extraction, with the wage files of a folder."""
+def folder_wages(
+    spark: SparkSession, wage_dir: str, report_dir: str, statewide_header: str = STATEWIDE_HEADER
+) -> WageTables:
+    """The wages in the CSV files of a folder, which are reported on in ``report_dir``."""
+    files = snapshot_folder(spark, wage_dir, strict=True).where(F.col("route") == "csv")
+    write_load_report(files, account_for_files(files), report_dir, statewide_header)
+    return wages_from_files(files, statewide_header)
+
+
+def extraction_delivery(spark: SparkSession, clean_dir: str, wages: WageTables) -> Delivery:
+    """Offer the cleaned CSV files of the daily extraction."""
     origin = StructType.fromDDL(ORIGIN_SCHEMA)
     origin = StructType([origin[name] for name in RESPONSE_ORIGIN])
     cleaned = {feed: read_cleaned(spark, clean_dir, feed, origin) for feed in FEEDS}
-    wages = wages_from_files(snapshot_folder(spark, wage_dir), statewide_header)
     return Delivery(cleaned, wages, RESPONSE_ORIGIN)
 
 
-def csv_delivery(
-    spark: SparkSession,
-    paths: Mapping[Feed, str],
-    wage_dir: str,
-    statewide_header: str = STATEWIDE_HEADER,
-) -> Delivery:
+def csv_delivery(spark: SparkSession, paths: Mapping[Feed, str], wages: WageTables) -> Delivery:
     """Offer cleaned CSV files that carry no record ids, in the order of their lines."""
     cleaned = {feed: read_in_file_order(spark, path) for feed, path in paths.items()}
-    wages = wages_from_files(snapshot_folder(spark, wage_dir), statewide_header)
     return Delivery(cleaned, wages, FILE_ORDER)
+
+
+def write_load_report(
+    files: DataFrame, account: DataFrame, report_dir: str, statewide_header: str
+) -> None:
+    """Write ``load_report``: whether each file is ``used``, ``skipped`` or ``unreadable``, and why.
+
+    A CSV file that is skipped is often a wage file under another header, so that is also logged.
+    """
+    header = csv_fields(F.get(csv_records("file_text"), 0))
+    csv_files = files.where(F.col("route") == "csv").select(
+        "file_path", has_wage_headers(header, statewide_header).alias("has_wages")
+    )
+    outcome, no_wages = F.col("outcome"), f"its header lacks {YEAR_HEADER} or {statewide_header}"
+    reason = (
+        F.when(outcome == "unreadable", "it is empty, or no JSON array of objects")
+        .when(outcome == "ignored", "it is neither CSV nor JSON")
+        .when(outcome == "unknown_dataset", "its name is that of no feed")
+        .when((outcome == "copied") & ~F.col("has_wages").eqNullSafe(True), no_wages)
+    )
+    status = F.when(outcome == "unreadable", outcome).when(reason.isNull(), "used")
+    report = account.join(csv_files, "file_path", "left").select(
+        "file_path", status.otherwise("skipped").alias("status"), reason.alias("reason")
+    )
+    path = f"{report_dir}/load_report"
+    if skipped := overwrite_table(report, path).where(F.col("reason") == no_wages).count():
+        log.warning("%d CSV files are skipped, each because %s; see %s", skipped, no_wages, path)

@@ -14,7 +14,12 @@ from countywatch.functions.paths import dataset_name, extension
 from countywatch.ingest.cleaning import digest
 from countywatch.ingest.extraction import grade_responses, is_good_response
 from countywatch.ingest.landing import feed_file_records, route_files
-from countywatch.operators.reshape import combine_columns, name_split_columns, split_column, stack
+from countywatch.operators.reshape import (
+    combine_columns,
+    name_split_columns,
+    split_all_parts,
+    stack,
+)
 from countywatch.runtime import new_folder
 from countywatch.sources.csv_files import read_csv, write_csv
 from countywatch.sources.feeds import AIR_FEED, FEEDS, LOCATION, WATER_FEED
@@ -73,10 +78,10 @@ def stored_air_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, AIR.schema)
 
 
-def numbered_location_parts(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
-    """Each water record's location, split into numbered columns."""
+def numbered_location_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each water record's location in numbered columns: three, or as many more as any needs."""
     locations = read_water(spark, data_dir).select("record_id", LOCATION)
-    return split_column(locations, LOCATION, ",", width)
+    return split_all_parts(locations, LOCATION, ",")
 
 
 def named_location_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from countywatch.functions.counties import header_county, state_of
 from countywatch.operators.checks import screen
 from countywatch.operators.dedup import first_per_key
-from countywatch.operators.merge import not_stored
+from countywatch.operators.merge import all_not_stored
 from countywatch.operators.reshape import stack
 from countywatch.quality.stored import broken_foreign_keys
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED
@@ -116,7 +116,7 @@ def first_air_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstored_air_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air records whose facility key is not stored yet."""
     keys = read_cleaned_feed(spark, data_dir, AIR_FEED).select(*AIR.key, "record_id")
-    return not_stored(keys, StoredTables(spark, data_dir).read(AIR), AIR.key)
+    return all_not_stored(keys, StoredTables(spark, data_dir).read(AIR), AIR.key, "record_id")
 
 
 def air_county_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.functions.dates import leading_year
-from countywatch.operators.reshape import conform
+from countywatch.operators.reshape import conform, stack
 from countywatch.reports import listings
 from countywatch.reports.filters import LIMIT_RANGE, Filters, first_rows
 from countywatch.reports.statements import run_statement
@@ -31,7 +31,7 @@ from countywatch.warehouse.overview import (
     refresh,
 )
 from countywatch.warehouse.schema import AIR, COUNTIES, OVERVIEW
-from countywatch.warehouse.store import StoredTables, working_copy
+from countywatch.warehouse.store import StoredTables, Warehouse, working_copy
 
 FACILITIES_PER_CITY = """
 SELECT city, count(*) AS facilities
@@ -53,15 +53,15 @@ def stored_air_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return air.select("ai_combined", "achieved_date", leading_year("achieved_date").alias("year"))
 
 
-def pooled_enforcements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored air and water rows in one table."""
-    return enforcements(StoredTables(spark, data_dir))
+def pooled_enforcements(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """The stored air and water rows in one table, or those of one year."""
+    return enforcements(StoredTables(spark, data_dir), year)
 
 
-def named_enforcements(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_enforcements(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The same with each row's county name, which is null if its id is null or unknown."""
     counties = StoredTables(spark, data_dir).read(COUNTIES)
-    named = with_county_name(pooled_enforcements(spark, data_dir), counties)
+    named = with_county_name(pooled_enforcements(spark, data_dir, year), counties)
     return named.select("source", "ai_combined", "county", "year")
 
 
@@ -77,7 +77,7 @@ def enforcements_in_county(spark: SparkSession, data_dir: str, county: str = "o_
 
 def enforcements_in_year(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """The rows that a year filter passes."""
-    return Filters(year=year).apply(named_enforcements(spark, data_dir))
+    return Filters(year=year).apply(named_enforcements(spark, data_dir, year))
 
 
 def enforcements_from_source(
@@ -91,7 +91,7 @@ def enforcements_passing_filters(
     spark: SparkSession, data_dir: str, filters: Filters = Filters("wick", None, "air")
 ) -> DataFrame:
     """The rows that pass all filters that are given."""
-    return filters.apply(named_enforcements(spark, data_dir))
+    return filters.apply(named_enforcements(spark, data_dir, filters.year))
 
 
 def sorted_enforcements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +133,16 @@ def computed_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def available_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overview that reports answer from: the stored one if it exists, else the live one."""
-    return current_overview(StoredTables(spark, data_dir))
+    """The overview that reports answer from: live before a refresh, and stored after it.
+
+    The refreshed warehouse has no other table, so the second half cannot have been computed live.
+    """
+    tables, refreshed = StoredTables(spark, data_dir), Warehouse(spark, new_folder(spark, "served"))
+    refresh(refreshed, tables)
+    return stack(
+        current_overview(store).withColumn("is_stored", F.lit(store.has(OVERVIEW)))
+        for store in (tables, refreshed)
+    )
 
 
 def catalog_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +159,16 @@ def database_overview(spark: SparkSession, data_dir: str, url: str | None = None
     return live_overview(database)
 
 
+def sample_county_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county report for the names that contain ``or``."""
+    return listings.list_counties(spark, data_dir, name="or")
+
+
+def sample_overview_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview report for a search with a wildcard: an ``o``, and somewhere later an ``e``."""
+    return listings.overview_report(spark, data_dir, county="o%e")
+
+
 def unfiltered_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview report for all counties and years, with the largest limit allowed."""
     return listings.overview(StoredTables(spark, data_dir), limit=LIMIT_RANGE[1])

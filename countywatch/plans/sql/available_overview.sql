@@ -1 +1 @@
-SELECT * FROM {{refresh_overview}}
+SELECT *, unnest([false, true]) AS is_stored FROM {{refresh_overview}}

@@ -1,3 +1,10 @@
-SELECT record_id, parts[1] AS city_state_zip_1, parts[2] AS city_state_zip_2,
-       parts[3] AS city_state_zip_3, parts[4] AS city_state_zip_4, parts[5] AS city_state_zip_5
-FROM (SELECT record_id, string_split(city_state_zip, ',') AS parts FROM water_feed)
+PIVOT (
+    SELECT record_id, 'city_state_zip_' || generate_subscripts(parts, 1) AS name, unnest(parts) AS part
+    FROM (SELECT record_id, coalesce(string_split(city_state_zip, ','), [NULL]) AS parts FROM water_feed)
+)
+ON name IN (
+    SELECT 'city_state_zip_' || unnest(generate_series(1, greatest(3, width)))
+    FROM (SELECT max(len(string_split(city_state_zip, ','))) AS width FROM water_feed)
+)
+USING any_value(part)
+GROUP BY record_id

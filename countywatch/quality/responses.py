@@ -9,16 +9,13 @@ from countywatch.functions.json_text import key_types, object_texts
 from countywatch.ingest.extraction import grade_responses, is_good_response
 from countywatch.operators.ordered import collapse_runs
 from countywatch.operators.reshape import stack
-from countywatch.runtime import materialize
+from countywatch.runtime import materialize, parallelism
 from countywatch.sources.feeds import FEEDS, KNOWN_DATASETS, Feed
 from countywatch.sources.json_files import document_records
 from countywatch.sources.tables import read_responses
 
 OUTCOMES = ("no_connection", "bad_status", "unreadable", "good")
 
-# The records of a larger body are dealt out to all tasks before their keys are examined.
-LARGE_BODY_BYTES = 2**20
-
 
 def endpoint_status(responses: DataFrame) -> DataFrame:
     """Per endpoint, its responses by outcome, its last good one, and whether that is the last."""
@@ -38,10 +35,9 @@ def endpoint_status(responses: DataFrame) -> DataFrame:
 
 def observed_schema(responses: DataFrame) -> DataFrame:
     """Per dataset, every key and JSON type that good responses hold, and whether it is declared."""
-    is_large = F.octet_length("body") > LARGE_BODY_BYTES
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    records = _record_texts(responses.where(~is_large)).unionByName(
-        _record_texts(responses.where(is_large)).repartition(cores, "response_id", "position")
+    # One body may hold a large share of all records, so they are dealt out first.
+    records = _record_texts(responses).repartition(
+        parallelism(responses.sparkSession), "response_id", "position"
     )
     # One null entry per record counts the records in the same pass, those without keys included.
     entries = F.array_append(key_types("record"), None)

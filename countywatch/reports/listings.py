@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywatch.reports.filters import DEFAULT_COUNTY_LIMIT, DEFAULT_LIMIT, Filters, first_rows
-from countywatch.warehouse.overview import add_up, combine, counts_by_source, named_wages
+from countywatch.warehouse.overview import add_up, counts_by_source, current_overview, named_wages
 from countywatch.warehouse.schema import COUNTIES, OVERVIEW
 from countywatch.warehouse.store import Store, StoredTables
 
@@ -37,7 +37,7 @@ def summary(
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """Enforcement counts per county and year. The source filter applies before counting."""
-    rows = add_up(Filters(county, year, source).apply(counts_by_source(store)))
+    rows = add_up(Filters(county, year, source).apply(counts_by_source(store, year)))
     narrowed = rows.withColumn("total_enforcements", F.col("total_enforcements").cast("int"))
     return first_rows(narrowed, SUMMARY_ORDER, limit)
 
@@ -45,16 +45,11 @@ def summary(
 def overview(
     store: Store, county: str | None = None, year: int | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """Counts beside wages, from the overview table if there is one and computed live if not.
+    """Counts beside wages, from the overview table if it can be read and computed live if not.
 
     ``item_count`` is the number of rows returned.
     """
-    filters = Filters(county, year)
-    if store.has(OVERVIEW):
-        rows = filters.apply(store.read(OVERVIEW))
-    else:
-        # Spark cannot push a filter on the merged keys through a full outer join by itself.
-        rows = combine(filters.apply(named_wages(store)), filters.apply(counts_by_source(store)))
+    rows = current_overview(store, Filters(county, year).apply, year)
     item_count = F.count("*").over(Window.partitionBy()).cast("int")
     return first_rows(rows, OVERVIEW_ORDER, limit).select(
         "position", *OVERVIEW.columns, item_count.alias("item_count")
@@ -72,9 +67,9 @@ def envelope(report: DataFrame) -> DataFrame:
 
 
 def list_counties(
-    spark: SparkSession, data_dir: str, name: str | None = "or", limit: int = DEFAULT_COUNTY_LIMIT
+    spark: SparkSession, data_dir: str, name: str | None = None, limit: int = DEFAULT_COUNTY_LIMIT
 ) -> DataFrame:
-    """The county report over the stored tables; by default a search for ``or``."""
+    """The county report over the stored tables."""
     return counties(StoredTables(spark, data_dir), name, limit)
 
 
@@ -104,9 +99,9 @@ def enforcement_summary(
 def overview_report(
     spark: SparkSession,
     data_dir: str,
-    county: str | None = "o%e",
+    county: str | None = None,
     year: int | None = None,
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The overview report over the stored tables; by default a search for ``o%e``."""
+    """The overview report over the stored tables."""
     return overview(StoredTables(spark, data_dir), county, year, limit)

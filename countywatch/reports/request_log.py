@@ -59,30 +59,20 @@ def accept_requests(log: DataFrame, report: str, refused_path: str | None = None
 def overview_replies(requests: DataFrame, store: Store) -> DataFrame:
     """Per request, its overview rows as the array ``items``, and their ``item_count``."""
     rows = materialize(current_overview(store), "overview")
-    ranked = _ranked_answers(requests, rows, QUESTION, OVERVIEW_ORDER)
-    entries = F.collect_list(F.struct("position", F.struct(*OVERVIEW.columns).alias("item")))
-    answers = ranked.groupBy(*QUESTION).agg(F.sort_array(entries)["item"].alias("items"))
-    items = F.slice(F.coalesce("items", F.array()), 1, "row_limit")
-    return (
-        salted_join(requests, answers, QUESTION, "request_id", "left")
-        .select("request_id", items.alias("items"))
-        .withColumn("item_count", F.array_size("items"))
-    )
+    replies = _replies(requests, rows, QUESTION, OVERVIEW_ORDER, F.struct(*OVERVIEW.columns))
+    return replies.withColumn("item_count", F.array_size("items"))
 
 
 def summary_replies(requests: DataFrame, store: Store) -> DataFrame:
     """Per request, its rows of the enforcement report, each with its ``position``."""
     counts = counts_by_source(store).withColumn("source_filter", _or_any("source", ANY_TEXT))
     rows = materialize(add_up(counts, "source_filter"), "counts")
-    answers = _ranked_answers(requests, rows, SUMMARY_QUESTION, SUMMARY_ORDER)
-    replies = salted_join(requests, answers, SUMMARY_QUESTION, "request_id")
-    return replies.where(F.col("position") <= F.col("row_limit")).select(
-        "request_id",
-        "position",
-        "county",
-        "year",
-        F.col("total_enforcements").cast("int"),
-        "source",
+    total = F.col("total_enforcements").cast("int").alias("total_enforcements")
+    item = F.struct("county", "year", total, "source")
+    return (
+        _replies(requests, rows, SUMMARY_QUESTION, SUMMARY_ORDER, item)
+        .select("request_id", F.posexplode("items").alias("index", "item"))
+        .select("request_id", (F.col("index") + 1).alias("position"), "item.*")
     )
 
 
@@ -100,6 +90,25 @@ def first_wage_replies(requests: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def _replies(
+    requests: DataFrame,
+    rows: DataFrame,
+    question: Sequence[str],
+    order: Sequence[str],
+    item: Column,
+) -> DataFrame:
+    """Per request, its ``items``: the one array of its question, cut to its own limit."""
+    entries = F.collect_list(F.struct("position", item.alias("item")))
+    answers = (
+        _ranked_answers(requests, rows, question, order)
+        .groupBy(*question)
+        .agg(F.sort_array(entries)["item"].alias("items"))
+    )
+    return salted_join(requests, answers, question, "request_id", "left").select(
+        "request_id", F.slice(F.coalesce("items", F.array()), 1, "row_limit").alias("items")
+    )
+
+
 def _ranked_answers(
     requests: DataFrame, rows: DataFrame, question: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

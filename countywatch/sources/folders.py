@@ -13,9 +13,10 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countywatch.runtime import parallelism
 from countywatch.sources import storage
 
 ENTRY_SCHEMA = "path string, is_folder boolean, size bigint, modified_micros bigint"
@@ -53,9 +54,16 @@ def list_files(spark: SparkSession, folder: str, shared_levels: int = 2) -> Data
     )
 
 
-def read_files(spark: SparkSession, folder: str, shared_levels: int = 2) -> DataFrame:
-    """The rows of ``list_files`` with each file's UTF-8 content as ``file_text``."""
-    file_system, root = open_folder(spark, folder)
+def read_files(
+    spark: SparkSession, folder: str, shared_levels: int = 2, wanted: Column | bool = True
+) -> DataFrame:
+    """The rows of ``list_files``, ``with_file_texts``."""
+    return with_file_texts(list_files(spark, folder, shared_levels), folder, wanted)
+
+
+def with_file_texts(listing: DataFrame, folder: str, wanted: Column | bool = True) -> DataFrame:
+    """Add each file's UTF-8 content as ``file_text``. Only ``wanted`` files are opened."""
+    file_system, root = open_folder(listing.sparkSession, folder)
     batch_bytes = 32 * 2**20
 
     def read_text(path: str) -> str:
@@ -69,13 +77,17 @@ def read_files(spark: SparkSession, folder: str, shared_levels: int = 2) -> Data
                 held += size
                 if held >= batch_bytes or end == batch.num_rows:
                     files = batch.slice(start, end - start)
-                    texts = [read_text(path) for path in files["file_path"].to_pylist()]
+                    texts = [
+                        read_text(file["file_path"]) if file["wanted"] else None
+                        for file in files.select(["file_path", "wanted"]).to_pylist()
+                    ]
                     yield files.append_column("file_text", pa.array(texts, pa.string()))
                     start, held = end, 0
 
-    listing = list_files(spark, folder, shared_levels)
-    balanced = listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return balanced.mapInArrow(add_text, f"{listing.schema.toDDL()}, file_text string")
+    marked = listing.withColumn("wanted", F.lit(wanted))
+    balanced = marked.repartition(parallelism(listing.sparkSession), "file_path")
+    files = balanced.mapInArrow(add_text, f"{marked.schema.toDDL()}, file_text string")
+    return files.drop("wanted")
 
 
 def write_files(files: DataFrame, folder: str) -> None:

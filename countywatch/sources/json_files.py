@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,7 +40,7 @@ def write_raw_json(responses: DataFrame, raw_dir: str) -> None:
     )
     origin = F.to_json(F.struct("response_id", "position", "dataset", "url"))
     line = F.concat(F.lit('{"record":'), "record", F.lit(","), F.substr(origin, F.lit(2)))
-    lines = records.select(line, F.url_encode("dataset").alias("feed"))
+    lines = records.select(line, _folder_name(F.col("dataset")).alias("feed"))
     lines.write.partitionBy("feed").mode("overwrite").options(
         partitionOverwriteMode="static"
     ).text(raw_dir)
@@ -53,10 +53,16 @@ def read_raw_json(
     schema = StructType.fromDDL(ORIGIN_SCHEMA).add("record", record).add("feed", "string")
     lines = spark.read.json(raw_dir, schema, mode="FAILFAST")
     if dataset is not None:
-        lines = lines.where(F.col("feed") == F.url_encode(F.lit(dataset)))
+        lines = lines.where(F.col("feed") == _folder_name(F.lit(dataset)))
     return _with_nested_fields(lines.select("*", "record.*").drop("record", "feed"))
 
 
+def _folder_name(dataset: Column) -> Column:
+    """A short name that any file system takes, whatever the dataset is called."""
+    slug = F.left(F.regexp_replace(dataset, "[^A-Za-z0-9_]+", "_"), F.lit(40))
+    return F.concat(slug, F.lit("-"), F.left(F.sha2(dataset, 256), F.lit(16)))
+
+
 def _with_nested_fields(records: DataFrame) -> DataFrame:
     """Parse ``documents`` apart from the record, so that a wrong type there only nulls it."""
     if DOCUMENTS not in records.columns:

@@ -6,17 +6,15 @@ delivery to be complete before the next one is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from countywatch.sources import storage
+from countywatch.runtime import new_part
 from countywatch.sources.endpoints import RESPONSE_SCHEMA
-from countywatch.sources.feeds import KNOWN_DATASETS, Feed
-
-FEED_FILE_NAMES = [f"{dataset}.json" for dataset in KNOWN_DATASETS]
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from countywatch.sources.feeds import Feed
+from countywatch.sources.folders import list_files, with_file_texts
+from countywatch.sources.tables import read_or_empty
 
 
 def feed_stream(
@@ -33,18 +31,18 @@ def response_stream(
     return _reader(spark, RESPONSE_SCHEMA, files_per_batch).parquet(folder)
 
 
-def feed_file_stream(
-    spark: SparkSession, raw_dir: str, files_per_batch: int | None = None
+def landed_file_stream(
+    spark: SparkSession, raw_dir: str, log_dir: str, wanted: Column
 ) -> DataFrame:
-    """``file_path`` and ``file_text`` of the feeds' JSON files, as they land below ``raw_dir``."""
-    root = storage.qualified(spark, raw_dir)
-    files = _reader(spark, BINARY_FILE_SCHEMA, files_per_batch).load(
-        root, format="binaryFile", pathGlobFilter="{" + ",".join(FEED_FILE_NAMES) + "}"
-    )
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+    """``file_path`` and ``file_text`` of the ``wanted`` files that have landed below ``raw_dir``.
+
+    Spark's own file stream skips empty files and hidden folders. So this call walks the folder and
+    adds the new paths to a log, and the stream follows that log and reads the files it names.
+    """
+    listing = list_files(spark, raw_dir).where(wanted)
+    logged = read_or_empty(spark, log_dir, listing.schema, recursiveFileLookup=True)
+    listing.join(logged, "file_path", "left_anti").write.parquet(f"{log_dir}/{new_part()}")
+    return with_file_texts(_reader(spark, listing.schema, None).parquet(log_dir), raw_dir)
 
 
 def _reader(

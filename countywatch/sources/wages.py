@@ -11,6 +11,7 @@ from countywatch.functions.csv_text import csv_fields, csv_records
 from countywatch.functions.dates import exact_year
 from countywatch.functions.text import grouped_integer, quoted
 from countywatch.operators.reshape import columns_after, with_costly_columns
+from countywatch.runtime import parallelism
 
 # The fixed headers of a wage file. Every header after the statewide one names a county.
 DATE_HEADER = "Date created"
@@ -57,6 +58,11 @@ def wages_from_sheet(sheet: DataFrame) -> WageTables:
     return _long_form(one_row.select(headers.alias("headers")), wide)
 
 
+def has_wage_headers(names: Column | str, statewide_header: str = STATEWIDE_HEADER) -> Column:
+    """Whether a CSV file with these header ``names`` is a wage file."""
+    return F.array_contains(names, YEAR_HEADER) & F.array_contains(names, statewide_header)
+
+
 def wages_from_files(files: DataFrame, statewide_header: str = STATEWIDE_HEADER) -> WageTables:
     """Reshape the wage files among ``files`` (``file_path``, ``file_text``).
 
@@ -77,26 +83,26 @@ def wages_from_files(files: DataFrame, statewide_header: str = STATEWIDE_HEADER)
     wage_files = (
         csv_files.transform(with_costly_columns, {"records": csv_records("file_text")})
         .transform(with_costly_columns, {"names": csv_fields(F.get("records", 0))})
-        .where(F.array_contains("names", YEAR_HEADER) & F.array_contains("names", statewide_header))
-        .withColumn("headers", county_part("names"))
+        .where(has_wage_headers("names", statewide_header))
     )
     records = F.posexplode("records").alias("record_no", "record")
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    headers = county_part("names").alias("headers")
+    share = F.floor(F.col("record_no") / LINES_PER_SHARE)
     wide = (
-        wage_files.select("file_path", "names", "headers", records)
+        wage_files.select("file_path", "names", records)
         .where("record_no > 0")
-        .repartition(cores, "file_path", F.floor(F.col("record_no") / LINES_PER_SHARE))
+        .repartition(parallelism(files.sparkSession), "file_path", share)
         .transform(with_costly_columns, {"fields": csv_fields("record")})
         .select(
             F.struct("file_path", "record_no").alias("line"),
             exact_year(cell(YEAR_HEADER)).alias("year"),
             cell(statewide_header).alias("statewide"),
             cell(DATE_HEADER).alias("date_created"),
-            "headers",
+            headers,
             county_part("fields").alias("figures"),
         )
     )
-    return _long_form(wage_files.select("headers"), wide)
+    return _long_form(wage_files.select(headers), wide)
 
 
 def _long_form(header_rows: DataFrame, wide: DataFrame) -> WageTables:

@@ -1,11 +1,12 @@
 """New air actions, and the alerts they raise.
 
 The feed repeats an action years after its first delivery, so no watermark could ever forget one.
-The actions seen so far are kept in a table rather than in the executors' memory.
+The actions seen so far are kept in a ``StateTable`` rather than in the executors' memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,18 +15,20 @@ from pyspark.sql import functions as F
 from countywatch.analytics.units import ACTION_KEY, with_action_key
 from countywatch.functions.dates import day_of
 from countywatch.operators.checks import missing, screen
-from countywatch.operators.merge import new_rows
-from countywatch.runtime import overwrite_table, run_together
+from countywatch.operators.dedup import first_per_key
+from countywatch.runtime import materialize, run_together
 from countywatch.streaming.batches import BatchTable, drain_batches
+from countywatch.streaming.state import StateTable
 
 ACTION_KEY_SCHEMA = "ai string, code string, action_date date"
 ANNOUNCEMENT_SCHEMA = (
     f"{ACTION_KEY_SCHEMA}, record_id bigint, county string, fetch_day date, delay_days int"
 )
+ARRIVAL_SCHEMA = "ai string, day date, actions bigint"
 ALERT_SCHEMA = "ai string, alert_day date, alert_no int, recent_actions bigint"
 
 
-def announce_actions(air: DataFrame, output_dir: str) -> DataFrame:
+def announce_actions(air: DataFrame, output_dir: str, buckets: int | None = None) -> DataFrame:
     """Append each action of a stream in ``record_id`` order to ``actions``, exactly once.
 
     Records without an id, a code or a date go to ``quarantine``. Returns all announcements.
@@ -41,11 +44,14 @@ def announce_actions(air: DataFrame, output_dir: str) -> DataFrame:
         offered = accepted.select(
             *ACTION_KEY, "record_id", "county", day_of("fetched_at").alias("fetch_day")
         )
-        fresh = new_rows(offered, announced.read(before=batch_id), ACTION_KEY, "record_id")
+        seen = StateTable(
+            spark, f"{output_dir}/seen", ACTION_KEY_SCHEMA, ACTION_KEY, batch_id, buckets
+        )
+        fresh = seen.unknown(first_per_key(offered, ACTION_KEY, "record_id"))
         timed = fresh.withColumn("delay_days", F.datediff("fetch_day", "action_date"))
         run_together(
             spark,
-            partial(announced.write, timed, batch_id),
+            lambda: seen.append(announced.write(timed, batch_id)),
             partial(quarantine.write, rejected, batch_id),
         )
 
@@ -56,7 +62,7 @@ def announce_actions(air: DataFrame, output_dir: str) -> DataFrame:
 def repeat_alerts(
     arrivals: DataFrame, min_actions: int = 3, window_days: int = 90, pause_days: int = 365
 ) -> DataFrame:
-    """The alerts raised by ``arrivals``, which holds the ``ai`` and ``day`` of each new action.
+    """The alerts raised by ``arrivals``, the number of new ``actions`` per ``ai`` and ``day``.
 
     A day raises one if the ``window_days`` ending with it brought at least ``min_actions``, and
     the facility's previous alert lies more than ``pause_days`` back. As each alert depends on the
@@ -65,8 +71,8 @@ def repeat_alerts(
     recent = Window.partitionBy("ai").orderBy(F.unix_date("day")).rangeBetween(1 - window_days, 0)
     busy_days = (
         arrivals.groupBy("ai", "day")
-        .count()
-        .withColumn("recent_actions", F.sum("count").over(recent))
+        .agg(F.sum("actions").alias("actions"))
+        .withColumn("recent_actions", F.sum("actions").over(recent))
         .where(F.col("recent_actions") >= min_actions)
         .groupBy("ai")
         .agg(F.sort_array(F.collect_list(F.struct("day", "recent_actions"))).alias("days"))
@@ -85,24 +91,31 @@ def repeat_alerts(
     )
 
 
-def raise_repeat_alerts(air: DataFrame, output_dir: str) -> DataFrame:
-    """Keep ``alerts`` current from a stream in ``fetched_at`` order, and return that table.
+def raise_repeat_alerts(air: DataFrame, output_dir: str, buckets: int | None = None) -> DataFrame:
+    """Keep the table ``alerts`` current from a stream in ``fetched_at`` order, and return it.
 
-    Only facilities with a new action are looked at again. An alert goes to ``alert_updates`` at
-    once, and is updated there if a later batch brings more actions of the same day.
+    Only facilities with a new action are looked at again. An alert is published at once, and is
+    updated if a later batch brings more actions of the same day.
     """
     spark = air.sparkSession
-    seen = BatchTable(spark, f"{output_dir}/arrivals", f"{ACTION_KEY_SCHEMA}, day date")
-    updates = BatchTable(spark, f"{output_dir}/alert_updates", ALERT_SCHEMA)
+
+    def table(name: str, schema: str, keys: Sequence[str], batch_id: int | None) -> StateTable:
+        return StateTable(spark, f"{output_dir}/{name}", schema, keys, batch_id, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.read(before=batch_id)
-        fresh = seen.write(new_rows(batch, earlier, ACTION_KEY, "day"), batch_id)
-        touched = fresh.groupBy("ai").agg(F.min("day").alias("since"))
-        alerts = repeat_alerts(earlier.join(touched, "ai", "left_semi").unionByName(fresh))
-        changed = alerts.join(touched, "ai").where(F.col("alert_day") >= F.col("since"))
-        updates.write(changed, batch_id)
+        seen = table("seen", ACTION_KEY_SCHEMA, ACTION_KEY, batch_id)
+        arrivals = table("arrivals", ARRIVAL_SCHEMA, ["ai"], batch_id)
+        alerts = table("alerts", ALERT_SCHEMA, ["ai"], batch_id)
+        fresh = materialize(seen.unknown(first_per_key(batch, ACTION_KEY, "day")), "actions")
+        counted = fresh.groupBy("ai", "day").agg(F.count("*").alias("actions"))
+        raised = repeat_alerts(arrivals.matching(fresh).unionByName(counted))
+        run_together(
+            spark,
+            partial(seen.append, fresh),
+            partial(arrivals.append, counted),
+            lambda: alerts.replace(materialize(raised, "alerts")),
+        )
 
     deliveries = with_action_key(air).select(*ACTION_KEY, day_of("fetched_at").alias("day"))
     drain_batches(deliveries.dropna(), handle, f"{output_dir}/checkpoint")
-    return overwrite_table(updates.latest(["ai", "alert_day"]), f"{output_dir}/alerts")
+    return table("alerts", ALERT_SCHEMA, ["ai"], None).read()

@@ -2,20 +2,18 @@
 
 The feeds are delivered daily, so a job processes whatever has arrived and returns; the next run
 resumes from its checkpoint. Spark may hand over the last batch again after a stop. Every batch
-therefore writes to a folder of its own and reads only those of earlier batches, which makes a
+therefore writes to a folder of its own and reads only what earlier batches left, which makes a
 replay produce the same rows in the same place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from countywatch.operators.dedup import last_per_key
 from countywatch.operators.reshape import conform
 from countywatch.runtime import overwrite_table
 from countywatch.sources.tables import read_or_empty
@@ -36,28 +34,15 @@ class BatchTable:
         typed = conform(rows, self.schema, required=self.schema.names)
         return overwrite_table(typed, f"{self.path}/{BATCH}={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
-        return self._with_batch(before).drop(BATCH)
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        schema = StructType([*self.schema, StructField(BATCH, LongType())])
+        return read_or_empty(self.spark, self.path, schema).drop(BATCH)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
         return read_or_empty(self.spark, f"{self.path}/{BATCH}={batch_id}", self.schema)
 
-    def latest(
-        self, keys: Sequence[str], before: int | None = None, among: DataFrame | None = None
-    ) -> DataFrame:
-        """Taking the table as a log of updates, each key's last row; ``among`` narrows the keys."""
-        updates = self._with_batch(before)
-        if among is not None:
-            updates = updates.join(among.select(*keys).distinct(), list(keys), "left_semi")
-        return last_per_key(updates, keys, BATCH).drop(BATCH)
-
-    def _with_batch(self, before: int | None) -> DataFrame:
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        rows = read_or_empty(self.spark, self.path, schema)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
-
 
 def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countywatch.analytics.units import CASE_KEY
 from countywatch.functions.dates import leading_date
 from countywatch.operators.ordered import collapse_runs
-from countywatch.runtime import materialize, overwrite_table
+from countywatch.runtime import materialize
 from countywatch.streaming.batches import BatchTable, drain_batches
+from countywatch.streaming.state import StateTable
 
 STATUS_SCHEMA = (
     f"{CASE_KEY} string, status string, closed_date date, last_record_id bigint, program string, "
@@ -57,17 +60,20 @@ def fold_statuses(statuses: DataFrame) -> DataFrame:
     )
 
 
-def track_cases(water: DataFrame, output_dir: str) -> DataFrame:
+def track_cases(water: DataFrame, output_dir: str, buckets: int | None = None) -> DataFrame:
     """Keep one row per case in ``cases``, from a stream in ``record_id`` order, and return it.
 
-    A batch writes only the cases it touches, to ``case_updates``. No case is ever forgotten.
+    A batch rewrites only the buckets of the cases it touches, and lists those cases in
+    ``case_updates`` for whoever follows the changes. No case is ever forgotten.
     """
-    updates = BatchTable(water.sparkSession, f"{output_dir}/case_updates", STATUS_SCHEMA)
+    spark = water.sparkSession
+    updates = BatchTable(spark, f"{output_dir}/case_updates", STATUS_SCHEMA)
+    table = partial(StateTable, spark, f"{output_dir}/cases", STATUS_SCHEMA, [CASE_KEY])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = updates.latest([CASE_KEY], before=batch_id, among=batch)
-        statuses = materialize(batch.unionByName(earlier), "statuses")
-        updates.write(fold_statuses(statuses), batch_id)
+        cases = table(batch_id, buckets)
+        statuses = materialize(batch.unionByName(cases.matching(batch)), "statuses")
+        cases.replace(updates.write(fold_statuses(statuses), batch_id))
 
     drain_batches(as_statuses(water), handle, f"{output_dir}/checkpoint")
-    return overwrite_table(updates.latest([CASE_KEY]), f"{output_dir}/cases")
+    return table().read()

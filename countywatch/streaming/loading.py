@@ -9,34 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countywatch.functions.paths import file_name
 from countywatch.ingest.cleaning import clean_records, cleaned_schema
 from countywatch.ingest.landing import (
     FILE_ORIGIN,
+    Aliases,
     account_for_files,
     feed_file_records,
+    is_feed_file,
     route_files,
 )
-from countywatch.runtime import (
-    cached,
-    overwrite_table,
-    parallelism,
-    run_together,
-    session_settings,
-    spread,
-)
+from countywatch.runtime import cached, run_together, spread
 from countywatch.sources.feeds import FEEDS, Feed
-from countywatch.sources.folders import list_files
-from countywatch.sources.streams import FEED_FILE_NAMES, feed_file_stream
+from countywatch.sources.streams import landed_file_stream
 from countywatch.streaming.batches import BatchTable, drain_batches
 from countywatch.warehouse.loader import Loader
-from countywatch.warehouse.overview import refresh
+from countywatch.warehouse.overview import refresh, refresh_incrementally
 from countywatch.warehouse.profiles import CORRECTED, Profile
 from countywatch.warehouse.schema import OVERVIEW
 from countywatch.warehouse.store import Warehouse
 
 
-def clean_arriving_files(files: DataFrame, output_dir: str) -> dict[Feed, DataFrame]:
+def clean_arriving_files(
+    files: DataFrame, output_dir: str, aliases: Aliases = None
+) -> dict[Feed, DataFrame]:
     """Clean a stream of ``file_path`` and ``file_text``, each file exactly once.
 
     Records are appended to a table per dataset, and the paths of feed files that are no JSON array
@@ -53,7 +48,8 @@ def clean_arriving_files(files: DataFrame, output_dir: str) -> dict[Feed, DataFr
     unreadable = BatchTable(spark, f"{output_dir}/unreadable", "file_path string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(route_files(spread(batch, "file_path"), strict=True)) as routed:
+        routed = route_files(spread(batch, "file_path"), strict=True, aliases=aliases)
+        with cached(routed):
             results = {
                 table: clean_records(feed_file_records(routed, feed), feed, FILE_ORIGIN)
                 for feed, table in outputs.items()
@@ -66,28 +62,12 @@ def clean_arriving_files(files: DataFrame, output_dir: str) -> dict[Feed, DataFr
     return {feed: table.read() for feed, table in outputs.items()}
 
 
-def clean_new_files(spark: SparkSession, raw_dir: str, output_dir: str) -> dict[Feed, DataFrame]:
-    """Run ``clean_arriving_files`` on what has landed below ``raw_dir`` since the last run.
-
-    Spark keeps empty files, and those in hidden folders, from a stream. Such feed files are listed
-    in ``unseen_files``.
-    """
-    unseen = list_files(spark, raw_dir).where(
-        file_name("file_path").isin(FEED_FILE_NAMES)
-        & ((F.col("size") == 0) | F.col("file_path").rlike("(^|/)[_.]"))
-    )
-    # By default Spark spends a task on listing each file, and counts each as at least 4 MB.
-    many_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
-        "spark.sql.files.openCostInBytes": "128k",
-    }
-    with session_settings(spark, many_small_files):
-        cleaned, _ = run_together(
-            spark,
-            partial(clean_arriving_files, feed_file_stream(spark, raw_dir), output_dir),
-            partial(overwrite_table, unseen, f"{output_dir}/unseen_files"),
-        )
-    return cleaned
+def clean_new_files(
+    spark: SparkSession, raw_dir: str, output_dir: str, aliases: Aliases = None
+) -> dict[Feed, DataFrame]:
+    """Run ``clean_arriving_files`` on the feed files that have landed since the last run."""
+    files = landed_file_stream(spark, raw_dir, f"{output_dir}/landed", is_feed_file(aliases))
+    return clean_arriving_files(files, output_dir, aliases)
 
 
 def load_arriving_records(
@@ -100,7 +80,8 @@ def load_arriving_records(
 
     The warehouse's tables are the only state: a replayed batch finds its keys stored, and no record
     is too late to count. One query reads all feeds, so there is one writer. ``name`` labels its
-    checkpoint and its loads. Returns the overview.
+    checkpoint and its loads. In a bucketed warehouse no batch shuffles a stored row, and each
+    counts only the rows that it added. Returns the overview.
     """
     side_by_side = [
         records.select(F.struct("*").alias(feed.source)) for feed, records in streams.items()
@@ -113,8 +94,9 @@ def load_arriving_records(
             own = batch.where(F.isnotnull(feed.source)).select(f"{feed.source}.*")
             loader.load_feed(clean_records(own, feed), feed)
 
-        run_together(warehouse.spark, *(partial(load, feed) for feed in streams))
-        refresh(warehouse)
+        with cached(batch):
+            run_together(warehouse.spark, *(partial(load, feed) for feed in streams))
+        refresh_incrementally(warehouse)
 
     warehouse.create_tables()
     pooled = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), side_by_side)

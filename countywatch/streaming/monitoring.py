@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywatch.functions.counties import county_key
 from countywatch.functions.dates import day_of, leading_date
-from countywatch.operators.dedup import thin_out
+from countywatch.operators.dedup import first_per_key, thin_out
 from countywatch.operators.ordered import collapse_runs
-from countywatch.runtime import overwrite_table
 from countywatch.sources.endpoints import OK
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED, Feed, pool_feeds
 from countywatch.sources.tables import read_or_empty
 from countywatch.streaming.batches import BatchTable, drain, drain_batches
+from countywatch.streaming.state import StateTable
 
 STALE_DAYS = 90
 SECONDS_PER_DAY = 86_400
@@ -46,11 +48,20 @@ def monitor_deliveries(air: DataFrame, water: DataFrame, output_dir: str) -> Dat
     There is no watermark, so no record is dropped as late. The state holds one row per county and
     week, whatever the volume.
     """
-    counts = delivery_counts(pool_feeds(air, water))
-    updates = BatchTable(air.sparkSession, f"{output_dir}/window_updates", counts.schema)
-    drain_batches(counts, updates.write, f"{output_dir}/checkpoint", output_mode="update")
-    current = updates.latest(["source", "county", "window_start"])
-    return overwrite_table(current, f"{output_dir}/windows")
+    spark, counts = air.sparkSession, delivery_counts(pool_feeds(air, water))
+    schema, keys = counts.schema.toNullable().toDDL(), ["window_start"]
+    updates = BatchTable(spark, f"{output_dir}/window_updates", schema)
+    table = partial(StateTable, spark, f"{output_dir}/windows", schema, keys)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows, changed = table(batch_id), updates.write(batch, batch_id)
+        both = changed.withColumn("age", F.lit(0)).unionByName(
+            windows.matching(changed).withColumn("age", F.lit(1))
+        )
+        windows.replace(first_per_key(both, ["source", "county", *keys], "age"))
+
+    drain_batches(counts, handle, f"{output_dir}/checkpoint", output_mode="update")
+    return table().read()
 
 
 def match_sightings(
@@ -122,15 +133,17 @@ def detect_outages(responses: DataFrame, output_dir: str, min_failures: int = 2)
 
     Every batch carries all unfinished runs forward, so it reads only the batch before it.
     """
-    updates = BatchTable(responses.sparkSession, f"{output_dir}/failure_runs", FAILURE_RUN_SCHEMA)
+    spark, keys = responses.sparkSession, ["first_response_id"]
+    updates = BatchTable(spark, f"{output_dir}/failure_runs", FAILURE_RUN_SCHEMA)
+    outages = partial(StateTable, spark, f"{output_dir}/outages", FAILURE_RUN_SCHEMA, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         unfinished = updates.read_batch(batch_id - 1).where(F.isnull("recovered_id"))
-        updates.write(failure_runs(batch, unfinished), batch_id)
+        runs = updates.write(failure_runs(batch, unfinished), batch_id)
+        outages(batch_id).replace(runs.where(F.col("failures") >= min_failures))
 
     drain_batches(responses.drop("body"), handle, f"{output_dir}/checkpoint")
-    outages = updates.latest(["first_response_id"]).where(F.col("failures") >= min_failures)
-    return overwrite_table(outages, f"{output_dir}/outages")
+    return outages().read()
 
 
 def _sightings(records: DataFrame, feed: Feed) -> DataFrame:

@@ -86,6 +86,11 @@ def figure_checks(text: str, number: str) -> list[Check]:
     return [missing("year"), missing(text), not_integer(text, number)]
 
 
+def unmatched_header() -> Check:
+    """A wage cell's header names a stored county."""
+    return Check("header", "unmatched", F.isnull("county_id"))
+
+
 class Loader:
     """One load into a warehouse.
 
@@ -122,11 +127,10 @@ class Loader:
 
     def load_counties(self, names: DataFrame) -> Receipt:
         """Give each distinct new ``county_name`` the next free id. Stored ids stay as they are."""
-        names = materialize(names, "county-names")
         accepted, rejected = self.screen(COUNTIES, names, [too_long("county_name", SHORT_TEXT)])
         stored = self.warehouse.read(COUNTIES)
         self._append(COUNTIES, number_new_counties(accepted, stored, self.profile.outside_marker))
-        return Receipt(COUNTIES, names, rejected)
+        return Receipt(COUNTIES, accepted.union(rejected.drop("reason")), rejected)
 
     def load_feed(
         self, cleaned: DataFrame, feed: Feed, arrival: Sequence[str] = ("record_id",)
@@ -152,14 +156,13 @@ class Loader:
         return Receipt(STATE_WAGES, lines, rejected)
 
     def load_county_wages(self, cells: DataFrame) -> Receipt:
-        """Insert the first sound cell of each new wage key. Unmatched headers are skipped."""
+        """Insert the first sound cell of each new wage key."""
         offered = offered_cells(cells, self.profile)
-        matched, unknown_year = no_parent(
-            self.locate_cells(offered).dropna(subset="county_id"),
-            "year",
-            self.warehouse.read(STATE_WAGES),
-        )
-        checks = [*figure_checks("figure", "wage"), unknown_year]
+        located = self.locate_cells(offered)
+        if not self.profile.rejects_unmatched_wages:
+            located = located.dropna(subset="county_id")
+        matched, unknown_year = no_parent(located, "year", self.warehouse.read(STATE_WAGES))
+        checks = [unmatched_header(), *figure_checks("figure", "wage"), unknown_year]
         accepted, rejected = self.screen(COUNTY_WAGES, matched, checks)
         wages = accepted.withColumn("wage_for_county", F.col("wage").cast("bigint"))
         stored, order = self.warehouse.read(COUNTY_WAGES), F.struct(*self.profile.wage_order)
@@ -169,8 +172,11 @@ class Loader:
     def screen(
         self, table: Table, offered: DataFrame, checks: Sequence[Check]
     ) -> tuple[DataFrame, DataFrame]:
-        """Quarantine the rows that fail a check. Returns the others, and the quarantined ones."""
-        accepted, rejected = screen(offered, checks)
+        """Quarantine the rows that fail a check. Returns the others, and the quarantined ones.
+
+        The offered rows are computed once, and both parts are cut from that result.
+        """
+        accepted, rejected = screen(materialize(offered, table.name), checks)
         return accepted, self.warehouse.quarantine(table, self.load_id, rejected)
 
     def choose_records(
@@ -197,7 +203,7 @@ class Loader:
         if only_new:
             stored = self.warehouse.read(table).withColumnRenamed("ai_combined", "group")
             picked = not_stored(picked, stored, ["group"])
-        return self.screen(table, materialize(picked.drop("group"), table.name), checks)
+        return self.screen(table, picked.drop("group"), checks)
 
     def locate_records(self, records: DataFrame, feed: Feed) -> DataFrame:
         """Add the ``county_id`` of each record's ``county``."""
@@ -248,7 +254,8 @@ class Loader:
         return with_county_id(rows, key, self.warehouse.read(COUNTIES), self.profile.match_key)
 
     def _append(self, table: Table, rows: DataFrame) -> None:
-        self.warehouse.append(table, rows.withColumn(LOAD_ID, F.lit(self.load_id)))
+        labelled = rows.withColumn(LOAD_ID, F.lit(self.load_id))
+        self.warehouse.append(table, labelled, check_parents=False)
 
 
 def read_cleaned_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

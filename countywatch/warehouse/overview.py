@@ -2,47 +2,51 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.functions.dates import leading_year
 from countywatch.operators.reshape import stack
-from countywatch.runtime import new_folder
+from countywatch.runtime import new_folder, write_table
+from countywatch.sources import storage
+from countywatch.sources.feeds import Feed
+from countywatch.sources.tables import read_folders
+from countywatch.sources.versions import Versions
 from countywatch.warehouse.counties import with_county_name
 from countywatch.warehouse.schema import COUNTIES, COUNTY_WAGES, FACT_TABLES, OVERVIEW
 from countywatch.warehouse.store import Store, StoredTables, Warehouse
 
+log = logging.getLogger(__name__)
+
+COUNTED_PARTS = "_COUNTED_PARTS"
+
 
-def enforcements(store: Store) -> DataFrame:
-    """The stored air and water rows together, with their ``source`` and ``year``.
+def enforcements(store: Store, year: int | None = None) -> DataFrame:
+    """The stored air and water rows together, with their ``source`` and ``year``; or one year's.
 
     Air counts in the year of its action and water in the year its case closed, so an open case
     has no year.
     """
-    return stack(
-        store.read(table).select(
-            F.lit(feed.source).alias("source"),
-            "ai_combined",
-            "county_id",
-            leading_year(feed.counted_date).alias("year"),
-        )
-        for feed, table in FACT_TABLES.items()
-    )
+    return stack(_dated(store.read(table), feed, year) for feed, table in FACT_TABLES.items())
 
 
-def counts_by_county_id(store: Store, *also_by: str) -> DataFrame:
+def counts_by_county_id(store: Store, *also_by: str, year: int | None = None) -> DataFrame:
     """``total_enforcements`` per ``county_id`` and ``year``, for the rows that have both."""
-    counts = enforcements(store).groupBy("county_id", "year", *also_by)
-    return counts.agg(F.count("*").alias("total_enforcements")).dropna()
+    return _count(enforcements(store, year), *also_by)
 
 
-def counts_by_source(store: Store) -> DataFrame:
+def counts_by_source(store: Store, year: int | None = None) -> DataFrame:
     """Counts per county id, ``year`` and ``source``, with the ``county`` name of each known id.
 
     The facts are counted by id before they meet the names, so no fact row is joined or shuffled.
     """
-    named = with_county_name(counts_by_county_id(store, "source"), store.read(COUNTIES))
-    return named.dropna(subset="county")
+    return _named(counts_by_county_id(store, "source", year=year), store)
 
 
 def add_up(counts: DataFrame, *also_by: str) -> DataFrame:
@@ -78,9 +82,25 @@ def live_overview(store: Store) -> DataFrame:
     return combine(named_wages(store), counts_by_source(store))
 
 
-def current_overview(store: Store) -> DataFrame:
-    """The overview as of its last refresh, or computed live if it was never stored."""
-    return store.read(OVERVIEW) if store.has(OVERVIEW) else live_overview(store)
+def current_overview(
+    store: Store,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    year: int | None = None,
+) -> DataFrame:
+    """The overview as of its last refresh, or computed live if that is absent or unreadable.
+
+    ``narrow`` filters it by county and year. If it leaves only one ``year``, naming that as well
+    spares reading the facts of all others.
+    """
+    if store.has(OVERVIEW):
+        try:
+            stored = narrow(store.read(OVERVIEW))
+            stored.write.format("noop").mode("append").save()
+            return stored
+        except (PySparkException, Py4JJavaError):
+            log.warning("the stored overview cannot be read; computing it live", exc_info=True)
+    # Spark cannot push a filter on the merged keys through a full outer join by itself.
+    return combine(narrow(named_wages(store)), narrow(counts_by_source(store, year)))
 
 
 def refresh(warehouse: Warehouse, source: Store | None = None) -> DataFrame:
@@ -92,6 +112,60 @@ def refresh(warehouse: Warehouse, source: Store | None = None) -> DataFrame:
     return warehouse.read(OVERVIEW)
 
 
+def refresh_incrementally(warehouse: Warehouse) -> None:
+    """Like ``refresh``, but only the facts that were added since the last call are counted.
+
+    The running counts are kept with the list of the parts that they cover. If one of those is gone,
+    as after a merge or a rebuild, everything is counted anew.
+    """
+    spark = warehouse.spark
+    tallies = Versions(spark, f"{warehouse.location}/counts")
+    parts = {feed: warehouse.parts(table) for feed, table in FACT_TABLES.items()}
+    all_parts = set().union(*parts.values())
+    earlier = tallies.current()
+    counted = set()
+    if earlier:
+        counted.update(json.loads(storage.read_text(spark, f"{earlier}/{COUNTED_PARTS}")))
+    if not counted <= all_parts:
+        earlier, counted = None, set()
+
+    added = stack(
+        _dated(warehouse.read_parts(table, set(parts[feed]) - counted), feed)
+        for feed, table in FACT_TABLES.items()
+    )
+    counts = _count(added, "source")
+    counts = (
+        counts.union(read_folders(spark, [earlier] if earlier else [], counts.schema))
+        .groupBy("county_id", "year", "source")
+        .agg(F.sum("total_enforcements").alias("total_enforcements"))
+    )
+    with tallies.publishing() as path:
+        counts = write_table(counts, path)
+        storage.write_text(spark, f"{path}/{COUNTED_PARTS}", json.dumps(sorted(all_parts)))
+    warehouse.replace(OVERVIEW, combine(named_wages(warehouse), _named(counts, warehouse)))
+
+
+def _dated(facts: DataFrame, feed: Feed, year: int | None = None) -> DataFrame:
+    if year is not None:
+        # Unlike a test of the derived year, this one is handed down to the files or the database.
+        facts = facts.where(F.col(feed.counted_date).startswith(f"{year:04d}"))
+    return facts.select(
+        F.lit(feed.source).alias("source"),
+        "ai_combined",
+        "county_id",
+        leading_year(feed.counted_date).alias("year"),
+    )
+
+
+def _count(dated: DataFrame, *also_by: str) -> DataFrame:
+    counts = dated.groupBy("county_id", "year", *also_by)
+    return counts.agg(F.count("*").alias("total_enforcements")).dropna()
+
+
+def _named(counts: DataFrame, store: Store) -> DataFrame:
+    return with_county_name(counts, store.read(COUNTIES)).dropna(subset="county")
+
+
 def refresh_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of the stored tables, written to its table and read back."""
     return refresh(Warehouse(spark, new_folder(spark, "warehouse")), StoredTables(spark, data_dir))

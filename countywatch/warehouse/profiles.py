@@ -31,6 +31,8 @@ class Profile:
         wage_order: which of several cells with that key comes first.
         drops_long_remarks: whether a wage line with an over-long ``date_created`` is loaded
             without it, rather than rejected.
+        rejects_unmatched_wages: whether a wage whose header matches no county is quarantined,
+            rather than skipped.
         outside_marker: the words in a county name that place it outside the state.
     """
 
@@ -41,6 +43,7 @@ class Profile:
     wage_key: tuple[str, ...]
     wage_order: tuple[str, ...]
     drops_long_remarks: bool
+    rejects_unmatched_wages: bool
     outside_marker: str = OUTSIDE_MARKER
 
 
@@ -52,6 +55,7 @@ COMPAT = Profile(
     wage_key=("wage_for_county",),
     wage_order=("column_no", "line"),
     drops_long_remarks=False,
+    rejects_unmatched_wages=False,
 )
 
 CORRECTED = Profile(
@@ -62,6 +66,7 @@ CORRECTED = Profile(
     wage_key=COUNTY_WAGES.key,
     wage_order=("line", "column_no"),
     drops_long_remarks=True,
+    rejects_unmatched_wages=True,
 )
 
 PROFILES = {"compat": COMPAT, "corrected": CORRECTED}

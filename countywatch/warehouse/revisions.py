@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywatch.operators.checks import Check
 from countywatch.operators.dedup import last_per_key
 from countywatch.operators.merge import upsert
 from countywatch.sources.feeds import WATER_FEED, Feed
 from countywatch.sources.tables import read_landed_wages
-from countywatch.warehouse.loader import Loader, figure_checks, read_cleaned_feed
+from countywatch.warehouse.loader import Loader, figure_checks, read_cleaned_feed, unmatched_header
 from countywatch.warehouse.profiles import CORRECTED
 from countywatch.warehouse.schema import COUNTIES, COUNTY_WAGES, FACT_TABLES, WATER, Table
 from countywatch.warehouse.store import LOAD_ID, working_copy
@@ -39,8 +38,7 @@ def upsert_county_wages(loader: Loader, cells: DataFrame) -> DataFrame:
     Cells with an unmatched header, no year or no figure are quarantined. Returns the table after
     the merge, with each row's ``previous`` values and its ``change``.
     """
-    unmatched = Check("header", "unmatched", F.isnull("county_id"))
-    checks = [unmatched, *figure_checks("figure", "wage")]
+    checks = [unmatched_header(), *figure_checks("figure", "wage")]
     accepted, _ = loader.screen(COUNTY_WAGES, loader.locate_cells(cells), checks)
     newest = accepted.groupBy(*COUNTY_WAGES.key).agg(
         F.max_by("wage", F.struct("line", "column_no")).cast("bigint").alias("wage_for_county")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
 from functools import partial
 from typing import Protocol
 
@@ -11,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from countywatch.functions.text import quoted
+from countywatch.functions.text import quoted, sql_text
 from countywatch.operators.checks import any_broken, no_parent, reason
 from countywatch.operators.reshape import conform
-from countywatch.runtime import new_folder, new_part, overwrite_table, run_together
+from countywatch.runtime import (
+    new_folder,
+    new_part,
+    overwrite_table,
+    parallelism,
+    run_together,
+    write_buckets,
+)
 from countywatch.sources import storage
-from countywatch.sources.tables import table_path
+from countywatch.sources.tables import read_folders, table_path
+from countywatch.sources.versions import Versions
 from countywatch.warehouse.schema import (
     AIR,
     BASE_TABLES,
@@ -30,7 +39,6 @@ from countywatch.warehouse.schema import (
 )
 
 LOAD_ID = "load_id"
-PUBLISHED_MARK = "_PUBLISHED"
 BUCKETS_MARK = "_BUCKETS_"
 RECURSIVE = "recursiveFileLookup true"
 
@@ -105,10 +113,11 @@ class Warehouse:
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.namespace = namespace or f"countywatch_{digest}"
         self.buckets = self._settle_buckets(buckets)
+        self._registered: dict[Table, str] = {}
 
     def has(self, table: Table) -> bool:
         """Whether a version of the table has been published."""
-        return self._version(table) > 0
+        return self._versions(table).current() is not None
 
     def read(self, table: Table) -> DataFrame:
         """The table's current version, which stays readable after it is replaced."""
@@ -119,6 +128,16 @@ class Warehouse:
         reader = self.spark.read.schema(_stored_schema(table))
         return reader.parquet(self._current_path(table), recursiveFileLookup=True)
 
+    def parts(self, table: Table) -> list[str]:
+        """The folders that make up the table's current version. None of them ever changes."""
+        version = self._current_path(table)
+        names = storage.child_names(self.spark, version)
+        return [f"{version}/{name}" for name in names if not name.startswith(("_", "."))]
+
+    def read_parts(self, table: Table, parts: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's ``parts``."""
+        return read_folders(self.spark, parts, _stored_schema(table))
+
     def create_tables(
         self, tables: tuple[Table, ...] = BASE_TABLES, source: Store | None = None
     ) -> None:
@@ -139,18 +158,21 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame | None) -> None:
         """Make ``rows`` the table's whole content, all at once. They may be read from the table."""
-        path = self._path(table, max(self._written_versions(table), default=0) + 1)
-        if rows is not None:
-            self._write(table, conform(rows, _stored_schema(table), required=table.columns), path)
-        storage.touch(self.spark, f"{path}/{PUBLISHED_MARK}")
+        with self._versions(table).publishing() as path:
+            if rows is not None:
+                typed = conform(rows, _stored_schema(table), required=table.columns)
+                self._write(table, typed, path)
         self._register(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. If one lacks a required value or a parent, or is too long, none is added."""
+    def append(self, table: Table, rows: DataFrame, check_parents: bool = True) -> None:
+        """Add rows. If one lacks a required value or a parent, or is too long, none is added.
+
+        A caller that has just taken the references from the parent tables need not check them.
+        """
         rows = conform(rows, _stored_schema(table), required=table.columns)
         checks = table.checks()
         for field in table.fields:
-            if field.parent:
+            if field.parent and check_parents:
                 rows, check = no_parent(rows, field.name, self.read(field.parent))
                 checks.append(check)
         refusal = F.raise_error(F.concat(F.lit(f"{table.name} refuses a row: "), reason(checks)))
@@ -175,22 +197,22 @@ class Warehouse:
         if not self._is_bucketed(table):
             rows.write.parquet(path)
             return
-        inlet = f"{self.sql_name(table)}_inlet"
-        self._declare(rows.sparkSession, inlet, table, path)
-        rows.repartition(self.buckets, *table.key).write.insertInto(inlet)
+        write_buckets(rows.repartition(self.buckets, *table.key), path, self.buckets, table.key)
 
     def _register(self, table: Table) -> None:
-        self._declare(self.spark, self.sql_name(table), table, self._current_path(table))
-
-    def _declare(self, spark: SparkSession, name: str, table: Table, path: str) -> None:
-        """Point a catalog table at a folder. It is external, so the catalog never drops files."""
-        namespace, location = quoted(self.namespace), _sql_text(path)
+        """Point the catalog at the current version. It is external, so no file is ever dropped."""
+        name, path = self.sql_name(table), self._current_path(table)
+        if self._registered.get(table) == path:
+            self.spark.catalog.refreshTable(name)
+            return
         layout = f"({_stored_schema(table).toDDL()}) USING parquet OPTIONS ({RECURSIVE})"
         if self._is_bucketed(table):
             layout += f" CLUSTERED BY ({', '.join(table.key)}) INTO {self.buckets} BUCKETS"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_sql_text(self.location)}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {location}")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        namespace = f"{quoted(self.namespace)} LOCATION {sql_text(self.location)}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {sql_text(path)}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
+        self._registered[table] = path
 
     def _is_bucketed(self, table: Table) -> bool:
         return self.buckets > 0 and table in FACT_TABLES.values()
@@ -208,24 +230,13 @@ class Warehouse:
         return recorded
 
     def _current_path(self, table: Table) -> str:
-        version = self._version(table)
-        if not version:
+        path = self._versions(table).current()
+        if not path:
             raise FileNotFoundError(f"the warehouse at {self.location} has no table {table.name}")
-        return self._path(table, version)
-
-    def _version(self, table: Table) -> int:
-        """The newest published version, or 0."""
-        for version in sorted(self._written_versions(table), reverse=True):
-            if storage.exists(self.spark, f"{self._path(table, version)}/{PUBLISHED_MARK}"):
-                return version
-        return 0
-
-    def _written_versions(self, table: Table) -> list[int]:
-        names = storage.child_names(self.spark, f"{self.location}/{table.name}")
-        return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)]
+        return path
 
-    def _path(self, table: Table, version: int) -> str:
-        return f"{self.location}/{table.name}/v{version:06d}"
+    def _versions(self, table: Table) -> Versions:
+        return Versions(self.spark, f"{self.location}/{table.name}")
 
 
 def load_folder(load_id: str) -> str:
@@ -238,15 +249,11 @@ def load_folder(load_id: str) -> str:
 def working_copy(
     spark: SparkSession, data_dir: str, tables: tuple[Table, ...] = BASE_TABLES
 ) -> Warehouse:
-    """A new warehouse in the shared folder that holds the stored tables of a data folder."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    """A new, bucketed warehouse in the shared folder with the stored tables of a data folder."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), buckets=parallelism(spark))
     warehouse.create_tables(tables, source=StoredTables(spark, data_dir))
     return warehouse
 
 
 def _stored_schema(table: Table) -> StructType:
     return table.schema.add(LOAD_ID, StringType()) if table in BASE_TABLES else table.schema
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, redirect_stdout
 from pathlib import Path
 from typing import Any
@@ -49,6 +49,20 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def nodes_above(rows: DataFrame, table: str) -> set[str]:
+    """The kinds of physical operators that the rows scanned from a table pass through."""
+
+    def paths(node) -> Iterator[list[str]]:
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        if table in node.nodeName():
+            yield []
+        yield from ([node.nodeName(), *path] for child in children for path in paths(child))
+
+    found = list(paths(rows._jdf.queryExecution().executedPlan().initialPlan()))
+    assert found, f"the plan does not scan {table}"
+    return set().union(*found)
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder's tables."""
     with duckdb.connect() as database:

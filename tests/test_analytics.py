@@ -5,18 +5,19 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from countywatch.analytics.cases import backlog, sample_per_county
+from countywatch.analytics.cases import backlog, closure_curve, sample_per_county
 from countywatch.analytics.county_actions import spikes
 from countywatch.analytics.cross_media import actions_during_cases
 from countywatch.analytics.sequences import episodes, fine_payments
 from countywatch.analytics.summaries import combine_sketches, facility_sketches, heavy_hitters
 from countywatch.analytics.units import air_actions, located_actions
+from countywatch.analytics.wages import correlations
 from countywatch.definitions import definition
 from countywatch.operators.reshape import stack
 from countywatch.sources.feeds import AIR_FEED, FEEDS, WATER_FEED
 from countywatch.sources.tables import read_pooled_feeds
 from tests.samples import air_action, feed_frame, on_day
-from tests.support import assert_same_rows, data_folder, run_sql
+from tests.support import assert_same_rows, data_folder, frame, run_sql
 
 
 def water_case(number, issued, closed=None, **more):
@@ -132,3 +133,28 @@ def test_the_audit_sample_is_even_weighted_and_independent_of_row_order(spark):
         assert len(weights) == min(size, 10) and math.isclose(sum(weights), size)
     places = [(int(row.enforcement_action_no[-3:]) + 0.5) / row.county_cases for row in drawn]
     assert abs(sum(places) / len(places) - 0.5) <= 1.2 / math.sqrt(len(places))
+
+
+def test_the_closure_curve_allows_for_cases_that_are_still_open(spark):
+    # Today is day 10. Two cases close after 2 days and one after 6; two are seen for 3 and 10 days.
+    spans = [(0, 2), (1, 3), (0, 6), (7, None), (0, 11), (5, 4), (11, None)]
+    records = [
+        {
+            "enforcement_action_no": str(number),
+            "enforcement_action_issued": str(on_day(issued)),
+            "case_closed": closed and str(on_day(closed)),
+            "day": 10,
+        }
+        for number, (issued, closed) in enumerate(spans)
+    ]
+    curve = closure_curve(feed_frame(spark, WATER_FEED, records))
+    assert_same_rows(curve.collect(), [(None, 2, 5, 2, 0.6), (None, 6, 2, 1, 0.3)])
+
+
+def test_correlations_worked_out_by_hand(spark):
+    rows = [(2020, 1000, 0), (2020, 2000, 0), (2020, 6000, 3), (2021, 1000, 5), (2021, 2000, 5)]
+    observations = frame(spark, rows, "year int, wage bigint, total_enforcements bigint")
+    assert_same_rows(
+        correlations(observations).collect(),
+        [(2020, 3, 9 / 84**0.5, 3**0.5 / 2, 9 / 14), (2021, 2, None, None, 0.0)],
+    )

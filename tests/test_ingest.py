@@ -2,20 +2,28 @@
 
 import json
 import random
+import urllib.error
+import urllib.request
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from countywatch.ingest.cleaning import clean_records
 from countywatch.ingest.extraction import extract_endpoints, extract_responses
-from countywatch.ingest.landing import clean_folder
+from countywatch.ingest.landing import clean_folder, snapshot_folder
+from countywatch.plans.deliveries import folder_delivery
+from countywatch.plans.ingest_steps import named_location_parts, numbered_location_parts
 from countywatch.quality.responses import changes_between_snapshots
 from countywatch.sources.csv_files import read_csv, write_csv
 from countywatch.sources.endpoints import http_transport, read_log
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED
 from countywatch.sources.folders import read_files, write_files
+from countywatch.sources.versions import Versions
 from countywatch.sources.wages import wages_from_files
 from tests.samples import (
     AIR_RECORDS,
+    WAGE_FILE,
     WATER_RECORDS,
     feed_frame,
     file_frame,
@@ -201,3 +209,79 @@ def test_snapshots_are_compared_as_multisets_whatever_their_spelling(spark):
             (3, None, 1, 1, 0, "appeared"),
         ],
     )
+
+
+def test_no_part_of_a_long_location_is_lost(spark, tmp_path):
+    water = feed_frame(spark, WATER_FEED, [{"city_state_zip": "a,b,c,d,Lark,MD,21075"}])
+    water.write.parquet(f"{tmp_path}/water_feed.parquet")
+    for query in (numbered_location_parts, named_location_parts):
+        assert ",".join(query(spark, str(tmp_path)).first()[1:]) == "a,b,c,d,Lark,MD,21075"
+
+
+def test_cleaning_can_keep_everything_delivered(spark):
+    records = feed_frame(spark, AIR_FEED, AIR_RECORDS[-1:]).withColumn("inspector", F.lit("Kim"))
+    row = clean_records(records, AIR_FEED, keep_all=True).first()
+    assert (row.inspector, row.city_state_zip_4) == ("Kim", "20723")
+
+
+def test_numbers_keep_their_text_and_any_dataset_name_lands(spark, tmp_path):
+    body = (
+        '[{"ai": 7.10, "facility_name": "s 1.50, \\"2.0]"},'
+        ' {"ai": 12345678.0, "facility_name": 1e3}]'
+    )
+    responses = [("air_enforcement", "a", 200, body), ("漢" * 300, "b", 200, '[{"k": [-0, 1.0]}]')]
+    cleaned = extract_responses(response_frame(spark, responses), str(tmp_path / "out"))
+    files = {"air_enforcement.json": body, "bad/air_enforcement.json": '[{"ai": 01.5}, {1.5: 2.0}]'}
+    from_files = clean_folder(spark, make_folder(tmp_path / "raw", files), str(tmp_path / "clean"))
+    for records in (cleaned, from_files.records):
+        keys = records[AIR_FEED].select("ai_combined").collect()
+        assert_same_rows(keys, [('7.10 - s 1.50, "2.0]',), ("12345678.0 - 1e3",)])
+    landed = b"".join(path.read_bytes() for path in tmp_path.glob("out/raw/*/part*"))
+    assert b'{"ai":7.10,' in landed and b'{"k":[-0,1.0]}' in landed
+
+
+def test_a_second_run_grades_no_old_body(spark, tmp_path):
+    bodies = ['[{"ai": "1"}]', "cut off", '[{"ai": "3"}]']
+    log = response_frame(spark, [("air_enforcement", "a", 200, body) for body in bodies])
+    log.write.parquet(f"{tmp_path}/log")
+    extract_responses(log.where("response_id <= 2"), f"{tmp_path}/out")
+    trap = F.when(F.col("response_id") <= 2, F.raise_error("read again")).otherwise(F.col("body"))
+    trapped = spark.read.parquet(f"{tmp_path}/log").withColumn("body", trap)
+    assert extract_responses(trapped, f"{tmp_path}/out")[AIR_FEED].first().ai_combined == "3 - nan"
+    assert spark.read.parquet(f"{tmp_path}/out/reports/failed_responses").count() == 1
+
+
+def test_a_refusal_keeps_its_status(monkeypatch):
+    def refuse(url, timeout):
+        raise urllib.error.HTTPError(url, 429, "slow down", None, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert http_transport()("https://example.org/feed") == (429, None)
+
+
+def test_a_copy_does_not_outlive_its_source(spark, tmp_path):
+    for text in ("a\n1\n", ""):
+        raw = make_folder(tmp_path / "raw", {"w.csv": text, "x.csv": "b\n"})
+        clean_folder(spark, raw, str(tmp_path / "clean"))
+    current = Path(Versions(spark, f"{tmp_path}/clean/copied").current())
+    assert [path.name for path in current.rglob("*_cleaned.csv")] == ["x_cleaned.csv"]
+
+
+def test_the_load_report_tells_what_became_of_each_file(spark, tmp_path, caplog):
+    expected = {
+        "wages.csv": (WAGE_FILE, "used", None),
+        "other.csv": ("Year,ALL,Wold\n", "skipped", "its header lacks Year or STATEWIDE"),
+        "luft.json": ("[{}]", "used", None),
+        "water_enforcement.json": ("{", "unreadable", "it is empty, or no JSON array of objects"),
+        "soil.json": ("[]", "skipped", "its name is that of no feed"),
+        "dump.bin": ("huge", "skipped", "it is neither CSV nor JSON"),
+    }
+    raw = make_folder(tmp_path / "raw", {path: row[0] for path, row in expected.items()})
+    delivery = folder_delivery(spark, raw, f"{tmp_path}/clean", aliases={"luft": "air_enforcement"})
+    report = spark.read.parquet(f"{tmp_path}/clean/load_report").collect()
+    assert_same_rows(report, [(path, *row[1:]) for path, row in expected.items()])
+    assert "1 CSV files are skipped" in caplog.text
+    assert delivery.cleaned[AIR_FEED].count() == 1
+
+    unread = snapshot_folder(spark, raw).where("file_text IS NULL").select("file_path").collect()
+    assert_same_rows(unread, [("luft.json",), ("soil.json",), ("dump.bin",)])

@@ -2,13 +2,14 @@
 
 import pytest
 
+from countywatch.analytics.totals import rollup, trend
 from countywatch.operators.reshape import conform
 from countywatch.reports import listings
-from countywatch.reports.request_log import accept_requests, overview_replies
+from countywatch.reports.request_log import accept_requests, overview_replies, summary_replies
 from countywatch.reports.statements import FACILITY_SEARCH, run_statement
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED
-from countywatch.warehouse.overview import refresh
-from countywatch.warehouse.schema import COUNTIES, COUNTY_WAGES, FACT_TABLES, OVERVIEW
+from countywatch.warehouse.overview import current_overview, refresh
+from countywatch.warehouse.schema import COUNTIES, COUNTY_WAGES, FACT_TABLES, OVERVIEW, STATE_WAGES
 from countywatch.warehouse.store import Warehouse
 from tests.support import assert_same_rows, frame
 
@@ -25,6 +26,8 @@ def store(spark, tmp_path_factory):
     warehouse.replace(COUNTIES, frame(spark, names, COUNTIES.schema))
     figures = [(20, 2021, 2), (10, 2021, 2), (30, 2022, 4), (40, 2020, 99)]
     warehouse.replace(COUNTY_WAGES, frame(spark, figures, COUNTY_WAGES.schema))
+    years = [(year, 1, None) for year in (2019, 2021, 2022, 2023)]
+    warehouse.replace(STATE_WAGES, frame(spark, years, STATE_WAGES.schema))
     facts = {
         AIR_FEED: [("a's", 2, "2021-02-30"), ("b", 3, "2021"), ("c", 99, "2021"), ("d", 1, "soon")],
         WATER_FEED: [("a's", 2, "2021-01-01"), ("e", 1, "2022-01-01"), ("f", 1, None)],
@@ -124,3 +127,56 @@ def test_logged_requests_get_the_answers_of_single_calls(spark, store, tmp_path)
         spark.read.parquet(refused).select("request_id", "reason").collect(),
         [(5, "year_filter: out_of_range; row_limit: out_of_range")],
     )
+
+
+def test_a_stale_overview_answers_until_it_cannot_be_read(spark, store, tmp_path):
+    served = Warehouse(spark, str(tmp_path))
+    served.create_tables(source=store)
+    stale = [("Wold", 1999, 7, None)]
+    served.replace(OVERVIEW, frame(spark, stale, OVERVIEW.schema))
+    assert_same_rows(current_overview(served).collect(), stale)
+
+    for path in tmp_path.glob("overview/**/*.parquet"):
+        path.write_bytes(b"damage that is made up for the test")
+    assert_same_rows(current_overview(served).collect(), current_overview(store).collect())
+
+
+def test_each_summary_request_gets_the_rows_up_to_its_own_limit(spark, store):
+    asked = [(None,) * 4, (None, None, None, 1), ("l", 2021, "WATER", 9), ("z", None, None, 9)]
+    log = frame(spark, [(n, "enforcements", *one) for n, one in enumerate(asked)], REQUEST_SCHEMA)
+    assert_same_rows(
+        summary_replies(accept_requests(log, "enforcements"), store).collect(),
+        [
+            (0, 1, "Harlow", 2021, 3, "air"),
+            (0, 2, "Wold", 2022, 1, "water"),
+            (1, 1, "Harlow", 2021, 3, "air"),
+            (2, 1, "Harlow", 2021, 1, "water"),
+        ],
+    )
+
+
+def test_the_rollup_counts_a_key_of_both_sources_once_and_keeps_unknowns_apart(store):
+    assert_same_rows(
+        rollup(store).where("level IN (1, 6, 7)").collect(),
+        [
+            (1, "Harlow", 2021, None, 3, 2),
+            (1, None, 2021, None, 1, 1),
+            (1, "Wold", None, None, 2, 2),
+            (1, "Wold", 2022, None, 1, 1),
+            (6, None, None, "air", 4, 4),
+            (6, None, None, "water", 3, 3),
+            (7, None, None, None, 7, 6),
+        ],
+    )
+
+
+def test_the_trend_fills_gaps_and_shares_ranks(store):
+    assert_same_rows(
+        trend(store).where("county = 'Harlow'").collect(),
+        [
+            ("Harlow", 2019, 0, None, 0.0, 0, 1),
+            ("Harlow", 2021, 3, 3, 1.5, 3, 1),
+            ("Harlow", 2022, 0, -3, 1.0, 3, 2),
+            ("Harlow", 2023, 0, 0, 1.0, 3, 1),
+        ],
+    )

@@ -1,9 +1,11 @@
 """Properties of the plans that matter on a cluster and that small results would not reveal."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from countywatch.analytics.cases import audit_sample
 from countywatch.analytics.county_actions import top_facilities_per_county
@@ -11,7 +13,9 @@ from countywatch.analytics.cross_media import air_actions_during_water_cases
 from countywatch.analytics.sequences import fine_payment_lag
 from countywatch.analytics.totals import county_enforcement_trend
 from countywatch.ingest.landing import unpivot_wage_files
-from countywatch.reports.listings import overview_report
+from countywatch.operators.merge import all_not_stored
+from countywatch.plans.report_steps import enforcements_in_year
+from countywatch.reports.listings import enforcement_summary, overview_report
 from countywatch.reports.request_log import first_wage_per_request
 from countywatch.runtime import materialize, shared_folder
 from tests.support import as_on_a_cluster, data_folder, plan_text
@@ -50,6 +54,21 @@ def test_rankings_are_cut_short_before_their_shuffle(spark, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(spark, query))
 
 
+@pytest.mark.parametrize("query", [enforcements_in_year, enforcement_summary, overview_report])
+def test_the_year_reaches_the_scans(spark, query):
+    pushed = "".join(re.findall("PushedFilters: .*", plan_of(spark, partial(query, year=2016))))
+    assert "StringStartsWith(achieved_date,2016)" in pushed
+    assert "StringStartsWith(case_closed,2016)" in pushed
+
+
+def test_the_rows_of_a_hot_new_key_are_spread_over_all_tasks(spark):
+    offered = spark.range(3000).withColumn("key", F.least("id", F.lit(10)))
+    with as_on_a_cluster(spark):
+        fresh = all_not_stored(offered, spark.range(10).toDF("key"), ["key"], "id")
+        shares = [row[1] for row in fresh.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 2990 and max(shares) < 0.6 * sum(shares)
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

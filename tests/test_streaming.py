@@ -61,19 +61,16 @@ def test_files_are_cleaned_once_and_bad_ones_reported(spark, tmp_path):
     clean_new_files(spark, str(raw), str(output))
     forget_last_commit(output)
     later = {"2/air_enforcement.json": json.dumps(AIR_RECORDS[:1]), "2/water_enforcement.json": ""}
-    cleaned = clean_new_files(spark, make_folder(raw, later), str(output))
+    hidden = {f"{folder}/air_enforcement.json": "[{}]" for folder in ("_b", ".c")}
+    cleaned = clean_new_files(spark, make_folder(raw, later | hidden), str(output))
 
     assert_same_rows(
         cleaned[AIR_FEED].groupBy("file_path").count().collect(),
-        [("day-1/air_enforcement.json", 7), ("2/air_enforcement.json", 1)],
+        [("day-1/air_enforcement.json", 7), *((path, 1) for path in [*hidden, min(later)])],
     )
     assert cleaned[WATER_FEED].count() == 3
-    for report, path in [
-        ("unreadable", "day 0/air_enforcement.json"),
-        ("unseen_files", "2/water_enforcement.json"),
-    ]:
-        reported = spark.read.parquet(f"{output}/{report}").collect()
-        assert [row.file_path for row in reported] == [path]
+    reported = spark.read.parquet(f"{output}/unreadable").select("file_path").collect()
+    assert_same_rows(reported, [("day 0/air_enforcement.json",), ("2/water_enforcement.json",)])
 
 
 def test_streamed_records_give_the_overview_of_one_load(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Loading, restarting, merging and exporting."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -9,11 +11,14 @@ from countywatch.operators.merge import not_stored
 from countywatch.operators.reshape import conform
 from countywatch.plans.overview_jobs import update_warehouse
 from countywatch.quality.stored import broken_foreign_keys
+from countywatch.reports import listings
+from countywatch.runtime import materialize
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED, common_fields
+from countywatch.sources.wages import wages_from_files
 from countywatch.warehouse.action_table import publish_actions
 from countywatch.warehouse.database import Database, embedded_database_url, export_warehouse
-from countywatch.warehouse.loader import Loader
-from countywatch.warehouse.overview import refresh
+from countywatch.warehouse.loader import Loader, load_air
+from countywatch.warehouse.overview import live_overview, refresh, refresh_incrementally
 from countywatch.warehouse.profiles import COMPAT, CORRECTED
 from countywatch.warehouse.revisions import upsert_feed
 from countywatch.warehouse.schema import AIR, COUNTIES, COUNTY_WAGES, OVERVIEW, STATE_WAGES
@@ -24,9 +29,17 @@ from tests.samples import (
     CORRECTED_OVERVIEW,
     air_action,
     feed_frame,
+    file_frame,
     sample_delivery,
 )
-from tests.support import as_on_a_cluster, assert_same_rows, frame, plan_text
+from tests.support import (
+    as_on_a_cluster,
+    assert_same_rows,
+    data_folder,
+    frame,
+    nodes_above,
+    plan_text,
+)
 
 
 @pytest.fixture
@@ -209,6 +222,26 @@ def test_values_survive_the_database_and_a_second_export(spark, warehouse, tmp_p
     assert_same_rows(database.read(AIR).select("ai_combined", "city").collect(), rows[:-1])
     assert spark.read.parquet(f"{tmp_path}/rejected/{AIR.name}").count() == 1
 
+    assert database.read(AIR).where(F.col("city") == "😀" * 50).count() == 1
+    with database.transaction() as statement:
+        columns = statement.executeQuery(f"SELECT * FROM {AIR.name}").getMetaData()
+        described = [(columns.getColumnTypeName(at), columns.isNullable(at)) for at in (1, 5, 6, 7)]
+    assert described == [("VARCHAR", 0), ("VARCHAR", 1), ("INTEGER", 1), ("BIGINT", 1)]
+
+
+def test_reports_read_tables_that_were_made_by_others(spark):
+    database = Database(spark, embedded_database_url(spark))
+    with database.transaction() as statement:
+        for text in (
+            "CREATE TABLE counties (county_id INT, county_name VARCHAR(50), state CHAR(2))",
+            "CREATE TABLE county_wages (wage_for_county INT, \"YEAR\" INT, county_id INT)",
+            "INSERT INTO counties VALUES (1, 'Wold', 'MD'), (20, 'Harlow', 'MD')",
+            "INSERT INTO county_wages VALUES (10, 2021, 1), (30, 2021, 20), (40, 2022, 20)",
+        ):
+            statement.execute(text)
+    report = listings.wages(database, year=2021)
+    assert_same_rows(report.collect(), [(1, "Harlow", 2021, 30.0), (2, "Wold", 2021, 10.0)])
+
 
 def test_an_export_is_repeated_if_a_retried_task_doubled_its_rows(spark, monkeypatch):
     rows = frame(spark, [(1, "Harlow", "MD")], COUNTIES.schema)
@@ -235,3 +268,45 @@ def test_reading_an_absent_table_says_which(warehouse):
 def test_a_load_id_cannot_point_outside_the_quarantine(spark, warehouse):
     with pytest.raises(ValueError, match="load id"):
         warehouse.quarantine(AIR, "x/../../counties", spark.range(1))
+
+
+def test_loading_the_air_feed_shuffles_no_stored_key(spark, monkeypatch):
+    passed_through = set()
+
+    def watched(rows, label):
+        passed_through.update(nodes_above(rows, AIR.name))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("countywatch.warehouse.loader.materialize", watched)
+    with as_on_a_cluster(spark):
+        load_air(spark, data_folder("sf0.001"))
+    assert "SortMergeJoin" in passed_through and "Exchange" not in passed_through
+
+
+def test_wages_without_a_county_are_quarantined_under_the_corrected_rules(spark, warehouse):
+    wages = wages_from_files(file_frame(spark, {"w.csv": f"Year,STATEWIDE,{'x' * 51}\n2021,1,2"}))
+    loader = Loader(warehouse, CORRECTED)
+    loader.load_state_wages(wages.lines)
+    rejected = loader.load_county_wages(wages.cells).rejected
+    assert_same_rows(rejected.select("wage", "reason").collect(), [(2, "header: unmatched")])
+
+
+def test_an_incremental_refresh_counts_only_new_rows_unless_the_table_was_replaced(
+    spark, warehouse, monkeypatch
+):
+    counties = [(1, "Harlow", "MD"), (2, "Benton", "MD")]
+    warehouse.replace(COUNTIES, frame(spark, counties, COUNTIES.schema))
+    read_parts, counted = warehouse.read_parts, []
+
+    def watched(table, parts):
+        counted.append((rows := read_parts(table, parts)).count())
+        return rows
+
+    monkeypatch.setattr(warehouse, "read_parts", watched)
+    loader = Loader(warehouse, CORRECTED)
+    merge = partial(upsert_feed, loader)
+    for load, end in ((loader.load_feed, 1), (loader.load_feed, 4), (merge, 2)):
+        load(cleaned_frame(spark, AIR_FEED, AIR_RECORDS[:end]), AIR_FEED)
+        refresh_incrementally(warehouse)
+        assert_same_rows(warehouse.read(OVERVIEW).collect(), live_overview(warehouse).collect())
+    assert counted[::2] == [1, 2, 3]
