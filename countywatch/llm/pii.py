@@ -25,8 +25,8 @@ def train_tagger(labelled: DataFrame, max_examples: int = 16_000, **options) ->
     """Fit a tagger to rows of a ``text`` and its ``spans``, shaped as ``find_personal_data`` gives.
 
     The texts are cut into half-overlapping examples, of which at most ``max_examples`` are drawn by
-    hash, half of them with a span. Spans of other kinds than ``KINDS`` are ignored. Without any
-    text, ``ValueError`` is raised.
+    hash, half of them with a span. They may be of any kind, such as names; spans with a null are
+    ignored. Without any text, ``ValueError`` is raised.
     """
     at, size = F.col("at"), F.length("text")
     starts = F.sequence(F.lit(0), size - 1, F.lit(EXAMPLE_CHARS // 2))
@@ -38,7 +38,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 16_000, **options) ->
             span["kind"].alias("kind"),
         )
 
-    known = F.filter("spans", lambda span: span.kind.isin(*KINDS) & (span.start < span.end))
+    known = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start < span.end))
     inside = F.filter(F.transform(known, clipped), lambda span: span["start"] < span["end"])
     windows = (
         labelled.where(size > 0)

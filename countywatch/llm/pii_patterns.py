@@ -16,7 +16,7 @@ DIGIT = re.compile("[0-9]")
 
 
 class Span(NamedTuple):
-    """The code points from ``start`` up to ``end`` hold personal data of one of the ``KINDS``."""
+    """The code points from ``start`` up to ``end`` hold personal data of some kind."""
 
     start: int
     end: int
@@ -24,7 +24,10 @@ class Span(NamedTuple):
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """The leftmost, non-overlapping matches of each kind that pass its check, ``in_order``."""
+    """The leftmost, non-overlapping matches of each kind that pass its check.
+
+    They are ordered by start, and then by kind as in ``KINDS``.
+    """
     found = []
     if "@" in text:
         found += [("email", match) for match in EMAIL.finditer(text) if match[1]]
@@ -36,8 +39,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def in_order(spans: list[Span]) -> list[Span]:
-    """Sorted by start, and then by kind as in ``KINDS``."""
-    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+    """Sorted by start. Spans that start together stay as they are."""
+    return sorted(spans, key=lambda span: span.start)
 
 
 def placeholder(kind: str) -> str:

@@ -19,8 +19,9 @@ from countywatch.llm.pii_patterns import KINDS, Span, in_order, pattern_spans
 
 # Letters are folded to lower case. All digits read as "0", and all other letters as "é".
 ALPHABET = " \n0" + string.ascii_lowercase + string.punctuation + "é"
+EMBEDDING_SIZE = 8
+BATCH_SIZE = 48
 WINDOWS_PER_PASS = 512
-SHORTEST_SPAN = 7
 
 Example = tuple[str, Sequence[Span]]
 
@@ -35,9 +36,11 @@ class Proposal(NamedTuple):
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained network, and the windows through which it reads."""
+    """A network, the kinds and the shortest span it was trained on, and the windows it reads."""
 
     network: Network
+    kinds: tuple[str, ...]
+    shortest: int
     window: int = 384
     overlap: int = 48
 
@@ -48,21 +51,25 @@ class Tagger:
         """Fit a network to short texts and their spans."""
         longest = max(len(text) for text, _ in examples) + 1
         symbols = _symbols("".join(text.ljust(longest) for text, _ in examples))
+        labelled = [span for _, spans in examples for span in spans]
+        kinds = (*KINDS, *sorted({span.kind for span in labelled} - set(KINDS)))
         tags = np.zeros((len(examples), longest), np.uint8)
         for row, (_, spans) in zip(tags, examples):
             for start, end, kind in spans:
                 if not row[start:end].any():
-                    row[start:end] = 2 * KINDS.index(kind) + 2
+                    row[start:end] = 2 * kinds.index(kind) + 2
                     row[start] -= 1
-        network = Network.initial(len(ALPHABET), len(KINDS), 8, hidden, seed)
-        return cls(fit(network, symbols.reshape(tags.shape).T, tags.T, steps, 48, seed))
+        network = Network.initial(len(ALPHABET), len(kinds), EMBEDDING_SIZE, hidden, seed)
+        network = fit(network, symbols.reshape(tags.shape).T, tags.T, steps, BATCH_SIZE, seed)
+        return cls(network, kinds, min((end - start for start, end, _ in labelled), default=1))
 
     def find(self, texts: Sequence[str]) -> Iterator[tuple[list[Span], list[Span]]]:
         """For each text its ``pattern_spans``, and those together with what the network adds."""
         proposals = self.propose(texts)
         for number, text in enumerate(texts):
             fixed = pattern_spans(text)
-            yield fixed, in_order(fixed + reconcile(text, proposals.get(number, []), fixed))
+            added = reconcile(text, proposals.get(number, []), fixed, self.shortest)
+            yield fixed, in_order(fixed + added)
 
     def propose(self, texts: Sequence[str]) -> dict[int, list[Proposal]]:
         """Decode every window of every text. The result is keyed by the number of the text."""
@@ -98,15 +105,17 @@ class Tagger:
             end = start + 1 + int(np.argmax(tags[start + 1 :, window] != begin + 1))
             inside = scores[start:end, :, window]
             gain = inside[np.arange(end - start), tags[start:end, window]] - inside[:, 0]
-            yield window, Span(start, end, KINDS[begin // 2]), float(gain.sum())
+            yield window, Span(start, end, self.kinds[begin // 2]), float(gain.sum())
 
 
-def reconcile(text: str, proposals: Sequence[Proposal], fixed: Sequence[Span]) -> list[Span]:
+def reconcile(
+    text: str, proposals: Sequence[Proposal], fixed: Sequence[Span], shortest: int = 1
+) -> list[Span]:
     """The best-scoring set of proposals in a text that overlap neither each other nor ``fixed``.
 
     A span near the edge of a window was judged with little context. It counts only together with
     an overlapping one of its kind from the neighbouring window, and the two are joined if both are
-    cut. Spans that are very short, or that start or end inside a word, are dropped.
+    cut. Spans below ``shortest``, or that start or end inside a word, are dropped.
     """
     if not proposals:
         return []
@@ -116,7 +125,7 @@ def reconcile(text: str, proposals: Sequence[Proposal], fixed: Sequence[Span]) -
     options = sorted(
         (span.end, score, span)
         for span, score in _whole_spans(proposals)
-        if _is_plausible(text, span) and not taken[span.start : span.end].any()
+        if _is_plausible(text, span, shortest) and not taken[span.start : span.end].any()
     )
     ends = [end for end, _, _ in options]
     earlier = [bisect.bisect_right(ends, span.start) for _, _, span in options]
@@ -135,7 +144,7 @@ def reconcile(text: str, proposals: Sequence[Proposal], fixed: Sequence[Span]) -
 
 def _whole_spans(proposals: Sequence[Proposal]) -> Iterator[tuple[Span, float]]:
     yield from ((span, score) for span, score, cut in proposals if not cut)
-    for kind in KINDS:
+    for kind in {one.span.kind for one in proposals}:
         joined, total = None, 0.0
         for span, score, _ in sorted(one for one in proposals if one.cut and one.span.kind == kind):
             if joined and span.start < joined.end:
@@ -145,12 +154,12 @@ def _whole_spans(proposals: Sequence[Proposal]) -> Iterator[tuple[Span, float]]:
                 joined, total = span, score
 
 
-def _is_plausible(text: str, span: Span) -> bool:
+def _is_plausible(text: str, span: Span, shortest: int) -> bool:
     def inside_word(at: int) -> bool:
         pair = text[max(at - 1, 0) : at + 1]
         return len(pair) == 2 and pair.isascii() and pair.isalnum()
 
-    return span.end - span.start >= SHORTEST_SPAN and not any(map(inside_word, span[:2]))
+    return span.end - span.start >= shortest and not any(map(inside_word, span[:2]))
 
 
 def _symbols(text: str) -> np.ndarray:

@@ -25,7 +25,10 @@ def tagger():
 
 def tagged(tagger, texts):
     proposals = tagger.propose(texts)
-    return [sorted(reconcile(text, proposals.get(at, []), [])) for at, text in enumerate(texts)]
+    return [
+        sorted(reconcile(text, proposals.get(at, []), [], tagger.shortest))
+        for at, text in enumerate(texts)
+    ]
 
 
 def small_network():
@@ -144,9 +147,9 @@ def test_overlapping_spans_share_a_placeholder():
 def test_training_from_a_table_of_labelled_spans(spark):
     def labelled(seed):
         lead, code = prose(seed, 5 + seed % 30) + " ", f"ext~{10_000 + 37 * seed}"
-        return f"{lead}{code} {prose(-seed, 12)}", [(len(lead), len(lead + code), "phone")]
+        return f"{lead}{code} {prose(-seed, 12)}", [(len(lead), len(lead + code), "badge")]
 
-    rows = [*map(labelled, range(300)), (None, None), ("", []), ("bade", [(0, 99, "other"), None])]
+    rows = [*map(labelled, range(300)), (None, None), ("", []), ("bade", [(0, 99, None), None])]
     schema = f"text string, spans {SPANS}"
     own = train_tagger(frame(spark, rows, schema), max_examples=600, steps=120)
     texts, spans = zip(*map(labelled, range(300, 320)))
