@@ -5,20 +5,22 @@ All of them are made up: the credentials are random strings that open nothing.
 
 from __future__ import annotations
 
+import json
 import random
 import string
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countywatch.llm.secret_features import DICTIONARY, ISSUER_PREFIXES
 
+FINDING = "candidate string, before string, after string, path string, is_secret boolean"
 HEX = string.hexdigits[:16]
 ALPHANUMERIC = string.ascii_letters + string.digits
 CREDENTIAL_NAMES = (
     "token", "api_key", "secret", "password", "AUTH_TOKEN", "client_secret", "accessKey",
-    "DB_PASSWORD", "Authorization: Bearer", "my password is",
+    "DB_PASSWORD", "Authorization: Bearer", "my password is", "postgres://admin:",
 )
 HARMLESS_NAMES = ("commit", "sha256", "checksum", "request_id", "etag", "md5", "uuid", "digest")
 ASSIGNMENTS = ((' = "', '"'), ("=", ""), (": ", ""), ('": "', '",'), (" ", ""))
@@ -32,7 +34,8 @@ def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
     """``candidate``, ``before``, ``after``, ``path`` and ``is_secret``; two in five are secrets."""
     chance = random.Random(seed)
     rows = [(_secret if chance.random() < 0.4 else _false_alarm)(chance) for _ in range(count)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{FINDING}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def _secret(chance: random.Random) -> dict:

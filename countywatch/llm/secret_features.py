@@ -33,6 +33,9 @@ HARMLESS_WORDS = (
 )
 SENSITIVE_PATH_WORDS = ("config", "credentials", "deploy", "env", "prod", "secrets", "settings")
 HARMLESS_PATH_WORDS = ("docs", "example", "examples", "fixtures", "lock", "mock", "test", "tests")
+URL_USER = r"://[\w.-]+:"
+FILLER = r"(\W+is)?\W*\z"
+
 # How the tokens of widely used services begin.
 ISSUER_PREFIXES = (
     "AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "github_pat_", "glpat-", "hf_", "npm_", "sk-",
@@ -65,7 +68,7 @@ def finding_features() -> dict[str, Column]:
         "issuer_prefix": candidate.rlike(f"^({_any_of(ISSUER_PREFIXES)})"),
         "sensitive_path": _mentions(path, SENSITIVE_PATH_WORDS),
         "harmless_path": _mentions(path, HARMLESS_PATH_WORDS),
-        "credential_before": before.rlike(rf"(?i)({_any_of(CREDENTIAL_WORDS)})(\W+is)?\W*\z"),
+        "credential_before": before.rlike(rf"(?i)({_any_of(CREDENTIAL_WORDS)}|{URL_USER}){FILLER}"),
         "harmless_before": _mentions(F.right(before, F.lit(20)), HARMLESS_WORDS),
         "harmless_after": _mentions(F.left(after, F.lit(20)), HARMLESS_WORDS),
     }

@@ -18,9 +18,10 @@ from countywatch.runtime import new_folder
 from countywatch.sources.tables import read_table
 
 LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+={0,2}+"
-ASSIGNED_VALUE = r"""[=:] ?+["']?+(?!//)[!#-&*+\--9?-Z^-z~]{8,}+={0,2}+"""
-ASSIGNMENT = r"""^[=:] ?["']?"""
-CANDIDATE = f"{ASSIGNED_VALUE}|{LONG_TOKEN}"
+# A value ends before the host of a URL or of a mail address.
+VALUE = r"(?!//)(?:[\w!#$%&*+./?^~-]|@(?![\w-]++\.)){8,}+={0,2}+"
+ASSIGNMENT = r"""[=:] ?+["']?+"""
+CANDIDATE = f"{ASSIGNMENT}{VALUE}|{LONG_TOKEN}"
 CONTEXT_CHARS = 40
 
 
@@ -41,7 +42,7 @@ def find_candidates(documents: DataFrame, path_column: str | None = None) -> Dat
     ).withColumn("gaps", F.when(F.size("matches") > 0, F.split("text", CANDIDATE)))
 
     def described(match: Column, number: Column) -> Column:
-        gap, assignment = F.get("gaps", number), F.regexp_extract(match, ASSIGNMENT, 0)
+        gap, assignment = F.get("gaps", number), F.regexp_extract(match, f"^{ASSIGNMENT}", 0)
         return F.struct(
             number.alias("number"),
             (F.length(gap) + F.length(match)).alias("advance"),
