@@ -35,7 +35,7 @@ def host_reputations(
     """One row per ``host``, from rows of a ``host`` and whether a page is ``good`` (null: unknown).
 
     ``reputation`` is the posterior mean of its share of good pages, and ``reputation_bound`` the
-    share that it exceeds with the given ``credibility``. Both are null if there is no label at all.
+    most that this share can be, with the given ``credibility``. Without any label, both are null.
     """
     counts = [F.count("good").alias("n_labelled"), F.count_if("good").alias("n_good")]
     sums = [F.sum(_for_parent(name)).alias(name) for name in ("n_labelled", "n_good")]
@@ -55,8 +55,8 @@ def host_reputations(
         level = _shrink(salted_join(children, parents, [parent], child).withColumn("prior", prior))
 
     @F.pandas_udf("double")
-    def lower_bound(alpha: pd.Series, beta: pd.Series) -> pd.Series:
-        return pd.Series(beta_quantile(alpha.to_numpy(), beta.to_numpy(), 1 - credibility))
+    def upper_bound(alpha: pd.Series, beta: pd.Series) -> pd.Series:
+        return pd.Series(beta_quantile(alpha.to_numpy(), beta.to_numpy(), credibility))
 
     known = F.lit(bool(n_labelled))
     return level.select(
@@ -64,7 +64,7 @@ def host_reputations(
         "domain",
         "n_labelled",
         F.when(known, F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("reputation"),
-        F.when(known, lower_bound("alpha", "beta")).alias("reputation_bound"),
+        F.when(known, upper_bound("alpha", "beta")).alias("reputation_bound"),
     )
 
 

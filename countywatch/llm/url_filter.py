@@ -44,9 +44,9 @@ def judge_urls(
 
     ``outcomes`` has the ``url`` of labelled pages and whether each was ``good``; null is no label.
     The longest rule that fits decides, and between equally long ones a block. Without a rule, a
-    page is blocked if its host's ``reputation_bound`` is below ``min_reputation``; so without any
-    label, none is. A null URL, or one without ``://``, has an empty host and path, and the empty
-    host is judged like any other. Null ids are handed on, and repeated rows are repeated.
+    page is blocked if even its host's upper ``reputation_bound`` is below ``min_reputation``; so
+    doubt alone blocks none. A null URL, or one without ``://``, has an empty host and path, and the
+    empty host is judged like any other. Null ids are handed on, and repeated rows are repeated.
     """
     located = pages.select("page_id", url_host().alias("host"), _url_part(2).alias("path"))
     labelled = outcomes.select(url_host().alias("host"), F.col("good").cast("boolean"))

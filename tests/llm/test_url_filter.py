@@ -66,7 +66,7 @@ def test_shrunk_shares_are_closer_to_the_truth_and_their_bounds_hold(spark):
     raw = np.array([good for _, good in rows]).reshape(-1, 8).mean(axis=1)
     raw_error = np.mean((raw - list(truth.values())) ** 2)
     assert np.mean([(row.reputation - truth[row.host]) ** 2 for row in found]) < 0.4 * raw_error
-    assert 0.88 < np.mean([row.reputation_bound <= truth[row.host] for row in found]) < 0.99
+    assert 0.88 < np.mean([row.reputation_bound >= truth[row.host] for row in found]) < 0.99
 
 
 @pytest.mark.parametrize("size", [0.05, 1, 7.5, 1e6])
