@@ -72,6 +72,16 @@ def with_text(rows: DataFrame) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def draw(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` distinct rows, chosen by hash, whatever the order and the partitions.
+
+    Only about twice as many leave the scan. A plain top-k would send ``count`` from every task.
+    """
+    lot = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    likely = rows.where(lot * rows.count() <= 2 * count)
+    return likely.distinct().orderBy(lot).limit(count)
+
+
 def checkpoint(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffles that led to them."""
     with session_settings(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywatch.llm.corpus import ROW_KEY, checkpoint, row_key, text_or_empty
+from countywatch.llm.corpus import ROW_KEY, checkpoint, draw, row_key, text_or_empty
 from countywatch.llm.secret_examples import starter_findings
 from countywatch.llm.secret_features import finding_features
 from countywatch.runtime import new_folder
@@ -70,15 +70,13 @@ def train_forest(
 ) -> list[str]:
     """Fit a forest to findings labelled with ``is_secret``; each tree is returned as SQL.
 
-    At most ``max_findings`` are drawn, by hash. Those without a label are ignored, and if none is
-    left, ``ValueError`` is raised.
+    At most ``max_findings`` distinct ones are drawn. Those without a label are ignored, and if none
+    is left, ``ValueError`` is raised.
     """
     features = finding_features()
-    drawn = (
-        findings.where(F.col("is_secret").isNotNull())
-        .orderBy(F.xxhash64("candidate", "before", "after", "path", "is_secret"))
-        .limit(max_findings)
-        .withColumns(features | {"label": F.col("is_secret").cast("double")})
+    labelled = findings.select("candidate", "before", "after", "path", "is_secret")
+    drawn = draw(labelled.dropna(subset="is_secret"), max_findings).withColumns(
+        features | {"label": F.col("is_secret").cast("double")}
     )
     examples = checkpoint(drawn.select(*features, "label"), "findings")
     if examples.isEmpty():
