@@ -6,15 +6,18 @@ last return the columns of the documents they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.llm.corpus import checkpoint, read_documents, tokenizer_file
 from countywatch.llm.exact_dedup import drop_copies
 from countywatch.llm.near_dedup import drop_near_copies
-from countywatch.llm.packing import VOCABULARY, pack_pieces, tokenize_pieces
+from countywatch.llm.packing import VOCABULARY, assemble_sequences, pack_pieces, tokenize_pieces
 from countywatch.llm.pii import bootstrap_tagger, mask_personal_data
 from countywatch.llm.quality import drop_low_quality
+from countywatch.session import build_session
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run all stages, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
