@@ -55,6 +55,8 @@ FEED_STREAMS = {
     "windows": (monitor_deliveries, FEEDS),
     "matches": (match_sightings, FEEDS),
 }
+# The jobs whose state grows with the number of records.
+KEYED_BY_RECORD = ("actions", "alerts", "cases")
 
 
 def extract_command(spark: SparkSession, args: Arguments) -> None:
@@ -127,7 +129,8 @@ def stream_command(spark: SparkSession, args: Arguments) -> None:
         load_arriving_records(streams, Warehouse(spark, args.output, args.namespace))
     else:
         job, feeds = FEED_STREAMS[args.job]
-        job(*map(arriving, feeds), args.output)
+        sized = {"buckets": args.buckets} if args.job in KEYED_BY_RECORD else {}
+        job(*map(arriving, feeds), args.output, **sized)
 
 
 def query_command(spark: SparkSession, args: Arguments) -> None:
@@ -179,6 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["clean", "load", "outages", *FEED_STREAMS])
     stream.add_argument("input")
     stream.add_argument("output")
+    stream.add_argument("--buckets", type=int, help=f"of the state of {', '.join(KEYED_BY_RECORD)}")
 
     for producer in (sql, command("query", query_command, "name", "tables")):
         producer.add_argument("--output", help="write Parquet here instead of printing a preview")
