@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -20,20 +21,20 @@ SLICES_PER_PARTITION = 8
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order.
 
-    Rows are cut into ranges and numbered within each. Only the sizes of the ranges, one row per
-    partition, meet in a single task to become offsets.
+    Rows are cut into ranges and numbered within each as they are written. Only the sizes of the
+    ranges, one number per partition, are gathered to become offsets.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    # The low 33 bits of Spark's increasing id count the rows of a partition.
+    within = F.monotonically_increasing_id() % 2**33 + 1
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = ranged.withColumns({"range": F.spark_partition_id(), name: within})
     ranged = materialize(ranged, "ranges")
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("range")
-        .count()
-        .select("range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
+    sizes = sorted(ranged.groupBy("range").count().collect())
+    offsets = F.map_from_arrays(
+        F.lit([number for number, _ in sizes]).cast("array<int>"),
+        F.lit([0, *accumulate(size for _, size in sizes)][:-1]).cast("array<bigint>"),
     )
-    within = F.row_number().over(Window.partitionBy("range").orderBy(*order))
-    numbered = ranged.join(offsets, "range").withColumn(name, F.col("offset") + within)
-    return numbered.drop("range", "offset")
+    return ranged.withColumn(name, F.col(name) + offsets[F.col("range")]).drop("range")
 
 
 def collapse_runs(

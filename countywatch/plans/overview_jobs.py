@@ -32,7 +32,8 @@ def update_warehouse(
     warehouse.create_tables()
     Loader(warehouse, profile, load_id).load_all(delivery)
     overview = refresh(warehouse)
-    log.info("the overview at %s has %d rows", warehouse.location, overview.count())
+    if overview.isEmpty():
+        log.warning("the overview at %s has no rows", warehouse.location)
     return overview
 
 

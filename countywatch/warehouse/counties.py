@@ -15,8 +15,7 @@ from countywatch.warehouse.profiles import KeyFunction, Profile
 
 def feed_names(feeds: Iterable[DataFrame]) -> DataFrame:
     """The distinct non-empty ``county_name`` values of the feeds, exactly as delivered."""
-    names = stack(records.select(F.col("county").alias("county_name")) for records in feeds)
-    return names.distinct().where(F.col("county_name") != "")
+    return _delivered_names(feeds).distinct()
 
 
 def header_names(headers: DataFrame, profile: Profile) -> DataFrame:
@@ -27,7 +26,7 @@ def header_names(headers: DataFrame, profile: Profile) -> DataFrame:
 
 def offered_names(feeds: Iterable[DataFrame], headers: DataFrame, profile: Profile) -> DataFrame:
     """The distinct names of the feeds and the wage headers together."""
-    return feed_names(feeds).unionByName(header_names(headers, profile)).distinct()
+    return _delivered_names(feeds).unionByName(header_names(headers, profile)).distinct()
 
 
 def number_new_counties(
@@ -63,3 +62,8 @@ def with_county_name(rows: DataFrame, counties: DataFrame) -> DataFrame:
     """Add ``county``, the name behind ``county_id``; null if the id is null or unknown."""
     names = counties.select("county_id", F.col("county_name").alias("county"))
     return rows.join(names, "county_id", "left")
+
+
+def _delivered_names(feeds: Iterable[DataFrame]) -> DataFrame:
+    names = stack(records.select(F.col("county").alias("county_name")) for records in feeds)
+    return names.where(F.col("county_name") != "")

@@ -104,13 +104,21 @@ class Loader:
         self.load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
 
     def load_all(self, delivery: Delivery) -> list[Receipt]:
-        """Fill all five tables: first the two parents, then the three that refer to them."""
-        parents = self.load_parents(delivery)
+        """Fill all five tables: first the two parents, then the three that refer to them.
+
+        Finding a feed's new records needs no parent, so that happens while those are loaded.
+        """
+        spark, feeds = self.warehouse.spark, delivery.cleaned.items()
+        parents, *choices = run_together(
+            spark,
+            partial(self.load_parents, delivery),
+            *(partial(self._new_records, rows, feed, delivery.arrival) for feed, rows in feeds),
+        )
         children = run_together(
-            self.warehouse.spark,
+            spark,
             *(
-                partial(self.load_feed, cleaned, feed, delivery.arrival)
-                for feed, cleaned in delivery.cleaned.items()
+                partial(self._insert_records, rows, feed, *choice)
+                for (feed, rows), choice in zip(feeds, choices)
             ),
             partial(self.load_county_wages, delivery.wages.cells),
         )
@@ -136,10 +144,7 @@ class Loader:
         self, cleaned: DataFrame, feed: Feed, arrival: Sequence[str] = ("record_id",)
     ) -> Receipt:
         """Insert the first sound record of each new facility key, with its county id."""
-        table = FACT_TABLES[feed]
-        fresh, rejected = self.choose_records(cleaned, feed, arrival, first_per_key, only_new=True)
-        self._append(table, self.locate_records(fresh, feed))
-        return Receipt(table, cleaned, rejected)
+        return self._insert_records(cleaned, feed, *self._new_records(cleaned, feed, arrival))
 
     def load_state_wages(self, lines: DataFrame) -> Receipt:
         """Insert the first sound statewide figure of each new year."""
@@ -223,6 +228,17 @@ class Loader:
         """One row per table that tells what became of every offered row."""
         return stack(self._account(receipt) for receipt in receipts)
 
+    def _new_records(
+        self, cleaned: DataFrame, feed: Feed, arrival: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        return self.choose_records(cleaned, feed, arrival, first_per_key, only_new=True)
+
+    def _insert_records(
+        self, offered: DataFrame, feed: Feed, fresh: DataFrame, rejected: DataFrame
+    ) -> Receipt:
+        self._append(FACT_TABLES[feed], self.locate_records(fresh, feed))
+        return Receipt(FACT_TABLES[feed], offered, rejected)
+
     def _account(self, receipt: Receipt) -> DataFrame:
         table = receipt.table
         unplaced = F.isnull("county_id") if table in FACT_TABLES.values() else F.lit(False)
