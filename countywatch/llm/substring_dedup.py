@@ -15,7 +15,7 @@ Hashes only decide what meets. Whether two windows are equal is read from their
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -115,12 +115,9 @@ def _shared_segments(sources: DataFrame, length: int, anchor_length: int) -> Dat
 
     def anchor(batches: Batches) -> Batches:
         for batch in slices(batches, "bytes", READING_BYTES):
-            found = []
-            for part in slices([batch], "bytes", ANCHORING_BYTES):
-                owner, columns = find_segments(*flat_bytes(part["bytes"]), length, anchor_length)
-                owners = {name: part[name].take(owner) for name in [*ROW_KEY, "copies"]}
-                found.append(pa.record_batch(owners | columns))
-            yield pa.concat_batches(found)
+            owner, columns = find_segments(*flat_bytes(batch["bytes"]), length, anchor_length)
+            owners = {name: batch[name].take(owner) for name in [*ROW_KEY, "copies"]}
+            yield pa.record_batch(owners | columns)
 
     schema = "row_id long, row_hash long, copies long, anchor long, offset int, size int, lead int"
     segments = sources.select(*ROW_KEY, "copies", "bytes").mapInArrow(anchor, schema)
@@ -140,25 +137,35 @@ def find_segments(
     data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Which text each segment is from, and its ``anchor``, ``offset``, ``size`` and ``lead``."""
-    padded = np.append(data, np.zeros(length, np.uint8)).astype(np.uint64)
-    hashes = _over_windows(padded, anchor_length, lambda a, b: scramble(scramble(a) + b))
-    # With the position in the low bits, the smallest value is the leftmost of the smallest hashes.
-    ranked = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-    anchors = _over_windows(ranked, length - anchor_length + 1, np.minimum).astype(np.int32)
-
-    firsts = np.union1d(run_starts(anchors), offsets)
+    blocks = _anchor_runs(data, length, anchor_length)
+    run_firsts, places, hashes = map(np.concatenate, zip(*blocks))
+    firsts = np.union1d(run_firsts[run_starts(places)], offsets)
     firsts, lasts = firsts[:-1], firsts[1:] - 1
     owner = np.searchsorted(offsets, firsts, "right") - 1
     sizes = np.minimum(lasts + length, offsets[owner + 1]) - firsts
     firsts, owner, sizes = (column[sizes >= length] for column in (firsts, owner, sizes))
+    run = np.searchsorted(run_firsts, firsts, "right") - 1
     return owner, {
-        "anchor": hashes[anchors[firsts]].view(np.int64),
+        "anchor": hashes[run].view(np.int64),
         "offset": (firsts - offsets[owner]).astype(np.int32),
         "size": sizes.astype(np.int32),
-        "lead": (anchors[firsts] - firsts).astype(np.int32),
+        "lead": (places[run] - firsts).astype(np.int32),
     }
 
 
+def _anchor_runs(data: np.ndarray, length: int, anchor_length: int) -> Iterator[tuple]:
+    """Block by block: the windows at which the anchor changes, and its place and hash there."""
+    padded = np.append(data, np.zeros(length, np.uint8))
+    for start in range(0, len(data) + 1, ANCHORING_BYTES):
+        block = padded[start : start + ANCHORING_BYTES + length - 1].astype(np.uint64)
+        hashes = _over_windows(block, anchor_length, lambda a, b: scramble(scramble(a) + b))
+        # With the place in the low bits, the smallest value is the leftmost of the smallest hashes.
+        ranked = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+        places = _over_windows(ranked, length - anchor_length + 1, np.minimum).astype(np.int32)
+        firsts = run_starts(places)
+        yield firsts + start, places[firsts] + np.int64(start), hashes[places[firsts]]
+
+
 def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine every ``width`` consecutive values, doubling the width in each pass."""
     covered = 1
