@@ -41,7 +41,7 @@ def test_measures_equal_a_direct_count(spark):
 def test_query_matches_its_definition(spark):
     data_dir = data_folder("sf0.001")
     found = document_quality(spark, data_dir).select("doc_id", *MEASURES)
-    assert_matches_sql(found, definition("document_quality"), data_dir)
+    assert_matches_sql(found, definition("text_measures"), data_dir)
 
 
 def test_each_rule_removes_its_lines(spark):
