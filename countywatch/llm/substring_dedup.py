@@ -217,12 +217,16 @@ def _sort_segments(segments: DataFrame, length: int) -> DataFrame:
 
 
 def _merge(found: DataFrame) -> DataFrame:
-    """The ``spans`` of each source: its ranges, joined wherever they overlap or touch."""
+    """The ``spans`` of each source: its ranges, joined wherever they overlap or touch.
+
+    The ranges of repeated rows are reduced first, so that a window never outgrows its document.
+    """
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
     return (
-        found.withColumn("opening", opening)
+        found.distinct()
+        .withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(in_order))
         .groupBy(*ROW_KEY, "start")
         .agg(F.max("end").alias("end"))
