@@ -126,7 +126,8 @@ def stream_command(spark: SparkSession, args: Arguments) -> None:
         detect_outages(response_stream(spark, args.input), args.output)
     elif args.job == "load":
         streams = {feed: arriving(feed) for feed in FEEDS}
-        load_arriving_records(streams, Warehouse(spark, args.output, args.namespace))
+        warehouse = Warehouse(spark, args.output, args.namespace, args.buckets or 0)
+        load_arriving_records(streams, warehouse)
     else:
         job, feeds = FEED_STREAMS[args.job]
         sized = {"buckets": args.buckets} if args.job in KEYED_BY_RECORD else {}
@@ -182,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["clean", "load", "outages", *FEED_STREAMS])
     stream.add_argument("input")
     stream.add_argument("output")
-    stream.add_argument("--buckets", type=int, help=f"of the state of {', '.join(KEYED_BY_RECORD)}")
+    stream.add_argument("--buckets", type=int, help="of the job's tables, on its first run")
 
     for producer in (sql, command("query", query_command, "name", "tables")):
         producer.add_argument("--output", help="write Parquet here instead of printing a preview")

@@ -100,7 +100,8 @@ class StateTable:
         parts = [part for bucket in buckets for part in self.parts[bucket]]
         if not parts:
             return read_folders(self.spark, [], self.schema)
-        name = f"countywatch_state_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
+        digest = hashlib.sha256(self.path.encode()).hexdigest()[:16]
+        name = f"countywatch_state_{digest}_{len(self.parts)}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, part string) USING parquet "
             f"PARTITIONED BY (part) CLUSTERED BY ({', '.join(self.keys)}) "
