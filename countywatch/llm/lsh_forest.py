@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 
@@ -69,7 +70,19 @@ class Forest:
 
     def similar(self, overlaps: np.ndarray) -> np.ndarray:
         """Which pairs reach the threshold, given ``Shingles.overlaps``. Nothing is rounded."""
-        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        part, whole = self._ratio
         sizes = np.diag(overlaps)
         unions = sizes[:, None] + sizes - overlaps
-        return overlaps * threshold.denominator >= unions * threshold.numerator
+        return overlaps * whole >= unions * part
+
+    def surely_similar(self, size: int, lacking: np.ndarray, added: np.ndarray) -> np.ndarray:
+        """Which texts are so close to a pivot that any two of them reach the threshold.
+
+        At worst two texts lack different shingles of the pivot's ``size``, and add different ones.
+        """
+        part, whole = self._ratio
+        return (size - 2 * lacking) * whole >= (size + 2 * added) * part
+
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()

@@ -5,16 +5,18 @@
    all of its subtrees has no candidate, and is never shuffled into a comparison.
 3. Every other text moves to its largest subtree, its *home*, and visits the larger homes of those
    it shares a subtree with. Each pair of candidates thus meets in exactly one home.
-4. A home is cut into tiles of bounded size. In a tile, ``Forest.candidates`` searches the tries,
-   and the candidates are verified on their words.
-5. A tile reports link counts and a spanning forest, never pairs, and these become classes.
+4. In a crowded home, the texts closest to its most central one are a *core*: their exact distances
+   from that pivot prove that all of them are linked, so they are counted instead of compared.
+5. The other pairs are cut into tiles of bounded size. In a tile, ``Forest.candidates`` searches the
+   tries, and the candidates are verified on their words.
+6. Tiles and cores report link counts and spanning trees, never pairs, and these become classes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.llm.batches import Batches, runs, slices, whole_groups
@@ -26,7 +28,7 @@ from countywatch.operators.components import connected_components
 from countywatch.operators.joins import salted_join
 from countywatch.runtime import parallelism
 
-SIGNING_BYTES = 1 << 21
+SHINGLING_BYTES = 1 << 21
 
 
 def similarity_classes(
@@ -53,8 +55,12 @@ def similarity_classes(
     )
     distinct = checkpoint(distinct, "texts")
     members = _members(checkpoint(_shared_subtrees(distinct, forest), "subtrees"))
-    tiles = _tiles(checkpoint(members, "members"), distinct, rows, tile_rows, tile_bytes)
-    links = checkpoint(_verify(tiles, forest), "links")
+    members = members.join(distinct.drop("digest"), "text_id").join(
+        rows.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY), ROW_KEY
+    )
+    members = checkpoint(_mark_cores(checkpoint(members, "members"), forest, tile_rows), "cores")
+    verified = _verify(_tiles(members, tile_rows, tile_bytes), forest)
+    links = checkpoint(verified.union(_core_links(members)), "links")
     return _classes(signed, distinct, links)
 
 
@@ -67,7 +73,7 @@ def _sign(rows: DataFrame, forest: Forest) -> DataFrame:
     """The rows with their labels, their digest and a ``serial`` number in place of their text."""
 
     def sign(batches: Batches) -> Batches:
-        for batch in slices(batches, "text", SIGNING_BYTES):
+        for batch in slices(batches, "text", SHINGLING_BYTES):
             shingles = Shingles.of(batch["text"], forest.shingle_words)
             labels = shingles.labels(forest.trees, forest.seed).view(np.int64).ravel()
             lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * forest.trees, labels)
@@ -93,7 +99,9 @@ def _shared_subtrees(distinct: DataFrame, forest: Forest) -> DataFrame:
 
 def _members(leaves: DataFrame) -> DataFrame:
     """``text_id``, ``home`` and ``resident`` for the home of each text and those that it visits."""
-    homes = leaves.groupBy("text_id").agg(F.max(F.struct("size", "subtree")).alias("home"))
+    homes = leaves.groupBy("text_id").agg(
+        F.max(F.struct("size", "subtree")).alias("home"), F.sum("size").alias("centrality")
+    )
     settled = leaves.join(homes, "text_id")
     nearby = settled.select("subtree", F.col("home").alias("nearby")).distinct()
     visits = (
@@ -101,6 +109,7 @@ def _members(leaves: DataFrame) -> DataFrame:
         .where(F.col("nearby") >= F.col("home"))
         .select(
             "text_id",
+            "centrality",
             F.col("nearby.subtree").alias("home"),
             (F.col("nearby") == F.col("home")).alias("resident"),
         )
@@ -108,21 +117,61 @@ def _members(leaves: DataFrame) -> DataFrame:
     return visits.distinct()
 
 
-def _tiles(
-    members: DataFrame, distinct: DataFrame, rows: DataFrame, tile_rows: int, tile_bytes: int
-) -> DataFrame:
-    """Deal each home's members into ``strips``, and copy them to the ``tile`` of every two."""
-    members = members.join(distinct, "text_id")
-    needed = F.ceil(F.greatest(F.count("*") / tile_rows, F.sum("n_bytes") / tile_bytes))
-    strips = members.groupBy("home").agg(F.least(needed, F.count("*")).alias("strips"))
-    other = F.col("other_strip")
+def _mark_cores(members: DataFrame, forest: Forest, crowd: int) -> DataFrame:
+    """Add whether a member is in the ``core`` of a home with more than ``crowd`` residents."""
+
+    def mark(batches: Batches) -> Batches:
+        for batch in slices(batches, "text", SHINGLING_BYTES):
+            core = np.zeros(len(batch), bool)
+            for start, end in runs(batch["home"].to_numpy()):
+                if batch["pivot"][start].is_valid:
+                    both = [batch["pivot"][start : start + 1], batch["text"][start:end]]
+                    shingles = Shingles.of(pa.concat_arrays(both), forest.shingle_words)
+                    core[start:end] = forest.surely_similar(*shingles.differences())[1:]
+            core &= batch["resident"].to_numpy(zero_copy_only=False)
+            yield batch.drop_columns("pivot").append_column("core", pa.array(core))
+
+    pivot = F.max_by("text", F.struct("centrality", "row_hash")).alias("pivot")
+    homes = members.where("resident").groupBy("home").agg(pivot, F.count("*").alias("residents"))
+    pivots = homes.where(F.col("residents") > crowd).drop("residents")
+    paired = salted_join(members, pivots, ["home"], "text_id", "left")
+    return paired.mapInArrow(mark, paired.drop("pivot").schema.toDDL() + ", core boolean")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What ``_verify`` would have found among the texts of each core."""
+    cores = members.where("core").select("home", "text_id", "copies")
+    totals = cores.groupBy("home").agg(F.min("text_id").alias("root"), F.sum("copies").alias("all"))
+    return salted_join(cores, totals, ["home"], "text_id").select(
+        "text_id", "root", (F.col("all") - F.col("copies")).alias("n_links")
+    )
+
+
+def _tiles(members: DataFrame, tile_rows: int, tile_bytes: int) -> DataFrame:
+    """Deal each home's members into ``strips``, and copy them to the ``tile`` of every two.
+
+    The strips of the core come last, and meet only the ``outer`` ones.
+    """
+
+    def needed(among: Column) -> Column:
+        count, size = F.count_if(among), F.sum(F.when(among, F.col("n_bytes")))
+        return F.least(count, F.ceil(F.greatest(count / tile_rows, size / tile_bytes)))
+
+    core, outer, strips = map(F.col, ("core", "outer", "strips"))
+    counts = members.groupBy("home").agg(
+        needed(~core).alias("outer"), (needed(~core) + needed(core)).alias("strips")
+    )
+    lot = F.xxhash64(*ROW_KEY)
+    strip = F.when(core, outer + F.pmod(lot, strips - outer)).otherwise(F.pmod(lot, outer))
+    met = F.sequence(F.lit(0), F.when(core, outer).otherwise(strips) - 1)
+    low, high = (pick("strip", "other_strip") for pick in (F.least, F.greatest))
+    tile = low * strips - F.shiftright(low * (low + 1), 1) + high
     return (
-        salted_join(members, strips, ["home"], "text_id")
-        .withColumn("strip", F.pmod(F.xxhash64(*ROW_KEY), F.col("strips")))
-        .join(rows.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY), ROW_KEY)
-        .withColumn("other_strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-        .withColumn("tile", F.least("strip", other) * F.col("strips") + F.greatest("strip", other))
-        .drop(*ROW_KEY, "digest", "n_bytes", "other_strip")
+        salted_join(members, counts.where(outer > 0), ["home"], "text_id")
+        .withColumn("strip", strip)
+        .withColumn("other_strip", F.explode(met))
+        .withColumns({"tile": tile, "diagonal": low == high})
+        .drop(*ROW_KEY, "centrality", "n_bytes", "core", "outer", "other_strip")
     )
 
 
@@ -135,8 +184,11 @@ def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
             found = np.hstack([_tile_links(batch[start:end], forest) for start, end in bounds])
             yield pa.record_batch(list(found), names=["text_id", "root", "n_links"])
 
+    # A home's tiles are dealt out in turn. Hashing them would give some tasks several full ones.
+    tasks = parallelism(tiles.sparkSession)
+    task = (F.pmod("home", F.lit(tasks)) + F.col("tile")) % tasks
     return (
-        tiles.repartition(parallelism(tiles.sparkSession), "home", "tile")
+        tiles.repartitionById(tasks, task.cast("int"))
         .sortWithinPartitions("home", "tile")
         .mapInArrow(verify, "text_id long, root long, n_links long")
     )
@@ -147,15 +199,14 @@ def _tile_links(tile: pa.RecordBatch, forest: Forest) -> np.ndarray:
         tile[name].to_numpy(zero_copy_only=False)
         for name in ("text_id", "copies", "strip", "resident")
     )
-    strips = tile["strips"][0].as_py()
-    low, high = divmod(tile["tile"][0].as_py(), strips)
+    strips, diagonal = (tile[name][0].as_py() for name in ("strips", "diagonal"))
     shingles = Shingles.of(tile["text"], forest.shingle_words)
 
     # Two visitors meet elsewhere, and so do two texts of one strip unless the tile is its own.
-    linked = (resident[:, None] | resident) & ((strip[:, None] != strip) | (low == high))
+    linked = (resident[:, None] | resident) & ((strip[:, None] != strip) | diagonal)
     np.fill_diagonal(linked, False)
     labels = tile["labels"].flatten().to_numpy().view(np.uint64).reshape(len(tile), forest.trees)
-    linked &= forest.candidates(labels, share=(1 if low == high else 2) / strips)
+    linked &= forest.candidates(labels, share=(1 if diagonal else 2) / strips)
     linked &= forest.similar(shingles.overlaps())
 
     root = text_id

@@ -59,17 +59,8 @@ class Shingles:
         return np.ascontiguousarray(digits, np.uint8).view("<u8")
 
     def overlaps(self) -> np.ndarray:
-        """The number of distinct shingles that each two texts share; the diagonal has set sizes.
-
-        Shingles are told apart by their words, not by hashes.
-        """
-        size = len(self.counts)
-        shingle = np.zeros(self.counts.sum(), np.int64)
-        for words in self._columns():
-            shingle = pd.factorize(shingle * (len(self.vocabulary) + 1) + words)[0]
-        cells = np.sort(shingle * size + np.repeat(np.arange(size), self.counts))
-        shingle, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], size)
-
+        """The number of distinct shingles that each two texts share. The diagonal has set sizes."""
+        size, (shingle, text) = len(self.counts), self._sets()
         shared = np.bincount(shingle) > 1
         column, row = (np.cumsum(shared) - 1)[shingle[shared[shingle]]], text[shared[shingle]]
         overlaps, step = np.zeros((size, size), np.int64), max(MATRIX_CELLS // size, 1)
@@ -80,6 +71,25 @@ class Shingles:
         np.fill_diagonal(overlaps, np.bincount(text))
         return overlaps
 
+    def differences(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """The first text's number of shingles, how many of them each text lacks, and adds."""
+        shingle, text = self._sets()
+        sizes = np.bincount(text)
+        shared = np.bincount(text[shingle < sizes[0]], minlength=len(sizes))
+        return int(sizes[0]), sizes[0] - shared, sizes - shared
+
+    def _sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a shingle and a text that has it, sorted.
+
+        Shingles are told apart by their words, not by hashes, and numbered as they first appear.
+        """
+        size = len(self.counts)
+        shingle = np.zeros(self.counts.sum(), np.int64)
+        for words in self._columns():
+            shingle = pd.factorize(shingle * (len(self.vocabulary) + 1) + words)[0]
+        cells = np.sort(shingle * size + np.repeat(np.arange(size), self.counts))
+        return np.divmod(cells[np.diff(cells, prepend=-1) > 0], size)
+
     def _columns(self) -> Iterator[np.ndarray]:
         """The first word of every shingle, then the second, and so on; -1 past a text's end."""
         starts = ranges(self.word_offsets[:-1], self.counts)

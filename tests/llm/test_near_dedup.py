@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from countywatch.llm import near_dedup
 from countywatch.llm.lsh_forest import Forest
 from countywatch.llm.near_dedup import drop_near_copies, similarity_classes
 from countywatch.llm.shingles import Shingles
@@ -51,6 +52,20 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, tile_rows):
     assert_same_rows([row[:5] for row in found], all_pairs_classes(rows))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    verify, compared = near_dedup._verify, []
+
+    def watched(tiles, forest):
+        compared.append(tiles.count())
+        return verify(tiles, forest)
+
+    monkeypatch.setattr(near_dedup, "_verify", watched)
+    rows = [(n, f"{prose(1, 300)} Visitor {n}") for n in range(1000)]
+    found = similarity_classes(corpus(spark, rows), tile_rows=50).collect()
+    assert {row[1:4] for row in found} == {(0, 1000, 999)}
+    assert compared[0] < 2 * len(rows)
+
+
 def test_dropping_leaves_the_first_row_of_each_class(spark):
     rows = odd_rows() + [(n, reworded(prose(n % 3, 300), 1, n)) for n in range(9)]
     documents = corpus(spark, rows)
