@@ -176,9 +176,13 @@ def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarr
 
 
 def _cut_out(sources: DataFrame, listed: DataFrame) -> DataFrame:
-    """A row for each listed segment, with its bytes and a 128-bit name for those and its lead."""
+    """A row for each listed segment, with its bytes and a 128-bit name for those and its lead.
+
+    Repeated rows become one in the shuffle that the join needs anyway.
+    """
     cuts = (
-        sources.select(*ROW_KEY, "copies", "bytes")
+        sources.groupBy(*ROW_KEY)
+        .agg(F.sum("copies").alias("copies"), F.any_value("bytes").alias("bytes"))
         .join(listed, ROW_KEY)
         .select(*ROW_KEY, "copies", "bytes", F.inline("segments"))
         .withColumn("bytes", F.substr("bytes", F.col("offset") + 1, "size"))
@@ -217,16 +221,12 @@ def _sort_segments(segments: DataFrame, length: int) -> DataFrame:
 
 
 def _merge(found: DataFrame) -> DataFrame:
-    """The ``spans`` of each source: its ranges, joined wherever they overlap or touch.
-
-    The ranges of repeated rows are reduced first, so that a window never outgrows its document.
-    """
+    """The ``spans`` of each source: its ranges, joined wherever they overlap or touch."""
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
     return (
-        found.distinct()
-        .withColumn("opening", opening)
+        found.withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(in_order))
         .groupBy(*ROW_KEY, "start")
         .agg(F.max("end").alias("end"))
