@@ -48,10 +48,9 @@ def grade_responses(responses: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", outcome).drop("body")
 
 
-def keep_grades(responses: DataFrame, grades_dir: str) -> DataFrame:
+def keep_grades(responses: DataFrame, additions: Versions) -> DataFrame:
     """The grades of a log's responses. Only those that arrived since the last call are parsed."""
     spark, schema = responses.sparkSession, grade_responses(responses).schema
-    additions = Versions(spark, grades_dir)
     earlier = read_folders(spark, additions.published(), schema)
     last_id = earlier.agg(F.max("response_id")).first()[0] if additions.current() else None
     arrived = responses if last_id is None else responses.where(F.col("response_id") > last_id)
@@ -61,14 +60,17 @@ def keep_grades(responses: DataFrame, grades_dir: str) -> DataFrame:
 def land_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Land each endpoint's newest good response under ``raw`` and report the failed ones.
 
-    The newest response is chosen among the grades, and the log is read only from the oldest chosen
-    one on. Returns the grade of every response.
+    The newest response is chosen among the grades, and later runs read the log only from the oldest
+    chosen one on. Returns the grade of every response.
     """
-    grades = keep_grades(responses, f"{output_dir}/grades")
+    additions = Versions(responses.sparkSession, f"{output_dir}/grades")
+    is_later_run = additions.current() is not None
+    grades = keep_grades(responses, additions)
     good = F.col("outcome") == "good"
     newest = grades.where(good).groupBy("dataset", "url").agg(F.max("response_id").alias("newest"))
-    recent = responses.where(F.col("response_id") >= newest.agg(F.min("newest")).first()[0])
-    chosen = recent.join(newest, F.col("response_id") == F.col("newest"), "left_semi")
+    if is_later_run:
+        responses = responses.where(F.col("response_id") >= newest.agg(F.min("newest")).first()[0])
+    chosen = responses.join(newest, F.col("response_id") == F.col("newest"), "left_semi")
     run_together(
         responses.sparkSession,
         partial(write_raw_json, chosen, f"{output_dir}/raw"),
