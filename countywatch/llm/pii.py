@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywatch.llm.batches import Batches, slices
-from countywatch.llm.corpus import read_documents, text_or_empty, texts, with_text
+from countywatch.llm.corpus import draw, read_documents, text_or_empty, texts, with_text
 from countywatch.llm.pii_examples import EXAMPLE_CHARS, synthesize_examples
 from countywatch.llm.pii_patterns import KINDS, Span, masked
 from countywatch.llm.pii_tagger import Tagger
 
 TAGGING_BYTES = 1 << 21
+PASSAGE_CHARS = 400
 SPANS = "array<struct<start: long, end: long, kind: string>>"
 SPANS_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
 
@@ -51,7 +52,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 16_000, **options) ->
     examples = [
         (text, [Span(*span) for span in spans])
         for wanted in (F.size("spans") > 0, F.size("spans") == 0)
-        for text, spans in _draw(windows.where(wanted), max_examples // 2)
+        for text, spans in draw(windows.where(wanted), max_examples // 2).collect()
     ]
     if not examples:
         raise ValueError("there is no labelled text to learn from")
@@ -63,12 +64,12 @@ def bootstrap_tagger(
 ) -> Tagger:
     """Fit a tagger without labels, on ``pii_examples`` made from passages of the documents.
 
-    At most ``max_passages`` documents, drawn by hash, lend 400 characters each.
+    At most ``max_passages`` documents, drawn by hash, lend ``PASSAGE_CHARS`` characters each.
     """
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 400, F.lit(1))) + 1
-    passage = F.substr("text", start.cast("int"), F.lit(400))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))) + 1
+    passage = F.substr("text", start.cast("int"), F.lit(PASSAGE_CHARS))
     passages = texts(documents).select(passage.alias("text"))
-    drawn = [row["text"] for row in _draw(passages, max_passages)]
+    drawn = [row["text"] for row in draw(passages, max_passages).collect()]
     return Tagger.train(synthesize_examples(drawn, examples), **options)
 
 
@@ -107,11 +108,6 @@ def mask_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     return with_text(rows.mapInArrow(mask, rows.schema))
 
 
-def _draw(rows: DataFrame, count: int) -> list:
-    """A sample that does not depend on the order or the partitions of the rows."""
-    return rows.orderBy(F.xxhash64("text"), *rows.columns).take(count)
-
-
 def _spelled(spans: str) -> Column:
     parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(parts, ",")
