@@ -6,7 +6,7 @@ stored with the corpus. ``apply_edits`` then encodes only the regions that edits
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,6 @@ from countywatch.llm.token_tree import Edit, TokenTree
 COUNTING_BYTES = 1 << 21
 COUNTED = "doc_id long, text string, tree binary, n_tokens long"
 EDITS = "array<struct<start: long, end: long, replacement: string>>"
-EDIT_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 
 
 def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -50,13 +49,17 @@ def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
     return counted.drop("edits").join(edits.groupBy("doc_id").agg(listed), "doc_id", "left")
 
 
-def apply_edits(counted: DataFrame, ranks_path: str) -> DataFrame:
+def apply_edits(
+    counted: DataFrame, ranks_path: str, editor: Callable[[str], list[Edit]] | None = None
+) -> DataFrame:
     """The columns of ``count_tokens`` after each row's ``edits``, ready for the next ones.
 
     All edits of a row refer to its text as it was, in code points, and are clipped to it. A null
     replacement deletes. An edit without positions, a reversed one, and one that overlaps an earlier
     one are counted in ``n_skipped``, the rest in ``n_edits``. ``n_tokens_before`` is the old count,
     and ``n_chars_encoded`` tells how much text was encoded again.
+
+    An ``editor`` derives the edits from each text within the task, in place of that column.
     """
     ranks = share_ranks(counted.sparkSession, ranks_path)
 
@@ -65,7 +68,7 @@ def apply_edits(counted: DataFrame, ranks_path: str) -> DataFrame:
         for batch in slices(batches, "text", COUNTING_BYTES):
             trees, outcomes = [], []
             for row in batch.to_pylist():
-                offered = row["edits"] or []
+                offered = editor(row["text"]) if editor else _listed(row["edits"])
                 edits = _applicable(offered, len(row["text"]))
                 trees.append(TokenTree.from_bytes(row["tree"]))
                 text, encoded = trees[-1].edit(row["text"], edits, vocabulary)
@@ -79,19 +82,22 @@ def apply_edits(counted: DataFrame, ranks_path: str) -> DataFrame:
             )
 
     added = ", n_tokens_before long, n_edits long, n_skipped long, n_chars_encoded long"
-    return counted.select("doc_id", "text", "tree", "n_tokens", "edits").mapInArrow(
-        apply, COUNTED + added
-    )
+    needed = ["doc_id", "text", "tree", "n_tokens", *([] if editor else ["edits"])]
+    return counted.select(*needed).mapInArrow(apply, COUNTED + added)
+
+
+def _listed(edits: list[dict | None] | None) -> list[Edit]:
+    return [Edit(*map((edit or {}).get, Edit._fields)) for edit in edits or []]
 
 
-def _applicable(offered: Iterable[dict | None], size: int) -> list[Edit]:
+def _applicable(offered: Iterable[Edit], size: int) -> list[Edit]:
     def clipped(position: int) -> int:
         return min(max(position, 0), size)
 
     sound = (
-        Edit(clipped(edit["start"]), clipped(edit["end"]), edit["replacement"] or "")
-        for edit in offered
-        if edit and None not in (edit["start"], edit["end"]) and edit["start"] <= edit["end"]
+        Edit(clipped(start), clipped(end), replacement or "")
+        for start, end, replacement in offered
+        if None not in (start, end) and start <= end
     )
     edits: list[Edit] = []
     for edit in sorted(sound):
@@ -107,20 +113,15 @@ def _stored(trees: list[TokenTree]) -> dict[str, list]:
     }
 
 
-def _masking_edits(column: pa.Array) -> pa.Array:
-    edits = [
-        [(start, end, placeholder(kind)) for start, end, kind in pattern_spans(text.as_py())]
-        for text in column
-    ]
-    return pa.array(edits, pa.list_(EDIT_TYPE))
+def _masking_edits(text: str) -> list[Edit]:
+    return [Edit(start, end, placeholder(kind)) for start, end, kind in pattern_spans(text)]
 
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens as it is, and once its addresses and numbers are masked."""
     ranks_path = tokenizer_file(VOCABULARY)
     counted = count_tokens(read_documents(spark, data_dir), ranks_path)
-    masking = counted.withColumn("edits", F.arrow_udf(_masking_edits, EDITS)("text"))
-    return apply_edits(masking, ranks_path).select(
+    return apply_edits(counted, ranks_path, _masking_edits).select(
         "doc_id",
         F.col("n_tokens_before").alias("n_tokens"),
         "n_edits",

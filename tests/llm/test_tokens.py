@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from countywatch.llm import token_tree
 from countywatch.llm.byte_pairs import PRE_TOKEN
 from countywatch.llm.chunk_encoding import decode_documents, encode_documents
-from countywatch.llm.token_counts import apply_edits, count_tokens, with_edits
+from countywatch.llm.token_counts import apply_edits, count_tokens, masked_token_counts, with_edits
 from countywatch.llm.token_tree import Edit, TokenTree
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import assert_same_rows, frame
@@ -96,6 +96,17 @@ def test_stored_trees_follow_a_table_of_edits(spark, ranks_path, encode_whole, t
     assert_same_rows(found, expected)
 
 
+def test_counts_before_and_after_masking(spark, encode_whole, tmp_path):
+    # The address is made up for the test.
+    text = f"{prose(1)} mara@example.org {prose(2)}"
+    corpus(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    masked = text.replace("mara@example.org", "[EMAIL]")
+    assert_same_rows(
+        masked_token_counts(spark, str(tmp_path)).drop("n_chars_encoded").collect(),
+        [(1, len(encode_whole(text)), 1, len(encode_whole(masked))), (2, 0, 0, 0)],
+    )
+
+
 def test_empty_table(spark, ranks_path):
     documents = corpus(spark, [])
     assert decode_documents(encode_documents(documents, ranks_path), ranks_path).collect() == []
