@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywatch.llm.batches import Batches, runs, slices, whole_groups
@@ -161,13 +161,14 @@ def _tiles(members: DataFrame, tile_rows: int, tile_bytes: int) -> DataFrame:
     counts = members.groupBy("home").agg(
         needed(~core).alias("outer"), (needed(~core) + needed(core)).alias("strips")
     )
+    counts = _with_first_task(counts.where(outer > 0), _tiles_before(outer, strips))
     lot = F.xxhash64(*ROW_KEY)
     strip = F.when(core, outer + F.pmod(lot, strips - outer)).otherwise(F.pmod(lot, outer))
     met = F.sequence(F.lit(0), F.when(core, outer).otherwise(strips) - 1)
     low, high = (pick("strip", "other_strip") for pick in (F.least, F.greatest))
-    tile = low * strips - F.shiftright(low * (low + 1), 1) + high
+    tile = _tiles_before(low, strips) + high - low
     return (
-        salted_join(members, counts.where(outer > 0), ["home"], "text_id")
+        salted_join(members, counts, ["home"], "text_id")
         .withColumn("strip", strip)
         .withColumn("other_strip", F.explode(met))
         .withColumns({"tile": tile, "diagonal": low == high})
@@ -175,6 +176,25 @@ def _tiles(members: DataFrame, tile_rows: int, tile_bytes: int) -> DataFrame:
     )
 
 
+def _tiles_before(strip: Column, strips: Column) -> Column:
+    """The number of tiles that hold a strip below this one."""
+    return strip * strips - F.shiftright(strip * (strip - 1), 1)
+
+
+def _with_first_task(homes: DataFrame, n_tiles: Column) -> DataFrame:
+    """Add the task from which each home's tiles are dealt out in turn.
+
+    The largest homes, one per task at most, follow each other, so that their full tiles do not pile
+    up. The others start at random.
+    """
+    tasks, by_size = parallelism(homes.sparkSession), [n_tiles.desc(), F.col("home")]
+    start = F.sum(n_tiles).over(Window.orderBy(*by_size)) - n_tiles
+    largest = homes.orderBy(*by_size).limit(tasks).select("home", start.alias("first_task"))
+    return homes.join(F.broadcast(largest), "home", "left").withColumn(
+        "first_task", F.coalesce("first_task", F.pmod("home", F.lit(tasks)))
+    )
+
+
 def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
     """For each linked text of each tile: its ``n_links`` there, and the ``root`` they lead to."""
 
@@ -184,9 +204,8 @@ def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
             found = np.hstack([_tile_links(batch[start:end], forest) for start, end in bounds])
             yield pa.record_batch(list(found), names=["text_id", "root", "n_links"])
 
-    # A home's tiles are dealt out in turn. Hashing them would give some tasks several full ones.
     tasks = parallelism(tiles.sparkSession)
-    task = (F.pmod("home", F.lit(tasks)) + F.col("tile")) % tasks
+    task = (F.col("first_task") + F.col("tile")) % tasks
     return (
         tiles.repartitionById(tasks, task.cast("int"))
         .sortWithinPartitions("home", "tile")
