@@ -75,13 +75,25 @@ class Forest:
         unions = sizes[:, None] + sizes - overlaps
         return overlaps * whole >= unions * part
 
+    def like_pivot(self, size: int, lacking: np.ndarray, added: np.ndarray) -> np.ndarray:
+        """Which texts reach the threshold with a pivot, given ``Shingles.differences``."""
+        part, whole = self._ratio
+        return (size - lacking) * whole >= (size + added) * part
+
     def surely_similar(self, size: int, lacking: np.ndarray, added: np.ndarray) -> np.ndarray:
         """Which texts are so close to a pivot that any two of them reach the threshold.
 
         At worst two texts lack different shingles of the pivot's ``size``, and add different ones.
         """
+        return self.like_pivot(size, 2 * lacking, 2 * added)
+
+    def out_of_reach(self, size: int, lacking: np.ndarray, added: np.ndarray) -> np.ndarray:
+        """Which texts are too far from a pivot to be linked to any text that is like it.
+
+        The Jaccard distance is a metric, so two links span at most twice what one may span.
+        """
         part, whole = self._ratio
-        return (size - 2 * lacking) * whole >= (size + 2 * added) * part
+        return (size - lacking) * whole < (size + added) * (2 * part - whole)
 
     @cached_property
     def _ratio(self) -> tuple[int, int]:

@@ -6,7 +6,8 @@
 3. Every other text moves to its largest subtree, its *home*, and visits the larger homes of those
    it shares a subtree with. Each pair of candidates thus meets in exactly one home.
 4. In a crowded home, the texts closest to its most central one are a *core*: their exact distances
-   from that pivot prove that all of them are linked, so they are counted instead of compared.
+   from that pivot prove that all of them are linked, so they are counted instead of compared. The
+   same distances prove that *far* texts have no link to the core. Only the *rim* between meets it.
 5. The other pairs are cut into tiles of bounded size. In a tile, ``Forest.candidates`` searches the
    tries, and the candidates are verified on their words.
 6. Tiles and cores report link counts and spanning trees, never pairs, and these become classes.
@@ -14,6 +15,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +32,7 @@ from countywatch.operators.joins import salted_join
 from countywatch.runtime import parallelism
 
 SHINGLING_BYTES = 1 << 21
+ZONES = RIM, FAR, CORE = range(3)
 
 
 def similarity_classes(
@@ -36,6 +40,7 @@ def similarity_classes(
     forest: Forest = Forest(),
     tile_rows: int = 256,
     tile_bytes: int = 1 << 21,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``class_id``, ``class_size``, ``n_links``, ``kept`` and the ``ROW_KEY``.
 
@@ -44,7 +49,9 @@ def similarity_classes(
     a connected set of rows and is named after its smallest id; that one row is ``kept``. Null and
     empty texts are copies of each other. A null id loses to every other id.
 
-    Each side of a tile holds about ``tile_rows`` texts and ``tile_bytes`` at most.
+    Each side of a tile holds about ``tile_rows`` texts and ``tile_bytes`` at most. Without
+    ``count_links`` there is no ``n_links``, and the same classes cost less: a link to the pivot
+    then suffices for a place in the core.
     """
     rows = texts(documents).select("doc_id", *row_key(), "text")
     signed = checkpoint(_sign(rows, forest), "labels")
@@ -58,15 +65,18 @@ def similarity_classes(
     members = members.join(distinct.drop("digest"), "text_id").join(
         rows.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY), ROW_KEY
     )
-    members = checkpoint(_mark_cores(checkpoint(members, "members"), forest, tile_rows), "cores")
+    members = checkpoint(members, "members")
+    members = checkpoint(_mark_zones(members, forest, tile_rows, count_links), "zones")
     verified = _verify(_tiles(members, tile_rows, tile_bytes), forest)
     links = checkpoint(verified.union(_core_links(members)), "links")
-    return _classes(signed, distinct, links)
+    classes = _classes(signed, distinct, links)
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
     """One whole row of each of the ``similarity_classes``."""
-    return keep_rows(documents, similarity_classes(documents, **options).where("kept"))
+    classes = similarity_classes(documents, count_links=False, **options)
+    return keep_rows(documents, classes.where("kept"))
 
 
 def _sign(rows: DataFrame, forest: Forest) -> DataFrame:
@@ -117,70 +127,74 @@ def _members(leaves: DataFrame) -> DataFrame:
     return visits.distinct()
 
 
-def _mark_cores(members: DataFrame, forest: Forest, crowd: int) -> DataFrame:
-    """Add whether a member is in the ``core`` of a home with more than ``crowd`` residents."""
+def _mark_zones(members: DataFrame, forest: Forest, crowd: int, count_links: bool) -> DataFrame:
+    """Add each member's ``zone``. A home with at most ``crowd`` residents is all rim."""
+    in_core = forest.surely_similar if count_links else forest.like_pivot
 
     def mark(batches: Batches) -> Batches:
         for batch in slices(batches, "text", SHINGLING_BYTES):
-            core = np.zeros(len(batch), bool)
+            zone = np.full(len(batch), RIM, np.int32)
             for start, end in runs(batch["home"].to_numpy()):
                 if batch["pivot"][start].is_valid:
                     both = [batch["pivot"][start : start + 1], batch["text"][start:end]]
-                    shingles = Shingles.of(pa.concat_arrays(both), forest.shingle_words)
-                    core[start:end] = forest.surely_similar(*shingles.differences())[1:]
-            core &= batch["resident"].to_numpy(zero_copy_only=False)
-            yield batch.drop_columns("pivot").append_column("core", pa.array(core))
+                    gaps = Shingles.of(pa.concat_arrays(both), forest.shingle_words).differences()
+                    proven = [in_core(*gaps), forest.out_of_reach(*gaps)]
+                    zone[start:end] = np.select(proven, [CORE, FAR], RIM)[1:]
+            yield batch.drop_columns("pivot").append_column("zone", pa.array(zone))
 
     pivot = F.max_by("text", F.struct("centrality", "row_hash")).alias("pivot")
     homes = members.where("resident").groupBy("home").agg(pivot, F.count("*").alias("residents"))
     pivots = homes.where(F.col("residents") > crowd).drop("residents")
     paired = salted_join(members, pivots, ["home"], "text_id", "left")
-    return paired.mapInArrow(mark, paired.drop("pivot").schema.toDDL() + ", core boolean")
+    return paired.mapInArrow(mark, paired.drop("pivot").schema.toDDL() + ", zone int")
 
 
 def _core_links(members: DataFrame) -> DataFrame:
-    """What ``_verify`` would have found among the texts of each core."""
-    cores = members.where("core").select("home", "text_id", "copies")
-    totals = cores.groupBy("home").agg(F.min("text_id").alias("root"), F.sum("copies").alias("all"))
+    """What ``_verify`` would have found in each core, where two visitors do not meet either."""
+    resident, copies = F.col("resident"), F.col("copies")
+    cores = members.where(F.col("zone") == CORE).select("home", "text_id", resident, copies)
+    totals = cores.groupBy("home").agg(
+        F.min("text_id").alias("root"),
+        F.sum(copies).alias("all"),
+        F.sum(F.when(resident, copies)).alias("residents"),
+    )
+    n_links = F.when(resident, F.col("all") - copies).otherwise(F.col("residents"))
     return salted_join(cores, totals, ["home"], "text_id").select(
-        "text_id", "root", (F.col("all") - F.col("copies")).alias("n_links")
+        "text_id", "root", n_links.alias("n_links")
     )
 
 
 def _tiles(members: DataFrame, tile_rows: int, tile_bytes: int) -> DataFrame:
     """Deal each home's members into ``strips``, and copy them to the ``tile`` of every two.
 
-    The strips of the core come last, and meet only the ``outer`` ones.
+    The strips of the ``rim`` come first and meet all. The far ones follow, up to ``outer``, and
+    meet none beyond that. Those of the core come last, and meet only the rim.
     """
+    zone, rim, outer, strips = map(F.col, ("zone", "rim", "outer", "strips"))
 
     def needed(among: Column) -> Column:
         count, size = F.count_if(among), F.sum(F.when(among, F.col("n_bytes")))
         return F.least(count, F.ceil(F.greatest(count / tile_rows, size / tile_bytes)))
 
-    core, outer, strips = map(F.col, ("core", "outer", "strips"))
-    counts = members.groupBy("home").agg(
-        needed(~core).alias("outer"), (needed(~core) + needed(core)).alias("strips")
-    )
-    counts = _with_first_task(counts.where(outer > 0), _tiles_before(outer, strips))
-    lot = F.xxhash64(*ROW_KEY)
-    strip = F.when(core, outer + F.pmod(lot, strips - outer)).otherwise(F.pmod(lot, outer))
-    met = F.sequence(F.lit(0), F.when(core, outer).otherwise(strips) - 1)
+    def tiles_before(strip: Column) -> Column:
+        spared = F.greatest(strip - rim, F.lit(0)) * (strips - outer)
+        return strip * strips - F.shiftright(strip * (strip - 1), 1) - spared
+
+    ends = accumulate(needed(zone == each) for each in ZONES)
+    counts = members.groupBy("home").agg(*ends).toDF("home", "rim", "outer", "strips")
+    counts = _with_first_task(counts.where(outer > 0), tiles_before(outer))
+    first, end = (F.get(F.array(F.lit(0), rim, outer, strips), at) for at in (zone, zone + 1))
+    n_met = F.get(F.array(strips, outer, rim), zone)
     low, high = (pick("strip", "other_strip") for pick in (F.least, F.greatest))
-    tile = _tiles_before(low, strips) + high - low
     return (
         salted_join(members, counts, ["home"], "text_id")
-        .withColumn("strip", strip)
-        .withColumn("other_strip", F.explode(met))
-        .withColumns({"tile": tile, "diagonal": low == high})
-        .drop(*ROW_KEY, "centrality", "n_bytes", "core", "outer", "other_strip")
+        .withColumn("strip", first + F.pmod(F.xxhash64(*ROW_KEY), end - first))
+        .withColumn("other_strip", F.explode(F.when(n_met > 0, F.sequence(F.lit(0), n_met - 1))))
+        .withColumns({"tile": tiles_before(low) + high - low, "diagonal": low == high})
+        .drop(*ROW_KEY, "centrality", "n_bytes", "zone", "rim", "outer", "other_strip")
     )
 
 
-def _tiles_before(strip: Column, strips: Column) -> Column:
-    """The number of tiles that hold a strip below this one."""
-    return strip * strips - F.shiftright(strip * (strip - 1), 1)
-
-
 def _with_first_task(homes: DataFrame, n_tiles: Column) -> DataFrame:
     """Add the task from which each home's tiles are dealt out in turn.
 

@@ -52,20 +52,69 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, tile_rows):
     assert_same_rows([row[:5] for row in found], all_pairs_classes(rows))
 
 
-def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    verify, compared = near_dedup._verify, []
+def test_the_classes_are_the_same_without_counting_links(spark):
+    rows = planted_rows()
+    found = similarity_classes(corpus(spark, rows), tile_rows=16, count_links=False).collect()
+    expected = [(*row[:3], row[4]) for row in all_pairs_classes(rows)]
+    assert_same_rows([row[:4] for row in found], expected)
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """For each join, how many texts it copied into tiles."""
+    verify, counts = near_dedup._verify, []
 
     def watched(tiles, forest):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, forest)
 
     monkeypatch.setattr(near_dedup, "_verify", watched)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, compared):
     rows = [(n, f"{prose(1, 300)} Visitor {n}") for n in range(1000)]
     found = similarity_classes(corpus(spark, rows), tile_rows=50).collect()
     assert {row[1:4] for row in found} == {(0, 1000, 999)}
     assert compared[0] < 2 * len(rows)
 
 
+def test_close_copies_from_different_homes_are_counted_likewise(spark, compared):
+    rows = [(n, reworded(prose(1, 300), 1, n)) for n in range(1000)]
+    found = similarity_classes(corpus(spark, rows), tile_rows=20).collect()
+    assert {row[1:4] for row in found} == {(0, 1000, 999)}
+    assert compared[0] < len(rows) / 5
+
+
+def test_texts_that_only_quote_a_crowd_are_not_compared_with_it(spark, compared):
+    quote = " ".join(prose(1, 300).split()[:200])
+    crowd = [f"{prose(1, 300)} Visitor {n}" for n in range(600)]
+    quoting = [reworded(f"{quote} {prose(10 + n // 2, 60)}", 1, n) for n in range(60)]
+    rows = list(enumerate(crowd + quoting))
+    found = similarity_classes(corpus(spark, rows), tile_rows=20).collect()
+    assert_same_rows([row[:5] for row in found], all_pairs_classes(rows))
+    assert compared[0] < 3 * len(crowd)
+
+
+def test_dropping_compares_no_loose_copy_that_is_linked_to_the_pivot(spark, compared):
+    rows = [(n, reworded(prose(1, 400), 3, n)) for n in range(1000)]
+    kept = drop_near_copies(corpus(spark, rows), tile_rows=20).collect()
+    assert [row.doc_id for row in kept] == [0]
+    assert compared[0] < len(rows)
+
+
+def test_what_the_distances_from_a_pivot_prove_holds_for_all_pairs():
+    words = prose(1, 400).split()
+    texts = [" ".join(words[start : start + size]) for start in range(80) for size in (204, 150)]
+    shingles, forest = Shingles.of(pa.array(texts), 5), Forest()
+    linked, gaps = forest.similar(shingles.overlaps()), shingles.differences()
+    close, far = forest.surely_similar(*gaps), forest.out_of_reach(*gaps)
+    assert close.sum() > 1 and far.any()
+    assert (forest.like_pivot(*gaps) == linked[0]).all()
+    assert linked[close][:, close].all()
+    assert not linked[far][:, linked[0]].any()
+
+
 def test_dropping_leaves_the_first_row_of_each_class(spark):
     rows = odd_rows() + [(n, reworded(prose(n % 3, 300), 1, n)) for n in range(9)]
     documents = corpus(spark, rows)
