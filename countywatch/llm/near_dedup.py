@@ -61,7 +61,7 @@ def similarity_classes(
         *(F.min_by(name, "serial").alias(name) for name in [*ROW_KEY, "n_bytes", "labels"]),
     )
     distinct = checkpoint(distinct, "texts")
-    members = _members(checkpoint(_shared_subtrees(distinct, forest), "subtrees"))
+    members = _members(_shared_subtrees(distinct, forest))
     members = members.join(distinct.drop("digest"), "text_id").join(
         rows.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY), ROW_KEY
     )
@@ -110,9 +110,11 @@ def _shared_subtrees(distinct: DataFrame, forest: Forest) -> DataFrame:
 def _members(leaves: DataFrame) -> DataFrame:
     """``text_id``, ``home`` and ``resident`` for the home of each text and those that it visits."""
     homes = leaves.groupBy("text_id").agg(
-        F.max(F.struct("size", "subtree")).alias("home"), F.sum("size").alias("centrality")
+        F.max(F.struct("size", "subtree")).alias("home"),
+        F.sum("size").alias("centrality"),
+        F.collect_list("subtree").alias("subtrees"),  # one per tree at most
     )
-    settled = leaves.join(homes, "text_id")
+    settled = checkpoint(homes, "homes").withColumn("subtree", F.explode("subtrees"))
     nearby = settled.select("subtree", F.col("home").alias("nearby")).distinct()
     visits = (
         salted_join(settled, nearby, ["subtree"], "text_id")
@@ -249,7 +251,7 @@ def _tile_links(tile: pa.RecordBatch, forest: Forest) -> np.ndarray:
 
 
 def _classes(signed: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
-    edges = links.where(F.col("text_id") != F.col("root")).select("text_id", "root").distinct()
+    edges = links.where(F.col("text_id") != F.col("root")).select("text_id", "root")
     components = connected_components(edges).withColumnRenamed("node", "text_id")
     totals = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     per_text = distinct.join(totals.join(components, "text_id"), "text_id", "left").select(
