@@ -57,6 +57,8 @@ def finding_features() -> dict[str, Column]:
         return 1 - F.length(F.translate(candidate, characters, "")) / size
 
     uncovered = F.length(F.regexp_replace(F.lower(candidate), _any_of(DICTIONARY), ""))
+    # A harmless word on another line belongs to another setting, and excuses nothing on this one.
+    line_before, line_after = F.substring_index(before, "\n", -1), F.substring_index(after, "\n", 1)
     features = {
         "length": F.length(candidate),
         "class_transitions": share("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
@@ -69,8 +71,8 @@ def finding_features() -> dict[str, Column]:
         "sensitive_path": _mentions(path, SENSITIVE_PATH_WORDS),
         "harmless_path": _mentions(path, HARMLESS_PATH_WORDS),
         "credential_before": before.rlike(rf"(?i)({_any_of(CREDENTIAL_WORDS)}|{URL_USER}){FILLER}"),
-        "harmless_before": _mentions(F.right(before, F.lit(20)), HARMLESS_WORDS),
-        "harmless_after": _mentions(F.left(after, F.lit(20)), HARMLESS_WORDS),
+        "harmless_before": _mentions(F.right(line_before, F.lit(20)), HARMLESS_WORDS),
+        "harmless_after": _mentions(F.left(line_after, F.lit(20)), HARMLESS_WORDS),
     }
     return {name: feature.cast("double") for name, feature in features.items()}
 

@@ -6,6 +6,8 @@ features and scoring are thus all built-in expressions, and only candidates are
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,19 +19,25 @@ from countywatch.llm.secret_features import finding_features
 from countywatch.runtime import new_folder
 from countywatch.sources.tables import read_table
 
-LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+={0,2}+"
+MIN_VALUE_CHARS = 8
 # A value ends before the host of a URL or of a mail address.
-VALUE = r"(?!//)(?:[\w!#$%&*+./?^~-]|@(?![\w-]++\.)){8,}+={0,2}+"
-ASSIGNMENT = r"""[=:] ?+["']?+"""
-CANDIDATE = f"{ASSIGNMENT}{VALUE}|{LONG_TOKEN}"
+VALUE = rf"(?!//)(?:[\w!#$%&*+./?^~-]|@(?![\w-]++\.)){{{MIN_VALUE_CHARS},}}+"
+LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+"
+# An "=" right before a value is no padding. One before a blank may be either, so it serves as both.
+PADDING = rf"""(?:=(?!["']?+{VALUE})){{0,2}}+"""
+ASSIGNMENT = r"""(?:[=:]|(?<==)) ?+["']?+"""
+CANDIDATE = f"(?:{ASSIGNMENT}{VALUE}|{LONG_TOKEN}){PADDING}"
 CONTEXT_CHARS = 40
+# No match is shorter than a value, so this many of them fill a context.
+CONTEXT_MATCHES = math.ceil(CONTEXT_CHARS / MIN_VALUE_CHARS)
 
 
 def find_candidates(documents: DataFrame, path_column: str | None = None) -> DataFrame:
     """Every long token and assigned value as a finding, with ``doc_id``, ``start`` and ``end``.
 
     Positions count code points. A null or empty text has no candidates. Null ids are handed on,
-    and the candidates of a repeated row are reported once.
+    and the candidates of a repeated row are reported once. ``before`` and ``after`` are the text
+    around a candidate, other candidates included: a long key name is itself one.
     """
     text = text_or_empty()
     path = F.col(path_column) if path_column else F.lit(None)
@@ -41,14 +49,20 @@ def find_candidates(documents: DataFrame, path_column: str | None = None) -> Dat
         F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("matches"),
     ).withColumn("gaps", F.when(F.size("matches") > 0, F.split("text", CANDIDATE)))
 
+    def joined(first: Column) -> Column:
+        # Cutting the text by position instead would walk it from its start for every candidate.
+        numbers = [first + step for step in range(CONTEXT_MATCHES)]
+        return F.concat_ws("", *(F.get(name, at) for at in numbers for name in ("gaps", "matches")))
+
     def described(match: Column, number: Column) -> Column:
-        gap, assignment = F.get("gaps", number), F.regexp_extract(match, f"^{ASSIGNMENT}", 0)
+        gap, assignment = F.get("gaps", number), F.regexp_extract(match, """^[=: "']*""", 0)
+        earlier, later = F.concat(joined(number - CONTEXT_MATCHES), gap), joined(number + 1)
         return F.struct(
             number.alias("number"),
             (F.length(gap) + F.length(match)).alias("advance"),
             F.substr(match, F.length(assignment) + 1).alias("candidate"),
-            F.concat(F.right(gap, F.lit(CONTEXT_CHARS)), assignment).alias("before"),
-            F.left(F.get("gaps", number + 1), F.lit(CONTEXT_CHARS)).alias("after"),
+            F.concat(F.right(earlier, F.lit(CONTEXT_CHARS)), assignment).alias("before"),
+            F.left(later, F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
     document = ["doc_id", *ROW_KEY, "path"]
