@@ -44,25 +44,29 @@ class Forest:
         depths = range(LABEL_DIGITS, 0, -1)
         return next(depth for depth in depths if self.miss_chance(depth) <= 1 - self.recall)
 
-    def candidates(self, labels: np.ndarray, share: float = 1) -> np.ndarray:
+    def candidates(
+        self, labels: np.ndarray, share: float = 1, neighbours: np.ndarray | int = 1
+    ) -> np.ndarray:
         """Which texts meet in some trie, as a symmetric matrix.
 
         All texts start at the leaves. One that has met many others probably has many links, and so
         more to miss: it goes on shortening its prefixes after a lonely one has stopped. ``share``
-        is the part of their neighbourhood that these texts make up.
+        is the part of their neighbourhood that these texts make up, and ``neighbours`` how many
+        each may have in the whole corpus.
         """
         order = np.argsort(labels, axis=0)
         leaves = np.take_along_axis(labels, order, axis=0)
         partings = leaves ^ np.roll(leaves, 1, axis=0)
         met = np.eye(len(labels), dtype=bool)
         searching = np.arange(len(labels))
+        known = np.maximum(neighbours, np.ones(len(labels)))
         for depth in range(LABEL_DIGITS, 0, -1):
             opens_node = partings >> np.uint64(DIGIT_BITS * (LABEL_DIGITS - depth)) > 0
             nodes = np.empty(labels.shape, np.int32)
             np.put_along_axis(nodes, order, np.cumsum(opens_node, axis=0), axis=0)
             met[searching] |= (nodes[searching, None] == nodes).any(axis=2)
             found = met[searching].sum(axis=1) - 1
-            expected_misses = np.maximum(found / share, 1) * self.miss_chance(depth)
+            expected_misses = np.maximum(found / share, known[searching]) * self.miss_chance(depth)
             searching = searching[(expected_misses > 1 - self.recall) & (found < len(labels) - 1)]
             if not len(searching):
                 break

@@ -1,8 +1,9 @@
 """The Jaccard self-join of word shingles, through a MinHash LSH forest.
 
 1. Identical texts become one, with a count of their copies.
-2. The tries are cut into subtrees at the depth that a single link needs. A text that is alone in
-   all of its subtrees has no candidate, and is never shuffled into a comparison.
+2. The tries are cut into subtrees at the depth that a single link needs. A text with more
+   neighbours there has more links to miss, and also opens the subtrees of a shorter prefix to the
+   whole corpus. A text that shares no subtree is never shuffled into a comparison.
 3. Every other text moves to its largest subtree, its *home*, and visits the larger homes of those
    it shares a subtree with. Each pair of candidates thus meets in exactly one home.
 4. In a crowded home, the texts closest to its most central one are a *core*: their exact distances
@@ -61,7 +62,7 @@ def similarity_classes(
         *(F.min_by(name, "serial").alias(name) for name in [*ROW_KEY, "n_bytes", "labels"]),
     )
     distinct = checkpoint(distinct, "texts")
-    members = _members(_shared_subtrees(distinct, forest))
+    members = _members(_shared_subtrees(distinct, forest), forest)
     members = members.join(distinct.drop("digest"), "text_id").join(
         rows.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY), ROW_KEY
     )
@@ -97,22 +98,60 @@ def _sign(rows: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _shared_subtrees(distinct: DataFrame, forest: Forest) -> DataFrame:
-    """``text_id``, ``subtree`` and ``size`` for the leaves of all subtrees that have several."""
-    unused_bits = DIGIT_BITS * (LABEL_DIGITS - forest.lone_depth)
-    leaves = distinct.select("text_id", F.posexplode("labels").alias("tree", "label")).select(
-        "text_id", F.xxhash64("tree", F.shiftrightunsigned("label", unused_bits)).alias("subtree")
+    """``text_id``, ``subtree``, ``depth`` and ``size`` for the leaves of subtrees with several."""
+    depth = F.col("depth")
+    lone = _shared(_leaves(distinct, F.lit(forest.lone_depth)))
+    lone = checkpoint(lone, "leaves")
+    needed = _needed_depth(_neighbours(forest), forest).alias("depth")
+    searching = lone.groupBy("text_id").agg(needed).where(depth < forest.lone_depth)
+    opened = _leaves(distinct.join(searching, "text_id"), depth).drop("text_id").distinct()
+    opened = checkpoint(opened, "opened")
+    shortest = opened.agg(F.min(depth)).first()[0]
+    if shortest is None:
+        return lone
+    depths = F.explode(F.lit(list(range(shortest, forest.lone_depth))))
+    reached = _leaves(distinct, depths).join(opened, "subtree", "left_semi")
+    return lone.unionByName(_shared(checkpoint(reached, "reached")))
+
+
+def _leaves(distinct: DataFrame, depth: Column) -> DataFrame:
+    """``text_id``, ``depth`` and the ``subtree`` that holds the text at that depth in each tree."""
+    labels = distinct.withColumn("depth", depth).select(
+        "text_id", "depth", F.posexplode("labels").alias("tree", "label")
     )
+    unused_bits = DIGIT_BITS * (LABEL_DIGITS - F.col("depth"))
+    prefix = F.call_function("shiftrightunsigned", F.col("label"), unused_bits)
+    return labels.select("text_id", "depth", F.xxhash64("tree", "depth", prefix).alias("subtree"))
+
+
+def _shared(leaves: DataFrame) -> DataFrame:
+    """The leaves that are not alone in their subtree, with its ``size``."""
     sizes = leaves.groupBy("subtree").agg(F.count("*").alias("size"))
     shared = checkpoint(sizes.where(F.col("size") > 1), "sizes")
     return salted_join(leaves, shared, ["subtree"], "text_id")
 
 
-def _members(leaves: DataFrame) -> DataFrame:
+def _neighbours(forest: Forest) -> Column:
+    """Over a text's leaves, the others it meets at the lone depth, counted once for every tree."""
+    return F.sum(F.when(F.col("depth") == forest.lone_depth, F.col("size") - 1).otherwise(0))
+
+
+def _needed_depth(links: Column, forest: Forest) -> Column:
+    """The longest prefix at which a text with so many links reaches the recall."""
+    enough = (
+        F.when(links * forest.miss_chance(depth) <= 1 - forest.recall, depth)
+        for depth in range(forest.lone_depth, 1, -1)
+    )
+    return F.coalesce(*enough, F.lit(1))
+
+
+def _members(leaves: DataFrame, forest: Forest) -> DataFrame:
     """``text_id``, ``home`` and ``resident`` for the home of each text and those that it visits."""
     homes = leaves.groupBy("text_id").agg(
         F.max(F.struct("size", "subtree")).alias("home"),
         F.sum("size").alias("centrality"),
-        F.collect_list("subtree").alias("subtrees"),  # one per tree at most
+        _neighbours(forest).alias("neighbours"),
+        F.collect_list("subtree").alias("subtrees"),  # one per tree and depth at most
     )
     settled = checkpoint(homes, "homes").withColumn("subtree", F.explode("subtrees"))
     nearby = settled.select("subtree", F.col("home").alias("nearby")).distinct()
@@ -122,6 +161,7 @@ def _members(leaves: DataFrame) -> DataFrame:
         .select(
             "text_id",
             "centrality",
+            "neighbours",
             F.col("nearby.subtree").alias("home"),
             (F.col("nearby") == F.col("home")).alias("resident"),
         )
@@ -230,9 +270,9 @@ def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _tile_links(tile: pa.RecordBatch, forest: Forest) -> np.ndarray:
-    text_id, copies, strip, resident = (
+    text_id, copies, strip, resident, neighbours = (
         tile[name].to_numpy(zero_copy_only=False)
-        for name in ("text_id", "copies", "strip", "resident")
+        for name in ("text_id", "copies", "strip", "resident", "neighbours")
     )
     strips, diagonal = (tile[name][0].as_py() for name in ("strips", "diagonal"))
     shingles = Shingles.of(tile["text"], forest.shingle_words)
@@ -241,7 +281,7 @@ def _tile_links(tile: pa.RecordBatch, forest: Forest) -> np.ndarray:
     linked = (resident[:, None] | resident) & ((strip[:, None] != strip) | diagonal)
     np.fill_diagonal(linked, False)
     labels = tile["labels"].flatten().to_numpy().view(np.uint64).reshape(len(tile), forest.trees)
-    linked &= forest.candidates(labels, share=(1 if diagonal else 2) / strips)
+    linked &= forest.candidates(labels, (1 if diagonal else 2) / strips, neighbours)
     linked &= forest.similar(shingles.overlaps())
 
     root = text_id

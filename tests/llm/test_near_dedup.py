@@ -148,6 +148,22 @@ def test_a_text_with_many_neighbours_shortens_its_prefixes_further():
     assert Forest().candidates(labels)[0, -1]
 
 
+@pytest.mark.parametrize("tile_rows", [16, 256])
+def test_the_recall_holds_for_all_links_of_a_text_with_many(spark, tile_rows):
+    # With so few trees, the depth that suits a single link misses one in twelve at the threshold.
+    forest, hub = Forest(trees=8, recall=0.9), prose(1, 200)
+    rows = list(enumerate([hub, *(reworded(hub, 4, seed) for seed in range(200))]))
+    found = similarity_classes(corpus(spark, rows), forest, tile_rows).collect()
+    assert [row.n_links for row in found if row.doc_id == 0] == [200]
+    assert_same_rows([row[:5] for row in found], all_pairs_classes(rows))
+
+
+def test_neighbours_outside_a_tile_shorten_the_prefixes_too():
+    labels = np.zeros((2, 32), np.uint64)
+    labels[-1] = 1 << 16
+    assert Forest().candidates(labels, neighbours=np.array([50, 0]))[0, -1]
+
+
 def test_an_unreachable_recall_is_refused():
     with pytest.raises(ValueError, match="more trees"):
         Forest(threshold=0.3, trees=4)
