@@ -73,13 +73,16 @@ def with_text(rows: DataFrame) -> DataFrame:
 
 
 def draw(rows: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` distinct rows, chosen by hash, whatever the order and the partitions.
+    """``count`` distinct rows, or all there are, chosen by hash, whatever order and partitions.
 
     Only about twice as many leave the scan. A plain top-k would send ``count`` from every task.
+    Where repeats leave too few below the hash threshold, it is raised until there are enough.
     """
     lot = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-    likely = rows.where(lot * rows.count() <= 2 * count)
-    return likely.distinct().orderBy(lot).limit(count)
+    share = 2 * count / max(rows.count(), 1)
+    while share < 1 and (found := rows.where(lot <= share).select(lot).distinct().count()) < count:
+        share *= 2 * count / max(found, 1)
+    return rows.where(lot <= share).distinct().orderBy(lot).limit(count)
 
 
 def checkpoint(rows: DataFrame, label: str) -> DataFrame:
