@@ -94,8 +94,9 @@ def load_arriving_records(
             own = batch.where(F.isnotnull(feed.source)).select(f"{feed.source}.*")
             loader.load_feed(clean_records(own, feed), feed)
 
-        with cached(batch):
-            run_together(warehouse.spark, *(partial(load, feed) for feed in streams))
+        # Each load scans the batch once. A cache would hold the records decoded, at many times the
+        # size of their files, and a task would read all that its split had grown to.
+        run_together(warehouse.spark, *(partial(load, feed) for feed in streams))
         refresh_incrementally(warehouse)
 
     warehouse.create_tables()

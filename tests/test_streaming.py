@@ -6,6 +6,8 @@ import itertools
 import json
 import random
 
+import pytest
+
 from countywatch.analytics.units import CASE_KEY
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED
 from countywatch.sources.streams import feed_stream, response_stream
@@ -15,7 +17,8 @@ from countywatch.streaming.loading import clean_new_files, load_arriving_records
 from countywatch.streaming.monitoring import detect_outages, match_sightings, monitor_deliveries
 from countywatch.warehouse.counties import offered_names
 from countywatch.warehouse.loader import Loader
-from countywatch.warehouse.profiles import CORRECTED
+from countywatch.warehouse.profiles import CORRECTED, PROFILES
+from countywatch.warehouse.schema import FACT_TABLES
 from countywatch.warehouse.store import Warehouse
 from tests.samples import (
     AIR_RECORDS,
@@ -88,6 +91,28 @@ def test_streamed_records_give_the_overview_of_one_load(spark, tmp_path):
     assert_same_rows(run_in_deliveries(spark, tmp_path, job, *inputs), expected)
 
 
+@pytest.mark.parametrize("rules", ["compat"])
+def test_a_batch_is_loaded_without_a_cached_copy(spark, tmp_path, monkeypatch, rules):
+    warehouse = Warehouse(spark, str(tmp_path / "output"), buckets=2)
+    load_feed, plans = Loader.load_feed, {}
+
+    def load_and_keep_plan(loader, cleaned, feed):
+        plans[feed] = cleaned._jdf.queryExecution().executedPlan().toString()
+        return load_feed(loader, cleaned, feed)
+
+    def job(air, water, _):
+        streams = {AIR_FEED: air, WATER_FEED: water}
+        return load_arriving_records(streams, warehouse, profile=PROFILES[rules])
+
+    monkeypatch.setattr(Loader, "load_feed", load_and_keep_plan)
+    inputs = (AIR_FEED, AIR_RECORDS, []), (WATER_FEED, WATER_RECORDS, [])
+    run_in_deliveries(spark, tmp_path, job, *inputs)
+
+    for feed, facilities in ((AIR_FEED, 6), (WATER_FEED, 3)):
+        assert warehouse.read(FACT_TABLES[feed]).count() == facilities
+        assert "InMemoryRelation" not in plans[feed]
+
+
 def test_an_action_is_announced_once_however_late_it_repeats(spark, tmp_path):
     records = [
         air_action("1", "FA", 5, county="first"),
