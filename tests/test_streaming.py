@@ -91,7 +91,7 @@ def test_streamed_records_give_the_overview_of_one_load(spark, tmp_path):
     assert_same_rows(run_in_deliveries(spark, tmp_path, job, *inputs), expected)
 
 
-@pytest.mark.parametrize("rules", ["compat"])
+@pytest.mark.parametrize("rules", PROFILES)
 def test_a_batch_is_loaded_without_a_cached_copy(spark, tmp_path, monkeypatch, rules):
     warehouse = Warehouse(spark, str(tmp_path / "output"), buckets=2)
     load_feed, plans = Loader.load_feed, {}
