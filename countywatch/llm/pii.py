@@ -29,7 +29,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 16_000, **options) ->
     hash, half of them with a span. They may be of any kind, such as names; spans with a null are
     ignored. Without any text, ``ValueError`` is raised.
     """
-    at, size = F.col("at"), F.length("text")
+    at, size = F.col("at"), F.col("size")
     starts = F.sequence(F.lit(0), size - 1, F.lit(EXAMPLE_CHARS // 2))
 
     def clipped(span: Column) -> Column:
@@ -42,8 +42,9 @@ def train_tagger(labelled: DataFrame, max_examples: int = 16_000, **options) ->
     known = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start < span.end))
     inside = F.filter(F.transform(known, clipped), lambda span: span["start"] < span["end"])
     windows = (
-        labelled.where(size > 0)
-        .select("text", "spans", F.explode(starts).alias("at"))
+        labelled.select("text", "spans", F.length("text").alias("size"))
+        .where(size > 0)
+        .withColumn("at", F.explode(starts))
         .select(
             F.substr("text", at + 1, F.lit(EXAMPLE_CHARS)).alias("text"),
             F.coalesce(inside, F.array()).alias("spans"),
