@@ -8,6 +8,9 @@ three segments this is Pass-Join (Li, Deng, Wang and Feng, VLDB 2012).
 Texts with a common ending crowd into one bucket, since they differ only in what was left out. A
 crowded bucket is not compared. Its two left-out segments are halved, and its texts are signed again
 with only two of those four halves left out. No pair is lost, as a bucket's texts move on together.
+
+A text has twelve signatures, and most match nothing. So an ordinary block goes to one task before
+it is signed, and only the signatures of hot blocks and of crowded buckets are shuffled.
 """
 
 from __future__ import annotations
@@ -15,32 +18,34 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countywatch.operators.ordered import MIN_HOT_ROWS
 from countywatch.operators.reshape import stack
-from countywatch.runtime import materialize, spread
+from countywatch.runtime import materialize, parallelism, spread
 
 MAX_DISTANCE = 2
+FIRST_SEGMENTS = MAX_DISTANCE + 1
 
 
-def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 64) -> DataFrame:
+def close_pairs(
+    rows: DataFrame, block: str, text: str, bucket_size: int = 64, min_hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
     """All pairs of different texts in the same block that are at most two edits apart.
 
-    Returns ``block``, ``text_a`` before ``text_b``, and ``distance``. ``bucket_size`` affects only
-    how the work is shared out, never the result.
+    Returns ``block``, ``text_a`` before ``text_b``, and ``distance``. ``bucket_size`` and
+    ``min_hot_rows`` affect only how the work is shared out, never the result.
     """
     texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
-    segments = MAX_DISTANCE + 1
-    # A guess is that a text grew from one that is ``growth`` shorter, by edits in two segments.
-    guesses = (
-        spread(materialize(texts, "texts"), "text")
-        .withColumn("growth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))))
-        .transform(_with_two_of, [F.lit(segment) for segment in range(segments)])
-    )
+    texts = materialize(texts, "texts")
+    is_hot = F.col("block").isin(_hot_blocks(texts, min_hot_rows))
+    found = materialize(_search_whole_blocks(texts.where(~is_hot), bucket_size), "found")
+    left_over = found.where(F.isnull("owner")).drop("owner")
+    signed = _first_signatures(spread(texts.where(is_hot), "text")).unionByName(left_over)
+    segments = FIRST_SEGMENTS
     settled = []
     while True:
-        signed = _signatures(guesses, segments)
         crowded = materialize(_crowded_buckets(signed, bucket_size), "crowded")
         marked = signed.join(crowded, "signature", "left")
         # Where only single characters are left out, a bucket is crowded with true matches.
@@ -50,13 +55,58 @@ def close_pairs(rows: DataFrame, block: str, text: str, bucket_size: int = 64) -
             break
         halves = [2 * F.col(segment) + half for segment in ("first", "second") for half in (0, 1)]
         finer = _with_two_of(marked.where(divisible), halves).distinct()
-        guesses, segments = spread(materialize(finer, "guesses"), "text"), 2 * segments
+        segments *= 2
+        signed = _signatures(spread(materialize(finer, "guesses"), "text"), segments)
 
-    distance = F.levenshtein("text_a", "text_b", MAX_DISTANCE)
-    compared = _bucket_pairs(stack(settled)).withColumn("distance", distance)
+    pairs = stack([found.select("block", "owner", "text").dropna(), _bucket_pairs(stack(settled))])
+    compared = pairs.select(
+        "block",
+        F.least("owner", "text").alias("text_a"),
+        F.greatest("owner", "text").alias("text_b"),
+        _distance_from_owner().alias("distance"),
+    )
     return compared.where(F.col("distance") > 0).distinct().withColumnRenamed("block", block)
 
 
+def _block_partitions(texts: DataFrame) -> int:
+    """Blocks fill partitions less evenly than single rows do, so they get twice as many."""
+    return 2 * parallelism(texts.sparkSession)
+
+
+def _hot_blocks(texts: DataFrame, min_hot_rows: int) -> list:
+    """The largest blocks: one per partition, so no other is larger than an average partition."""
+    sizes = texts.groupBy("block").count().where(F.col("count") >= min_hot_rows)
+    return [row.block for row in sizes.orderBy(F.desc("count")).take(_block_partitions(texts))]
+
+
+def _search_whole_blocks(texts: DataFrame, bucket_size: int) -> DataFrame:
+    """Sign and compare the texts of each block within one task.
+
+    Returns a signed text once for each ``owner`` in its bucket that it is close to. The texts of a
+    crowded bucket are all returned, without an owner.
+    """
+    bucket = Window.partitionBy("signature", "block")
+    crowded = F.col("size") > bucket_size
+    owners = F.collect_list(F.when(F.col("owns") & ~crowded, F.col("text"))).over(bucket)
+    return (
+        _first_signatures(texts.repartition(_block_partitions(texts), "block"))
+        .withColumn("size", F.count("*").over(bucket))
+        .where(F.col("size") > 1)
+        .withColumn("owners", owners)
+        .withColumn("owner", F.explode_outer("owners"))
+        .where(crowded | (_distance_from_owner() > 0))
+        .drop("size", "owners")
+    )
+
+
+def _first_signatures(texts: DataFrame) -> DataFrame:
+    """The signatures of the texts before any segment is halved."""
+    # A guess is that a text grew from one that is ``growth`` shorter, by edits in two segments.
+    grown = texts.withColumn("growth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DISTANCE))))
+    guesses = _with_two_of(grown, [F.lit(segment) for segment in range(FIRST_SEGMENTS)])
+    return _signatures(guesses, FIRST_SEGMENTS)
+
+
 def _with_two_of(guesses: DataFrame, segments: Sequence[Column]) -> DataFrame:
     """Each guess once for every choice of a ``first`` and a ``second`` of the segments."""
     choices = [
@@ -93,6 +143,7 @@ def _signatures(guesses: DataFrame, segments: int) -> DataFrame:
         guesses.withColumn("length", F.length("text") - growth)
         .withColumn("shift", F.explode(shifts))
         .withColumns({"signature": signature, "owns": (shift == 0) & (growth == 0)})
+        .drop("shift")
     )
 
 
@@ -107,10 +158,7 @@ def _crowded_buckets(signed: DataFrame, bucket_size: int) -> DataFrame:
 
 
 def _bucket_pairs(signed: DataFrame) -> DataFrame:
-    """Pair each signature's owners with its other texts, a crowded bucket in several shards.
-
-    Texts of equal length find each other from both sides, so only one side is kept.
-    """
+    """Pair each signature's owners with its other texts, a crowded bucket in several shards."""
     shards = F.coalesce("shards", F.lit(1))
     owners = signed.where("owns").select(
         "signature",
@@ -122,12 +170,14 @@ def _bucket_pairs(signed: DataFrame) -> DataFrame:
         "signature", "block", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), "text"
     )
     # Spark sizes both sides as if each text had one signature, and might broadcast them.
-    return (
-        owners.join(visitors.hint("merge"), ["signature", "block", "shard"])
-        .where((F.col("owner") < F.col("text")) | (F.length("owner") < F.length("text")))
-        .select(
-            "block",
-            F.least("owner", "text").alias("text_a"),
-            F.greatest("owner", "text").alias("text_b"),
-        )
-    )
+    pairs = owners.join(visitors.hint("merge"), ["signature", "block", "shard"])
+    return pairs.select("block", "owner", "text")
+
+
+def _distance_from_owner() -> Column:
+    """The number of edits between ``owner`` and ``text``, or -1 if it is more than two.
+
+    Texts of equal length find each other from both sides, so one side gets null.
+    """
+    kept_side = (F.col("owner") < F.col("text")) | (F.length("owner") < F.length("text"))
+    return F.when(kept_side, F.levenshtein("owner", "text", MAX_DISTANCE))

@@ -5,7 +5,7 @@ import pytest
 from countywatch.facilities.address_parts import parse_address, parse_location
 from countywatch.facilities.addresses import standardize
 from countywatch.facilities.companies import operators
-from countywatch.facilities.duplicates import entities
+from countywatch.facilities.duplicates import entities, similar_names
 from countywatch.sources.feeds import AIR_FEED, WATER_FEED, common_fields
 from tests.samples import air_action, feed_frame
 from tests.support import assert_same_rows, frame
@@ -131,3 +131,26 @@ def test_unrelated_names_do_not_turn_a_brand_word_into_a_trade(spark, unrelated)
     air = air_records(spark, ("ai", "facility_name"), zip("12345678", names))
     found = operators(air, feed_frame(spark, WATER_FEED, [])).orderBy("facility_id").collect()
     assert [row.operator for row in found[:4]] == ["Red Heron", "Red Oak", "Tovex", "Dalmo"]
+
+
+def test_similar_names_skip_incomplete_rows_and_count_repeats_once(spark):
+    rows = [
+        ("1", "Alpha, Inc.", "Elm,MD,21075"),
+        ("1", "ALPHA INC", "Elm, MD, 21075-1234"),
+        ("2", "alpha inc", "Oak,MD,21075"),
+        ("3", "Alfa Inc", "Elm,MD,21075"),
+        ("4", "Alpha Inc", "Elm,MD,21076"),
+        ("5", "Alpha Inc", "Elm,MD"),
+        ("6", "Alpha Inc", None),
+        ("7", None, "Elm,MD,21075"),
+        ("8", "--", "Elm,MD,21075"),
+        ("9", "", "Elm,MD,21075"),
+        (None, "Alpha Inc", "Elm,MD,21075"),
+    ]
+    air = air_records(spark, ("ai", "facility_name", "city_state_zip"), rows * 2)
+    records = common_fields(air, AIR_FEED)
+    assert_same_rows(
+        similar_names(records).collect(),
+        [("1", "2", 0, "21075"), ("1", "3", 2, "21075"), ("2", "3", 2, "21075")],
+    )
+    assert similar_names(records.limit(0)).collect() == []

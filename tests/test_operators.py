@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countywatch.functions.search import matches_search
+from countywatch.operators import similarity
 from countywatch.operators.checks import missing, null_counts, screen, too_long
 from countywatch.operators.components import connected_components
 from countywatch.operators.dedup import first_per_key, last_per_key
@@ -137,7 +138,8 @@ def test_components_follow_long_chains_and_hubs_across_partitions(spark):
 
 
 @pytest.mark.parametrize("bucket_size", [2, 10_000], ids=["crowded", "roomy"])
-def test_close_pairs_miss_nothing(spark, bucket_size):
+@pytest.mark.parametrize("min_hot_rows", [1, 10_000], ids=["hot", "ordinary"])
+def test_close_pairs_miss_nothing(spark, bucket_size, min_hot_rows):
     chance = random.Random(5)
 
     def damaged(text):
@@ -159,4 +161,24 @@ def test_close_pairs_miss_nothing(spark, bucket_size):
         .collect()
     )
     assert len(expected) > 200
-    assert_same_rows(close_pairs(rows, "zip", "name", bucket_size).collect(), expected)
+    pairs = close_pairs(rows, "zip", "name", bucket_size, min_hot_rows)
+    assert_same_rows(pairs.collect(), expected)
+
+
+@pytest.mark.parametrize("options, hot", [({}, set()), ({"min_hot_rows": 3}, {"large"})])
+def test_only_hot_blocks_have_their_signatures_shuffled(spark, monkeypatch, options, hot):
+    bucket_pairs, shuffled = similarity._bucket_pairs, set()
+
+    def pair_and_note_blocks(signed):
+        shuffled.update(row.block for row in signed.collect())
+        return bucket_pairs(signed)
+
+    monkeypatch.setattr(similarity, "_bucket_pairs", pair_and_note_blocks)
+    entries = [("large", "alpha"), ("large", "alpah"), ("large", "omega"), (None, "alpha")]
+    entries += [("small", "alpha"), ("small", "alphas"), ("small", None), (None, "alphas")]
+    rows = frame(spark, entries * 2, "zip string, name string")
+    assert_same_rows(
+        close_pairs(rows, "zip", "name", **options).collect(),
+        [("large", "alpah", "alpha", 2), ("small", "alpha", "alphas", 1)],
+    )
+    assert shuffled == hot
