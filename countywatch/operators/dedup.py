rebuild_overview: read the cleaned CSV files once

Symptom: A rebuild read 9,323,264 rows for 2,700,000 feed records.
Evidence: The cleaned CSV files were parsed a second time (2,640,400 rows) only to list their county names.
Fix: While no facts are stored, the aggregation that picks each facility's first record also gathers its county names. To make room, sound records no longer carry their key twice through that sort. Loader.choose_records now returns a Choice instead of a pair.
Effect: at 1 GB of input CPU 801 -> 610 s, shuffle 1.48 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 5.78 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 2591 -> 2703 s, shuffle 9.07 -> 9.63 GB, spill 0.00 -> 0.00 GB, read 62.92 -> 35.04 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 847 -> 755 s, shuffle 1.85 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 5.89 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 RowPicker = Callable[[DataFrame, Sequence[str], Column | str], DataFrame]
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The whole row with the lowest ``order`` of each key."""
-    return _pick_per_key(rows, keys, order, F.min_by)
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, also: Sequence[Column] = ()
+) -> DataFrame:
+    """The whole row with the lowest ``order`` of each key, and the key's aggregates in ``also``."""
+    return _pick_per_key(rows, keys, order, F.min_by, also)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -57,8 +59,10 @@ def _pick_per_key(
     keys: Sequence[str],
     order: Column | str,
     pick: Callable[[Column, Column | str], Column],
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     columns = rows.columns
     others = [name for name in columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), order).alias("picked"))
-    return picked.select(*(name if name in keys else f"picked.{name}" for name in columns))
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), order).alias("picked"), *also)
+    row = [name if name in keys else f"picked.{name}" for name in columns]
+    return picked.select(*row, *picked.columns[len(keys) + 1 :])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,7 @@ from countywatch.operators.checks import (
 from countywatch.operators.dedup import RowPicker, first_per_key
 from countywatch.operators.merge import new_rows, not_stored
 from countywatch.operators.reshape import conform, stack
-from countywatch.runtime import materialize, run_together
+from countywatch.runtime import materialize, run_together, session_settings
 from countywatch.sources.feeds import AIR_FEED, FEEDS, WATER_FEED, Feed
 from countywatch.sources.tables import read_for_cleaning, read_table, read_wage_sheet
 from countywatch.sources.wages import WageTables
@@ -65,6 +65,15 @@ class Receipt:
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class Choice:
+    """The records ``picked`` from a feed, with any aggregates beside them, and their parts."""
+
+    picked: DataFrame
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def fact_rows(cleaned: DataFrame, feed: Feed, arrival: Sequence[str]) -> DataFrame:
     """Cleaned records under their table's columns, with ``county`` in place of ``county_id``."""
     return conform(
@@ -104,21 +113,15 @@ class Loader:
         self.load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
 
     def load_all(self, delivery: Delivery) -> list[Receipt]:
-        """Fill all five tables: first the two parents, then the three that refer to them.
-
-        Finding a feed's new records needs no parent, so that happens while those are loaded.
-        """
-        spark, feeds = self.warehouse.spark, delivery.cleaned.items()
-        parents, *choices = run_together(
-            spark,
-            partial(self.load_parents, delivery),
-            *(partial(self._new_records, rows, feed, delivery.arrival) for feed, rows in feeds),
-        )
+        """Fill all five tables: first the two parents, then the three that refer to them."""
+        has_facts = any(self.warehouse.parts(FACT_TABLES[feed]) for feed in delivery.cleaned)
+        prepare = self._prepare_addition if has_facts else self._prepare_first_load
+        parents, choices = prepare(delivery)
         children = run_together(
-            spark,
+            self.warehouse.spark,
             *(
-                partial(self._insert_records, rows, feed, *choice)
-                for (feed, rows), choice in zip(feeds, choices)
+                partial(self._insert_records, rows, feed, choice)
+                for (feed, rows), choice in zip(delivery.cleaned.items(), choices)
             ),
             partial(self.load_county_wages, delivery.wages.cells),
         )
@@ -144,7 +147,7 @@ class Loader:
         self, cleaned: DataFrame, feed: Feed, arrival: Sequence[str] = ("record_id",)
     ) -> Receipt:
         """Insert the first sound record of each new facility key, with its county id."""
-        return self._insert_records(cleaned, feed, *self._new_records(cleaned, feed, arrival))
+        return self._insert_records(cleaned, feed, self._new_records(cleaned, feed, arrival))
 
     def load_state_wages(self, lines: DataFrame) -> Receipt:
         """Insert the first sound statewide figure of each new year."""
@@ -181,8 +184,7 @@ class Loader:
 
         The offered rows are computed once, and both parts are cut from that result.
         """
-        accepted, rejected = screen(materialize(offered, table.name), checks)
-        return accepted, self.warehouse.quarantine(table, self.load_id, rejected)
+        return self._set_aside(table, materialize(offered, table.name), checks)
 
     def choose_records(
         self,
@@ -191,7 +193,7 @@ class Loader:
         arrival: Sequence[str],
         pick: RowPicker,
         only_new: bool = False,
-    ) -> tuple[DataFrame, DataFrame]:
+    ) -> Choice:
         """Like ``screen``, but ``pick`` leaves only one of each facility key's sound records.
 
         The feed is scanned and shuffled once. Each rejected record is a group of its own in the
@@ -200,15 +202,23 @@ class Loader:
         """
         table, order = FACT_TABLES[feed], F.struct(*arrival)
         checks = table.checks()
+        records, broken = fact_rows(cleaned, feed, arrival), any_broken(checks)
         # The padding makes this too long to be the key of any sound or stored record.
         own_group = F.concat(F.lit(" " * LONG_TEXT), F.to_json(order))
-        group = F.when(any_broken(checks), own_group).otherwise(F.col("ai_combined"))
-        offered = fact_rows(cleaned, feed, arrival).withColumn("group", group)
-        picked = pick(offered, ["group"], order)
+        # The group stands in for the key, so that no sound record carries its key twice.
+        offered = records.withColumns(
+            {
+                "rejected_key": F.when(broken, F.col("ai_combined")),
+                "ai_combined": F.when(broken, own_group).otherwise(F.col("ai_combined")),
+            }
+        )
+        picked = pick(offered, table.key, order)
         if only_new:
-            stored = self.warehouse.read(table).withColumnRenamed("ai_combined", "group")
-            picked = not_stored(picked, stored, ["group"])
-        return self.screen(table, picked.drop("group"), checks)
+            picked = not_stored(picked, self.warehouse.read(table), table.key)
+        is_own_group = too_long("ai_combined", LONG_TEXT).broken
+        key = F.when(is_own_group, F.col("rejected_key")).otherwise(F.col("ai_combined"))
+        picked = materialize(picked.withColumn("ai_combined", key).drop("rejected_key"), table.name)
+        return Choice(picked, *self._set_aside(table, picked.select(*records.columns), checks))
 
     def locate_records(self, records: DataFrame, feed: Feed) -> DataFrame:
         """Add the ``county_id`` of each record's ``county``."""
@@ -228,16 +238,52 @@ class Loader:
         """One row per table that tells what became of every offered row."""
         return stack(self._account(receipt) for receipt in receipts)
 
+    def _prepare_addition(self, delivery: Delivery) -> tuple[list[Receipt], list[Choice]]:
+        """Load the parents, and meanwhile find each feed's new records, which needs no parent."""
+        feeds = delivery.cleaned.items()
+        parents, *choices = run_together(
+            self.warehouse.spark,
+            partial(self.load_parents, delivery),
+            *(partial(self._new_records, rows, feed, delivery.arrival) for feed, rows in feeds),
+        )
+        return parents, choices
+
+    def _prepare_first_load(self, delivery: Delivery) -> tuple[list[Receipt], list[Choice]]:
+        """Like ``_prepare_addition``, without a scan of the feeds for their county names.
+
+        While no fact is stored, every record belongs to a group that is picked. So the groups can
+        bring along all names, even those that only a later or a rejected record has.
+        """
+        spark, feeds = self.warehouse.spark, delivery.cleaned.items()
+        pick = partial(first_per_key, also=[F.collect_set("county").alias("counties")])
+        choose = partial(self._new_records, arrival=delivery.arrival, pick=pick)
+        # For a set Spark would hash first, and then fall back on a sort that takes more memory.
+        with session_settings(spark, {"spark.sql.execution.useObjectHashAggregateExec": False}):
+            choices = run_together(spark, *(partial(choose, rows, feed) for feed, rows in feeds))
+        counties = {
+            feed: choice.picked.select(F.explode("counties").alias("county"))
+            for feed, choice in zip(delivery.cleaned, choices)
+        }
+        return self.load_parents(replace(delivery, cleaned=counties)), choices
+
     def _new_records(
-        self, cleaned: DataFrame, feed: Feed, arrival: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame]:
-        return self.choose_records(cleaned, feed, arrival, first_per_key, only_new=True)
+        self,
+        cleaned: DataFrame,
+        feed: Feed,
+        arrival: Sequence[str],
+        pick: RowPicker = first_per_key,
+    ) -> Choice:
+        return self.choose_records(cleaned, feed, arrival, pick, only_new=True)
 
-    def _insert_records(
-        self, offered: DataFrame, feed: Feed, fresh: DataFrame, rejected: DataFrame
-    ) -> Receipt:
-        self._append(FACT_TABLES[feed], self.locate_records(fresh, feed))
-        return Receipt(FACT_TABLES[feed], offered, rejected)
+    def _insert_records(self, offered: DataFrame, feed: Feed, choice: Choice) -> Receipt:
+        self._append(FACT_TABLES[feed], self.locate_records(choice.accepted, feed))
+        return Receipt(FACT_TABLES[feed], offered, choice.rejected)
+
+    def _set_aside(
+        self, table: Table, rows: DataFrame, checks: Sequence[Check]
+    ) -> tuple[DataFrame, DataFrame]:
+        accepted, rejected = screen(rows, checks)
+        return accepted, self.warehouse.quarantine(table, self.load_id, rejected)
 
     def _account(self, receipt: Receipt) -> DataFrame:
         table = receipt.table

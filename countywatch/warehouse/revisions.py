@@ -28,7 +28,7 @@ def upsert_feed(
     Returns the table after the merge, with each row's ``previous`` values and its ``change``.
     """
     table = FACT_TABLES[feed]
-    newest, _ = loader.choose_records(cleaned, feed, arrival, last_per_key)
+    newest = loader.choose_records(cleaned, feed, arrival, last_per_key).accepted
     return _merge(loader, table, loader.warehouse.read(table), loader.locate_records(newest, feed))
 
 

@@ -1,5 +1,6 @@
 """Loading, restarting, merging and exporting."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from countywatch.ingest.cleaning import clean_records
 from countywatch.operators.merge import not_stored
 from countywatch.operators.reshape import conform
-from countywatch.plans.overview_jobs import update_warehouse
+from countywatch.plans.overview_jobs import rebuild_warehouse, update_warehouse
 from countywatch.quality.stored import broken_foreign_keys
 from countywatch.reports import listings
 from countywatch.runtime import materialize
@@ -27,6 +28,7 @@ from tests.samples import (
     AIR_RECORDS,
     COMPAT_OVERVIEW,
     CORRECTED_OVERVIEW,
+    WATER_RECORDS,
     air_action,
     feed_frame,
     file_frame,
@@ -35,6 +37,7 @@ from tests.samples import (
 from tests.support import (
     as_on_a_cluster,
     assert_same_rows,
+    counting_reads,
     data_folder,
     frame,
     nodes_above,
@@ -127,6 +130,39 @@ def test_a_bucketed_warehouse_loads_alike_without_shuffling_its_stored_keys(spar
         Warehouse(spark, str(tmp_path), buckets=8)
 
 
+def test_a_rebuild_reads_each_cleaned_record_once(spark, warehouse):
+    delivery, reads = sample_delivery(spark), spark.sparkContext.accumulator(0)
+    cleaned = {feed: counting_reads(rows, reads) for feed, rows in delivery.cleaned.items()}
+    result = rebuild_warehouse(warehouse, replace(delivery, cleaned=cleaned))
+    assert_same_rows(result.collect(), CORRECTED_OVERVIEW)
+    assert reads.value == len(AIR_RECORDS) + len(WATER_RECORDS)
+
+
+def test_a_rebuild_keeps_the_counties_of_records_that_it_does_not_store(spark, warehouse):
+    records = [{"ai": "1", "county": county} for county in (None, "", "Later", "y" * 51)]
+    records += [{"ai": "2", "county": "Rejected", "city_state_zip": "x" * 51}]
+    keyless = frame(spark, [(9, "Twin"), (9, "Other Twin")], "record_id long, county string")
+    cleaned = {
+        AIR_FEED: cleaned_frame(spark, AIR_FEED, records).unionByName(keyless, True),
+        WATER_FEED: cleaned_frame(spark, WATER_FEED, []),
+    }
+    rebuild_warehouse(warehouse, replace(sample_delivery(spark), cleaned=cleaned))
+
+    names = {row.county_name for row in warehouse.read(COUNTIES).collect()}
+    headers = {"Benton City", "Benton", "Harlow", "St. Anne's", "Wold"}
+    assert names == headers | {"Later", "Rejected", "Twin", "Other Twin"}
+    stored = warehouse.read(AIR).select("ai_combined", "county_id")
+    assert_same_rows(stored.collect(), [("1 - nan", None)])
+    refused = spark.read.parquet(warehouse.quarantine_path(COUNTIES))
+    assert_same_rows(refused.collect(), [("y" * 51, "county_name: too_long", "rebuild")])
+    quarantined = spark.read.parquet(warehouse.quarantine_path(AIR))
+    assert {*quarantined.columns} - {*AIR.columns} == {"record_id", "county", "reason", "load_id"}
+    assert_same_rows(
+        quarantined.select("record_id", "ai_combined", "reason").collect(),
+        [(5, "2 - nan", "city: too_long"), (9, None, "ai_combined: missing")],
+    )
+
+
 def test_new_counties_are_numbered_after_the_stored_ones(spark, warehouse):
     warehouse.replace(COUNTIES, frame(spark, [(9, "Harlow", "MD")], COUNTIES.schema))
     names = ["harlow", "Harlow", "Outside of State", "x" * 51]
