stream_load_and_refresh: scan each feed's new files once

Symptom: The streamed load read every arriving record twice.
Evidence: One query pooled both feeds, and no filter reaches a batch's files, so the air and water loads together scanned 5,400,000 rows for 2,700,000 records.
Fix: Each feed gets its own query and checkpoint, run in turn, with a refresh after every batch as before. An existing checkpoint for both feeds is resumed as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1143 -> 1056 s, shuffle 2.27 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.91 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 3331 -> 2172 s, shuffle 13.69 -> 12.77 GB, spill 5.16 -> 3.80 GB, read 23.41 -> 16.62 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1020 -> 606 s, shuffle 2.88 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.02 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -19,6 +19,7 @@ from countywatch.ingest.landing import (
     route_files,
 )
 from countywatch.runtime import cached, run_together, spread
+from countywatch.sources import storage
 from countywatch.sources.feeds import FEEDS, Feed
 from countywatch.sources.streams import landed_file_stream
 from countywatch.streaming.batches import BatchTable, drain_batches
@@ -79,10 +80,30 @@ def load_arriving_records(
     """Insert the new facilities of the feeds' streams, and refresh the overview after each batch.
 
     The warehouse's tables are the only state: a replayed batch finds its keys stored, and no record
-    is too late to count. One query reads all feeds, so there is one writer. ``name`` labels its
-    checkpoint and its loads. In a bucketed warehouse no batch shuffles a stored row, and each
-    counts only the rows that it added. Returns the overview.
+    is too late to count. The feeds' queries run in turn, so there is one writer. ``name`` labels
+    their checkpoints and their loads. In a bucketed warehouse no batch shuffles a stored row, and
+    each counts only the rows that it added. Returns the overview.
     """
+    warehouse.create_tables()
+    checkpoint = f"{warehouse.location}/checkpoints/{name}"
+    if storage.exists(warehouse.spark, f"{checkpoint}/offsets"):
+        # A checkpoint that one query began for all feeds can only be resumed by such a query.
+        _load_in_one_query(streams, warehouse, name, profile, checkpoint)
+    else:
+        for feed, records in streams.items():
+            own_checkpoint = f"{checkpoint}/{feed.source}"
+            _load_in_one_query({feed: records}, warehouse, name, profile, own_checkpoint)
+    return warehouse.read(OVERVIEW) if warehouse.has(OVERVIEW) else refresh(warehouse)
+
+
+def _load_in_one_query(
+    streams: Mapping[Feed, DataFrame],
+    warehouse: Warehouse,
+    name: str,
+    profile: Profile,
+    checkpoint_dir: str,
+) -> None:
+    """Load the streams' batches. No filter reaches a batch's files, so each feed scans them all."""
     side_by_side = [
         records.select(F.struct("*").alias(feed.source)) for feed, records in streams.items()
     ]
@@ -99,7 +120,5 @@ def load_arriving_records(
         run_together(warehouse.spark, *(partial(load, feed) for feed in streams))
         refresh_incrementally(warehouse)
 
-    warehouse.create_tables()
     pooled = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), side_by_side)
-    drain_batches(pooled, handle, f"{warehouse.location}/checkpoints/{name}")
-    return warehouse.read(OVERVIEW) if warehouse.has(OVERVIEW) else refresh(warehouse)
+    drain_batches(pooled, handle, checkpoint_dir)

@@ -13,7 +13,7 @@ from countywatch.sources.feeds import AIR_FEED, WATER_FEED
 from countywatch.sources.streams import feed_stream, response_stream
 from countywatch.streaming.actions import announce_actions, raise_repeat_alerts
 from countywatch.streaming.cases import track_cases
-from countywatch.streaming.loading import clean_new_files, load_arriving_records
+from countywatch.streaming.loading import _load_in_one_query, clean_new_files, load_arriving_records
 from countywatch.streaming.monitoring import detect_outages, match_sightings, monitor_deliveries
 from countywatch.warehouse.counties import offered_names
 from countywatch.warehouse.loader import Loader
@@ -32,7 +32,7 @@ from tests.samples import (
     sample_delivery,
     sample_files,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, counting_reads
 
 
 def forget_last_commit(folder):
@@ -113,6 +113,44 @@ def test_a_batch_is_loaded_without_a_cached_copy(spark, tmp_path, monkeypatch, r
         assert "InMemoryRelation" not in plans[feed]
 
 
+def test_each_streamed_record_is_read_once_however_odd(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "output"), buckets=2)
+    reads = spark.sparkContext.accumulator(0)
+
+    def job(air, water, _):
+        streams = {AIR_FEED: counting_reads(air, reads), WATER_FEED: counting_reads(water, reads)}
+        return load_arriving_records(streams, warehouse)
+
+    records = [{}, {}, {"ai": "1", "ai_id": "1", "city_state_zip": "x" * 256}]
+    inputs = (AIR_FEED, records, []), (WATER_FEED, records, [])
+    assert run_in_deliveries(spark, tmp_path, job, *inputs) == []
+    for table in FACT_TABLES.values():
+        assert [row.ai_combined for row in warehouse.read(table).collect()] == ["nan - nan"]
+        rejected = spark.read.parquet(warehouse.quarantine_path(table)).collect()
+        assert [(row.ai_combined, row.reason) for row in rejected] == [
+            ("1 - nan", "city: too_long")
+        ]
+    assert reads.value == 2 * len(records)
+
+
+def test_a_checkpoint_of_both_feeds_is_resumed_without_repeating_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "output"), buckets=2)
+    warehouse.create_tables()
+    streams = {}
+    for feed, records in ((AIR_FEED, AIR_RECORDS), (WATER_FEED, [])):
+        feed_frame(spark, feed, records).write.parquet(f"{tmp_path}/{feed.table}/first")
+        streams[feed] = feed_stream(spark, f"{tmp_path}/{feed.table}", feed)
+    checkpoint = f"{warehouse.location}/checkpoints/stream"
+    _load_in_one_query(streams, warehouse, "stream", CORRECTED, checkpoint)
+
+    feed_frame(spark, WATER_FEED, WATER_RECORDS).write.parquet(f"{tmp_path}/water_feed/second")
+    air_reads = spark.sparkContext.accumulator(0)
+    streams[AIR_FEED] = counting_reads(streams[AIR_FEED], air_reads)
+    load_arriving_records(streams, warehouse)
+    assert [warehouse.read(table).count() for table in FACT_TABLES.values()] == [6, 3]
+    assert air_reads.value == 0
+
+
 def test_an_action_is_announced_once_however_late_it_repeats(spark, tmp_path):
     records = [
         air_action("1", "FA", 5, county="first"),
